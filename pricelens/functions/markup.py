@@ -6,24 +6,26 @@ It makes one pass over the tags and builds no tree.
 
 import html
 import re
-from collections import Counter
 from dataclasses import dataclass
 from urllib.parse import urljoin
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
-# One piece of markup. Each kind may be cut off by the end of the page.
+# One piece of markup: a script or style, a tag, a comment or a declaration. The last alternatives
+# take what the end of the page has cut off.
 _MARKUP = re.compile(
-    rf"""<(?: (?P<raw>script|style)(?=[\s/>]) .*? (?:</(?P=raw)(?=[\s/>])[^>]*>?|\Z)
-            | (?P<closing>/)?(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>
-            | [a-z].*
-            | !(?=--).*?(?:--!?>|\Z)
-            | [!?/][^>]*>? )""",
+    r"""(<(?: script(?=[\s/>]) .*? (?:</script(?=[\s/>])[^>]*>?|\Z)
+            | style(?=[\s/>]) .*? (?:</style(?=[\s/>])[^>]*>?|\Z)
+            | /?[a-z] (?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+ >
+            | !(?=--) .*? (?:--!?>|\Z)
+            | [!?/][^>]*>? ))
+       | <[a-z].*""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_TAG = re.compile(r"<(/?)((?!(?:script|style)[\s/>])[a-z][^\s/>]*)", re.ASCII | re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _CLASS_NAME = re.compile(r"\S+", re.ASCII)
 # In an address, "&copy=1" is a parameter and not an entity.
-_ENTITY_IN_ATTRIBUTE = re.compile(r"&#?[a-zA-Z0-9]+;")
+_ENTITY_IN_ADDRESS = re.compile(r"&#?[a-zA-Z0-9]+;")
+_PLAIN_PATH = re.compile(r"(?:/[\w-]+)+")
 # Python takes four control characters for white space that Unicode doesn't.
 _WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 
@@ -45,90 +47,100 @@ class CardLayout:
 
 @dataclass(slots=True)
 class _Element:
-    """An element's address, and its text as a range of the page's text pieces."""
+    """A card or a part of one. Its text is a range of the page's pieces."""
 
+    is_card: bool
     href: str | None
     start: int
     end: int | None = None
 
 
-def read_cards(page: str, url: str, layout: CardLayout) -> list[dict]:
-    """The name, link, price text, offer text and completeness of each card, in document order."""
-    cards, pieces = _scan(page, layout)
-
-    def text_of(element: _Element | None) -> str | None:
-        if element is None:
-            return None
-        text = "".join(map(html.unescape, pieces[element.start : element.end]))
-        return _WHITE_SPACE.sub(" ", text).strip(" ")
-
-    return [
-        {
-            "name": text_of(card.get(layout.heading)),
-            "link": _address_of(card.get(layout.link), url),
-            "price_text": text_of(card.get(layout.price)),
-            "offer_text": text_of(card.get(layout.offer)),
-            "is_complete": layout.heading in card and layout.link in card and layout.price in card,
-        }
-        for card in cards
-    ]
-
-
-def _scan(page: str, layout: CardLayout) -> tuple[list[dict[str, _Element]], list[str]]:
-    """Each card's first descendant per class of interest, and the page's text pieces."""
-    part_classes = {layout.heading, layout.link, layout.price, layout.offer}
-    cards, open_cards, pieces = [], [], []
-    open_elements, open_counts = [], Counter()
-    text_start = 0
-    for markup in _MARKUP.finditer(page):
-        pieces.append(page[text_start : markup.start()])
-        text_start = markup.end()
-        tag = (markup["tag"] or "").lower()
-        if tag in _SPACING_TAGS:
-            pieces.append(" ")
-        if markup["closing"]:
-            # An end tag also ends what was left open inside its element. A stray one ends nothing.
-            depth = open_counts[tag]
-            while depth and open_counts[tag] == depth:
-                inner_tag, element, is_card = open_elements.pop()
-                open_counts[inner_tag] -= 1
-                element.end = len(pieces)
-                if is_card:
-                    open_cards.pop()
-        elif tag:
-            classes, href = _classes_and_href(markup["attributes"])
-            element = _Element(href, len(pieces))
-            for part in part_classes.intersection(classes):
-                for card in reversed(open_cards):
-                    if card.setdefault(part, element) is not element:
-                        break
-            is_card = layout.card in classes
-            if is_card:
-                cards.append({})
-            if tag in _VOID_TAGS:
-                element.end = element.start
-                continue
-            if is_card:
-                open_cards.append(cards[-1])
-            open_elements.append((tag, element, is_card))
-            open_counts[tag] += 1
-    pieces.append(page[text_start:])
-    return cards, pieces
-
-
-def _classes_and_href(attributes: str) -> tuple[list[str], str | None]:
-    # Of an attribute given twice, the first counts.
-    values = {
-        name.lower(): double_quoted or single_quoted or bare
-        for name, double_quoted, single_quoted, bare in reversed(_ATTRIBUTE.findall(attributes))
-    }
-    return _CLASS_NAME.findall(values.get("class", "")), values.get("href")
-
-
-def _address_of(element: _Element | None, page_url: str) -> str | None:
-    if element is None or element.href is None:
-        return None
-    href = _ENTITY_IN_ATTRIBUTE.sub(lambda entity: html.unescape(entity[0]), element.href).strip()
+class CardReader:
+    """Reads a batch of pages. They repeat the same few tags, so each is taken apart only once."""
+
+    def __init__(self, layout: CardLayout):
+        self._layout = layout
+        self._classes = frozenset(vars(layout).values())
+        self._known_markup = {}
+
+    def read(self, page: str, url: str) -> list[tuple]:
+        """Each card's name, link, price text, offer text and whether it has its required parts."""
+        layout = self._layout
+        pieces = _MARKUP.split(page)
+        site = _resolve(url, "/")[:-1]
+
+        def text_of(element: _Element | None) -> str | None:
+            if element is None:
+                return None
+            text = "".join(map(html.unescape, filter(None, pieces[element.start : element.end])))
+            return _WHITE_SPACE.sub(" ", text).strip(" ")
+
+        def address_of(element: _Element | None) -> str | None:
+            if element is None or element.href is None:
+                return None
+            is_plain = _PLAIN_PATH.fullmatch(element.href)
+            return site + element.href if is_plain else _resolve(url, element.href)
+
+        return [
+            (
+                text_of(card.get(layout.heading)),
+                address_of(card.get(layout.link)),
+                text_of(card.get(layout.price)),
+                text_of(card.get(layout.offer)),
+                layout.heading in card and layout.link in card and layout.price in card,
+            )
+            for card in self._find_cards(pieces)
+        ]
+
+    def _find_cards(self, pieces: list[str]) -> list[dict[str, _Element]]:
+        """Each card's first descendant per class. Markup in ``pieces`` becomes what it reads as."""
+        cards, open_cards, open_tags, open_elements = [], [], [], []
+        for index in range(1, len(pieces), 2):
+            markup = pieces[index]
+            if markup not in self._known_markup:
+                self._known_markup[markup] = self._take_apart(markup or "")
+            pieces[index], tag, is_end_tag, classes, href = self._known_markup[markup]
+            if is_end_tag:
+                # It also ends whatever was left open inside its element. A stray one ends nothing.
+                is_open = tag in open_tags
+                while is_open:
+                    is_open = open_tags.pop() != tag
+                    if element := open_elements.pop():
+                        element.end = index
+                        if element.is_card:
+                            open_cards.pop()
+            elif tag:
+                element = _Element(self._layout.card in classes, href, index) if classes else None
+                for name in classes:
+                    for card in reversed(open_cards):
+                        if card.setdefault(name, element) is not element:
+                            break
+                if element and element.is_card:
+                    cards.append({})
+                if tag not in _VOID_TAGS:
+                    open_tags.append(tag)
+                    open_elements.append(element)
+                    if element and element.is_card:
+                        open_cards.append(cards[-1])
+                elif element:
+                    element.end = index
+        return cards
+
+    def _take_apart(self, markup: str) -> tuple:
+        """What the markup reads as, its tag, if it is an end tag, its known classes and its href."""
+        tag = _TAG.match(markup)
+        if not tag:
+            return "", None, False, None, None
+        # Of an attribute given twice, the first counts.
+        attributes = reversed(_ATTRIBUTE.findall(markup, tag.end(), len(markup) - 1))
+        values = {name.lower(): double or single or bare for name, double, single, bare in attributes}
+        classes = self._classes.intersection(_CLASS_NAME.findall(values.get("class", "")))
+        name = tag[2].lower()
+        return " " if name in _SPACING_TAGS else "", name, bool(tag[1]), classes, values.get("href")
+
+
+def _resolve(page_url: str, href: str) -> str:
+    href = _ENTITY_IN_ADDRESS.sub(lambda entity: html.unescape(entity[0]), href).strip()
     try:
         return urljoin(page_url, href)
     except ValueError:

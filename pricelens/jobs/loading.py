@@ -5,9 +5,10 @@ load the same input under the same run ID: it starts again from the store as it
 and replaces only the run's own rows.
 """
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +19,14 @@ from pricelens.operators import ingest
 from pricelens.operators.audit import fingerprint
 from pricelens.operators.cards import DEFAULT_LAYOUT, extract_cards, normalize_cards, sequence_cards
 from pricelens.operators.catalog import check_ids_unused, stored_prices
-from pricelens.schemas import RUN_COLUMNS, SCHEMAS
+from pricelens.schemas import RUN_COLUMNS, SCHEMAS, STORE_TABLES
+from pricelens.sources.parallel import side_by_side
 from pricelens.sources.scratch import materialize
 from pricelens.sources.store import Store
 from pricelens.sources.tables import conform
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -49,17 +53,17 @@ def load_listings(
     if run.run_id is not None and store.is_finished(run.run_id):
         return Load(run.run_id, None)
     run_id = store.next_run_id() if run.run_id is None else run.run_id
+    logger.info("Loading run %d into %s", run_id, store.location)
     run_row, stamped = ingest.register_run(
         store.read("runs"), listings, run.username, run.context, run_id
     )
-    outcomes, new_rows = _additions(
+    outcomes = _append(
         stamped,
         rejected,
         store.read_without_run("products", run_id),
         store.read_without_run("price_history", run_id),
+        write=partial(store.write_run, run_id=run_id),
     )
-    for table, rows in new_rows.items():
-        store.write_run(table, rows, run_id)
     store.write_run("runs", run_row, run_id)
     return Load(run_id, outcomes)
 
@@ -79,26 +83,29 @@ def bootstrap_store(store: Store, cards: DataFrame, run: Run) -> None:
     # One row per calendar day is always small enough to broadcast.
     stamped = normalize_cards(cards).join(F.broadcast(days), day_of() == F.col("day"))
     good, bad = _split_by_error(materialize(stamped.drop("url", "day")))
-    _, new_rows = _additions(good, bad.distinct(), store.read("products"), store.read("price_history"))
-    for table, rows in new_rows.items():
-        store.write_runs(table, rows)
+    products, history = store.read("products"), store.read("price_history")
+    _append(good, bad.distinct(), products, history, write=store.write_runs)
     store.write_runs("runs", ingest.describe_runs(days, run.username, run.context))
 
 
-def import_tables(store: Store, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Start a store from existing tables, one folder per run, and return them as read back.
+def import_store(source: Store, target: Store) -> dict[str, DataFrame]:
+    """Copy the four tables into a new store, one folder per run, and return them as read back.
 
-    Raises unless every table reads back with the same row count and checksum.
+    Raises if a table doesn't have its fixed schema, or reads back with another count or checksum.
     """
-    for table, rows in tables.items():
-        write = store.write_runs if table in RUN_COLUMNS else store.write_settled
-        write(table, rows)
-    stored = {table: store.read(table) for table in tables}
-    prints = (fingerprint(table, side[table]) for side in (tables, stored) for table in tables)
-    distinct_prints = set(reduce(DataFrame.union, prints).collect())
-    if len(distinct_prints) != len(tables):
-        raise RuntimeError(f"The store differs from its source: {sorted(distinct_prints, key=str)}")
-    return stored
+    originals = {table: source.read(table, validate=True) for table in STORE_TABLES}
+
+    def copy(table: str) -> DataFrame:
+        write = target.write_runs if table in RUN_COLUMNS else target.write_settled
+        write(table, originals[table])
+        stored = target.read(table)
+        expected, found = fingerprint(originals[table]).union(fingerprint(stored)).collect()
+        if found != expected:
+            raise RuntimeError(f"{table} reads back as {found}, not {expected}")
+        return stored
+
+    copies = side_by_side(target.spark, *(partial(copy, table) for table in STORE_TABLES))
+    return dict(zip(STORE_TABLES, copies))
 
 
 def _split_by_error(cards: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -106,21 +113,31 @@ def _split_by_error(cards: DataFrame) -> tuple[DataFrame, DataFrame]:
     return cards.filter(is_good).drop("price_text", "offer_text", "error"), cards.filter(~is_good)
 
 
-def _additions(
-    listings: DataFrame, rejected: DataFrame | None, products: DataFrame, history: DataFrame
-) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Each stamped listing's outcome, and the rows to add to every table but ``runs``."""
+def _append(
+    listings: DataFrame,
+    rejected: DataFrame | None,
+    products: DataFrame,
+    history: DataFrame,
+    write: Callable[[str, DataFrame], None],
+) -> DataFrame:
+    """Write what stamped listings add to every table but ``runs``, and return their outcomes."""
     captured = materialize(ingest.capture_price_changes(listings, stored_prices(products, history)))
-    new_products = materialize(ingest.new_product_rows(captured, products))
-    check_ids_unused(new_products, products)
-
-    outcomes, set_aside = captured, captured.filter(F.col("status") == ingest.LATE)
+    outcomes = captured
     if rejected is not None:
         errors = rejected.withColumnRenamed("error", "status")
-        outcomes = outcomes.unionByName(errors, allowMissingColumns=True)
-        set_aside = set_aside.unionByName(errors, allowMissingColumns=True)
-    return outcomes, {
-        "quarantine": conform(set_aside.withColumnRenamed("status", "reason"), SCHEMAS["quarantine"]),
-        "products": new_products,
-        "price_history": ingest.new_history_rows(captured, new_products),
-    }
+        outcomes = captured.unionByName(errors, allowMissingColumns=True)
+
+    def quarantine() -> None:
+        refused = outcomes.filter(~F.col("status").isin(*ingest.APPENDED, ingest.UNCHANGED))
+        write("quarantine", conform(refused.withColumnRenamed("status", "reason"), SCHEMAS["quarantine"]))
+
+    def extend() -> None:
+        # The history may mention products that the catalogue has lost. Their IDs stay taken.
+        ids_in_use = products.select("product_id").union(history.select("product_id"))
+        new_products = materialize(ingest.new_product_rows(captured, ids_in_use))
+        check_ids_unused(new_products, ids_in_use)
+        write("products", new_products)
+        write("price_history", ingest.new_history_rows(captured, new_products))
+
+    side_by_side(listings.sparkSession, quarantine, extend)
+    return outcomes

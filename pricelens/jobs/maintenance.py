@@ -5,18 +5,19 @@ once it is there, the copy is complete and readers and loads can be pointed at i
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from pricelens.jobs.loading import Run
 from pricelens.operators import repair
 from pricelens.operators.ingest import register_run
+from pricelens.schemas import STORE_TABLES
+from pricelens.sources.parallel import side_by_side
 from pricelens.sources.scratch import materialize
 from pricelens.sources.store import Store
 from pricelens.sources.tables import table_path, write_table
 
-_WRITE_ORDER = ("price_history", "products", "watchlist", "quarantine", "runs")
-
 
 @dataclass(frozen=True)
 class Splice:
@@ -63,8 +64,8 @@ def merge_late_listings(source: Store, target: Store, listings: DataFrame, run:
 
 
 def _rewrite(source: Store, target: Store, **corrected: DataFrame) -> None:
-    for table in _WRITE_ORDER:
-        if table in corrected:
-            target.write_settled(table, corrected[table])
-        elif source.has(table):
-            target.write_settled(table, source.read(table))
+    kept = {table: source.read(table) for table in (*STORE_TABLES, "quarantine") if source.has(table)}
+    tables = kept | corrected
+    runs = tables.pop("runs", source.read("runs"))
+    side_by_side(source.spark, *(partial(target.write_settled, *each) for each in tables.items()))
+    target.write_settled("runs", runs)

@@ -16,6 +16,7 @@ from pricelens.operators import audit, deals, feed, messages, trends
 from pricelens.operators.history import latest_prices
 from pricelens.operators.indicators import kpi_bands
 from pricelens.schemas import STORE_TABLES
+from pricelens.sources.parallel import side_by_side
 from pricelens.sources.scratch import materialize
 from pricelens.sources.store import Store
 from pricelens.sources.tables import write_table
@@ -42,14 +43,22 @@ def scrape_to_digest(
     clock: datetime.datetime,
     options: MessageOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """The main job: load pages as one run, then write the digest and, given a hit, the alert.
-
-    Returns the digest's entries. If the load fails, nothing is written to ``output``.
-    """
+    """The main job: load pages as one run, then publish the messages. A failed load writes none."""
     load_pages(store, pages, run)
+    return publish_messages(store, output, clock, options)
+
+
+def publish_messages(
+    store: Store, output: str, clock: datetime.datetime, options: MessageOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """Write and return the ``digest_entries``, and from them the digest and the alert."""
     entries = write_table(digest_entries(store, options), f"{output}/digest_entries")
-    publish_digest(entries, output, clock, options)
-    publish_alert(entries.filter(F.col("section") == messages.WATCHLIST), output, options)
+    hits = entries.filter(F.col("section") == messages.WATCHLIST)
+    side_by_side(
+        store.spark,
+        lambda: publish_digest(entries, output, clock, options),
+        lambda: publish_alert(hits, output, options),
+    )
     return entries
 
 
@@ -92,11 +101,15 @@ def publish_sale_trend(store: Store, output: str) -> DataFrame:
 
 def check_stock(responses: DataFrame, output: str) -> DataFrame:
     """Write the requested items that are ``in_stock``, and the ``feed_errors`` beside them."""
-    write_table(feed.feed_errors(responses), f"{output}/feed_errors")
     in_stock = feed.in_stock_products(feed.parse_product_feed(responses)).select(
         "request_id", "position", "location_id", "id", "title", "offer", "price"
     )
-    return write_table(in_stock, f"{output}/in_stock")
+    written, _ = side_by_side(
+        responses.sparkSession,
+        lambda: write_table(in_stock, f"{output}/in_stock"),
+        lambda: write_table(feed.feed_errors(responses), f"{output}/feed_errors"),
+    )
+    return written
 
 
 def audit_store(store: Store, output: str) -> DataFrame:

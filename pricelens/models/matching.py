@@ -30,11 +30,15 @@ _FIT_PASSES = 50
 
 
 def match_products_across_shops(
-    products: DataFrame, listings: DataFrame, min_similarity: float = 0.65, min_probability: float = 0.5
+    products: DataFrame, listings: DataFrame, min_similarity: float = 0.75, min_probability: float = 0.5
 ) -> DataFrame:
     """Pairs of names that are probably one article, each with a shop that uses the name."""
     offers = materialize(_offers(products, listings))
-    sets = with_trigrams(offers, F.col("text")).select(F.col("name").alias("id"), "elements")
+    # Hashed together with its name's figures, a trigram can only be shared if those are equal.
+    sets = with_trigrams(offers, F.col("text")).select(
+        F.col("name").alias("id"),
+        F.transform("elements", lambda trigram: F.xxhash64("figures", trigram)).alias("elements"),
+    )
     pairs = similar_sets(sets, min_similarity).toDF("name_a", "name_b", "shared", "similarity")
     for side in "ab":
         details = offers.select(F.col("name").alias(f"name_{side}"), F.struct("*").alias(side))
@@ -42,16 +46,14 @@ def match_products_across_shops(
     # Unless all four are one shop, one name's first shop differs from the other's last.
     is_apart = F.col("a.first_shop") != F.col("b.last_shop")
     compared = materialize(
-        pairs.filter(F.col("a.figures") == F.col("b.figures"))
-        .select(
+        pairs.select(
             "name_a",
             F.when(is_apart, F.col("a.first_shop")).otherwise(F.col("a.last_shop")).alias("shop_a"),
             "name_b",
             F.when(is_apart, F.col("b.last_shop")).otherwise(F.col("b.first_shop")).alias("shop_b"),
             "similarity",
             *_comparisons(),
-        )
-        .filter(F.col("shop_a") != F.col("shop_b"))
+        ).filter(F.col("shop_a") != F.col("shop_b"))
     )
     probability = F.round(1 / (1 + F.exp(-_fitted_log_odds(compared))), 6)
     scored = compared.withColumn("probability", probability).drop(*_PRIORS)

@@ -120,14 +120,12 @@ def column_profile(table_name: str, rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*figures).alias("columns")).select(F.inline("columns"))
 
 
-def fingerprint(table_name: str, rows: DataFrame) -> DataFrame:
+def fingerprint(rows: DataFrame) -> DataFrame:
     """One row that changes if any row is lost, added or altered, but not with row order."""
     # A hash skips nulls, so their places are hashed too.
     row_hash = F.xxhash64(*rows.columns, *(F.isnull(column) for column in rows.columns))
     return rows.agg(
-        F.lit(table_name).alias("table_name"),
-        F.count("*").alias("row_count"),
-        F.sum(row_hash.cast("decimal(20,0)")).alias("checksum"),
+        F.count("*").alias("row_count"), F.sum(row_hash.cast("decimal(28,0)")).alias("checksum")
     )
 
 

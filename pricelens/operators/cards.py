@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions import markup
-from pricelens.functions.markup import CardLayout, read_cards
+from pricelens.functions.markup import CardLayout, CardReader
 from pricelens.functions.money import parse_amount
 from pricelens.functions.text import squeeze_spaces
+from pricelens.operators.skew import use_all_cores
 from pricelens.operators.timeline import Timeline, number_rows, previous
 
 # The page reader travels with its tasks, so executors need not have this package installed.
@@ -31,8 +32,8 @@ _POSITIONS_PER_PAGE = 100_000_000
 def extract_cards(pages: DataFrame, layout: CardLayout = DEFAULT_LAYOUT) -> DataFrame:
     """One row per product card with its texts and link, as a browser would read them.
 
-    A card without a heading, link or price element is kept, with ``error`` set. Pages are parsed
-    where they are read, so no HTML is shuffled.
+    A card without a heading, link or price element is kept, with ``error`` set. A large table's
+    pages are parsed where they are read, so its HTML is never shuffled.
     """
     card_fields = [
         pa.field("position", pa.int32()),
@@ -42,19 +43,19 @@ def extract_cards(pages: DataFrame, layout: CardLayout = DEFAULT_LAYOUT) -> Data
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            page_rows, cards = [], []
+            reader, page_rows, cards = CardReader(layout), [], []
             for row, (page, url) in enumerate(zip(batch["html"], batch["url"])):
-                for position, card in enumerate(read_cards(page.as_py(), url.as_py(), layout), 1):
+                for position, card in enumerate(reader.read(page.as_py(), url.as_py()), 1):
                     page_rows.append(row)
-                    cards.append({"position": position, **card})
+                    cards.append((position, *card))
             result = batch.drop_columns("html").take(pa.array(page_rows, pa.int64()))
-            for field in card_fields:
-                values = pa.array([card[field.name] for card in cards], field.type)
+            for field, values in zip(card_fields, pa.array(cards, pa.struct(card_fields)).flatten()):
                 result = result.append_column(field, values)
             yield result
 
     return (
-        pages.filter(F.col("html").contains(layout.card))
+        use_all_cores(pages, "page_id")
+        .filter(F.col("html").contains(layout.card))
         .select("page_id", "url", "observed_at", "html")
         .mapInArrow(
             parse,

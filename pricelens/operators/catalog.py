@@ -43,11 +43,10 @@ def register_new_products(listings: DataFrame, products: DataFrame) -> DataFrame
     """One product per unknown name, described by its first listing, with an unused ID."""
     first = F.min(F.struct(*LISTING_ORDER, "category", "link"))
     unknown = (
-        listings.drop(*PRICES)
+        salted_join(listings.drop(*PRICES), name_index(products), ["name"], "left_anti")
         .distinct()
         .groupBy("name")
         .agg(first.alias("first"), F.count("*").alias("sightings"))
-        .join(products.select("name").distinct(), "name", "left_anti")
     )
     return assign_product_ids(unknown, products).select(
         "name",
@@ -59,13 +58,13 @@ def register_new_products(listings: DataFrame, products: DataFrame) -> DataFrame
     )
 
 
-def assign_product_ids(names: DataFrame, products: DataFrame) -> DataFrame:
-    """Give distinct names IDs above all of the catalogue's, whatever order the rows come in.
+def assign_product_ids(names: DataFrame, in_use: DataFrame) -> DataFrame:
+    """Give distinct names IDs above every ``product_id`` that is ``in_use``, in any row order.
 
     A name's hash picks one of many interleaved series and its rank there picks the ID. This leaves
     gaps but, unlike a hash used as the ID, never collides however many names there are.
     """
-    highest_id = F.coalesce(products.agg(F.max("product_id")).scalar(), F.lit(0))
+    highest_id = F.coalesce(in_use.agg(F.max("product_id")).scalar(), F.lit(0))
     rank = F.row_number().over(Window.partitionBy("_series").orderBy("name")).cast("bigint")
     return (
         names.withColumn("_series", F.pmod(F.xxhash64("name"), F.lit(_ID_SERIES)))
@@ -74,9 +73,17 @@ def assign_product_ids(names: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def check_ids_unused(new_products: DataFrame, products: DataFrame) -> None:
-    """Raise ``ProductIdCollision`` if a new ID is in the catalogue or was given out twice."""
-    ids = new_products.select("product_id").union(products.select("product_id"))
-    taken = ids.groupBy("product_id").count().filter(F.col("count") > 1).first()
+def check_ids_unused(new_products: DataFrame, in_use: DataFrame) -> None:
+    """Raise ``ProductIdCollision`` if a new ID is ``in_use`` or was given out twice."""
+    lowest_new_id = new_products.agg(F.min("product_id")).scalar()
+    rivals = in_use.filter(F.col("product_id") >= lowest_new_id).select("product_id", F.lit(False))
+    taken = (
+        new_products.select("product_id", F.lit(True).alias("is_new"))
+        .union(rivals)
+        .groupBy("product_id")
+        .agg((F.bool_or("is_new") & (F.count("*") > 1)).alias("collides"))
+        .filter("collides")
+        .first()
+    )
     if taken:
         raise ProductIdCollision(f"Product ID {taken.product_id} is not unique")

@@ -7,42 +7,16 @@ from pricelens.functions.dates import day_of
 
 STATUS_OK = 200
 
-_ITEM_COLUMNS = (
-    "request_id",
-    "position",
-    "requested_ids",
-    "location_id",
-    "fetched_at",
-    "id",
-    "title",
-    "offer",
-    "price",
-    "quantity",
-)
 # Fields are read as text first, so that one that doesn't fit its type spoils no other.
-_ITEM_TEXTS = "struct<id: string, title: string, offer: string, price: string, quantity: string>"
-_JSON_NUMBER = r"\A *[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,3})? *\z"
-
-
-def with_products(responses: DataFrame) -> DataFrame:
-    """Add ``products``, the body's array as variants; null if the response is not readable."""
-    # JSON allows a field to appear twice. Spark rejects the whole text unless told otherwise.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser ignores what follows the first value. Inside an array nothing goes unread: the
-    # body is exactly one value if the array's other element is the end mark put after it.
-    end_mark = F.xxhash64("body")
-    framed = F.concat(F.lit("["), "body", F.lit(","), end_mark.cast("string"), F.lit("]"))
-    products = F.when(
-        F.try_variant_get("_framed", "$[1]", "bigint") == end_mark,
-        F.try_variant_get("_framed", "$[0].products", "array<variant>"),
-    )
-    return (
-        responses.withColumn(
-            "_framed", F.when(F.col("status_code") == STATUS_OK, F.try_parse_json(framed))
-        )
-        .withColumn("products", products)
-        .drop("_framed")
-    )
+_ITEM = "struct<id: string, title: string, offer: string, price: string, quantity: string>"
+_FRAME = f"frame array<struct<products: array<{_ITEM}>, end_mark: bigint>>, misfit string"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
+_WHOLE_NUMBER = r"\A *([+-]?[0-9]++)(\.0+)? *\z"
+_ANY_NUMBER = r"\A *([+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,3})?) *\z"
 
 
 def feed_items(responses: DataFrame) -> DataFrame:
@@ -50,15 +24,24 @@ def feed_items(responses: DataFrame) -> DataFrame:
 
     Use this where copies do no harm or are dropped later: it shuffles nothing.
     """
-    # A variant sorts an object's fields, so an offer's text is taken from the body as it was sent.
-    # Spark skips this second reading unless ``offer`` is used.
-    sent = responses.withColumn("sent", F.from_json("body", "products array<string>")["products"])
-    offer_as_sent = F.from_json(F.get("sent", F.col("position") - 1), "offer string")["offer"]
+    item = F.col("item")
+    # With a plain explode, Spark adds a test for empty arrays that parses every body again.
     return (
-        _elements(sent)
-        .select("*", *_item_fields(F.col("element")))
-        .withColumn("offer", F.when(F.col("offer").isNotNull(), offer_as_sent))
-        .select(*_ITEM_COLUMNS)
+        _with_item_texts(responses.filter(F.col("status_code") == STATUS_OK))
+        .select("*", F.posexplode_outer("items").alias("index", "item"))
+        .filter(F.col("index").isNotNull())
+        .select(
+            "request_id",
+            (F.col("index") + 1).alias("position"),
+            "requested_ids",
+            "location_id",
+            "fetched_at",
+            _whole_number(item["id"]).alias("id"),
+            item["title"].alias("title"),
+            item["offer"].alias("offer"),
+            F.regexp_extract(item["price"], _ANY_NUMBER, 1).try_cast("decimal(12,2)").alias("price"),
+            _whole_number(item["quantity"]).alias("quantity"),
+        )
     )
 
 
@@ -69,10 +52,10 @@ def parse_product_feed(responses: DataFrame) -> DataFrame:
 
 def feed_errors(responses: DataFrame) -> DataFrame:
     """The distinct responses that failed (bad_status) or hold no product array (bad_body)."""
-    reason = F.when(F.col("status_code") != STATUS_OK, "bad_status").otherwise("bad_body")
+    has_failed = F.col("status_code") != STATUS_OK
+    reason = F.when(has_failed, "bad_status").otherwise("bad_body")
     return (
-        with_products(responses)
-        .filter(F.col("products").isNull())
+        responses.filter(has_failed | _product_objects(responses).isNull())
         .select("request_id", "status_code", "body", reason.alias("reason"))
         .distinct()
     )
@@ -90,10 +73,12 @@ def in_stock_products(items: DataFrame) -> DataFrame:
 
 def feed_coverage(responses: DataFrame) -> DataFrame:
     """Per location and day, how many IDs were asked for, left out, added and in stock."""
-    items = F.transform("products", lambda element: F.struct(*_item_fields(element)))
+    def ids_of(items: Column) -> Column:
+        return F.array_compact(F.transform(items["id"], _whole_number))
+
     asked = F.array_distinct(F.array_compact("requested_ids"))
-    answered = F.array_compact(F.col("items.id"))
-    stocked = F.filter("items", lambda item: item["quantity"] > 0)["id"]
+    answered = F.col("answered")
+    stocked = ids_of(F.filter("items", lambda item: _whole_number(item["quantity"]) > 0))
     id_sets = {
         "asked": F.when(F.col("items").isNotNull(), asked),
         "missing": F.array_except(asked, answered),
@@ -101,8 +86,8 @@ def feed_coverage(responses: DataFrame) -> DataFrame:
         "in_stock": F.array_intersect(asked, stocked),
     }
     return (
-        with_products(responses)
-        .withColumn("items", items)
+        _with_item_texts(responses)
+        .withColumn("answered", ids_of(F.col("items")))
         .select(
             "request_id",
             "location_id",
@@ -131,10 +116,12 @@ def feed_field_drift(responses: DataFrame) -> DataFrame:
         .when(spark_type.startswith("ARRAY"), "array")
         .otherwise("number")
     )
-    fields = F.col("element").try_cast("map<string, variant>")
     return (
-        _elements(responses.drop("requested_ids", "location_id").distinct())
-        .select("fetched_at", F.explode(fields).alias("field", "value"))
+        responses.filter(F.col("status_code") == STATUS_OK)
+        .select("request_id", "fetched_at", "body")
+        .distinct()
+        .select("fetched_at", F.explode(_product_objects(responses)).alias("item"))
+        .select("fetched_at", F.explode("item").alias("field", "value"))
         .groupBy("field", json_type.alias("json_type"))
         .agg(
             F.count("*").alias("item_count"),
@@ -144,23 +131,49 @@ def feed_field_drift(responses: DataFrame) -> DataFrame:
     )
 
 
-def _elements(responses: DataFrame) -> DataFrame:
-    """One row per ``element`` of a readable response, with its ``position`` from 1."""
-    # With a plain explode, Spark adds a test for empty arrays that parses every body again.
+def _with_item_texts(responses: DataFrame) -> DataFrame:
+    """Add ``items``, the body's products with fields as text; null if the response isn't readable."""
+    quick = F.from_json(_framed_body(), _FRAME, _STRICT_JSON)
+    body, end = (F.get("_quick.frame", index) for index in (0, 1))
+    # The quick reading gives up on a whole body over one element that is no object.
+    one_by_one = F.zip_with(
+        _product_objects(responses),
+        F.from_json("body", "products array<string>")["products"],
+        lambda fields, text: F.when(fields.isNotNull(), F.from_json(text, _ITEM)),
+    )
+    items = F.when(F.col("_quick.misfit").isNotNull(), one_by_one).when(
+        end["end_mark"] == F.xxhash64("body"), body["products"]
+    )
     return (
-        with_products(responses.filter(F.col("status_code") == STATUS_OK))
-        .select("*", F.posexplode_outer("products").alias("index", "element"))
-        .filter(F.col("index").isNotNull())
-        .withColumn("position", F.col("index") + 1)
+        responses.withColumn("_quick", F.when(F.col("status_code") == STATUS_OK, quick))
+        .withColumn("items", items)
+        .drop("_quick")
     )
 
 
-def _item_fields(element: Column) -> list[Column]:
-    texts = element.try_cast(_ITEM_TEXTS)
-    return [
-        texts["id"].try_cast("bigint").alias("id"),
-        texts["title"].alias("title"),
-        texts["offer"].alias("offer"),
-        F.regexp_extract(texts["price"], _JSON_NUMBER, 0).try_cast("decimal(12,2)").alias("price"),
-        texts["quantity"].try_cast("bigint").alias("quantity"),
-    ]
+def _product_objects(responses: DataFrame) -> Column:
+    """The body's products as maps, with null for non-objects; null if it has no such array."""
+    # JSON allows a field to appear twice. Spark rejects the whole text unless told otherwise.
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    frame_type = "array<struct<products: array<map<string, variant>>, end_mark: bigint>>"
+    frame = F.try_variant_get(F.try_parse_json(_framed_body()), "$.frame", frame_type)
+
+    def checked(frame: Column) -> Column:
+        return F.when(F.get(frame, 1)["end_mark"] == F.xxhash64("body"), F.get(frame, 0)["products"])
+
+    # Passing the frame through a lambda has it parsed once, wherever Spark moves this expression.
+    return F.transform(F.array(frame), checked)[0]
+
+
+def _framed_body() -> Column:
+    """The body inside an array, followed by an end mark that it can't contain: its own hash.
+
+    Spark's parsers ignore whatever follows the first value. In the frame nothing goes unread, and
+    the body is exactly one JSON value if the second element is the end mark.
+    """
+    end_mark = F.xxhash64("body").cast("string")
+    return F.concat(F.lit('{"frame":['), "body", F.lit(',{"end_mark":'), end_mark, F.lit("}]}"))
+
+
+def _whole_number(text: Column) -> Column:
+    return F.regexp_extract(text, _WHOLE_NUMBER, 1).try_cast("bigint")

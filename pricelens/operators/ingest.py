@@ -72,10 +72,10 @@ def capture_price_changes(listings: DataFrame, stored: DataFrame) -> DataFrame:
     return compared.rows.select(*listings.columns, "product_id", status.alias("status"))
 
 
-def new_product_rows(captured: DataFrame, products: DataFrame) -> DataFrame:
+def new_product_rows(captured: DataFrame, ids_in_use: DataFrame) -> DataFrame:
     """The catalogue rows for the unknown names among stamped and captured listings."""
     firsts = captured.filter(F.col("status") == NEW).withColumnRenamed("run_id", "first_run_id")
-    return assign_product_ids(firsts, products).select(*SCHEMAS["products"].names)
+    return assign_product_ids(firsts, ids_in_use).select(*SCHEMAS["products"].names)
 
 
 def new_history_rows(captured: DataFrame, new_products: DataFrame) -> DataFrame:

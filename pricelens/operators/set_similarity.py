@@ -1,8 +1,9 @@
 """Find similar sets without comparing all pairs.
 
 MinHash banding (Broder 1997) proposes candidates, and each candidate's similarity is then computed
-exactly. Equal sets are searched for once. Where very many sets share a bucket, prefix filtering
-(Chaudhuri, Ganti and Kaushik 2006), which misses no pair, takes over from comparing them all.
+exactly. Equal sets are searched for once. A crowded bucket is divided by a second, independent
+banding. What is crowded even then goes to prefix filtering (Chaudhuri, Ganti and Kaushik 2006),
+which misses no pair.
 """
 
 import math
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pricelens.operators.skew import salted_join
 from pricelens.sources.scratch import materialize
 
-# The chance of missing a pair that lies right at the threshold. More similar pairs fare better.
+# The chance that a banding misses a pair right at the threshold. More similar pairs fare better.
 MISS_RATE = 0.002
 # The share of such pairs that one band should catch. Less means fewer false candidates, more bands.
 _BAND_HIT_RATE = 0.16
@@ -35,7 +36,7 @@ def similar_sets(sets: DataFrame, threshold: float, crowd_size: int = 500) -> Da
         members.filter(F.size("elements") > 0)
         .groupBy("content")
         .agg(F.first("elements").alias("elements"), F.count("*").alias("copies"))
-        .withColumn("buckets", _buckets(F.col("elements"), threshold))
+        .withColumn("buckets", _buckets(threshold, seed=0))
     )
     shared = F.size(F.array_intersect("elements_a", "elements_b"))
     similarity = F.col("shared") / (F.size("elements_a") + F.size("elements_b") - F.col("shared"))
@@ -65,11 +66,11 @@ def similar_sets(sets: DataFrame, threshold: float, crowd_size: int = 500) -> Da
     )
 
 
-def _buckets(elements: Column, threshold: float) -> Column:
+def _buckets(threshold: float, seed: int) -> Column:
     """One bucket per band: a hash of the band's MinHash values."""
     band_size = max(1, int(math.log(_BAND_HIT_RATE) / math.log(min(threshold, 0.95))))
     band_count = math.ceil(math.log(MISS_RATE) / math.log(1 - min(threshold, 0.95) ** band_size))
-    multipliers = np.random.default_rng(0).integers(2**64, size=(band_count, band_size), dtype="u8")
+    multipliers = np.random.default_rng(seed).integers(2**64, size=(band_count, band_size), dtype="u8")
     multipliers |= 1
 
     @F.arrow_udf("array<bigint>")
@@ -84,20 +85,41 @@ def _buckets(elements: Column, threshold: float) -> Column:
         row_starts = np.arange(0, buckets.size + 1, band_count, dtype="i4")
         return pa.ListArray.from_arrays(row_starts, buckets.view("i8").ravel())
 
-    return band_hashes(F.transform(elements, lambda element: F.xxhash64(element)))
+    return band_hashes(F.transform("elements", lambda element: F.xxhash64(element)))
 
 
 def _candidates(contents: DataFrame, threshold: float, crowd_size: int) -> DataFrame:
-    placed = contents.select(
-        "content", F.size("elements").alias("size"), F.explode("buckets").alias("key")
+    size = F.size("elements").alias("size")
+    placed = contents.select("content", size, F.explode("buckets").alias("key"))
+    pairs, crowds = _pair_unless_crowded(placed, threshold, crowd_size)
+    if crowds is None:
+        return pairs.distinct()
+
+    finer = contents.join(crowds, "content", "left_semi").select(
+        "content", _buckets(threshold, seed=1).alias("finer_buckets")
     )
-    sizes = placed.groupBy("key").count()
-    crowded = materialize(sizes.filter(F.col("count") > crowd_size).select("key"))
+    placed = materialize(
+        crowds.join(finer, "content")
+        .withColumn("finer_key", F.explode_outer("finer_buckets"))
+        .select("content", "size", F.xxhash64("key", "finer_key").alias("key"))
+    )
+    more_pairs, crowds = _pair_unless_crowded(placed, threshold, crowd_size)
+    if crowds is not None:
+        rest = materialize(contents.join(crowds, "content", "left_semi"))
+        more_pairs = more_pairs.union(_sharing_a_rare_element(rest, threshold))
+    return pairs.union(more_pairs).distinct()
+
+
+def _pair_unless_crowded(
+    placed: DataFrame, threshold: float, crowd_size: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The pairs within buckets of at most ``crowd_size`` sets, and any rows of larger buckets."""
+    crowded = placed.groupBy("key").count().filter(F.col("count") > crowd_size).select("key")
     if crowded.isEmpty():
-        return _sharing_a_key(placed, threshold).distinct()
-    crowd = contents.join(placed.join(crowded, "key", "left_semi"), "content", "left_semi")
-    roomy = _sharing_a_key(placed.join(crowded, "key", "left_anti"), threshold)
-    return roomy.union(_sharing_a_rare_element(materialize(crowd), threshold)).distinct()
+        return _sharing_a_key(placed, threshold), None
+    crowded = materialize(crowded)
+    pairs = _sharing_a_key(placed.join(crowded, "key", "left_anti"), threshold)
+    return pairs, materialize(placed.join(crowded, "key", "left_semi"))
 
 
 def _sharing_a_key(keyed: DataFrame, threshold: float) -> DataFrame:

@@ -35,6 +35,12 @@ def is_small(spark: SparkSession, row_count: int) -> bool:
     return row_count <= int(spark.conf.get(SPLIT_ABOVE_SETTING, str(DEFAULT_SPLIT_ABOVE)))
 
 
+def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Ahead of costly work per row, deal out a scan that has fewer partitions than there are cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def measure(rows: DataFrame, max_rows: int | None) -> tuple[DataFrame, int]:
     """``rows`` in a form that is cheap to read several times, and a bound on their number.
 
@@ -73,8 +79,8 @@ class Slicing:
 
         sampled = F.sort_array(F.collect_list("position"))
         cuts = (
-            rows.select(*keys, position.alias("position"))
-            .sample(stride / slice_rows, seed=0)
+            rows.sample(stride / slice_rows, seed=0)
+            .select(*keys, position.alias("position"))
             .groupBy(*keys)
             .agg(F.filter(sampled, lambda _, index: (index + 1) % stride == 0).alias("_cuts"))
             .withColumn("cut_count", F.size("_cuts"))
@@ -95,9 +101,7 @@ class Slicing:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice, by binary search in its key's cuts. Other keys have slice 0."""
-        sliced = self._with_cuts(rows).withColumns(
-            {SLICE: F.lit(0), IS_HOT: F.col("_cuts").isNotNull()}
-        )
+        sliced = self._with_cuts(rows).withColumn(SLICE, F.lit(0))
         for bit in reversed(range(self.most_cuts.bit_length())):
             step = 1 << bit
             is_past = F.get("_cuts", F.col(SLICE) + (step - 1)) < self.position
@@ -110,7 +114,8 @@ class Slicing:
         return self._with_cuts(table).withColumn(SLICE, F.explode(slices)).drop("_cuts")
 
     def _with_cuts(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self.cuts), self.keys, "left")
+        joined = rows.join(F.broadcast(self.cuts), self.keys, "left")
+        return joined.withColumn(IS_HOT, F.col("_cuts").isNotNull())
 
 
 def salted_join(
@@ -130,5 +135,5 @@ def salted_join(
     slicing = Slicing.find(rows, keys, F.xxhash64(*rows.columns), row_count)
     if slicing is None:
         return rows.join(table, list(keys), how)
-    joined = slicing.assign(rows).join(slicing.replicate(table), [*keys, SLICE], how)
+    joined = slicing.assign(rows).join(slicing.replicate(table), [*keys, IS_HOT, SLICE], how)
     return joined.drop(SLICE, IS_HOT)

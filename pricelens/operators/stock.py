@@ -12,6 +12,7 @@ from pricelens.functions.dates import (
 )
 from pricelens.operators.catalog import name_index
 from pricelens.operators.feed import STATUS_OK
+from pricelens.operators.history import latest_prices
 from pricelens.operators.skew import salted_join
 from pricelens.operators.timeline import (
     Timeline,
@@ -117,7 +118,10 @@ def feed_price_check(items: DataFrame, products: DataFrame, history: DataFrame)
         F.col("position").cast("bigint").alias("place"),
         "price",
     )
-    logged = history.select(
+    # Of the rows from before the first fetch, only each product's last can matter.
+    is_earlier = F.col("observed_at") < quotes.agg(F.min("fetched_at")).scalar()
+    relevant = latest_prices(history.filter(is_earlier)).unionByName(history.filter(~is_earlier))
+    logged = relevant.select(
         F.lit(True), "product_id", "observed_at", F.lit(False), "run_id", "seq", "price"
     )
     is_logged = ~F.col("is_item")

@@ -144,7 +144,7 @@ class Timeline:
     @property
     def rows(self) -> DataFrame:
         """The distinct rows with all columns added so far."""
-        return self._distinct_rows().drop(SLICE, IS_HOT)
+        return self._without_copies(self._rows).drop(SLICE, IS_HOT)
 
     def filter(self, condition: Column) -> Timeline:
         """Later calculations see only the rows that meet ``condition``."""
@@ -158,33 +158,36 @@ class Timeline:
 
     def compute(self, **calculations: Calculation) -> Timeline:
         """Add one column per calculation, named by its keyword."""
-        rows = self._distinct_rows()
         ascending, descending = self._window(F.asc), self._window(F.desc)
-        computed = rows.withColumns(
-            {name: each.within_slice(ascending, descending) for name, each in calculations.items()}
-        )
+        columns = {name: each.within_slice(ascending, descending) for name, each in calculations.items()}
+        counts_rows = any(each.counts_rows for each in calculations.values())
+        directions = {each.looks_ahead for each in calculations.values()}
+        if counts_rows or len(directions) > 1:
+            computed = self._without_copies(self._rows).withColumns(columns)
+        else:
+            # The copy on the side looked to sees none of the others, so one pass does for both.
+            computed = self._without_copies(self._rows.withColumns(columns), keep_last=any(directions))
         if self._slicing:
             # Summaries that copies can't affect are aggregated without shuffling the rows.
-            counts_rows = any(each.counts_rows for each in calculations.values())
-            computed = self._complete(computed, rows if counts_rows else self._rows, calculations)
+            source = self._without_copies(self._rows) if counts_rows else self._rows
+            computed = self._complete(computed, source, calculations)
         return replace(self, _rows=computed, _may_hold_copies=False)
 
     @property
     def _partition(self) -> list[str]:
-        return [*self.keys, SLICE] if self._slicing else self.keys
+        # Whether a row is hot follows from its key. Naming it lets a filter on it pass the windows.
+        return [*self.keys, IS_HOT, SLICE] if self._slicing else self.keys
 
     def _window(self, direction: Callable[[str], Column]) -> WindowSpec:
-        # Whether a row is hot follows from its key. Naming it lets a filter on it pass the window.
-        hot = [IS_HOT] if self._slicing else []
-        return Window.partitionBy(*self._partition, *hot).orderBy(*map(direction, self.order))
+        return Window.partitionBy(*self._partition).orderBy(*map(direction, self.order))
 
-    def _distinct_rows(self) -> DataFrame:
+    def _without_copies(self, rows: DataFrame, keep_last: bool = False) -> DataFrame:
         if not self._may_hold_copies:
-            return self._rows
+            return rows
         # Copies are neighbours in the window's order, so dropping them needs no further shuffle.
         position = F.struct(*self.order)
-        is_copy = position.eqNullSafe(F.lag(position).over(self._window(F.asc)))
-        flagged = self._rows.withColumn("_is_copy", is_copy)
+        neighbour = (F.lead if keep_last else F.lag)(position).over(self._window(F.asc))
+        flagged = rows.withColumn("_is_copy", position.eqNullSafe(neighbour))
         return flagged.filter(~F.col("_is_copy")).drop("_is_copy")
 
     def _complete(

@@ -25,7 +25,8 @@ def watchlist_backtest(products: DataFrame, history: DataFrame, watchlist: DataF
     summed per price level, and one sweep up the levels gives each target the totals below it.
     """
     targets = materialize(watch_targets(products, watchlist))
-    return _backtest(_watched_history(history, targets), targets, history)
+    watched = _watched_history(history, targets)
+    return _backtest(watched.rows, watched.max_rows, targets, history)
 
 
 def daily_watchlist_hits(listings: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -80,7 +81,8 @@ def best_time_to_buy(
     ``buy_at_next_sale``     the target is out of reach, but the next sale is due in time
     """
     targets = materialize(watch_targets(products, watchlist))
-    watched = _watched_history(history, targets)
+    watched = materialize(_watched_history(history, targets).rows)
+    backtest = _backtest(watched, watched.count(), targets, history)
     now = last_observed(history)
     days_above = micros_between("first_at", now) / MICROS_PER_DAY - F.col("hours_below") / 24
     days_to_sale = F.col("sale_cycle_days") - F.datediff(day_of(now), day_of("last_sale_at"))
@@ -101,7 +103,7 @@ def best_time_to_buy(
         F.col("advice").isin("wait_for_target", "buy_at_next_sale"), F.col("wait")
     )
     return (
-        targets.join(_backtest(watched, targets, history), ["product_id", "price_point"])
+        targets.join(backtest, ["product_id", "price_point"])
         .join(_sale_cycles(watched), "product_id", "left")
         .join(_availability(items), "name", "left")
         .withColumn("target_wait", if_bearable(F.try_divide(days_above, F.col("crossings"))))
@@ -131,7 +133,7 @@ def _watched_history(history: DataFrame, targets: DataFrame) -> Timeline:
     )
 
 
-def _backtest(watched: Timeline, targets: DataFrame, history: DataFrame) -> DataFrame:
+def _backtest(watched: DataFrame, max_rows: int, targets: DataFrame, history: DataFrame) -> DataFrame:
     # A row crosses the targets above its own price, but not those above the previous price too.
     effects = F.inline(
         F.array(
@@ -144,7 +146,7 @@ def _backtest(watched: Timeline, targets: DataFrame, history: DataFrame) -> Data
     )
     is_own_level = F.col("crossings") > 0
     levels = (
-        watched.rows.filter(F.col("paid").isNotNull())
+        watched.filter(F.col("paid").isNotNull())
         .select("product_id", "observed_at", micros_held(history).alias("held"), effects)
         .filter(F.col("level").isNotNull())
         .groupBy("product_id", "level")
@@ -163,7 +165,7 @@ def _backtest(watched: Timeline, targets: DataFrame, history: DataFrame) -> Data
         levels.unionByName(probes, allowMissingColumns=True),
         ["product_id"],
         ["level", "is_price"],
-        max_rows=watched.max_rows + targets.count(),
+        max_rows=max_rows + targets.count(),
         may_hold_copies=False,
     ).compute(
         crossings=running_sum("net_crossings"),
@@ -179,12 +181,12 @@ def _backtest(watched: Timeline, targets: DataFrame, history: DataFrame) -> Data
     )
 
 
-def _sale_cycles(watched: Timeline) -> DataFrame:
+def _sale_cycles(watched: DataFrame) -> DataFrame:
     """Per product, its current price, its last sale and the mean days from one sale to the next."""
     starts_sale = F.col("sale_price").isNotNull() & F.col("before.sale_price").isNull()
     start = F.when(starts_sale, F.col("observed_at"))
     span = F.datediff(day_of(F.max(start)), day_of(F.min(start)))
-    return watched.rows.groupBy("product_id").agg(
+    return watched.groupBy("product_id").agg(
         F.max(F.struct(*HISTORY_ORDER, "paid"))["paid"].alias("current_price"),
         F.min("observed_at").alias("first_at"),
         F.max(start).alias("last_sale_at"),

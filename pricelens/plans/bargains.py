@@ -11,7 +11,6 @@ from pricelens.plans.inputs import table, tables, trial_store
 from pricelens.plans.loads import MANUAL_RUN
 from pricelens.sources.scratch import scratch_path
 from pricelens.sources.store import Store
-from pricelens.sources.tables import read_table
 
 # Named queries never read the clock, so that the same tables always give the same rows.
 DEFAULT_CLOCK = datetime.datetime(2024, 12, 22, 9)
@@ -106,7 +105,7 @@ def scrape_to_digest(
     spark: SparkSession, data_dir: str, clock: datetime.datetime = DEFAULT_CLOCK
 ) -> DataFrame:
     """Load the pages, write both messages from the extended store, and list the digest's entries."""
-    pages = read_table(spark, data_dir, "listing_pages", validate=True)
+    pages = table(spark, data_dir, "listing_pages", validate=True)
     store, outbox = trial_store(spark, data_dir), scratch_path(spark, "outbox")
     entries = reporting.scrape_to_digest(pages, store, outbox, MANUAL_RUN, clock)
     return entries.select("section", "name", "amount", "compared_to", "percent", "gouge_type")

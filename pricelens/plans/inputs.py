@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelens.schemas import STORE_TABLES
 from pricelens.sources.scratch import scratch_path
 from pricelens.sources.store import Store
-from pricelens.sources.tables import read_table
+from pricelens.sources.tables import read_table, table_path
 
 
-def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def table(spark: SparkSession, data_dir: str, name: str, validate: bool = False) -> DataFrame:
     """One of the store's tables, or a capture that lies beside them."""
     if name in STORE_TABLES:
-        return Store.open(spark, data_dir).read(name)
-    return read_table(spark, data_dir, name)
+        return Store.open(spark, data_dir).read(name, validate)
+    return read_table(spark, table_path(data_dir, name), name, validate)
 
 
 def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -11,7 +11,6 @@ from pricelens.plans.inputs import empty_store, table, tables, trial_store
 from pricelens.schemas import PRICES
 from pricelens.sources.scratch import materialize, scratch_path
 from pricelens.sources.store import Store
-from pricelens.sources.tables import read_table
 
 MANUAL_RUN = loading.Run(audit.PRODUCTION_USER)
 
@@ -50,7 +49,7 @@ def capture_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the listings as one run, and read back the history rows that it appended."""
     store = trial_store(spark, data_dir)
-    listings = read_table(spark, data_dir, "listings", validate=True)
+    listings = table(spark, data_dir, "listings", validate=True)
     run_id = loading.load_listings(store, listings, MANUAL_RUN).run_id
     return _described_history(store).filter(F.col("run_id") == run_id)
 
@@ -58,7 +57,7 @@ def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the pages as one run, and account for every card and the row stored for it."""
     store = trial_store(spark, data_dir)
-    pages = read_table(spark, data_dir, "listing_pages", validate=True)
+    pages = table(spark, data_dir, "listing_pages", validate=True)
     load = loading.load_pages(store, pages, MANUAL_RUN)
     appended = store.read("price_history").filter(F.col("run_id") == load.run_id)
     return (
@@ -71,7 +70,7 @@ def ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: break off a load, resume it, repeat it, and total each run's rows."""
     store = trial_store(spark, data_dir)
-    listings = read_table(spark, data_dir, "listings", validate=True)
+    listings = table(spark, data_dir, "listings", validate=True)
     run = loading.Run(MANUAL_RUN.username, run_id=store.next_run_id())
     with suppress(_Interruption):
         loading.load_listings(_InterruptedStore(spark, store.location, store.base), listings, run)
@@ -85,7 +84,7 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a store from the archive of cards, one run per day, and read back its history."""
     store = empty_store(spark)
-    loading.bootstrap_store(store, read_table(spark, data_dir, "cards", validate=True), MANUAL_RUN)
+    loading.bootstrap_store(store, table(spark, data_dir, "cards", validate=True), MANUAL_RUN)
     return _described_history(store)
 
 

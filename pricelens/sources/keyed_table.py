@@ -136,5 +136,8 @@ def _version_of(folder: str) -> int:
 
 def _write_once(rows: DataFrame, folder: str) -> None:
     """Write an update's own folder, replacing only what a stopped attempt at it left behind."""
-    if not files.is_complete(rows.sparkSession, folder):
+    if files.is_complete(rows.sparkSession, folder):
+        # A stream saves its state only as a batch is computed, so a replayed one must still run.
+        rows.write.format("noop").mode("append").save()
+    else:
         rows.write.mode("overwrite").parquet(folder)

@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 
 from pricelens.schemas import RUN_COLUMNS, SCHEMAS, check_schema
 from pricelens.sources import files
-from pricelens.sources.tables import empty_table, read_table, table_path, write_table
+from pricelens.sources.tables import (
+    empty_table,
+    read_partitioned,
+    read_table,
+    table_path,
+    write_table,
+)
 
 
 @dataclass(frozen=True)
@@ -46,9 +52,7 @@ class Store:
     def read(self, table: str, validate: bool = False) -> DataFrame:
         """All rows of a table, with its fixed schema. A missing table reads as empty."""
         parts = self._parts(table, validate)
-        if not parts:
-            return empty_table(self.spark, SCHEMAS[table])
-        return reduce(DataFrame.unionByName, parts).select(*SCHEMAS[table].names)
+        return reduce(DataFrame.union, parts) if parts else empty_table(self.spark, SCHEMAS[table])
 
     def read_without_run(self, table: str, run_id: int) -> DataFrame:
         """A table without whatever an earlier attempt at this run has left in it."""
@@ -75,8 +79,10 @@ class Store:
     def write_runs(self, table: str, rows: DataFrame) -> None:
         """Start a table from the rows of many runs, each run in a folder of its own."""
         column = RUN_COLUMNS[table]
-        # Rebalancing gives a small run one file and still splits a huge run over many tasks.
-        clustered = _checked(table, rows).hint("rebalance", column)
+        # Ranges give a small run one file and still split a huge run over many tasks.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        rows = _checked(table, rows)
+        clustered = rows.repartitionByRange(tasks, column, F.xxhash64(*rows.columns))
         clustered.write.mode("errorifexists").partitionBy(column).parquet(self._runs_folder(table))
 
     def write_settled(self, table: str, rows: DataFrame) -> None:
@@ -88,10 +94,11 @@ class Store:
 
     def _parts(self, table: str, validate: bool) -> list[DataFrame]:
         parts = self.base._parts(table, validate) if self.base else []
-        if files.exists(self.spark, table_path(self.location, table)):
-            parts.append(read_table(self.spark, self.location, table, validate))
-        if files.exists(self.spark, self._runs_folder(table)):
-            parts.append(self.spark.read.schema(SCHEMAS[table]).parquet(self._runs_folder(table)))
+        settled, by_run = table_path(self.location, table), self._runs_folder(table)
+        if files.exists(self.spark, settled):
+            parts.append(read_table(self.spark, settled, table, validate))
+        if files.exists(self.spark, by_run):
+            parts.append(read_partitioned(self.spark, by_run, SCHEMAS[table]))
         return parts
 
 

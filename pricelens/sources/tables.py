@@ -1,29 +1,45 @@
 """Parquet tables with fixed schemas."""
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricelens.schemas import SCHEMAS, check_schema
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING_LOCK = threading.Lock()
+
 
 def table_path(folder: str, table: str) -> str:
     """Where a folder of tables keeps ``table``, as one Parquet file or a folder of them."""
     return f"{folder}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, table: str, validate: bool = False) -> DataFrame:
-    """Read a table with its fixed schema.
+def read_table(spark: SparkSession, path: str, table: str, validate: bool = False) -> DataFrame:
+    """Read the Parquet data at ``path`` with the fixed schema of ``table``.
 
     Parquet reads an absent column as nulls, which a load would store as a price change.
     ``validate`` looks at the files first and raises ``SchemaError`` if they don't fit.
     """
-    path = table_path(folder, table)
     if validate:
         check_schema(table, spark.read.parquet(path).schema)
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
+def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table with one folder per value of a column, keeping the schema's column order."""
+    # Spark lists each folder in a task of its own, which costs far more than the listing does.
+    with _LISTING_LOCK:
+        usual_tasks = spark.conf.get(_LISTING_TASKS)
+        spark.conf.set(_LISTING_TASKS, min(int(usual_tasks), spark.sparkContext.defaultParallelism))
+        try:
+            return spark.read.schema(schema).parquet(path).select(*schema.names)
+        finally:
+            spark.conf.set(_LISTING_TASKS, usual_tasks)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new table and return it as read back. An existing path is never replaced."""
     rows.write.mode("errorifexists").parquet(path)
