@@ -19,6 +19,7 @@ from pricelens.operators.messages import MAX_LINES_PER_MESSAGE
 from pricelens.plans.registry import named_queries
 from pricelens.session import build_session
 from pricelens.sources.database import Database
+from pricelens.sources.scratch import scratch_scope
 from pricelens.sources.store import Store
 from pricelens.sources.tables import read_table, write_table
 from pricelens.streaming import feed, listings, pages
@@ -233,7 +234,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pricelens").setLevel(logging.INFO)
-    args.command(build_session(), args)
+    spark = build_session()
+    with scratch_scope(spark):
+        args.command(spark, args)
 
 
 def _parser() -> argparse.ArgumentParser:

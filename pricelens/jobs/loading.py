@@ -8,7 +8,7 @@ and replaces only the run's own rows.
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from pricelens.operators import ingest
 from pricelens.operators.audit import fingerprint
 from pricelens.operators.cards import DEFAULT_LAYOUT, extract_cards, normalize_cards, sequence_cards
 from pricelens.operators.catalog import check_ids_unused, stored_prices
+from pricelens.operators.history import latest_prices
 from pricelens.schemas import RUN_COLUMNS, SCHEMAS, STORE_TABLES
 from pricelens.sources.parallel import side_by_side
 from pricelens.sources.scratch import materialize
@@ -27,6 +28,9 @@ from pricelens.sources.tables import conform
 
 logger = logging.getLogger(__name__)
 
+# After this many runs, a load saves the products' newest rows afresh.
+SAVE_LATEST_EVERY = 30
+
 
 @dataclass(frozen=True)
 class Run:
@@ -52,18 +56,24 @@ def load_listings(
     """Load typed listings as one run. ``rejected`` rows, with an ``error``, go to quarantine."""
     if run.run_id is not None and store.is_finished(run.run_id):
         return Load(run.run_id, None)
-    run_id = store.next_run_id() if run.run_id is None else run.run_id
+    next_run_id = store.next_run_id()
+    run_id = next_run_id if run.run_id is None else run.run_id
+    if run_id < next_run_id - 1:
+        raise ValueError(f"Run {run_id} can't be resumed, because later runs have built on it")
     logger.info("Loading run %d into %s", run_id, store.location)
+
+    is_earlier = F.col("run_id") < run_id
+    saved_run = store.latest_saved_run()
+    if saved_run is None or run_id - saved_run > SAVE_LATEST_EVERY:
+        store.save_latest(latest_prices(store.abridged_history().filter(is_earlier)), run_id - 1)
+    products = store.read("products").filter(F.col("first_run_id") < run_id)
+    history = store.abridged_history().filter(is_earlier)
+
     run_row, stamped = ingest.register_run(
         store.read("runs"), listings, run.username, run.context, run_id
     )
-    outcomes = _append(
-        stamped,
-        rejected,
-        store.read_without_run("products", run_id),
-        store.read_without_run("price_history", run_id),
-        write=partial(store.write_run, run_id=run_id),
-    )
+    write = partial(store.write_run, run_id=run_id)
+    outcomes = _append(stamped, rejected, products, history, write)
     store.write_run("runs", run_row, run_id)
     return Load(run_id, outcomes)
 

@@ -65,7 +65,7 @@ def publish_messages(
 def digest_entries(store: Store, options: MessageOptions = DEFAULT_OPTIONS) -> DataFrame:
     """The store's indicators, watchlist hits, deals and changes, one row per digest entry."""
     runs, products, history, watchlist = map(store.read, STORE_TABLES)
-    latest = materialize(latest_prices(history))
+    latest = materialize(latest_prices(store.abridged_history()))
     return messages.digest_entries(
         deals.watchlist_hits(products, latest, watchlist),
         deals.current_deals(products, latest, options.min_discount),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pricelens.operators import feed, ingest, stock
 from pricelens.operators.catalog import stored_prices
 from pricelens.sources.keyed_table import BatchLog, KeyedTable
+from pricelens.sources.parallel import side_by_side
 from pricelens.sources.store import Store
 
 
@@ -41,7 +42,7 @@ def upsert_current_prices(store: Store, listings: DataFrame, folder: str) -> Dat
     """Merge listings into the current-price table, which starts from the store if it is missing."""
     table = current_price_table(store.spark, folder)
     if table.next_version() == 0:
-        stored = stored_prices(store.read("products"), store.read("price_history"))
+        stored = stored_prices(store.read("products"), store.abridged_history())
         table.replace(0, ingest.current_prices(stored))
     # A batch sees nearly every product, so the table is written whole.
     table.replace(table.next_version(), ingest.merge_current_prices(table.read(), listings))
@@ -51,10 +52,13 @@ def upsert_current_prices(store: Store, listings: DataFrame, folder: str) -> Dat
 def upsert_stock_levels(responses: DataFrame, folder: str) -> DataFrame:
     """Merge a batch of responses into the stock table. Batches may come in any order, or twice."""
     spark = responses.sparkSession
-    table = stock_level_table(spark, folder)
-    version = table.next_version()
-    feed_error_log(spark, folder).append(version, feed.feed_errors(responses))
+    table, errors = stock_level_table(spark, folder), feed_error_log(spark, folder)
     readings = stock.stock_readings(feed.feed_items(responses), "title", "price")
     levels = stock.stock_levels(readings.unionByName(table.read().drop("in_stock")))
-    table.replace(version, levels.withColumn("in_stock", F.col("quantity") > 0))
+    merged = levels.withColumn("in_stock", F.col("quantity") > 0)
+    side_by_side(
+        spark,
+        lambda: table.replace(table.next_version(), merged),
+        lambda: errors.append(errors.next_batch_id(), feed.feed_errors(responses)),
+    )
     return table.read()

@@ -1,14 +1,14 @@
 """Tell a product's category from its name, for those whose page address gave none."""
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.text import base_category
 from pricelens.models import words
 
-# Bounds the model, which holds one weight per category and word and is sent to every task.
+# These bound the model, which holds one weight per category and word and is sent to every task.
+_MAX_CATEGORIES = 1000
 _MAX_WEIGHTS = 2_000_000
 
 
@@ -20,16 +20,18 @@ def predict_category(products: DataFrame, smoothing: float = 0.1) -> DataFrame:
         "product_id", label.alias("label"), role.alias("role"), words.name_words().alias("words")
     )
     training = rows.filter(F.col("role") == words.TRAIN)
-    if training.isEmpty():
+    labels = words.most_common(training, F.col("label"), _MAX_CATEGORIES)
+    if not labels:
         return rows.drop("words").withColumn("predicted", F.lit(None).cast("string"))
 
-    indexer = StringIndexer(inputCol="label", outputCol="class").fit(training)
-    vocabulary = words.common_words(training, _MAX_WEIGHTS // len(indexer.labels))
-    examples = words.with_word_features(indexer.transform(training), vocabulary)
-    model = NaiveBayes(labelCol="class", smoothing=smoothing).fit(examples)
-    namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
-    predictions = namer.transform(model.transform(words.with_word_features(rows, vocabulary)))
-    return predictions.select("product_id", "label", "role", "predicted")
+    vocabulary = words.most_common(training, F.explode("words"), _MAX_WEIGHTS // len(labels))
+    examples = words.with_word_features(rows, vocabulary).withColumn(
+        "class", F.array_position(F.lit(labels), F.col("label")) - 1
+    )
+    is_example = (F.col("role") == words.TRAIN) & (F.col("class") >= 0)
+    model = NaiveBayes(labelCol="class", smoothing=smoothing).fit(examples.filter(is_example))
+    predicted = F.get(F.lit(labels), F.col("prediction").cast("int")).alias("predicted")
+    return model.transform(examples).select("product_id", "label", "role", predicted)
 
 
 def category_accuracy(predictions: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pricelens.functions.money import prices_differ
 from pricelens.operators.catalog import name_index
 from pricelens.operators.history import by_product
 from pricelens.operators.skew import salted_join
-from pricelens.operators.timeline import Timeline, previous, running_sum
+from pricelens.operators.timeline import previous, running_sum
 from pricelens.schemas import PRICES
 
 PRODUCTION_USER = "pi"
@@ -143,9 +143,9 @@ def price_outliers(history: DataFrame, factor: int = 5) -> DataFrame:
     """Rows whose list price is ``factor`` times above or below their product's median."""
     priced = by_product(history.drop("sale_price"))
     levels = priced.rows.filter(F.col("price") > 0).groupBy("product_id", "price").count()
-    ranked = Timeline.of(
-        levels, ["product_id"], ["price"], priced.max_rows, may_hold_copies=False
-    ).compute(up_to=running_sum("count"), from_here=running_sum("count", ahead=True))
+    ranked = priced.derive(levels, ["product_id"], ["price"]).compute(
+        up_to=running_sum("count"), from_here=running_sum("count", ahead=True)
+    )
     # The lower median is the least price with no more rows above it than up to it.
     medians = (
         ranked.rows.filter(F.col("from_here") - F.col("count") <= F.col("up_to"))

@@ -22,7 +22,7 @@ from pricelens.functions.text import shop_of
 from pricelens.operators.catalog import product_categories
 from pricelens.operators.history import by_product, last_observed
 from pricelens.operators.set_similarity import similar_sets
-from pricelens.operators.timeline import Timeline, previous, running_min, spells
+from pricelens.operators.timeline import previous, running_min, spells
 from pricelens.schemas import PRICES
 
 
@@ -106,13 +106,8 @@ def true_discounts(history: DataFrame, lookback_days: int = 30) -> DataFrame:
         .withColumn("block", period_number(F.col("moment"), lookback))
         .drop("before")
     )
-    lows = Timeline.of(
-        events,
-        ["product_id", "block"],
-        ["moment", "is_ending", "run_id", "seq"],
-        max_rows=steps.max_rows,
-        may_hold_copies=False,
-    ).compute(
+    blocks = steps.derive(events, ["product_id", "block"], ["moment", "is_ending", "run_id", "seq"])
+    lows = blocks.compute(
         low_in_block=running_min(F.when(F.col("is_ending"), F.col("ended"))),
         low_not_expired=running_min(F.when(~F.col("is_ending"), F.col("ended")), ahead=True),
     )

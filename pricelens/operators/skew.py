@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,15 +25,16 @@ SPLIT_ABOVE_SETTING = "spark.pricelens.splitAboveRows"
 DEFAULT_SPLIT_ABOVE = 500_000
 
 # A slice is a fraction of an average task, so that slices hash onto tasks evenly.
-SLICES_PER_TASK = 4
+_SLICES_PER_TASK = 4
+# Keeps slices from getting tiny when a modest input meets very many tasks.
+_SLICES_AT_THRESHOLD = 16
 # Bounds the sample, the cuts and all per-slice tables, however large the input is.
-MAX_SLICES = 65_536
-SAMPLED_ROWS_PER_SLICE = 16
+_MAX_SLICES = 65_536
+_SAMPLED_ROWS_PER_SLICE = 16
 
 
-def is_small(spark: SparkSession, row_count: int) -> bool:
-    """Whether so few rows are harmless even if they all meet in one task."""
-    return row_count <= int(spark.conf.get(SPLIT_ABOVE_SETTING, str(DEFAULT_SPLIT_ABOVE)))
+def _split_above(spark: SparkSession) -> int:
+    return int(spark.conf.get(SPLIT_ABOVE_SETTING, str(DEFAULT_SPLIT_ABOVE)))
 
 
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
@@ -41,6 +43,11 @@ def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def total_rows(*scans: DataFrame) -> int:
+    """The rows of several tables together, counted in one job that reads no column."""
+    return reduce(DataFrame.union, (scan.select() for scan in scans)).count()
+
+
 def measure(rows: DataFrame, max_rows: int | None) -> tuple[DataFrame, int]:
     """``rows`` in a form that is cheap to read several times, and a bound on their number.
 
@@ -48,7 +55,7 @@ def measure(rows: DataFrame, max_rows: int | None) -> tuple[DataFrame, int]:
     compute, pass a known bound: few rows are then left as they are, and many are written down once.
     """
     if max_rows is not None:
-        if is_small(rows.sparkSession, max_rows):
+        if max_rows <= _split_above(rows.sparkSession):
             return rows, max_rows
         rows = materialize(rows)
     return rows, rows.count()
@@ -71,11 +78,12 @@ class Slicing:
     ) -> Slicing | None:
         """Choose cuts for the hot keys of ``rows``; None if there are none."""
         spark = rows.sparkSession
-        if is_small(spark, row_count):
+        if row_count <= _split_above(spark):
             return None
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        slice_rows = math.ceil(row_count / min(tasks * SLICES_PER_TASK, MAX_SLICES))
-        stride = min(SAMPLED_ROWS_PER_SLICE, slice_rows)
+        even_share = math.ceil(row_count / min(tasks * _SLICES_PER_TASK, _MAX_SLICES))
+        slice_rows = max(even_share, _split_above(spark) // _SLICES_AT_THRESHOLD)
+        stride = min(_SAMPLED_ROWS_PER_SLICE, slice_rows)
 
         sampled = F.sort_array(F.collect_list("position"))
         cuts = (

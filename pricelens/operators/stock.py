@@ -11,9 +11,10 @@ from pricelens.functions.dates import (
     period_number,
 )
 from pricelens.operators.catalog import name_index
+from pricelens.operators.deals import current_deals
 from pricelens.operators.feed import STATUS_OK
 from pricelens.operators.history import latest_prices
-from pricelens.operators.skew import salted_join
+from pricelens.operators.skew import salted_join, total_rows
 from pricelens.operators.timeline import (
     Timeline,
     last_known,
@@ -76,8 +77,8 @@ def restocks(readings: DataFrame, levels: DataFrame) -> DataFrame:
     )
 
 
-def deals_in_stock(deals: DataFrame, items: DataFrame) -> DataFrame:
-    """For each deal, how many units wait at how many locations, and which has the most."""
+def deals_in_stock(products: DataFrame, history: DataFrame, items: DataFrame) -> DataFrame:
+    """For each current deal, how many units wait at how many locations, and which has the most."""
     by_title = (
         stock_levels(stock_readings(items, "title"))
         .filter(F.col("quantity") > 0)
@@ -90,7 +91,8 @@ def deals_in_stock(deals: DataFrame, items: DataFrame) -> DataFrame:
             F.min_by("location_id", F.struct(-F.col("units"), "location_id")).alias("best"),
         )
     )
-    return deals.join(by_title, "name", "left").select(
+    deals = current_deals(products, history)
+    return salted_join(deals, by_title, ["name"], "left", max_rows=products.count()).select(
         "product_id",
         "name",
         "sale_price",
@@ -129,7 +131,7 @@ def feed_price_check(items: DataFrame, products: DataFrame, history: DataFrame)
         asked.union(logged),
         ["is_known", "product_id"],
         ["moment", "is_item", "batch", "place"],
-        max_rows=quotes.select().union(history.select()).count(),
+        max_rows=total_rows(quotes, history),
     ).compute(stored=last_known(F.when(is_logged, F.struct("price"))))
     verdict = (
         F.when(~F.col("is_known"), "unknown_product")

@@ -116,8 +116,6 @@ class Timeline:
     _rows: DataFrame
     keys: list[str]
     order: list[str]
-    # No more rows than this; a bound to pass on to timelines derived from this one.
-    max_rows: int
     _slicing: Slicing | None
     _may_hold_copies: bool
 
@@ -139,13 +137,22 @@ class Timeline:
         if slicing:
             # Unlike a window, distinct() folds copies together before they are shuffled.
             rows = slicing.assign(rows.distinct() if slicing.has_mass_copies else rows)
-        return cls(rows, list(keys), list(order), max_rows, slicing, may_hold_copies)
+        return cls(rows, list(keys), list(order), slicing, may_hold_copies)
 
     @property
     def rows(self) -> DataFrame:
         """The distinct rows with all columns added so far."""
         return self._without_copies(self._rows).drop(SLICE, IS_HOT)
 
+    def derive(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
+        """A timeline of distinct ``rows`` computed from this one's, with the same or finer keys.
+
+        It can have hot keys only if this one has, so only then are they looked for.
+        """
+        if self._slicing:
+            return Timeline.of(materialize(rows), keys, order, may_hold_copies=False)
+        return replace(self, _rows=rows, keys=list(keys), order=list(order), _may_hold_copies=False)
+
     def filter(self, condition: Column) -> Timeline:
         """Later calculations see only the rows that meet ``condition``."""
         return replace(self, _rows=self._rows.filter(condition))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, day_of, micros_between
 from pricelens.functions.money import effective_price
 from pricelens.operators.history import by_product, last_observed, micros_held
+from pricelens.operators.skew import total_rows
 from pricelens.operators.stock import STOCK_KEY, stock_readings
 from pricelens.operators.timeline import Timeline, following, previous, running_min, running_sum
 from pricelens.schemas import HISTORY_ORDER, ITEM_ORDER
@@ -25,8 +26,7 @@ def watchlist_backtest(products: DataFrame, history: DataFrame, watchlist: DataF
     summed per price level, and one sweep up the levels gives each target the totals below it.
     """
     targets = materialize(watch_targets(products, watchlist))
-    watched = _watched_history(history, targets)
-    return _backtest(watched.rows, watched.max_rows, targets, history)
+    return _backtest(_watched_history(history, targets), targets, history)
 
 
 def daily_watchlist_hits(listings: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -81,8 +81,8 @@ def best_time_to_buy(
     ``buy_at_next_sale``     the target is out of reach, but the next sale is due in time
     """
     targets = materialize(watch_targets(products, watchlist))
-    watched = materialize(_watched_history(history, targets).rows)
-    backtest = _backtest(watched, watched.count(), targets, history)
+    watched = materialize(_watched_history(history, targets))
+    backtest = _backtest(watched, targets, history)
     now = last_observed(history)
     days_above = micros_between("first_at", now) / MICROS_PER_DAY - F.col("hours_below") / 24
     days_to_sale = F.col("sale_cycle_days") - F.datediff(day_of(now), day_of("last_sale_at"))
@@ -124,16 +124,17 @@ def best_time_to_buy(
     )
 
 
-def _watched_history(history: DataFrame, targets: DataFrame) -> Timeline:
+def _watched_history(history: DataFrame, targets: DataFrame) -> DataFrame:
     """The rows of watched products with what is ``paid`` and their neighbours."""
     return (
         by_product(history.withColumn("paid", effective_price()))
         .join(targets.select("product_id").distinct(), "left_semi")
         .compute(before=previous("paid", "sale_price"), after=following("observed_at"))
+        .rows
     )
 
 
-def _backtest(watched: DataFrame, max_rows: int, targets: DataFrame, history: DataFrame) -> DataFrame:
+def _backtest(watched: DataFrame, targets: DataFrame, history: DataFrame) -> DataFrame:
     # A row crosses the targets above its own price, but not those above the previous price too.
     effects = F.inline(
         F.array(
@@ -165,7 +166,7 @@ def _backtest(watched: DataFrame, max_rows: int, targets: DataFrame, history: Da
         levels.unionByName(probes, allowMissingColumns=True),
         ["product_id"],
         ["level", "is_price"],
-        max_rows=max_rows + targets.count(),
+        max_rows=total_rows(history, targets),
         may_hold_copies=False,
     ).compute(
         crossings=running_sum("net_crossings"),

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from pricelens.jobs import reporting, upserts
 from pricelens.operators import feed, stock
-from pricelens.operators.deals import current_deals
-from pricelens.plans.inputs import table, tables
+from pricelens.plans.inputs import products_and_prices, table, tables
 from pricelens.sources.scratch import scratch_path
 from pricelens.streaming.replay import split_in_order
 
@@ -48,8 +47,7 @@ def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deals_in_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every top deal, whether and where it can be picked up."""
-    deals = current_deals(*tables(spark, data_dir, "products", "price_history"))
-    return stock.deals_in_stock(deals, _items(spark, data_dir))
+    return stock.deals_in_stock(*products_and_prices(spark, data_dir), _items(spark, data_dir))
 
 
 def feed_price_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelens.jobs import reporting
 from pricelens.operators import deals, feed, messages, watching
 from pricelens.operators.timeline import number_rows
-from pricelens.plans.inputs import table, tables, trial_store
+from pricelens.plans.inputs import products_and_prices, table, tables, trial_store
 from pricelens.plans.loads import MANUAL_RUN
 from pricelens.sources.scratch import scratch_path
 from pricelens.sources.store import Store
@@ -18,17 +18,18 @@ DEFAULT_CLOCK = datetime.datetime(2024, 12, 22, 9)
 
 def top_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product now more than 25 percent off, best first."""
-    return deals.top_deals(*tables(spark, data_dir, "products", "price_history"))
+    return deals.top_deals(*products_and_prices(spark, data_dir))
 
 
 def top_deals_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best current deals of each category."""
-    return deals.top_deals_per_category(*tables(spark, data_dir, "products", "price_history"))
+    return deals.top_deals_per_category(*products_and_prices(spark, data_dir))
 
 
 def watchlist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watched products whose current price is below a target."""
-    return deals.watchlist_hits(*tables(spark, data_dir, "products", "price_history", "watchlist"))
+    watchlist = table(spark, data_dir, "watchlist")
+    return deals.watchlist_hits(*products_and_prices(spark, data_dir), watchlist)
 
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,7 @@ def watchlist_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deal_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current deal as a line of safe HTML, numbered from the best."""
-    current = deals.current_deals(*tables(spark, data_dir, "products", "price_history"))
+    current = deals.current_deals(*products_and_prices(spark, data_dir))
     lines = messages.deal_lines(current).select("product_id", "rank", "line")
     return number_rows(lines, ["rank", "product_id"], "line_no").select("product_id", "line_no", "line")
 

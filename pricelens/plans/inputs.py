@@ -19,6 +19,12 @@ def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [table(spark, data_dir, name) for name in names]
 
 
+def products_and_prices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The catalogue, and as much of the history as it takes to know the current prices."""
+    store = Store.open(spark, data_dir)
+    return store.read("products"), store.abridged_history()
+
+
 def trial_store(spark: SparkSession, data_dir: str) -> Store:
     """A copy of the store, in scratch space, that loads can extend."""
     return Store.open(spark, data_dir).branch(scratch_path(spark, "store"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelens.operators import history
 from pricelens.plans.inputs import table, tables
 from pricelens.sources.scratch import scratch_path
+from pricelens.sources.store import Store
 from pricelens.sources.tables import write_table
 
 # Named queries never read the clock, so that the same tables always give the same rows.
@@ -26,7 +27,7 @@ def discount_percent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's current prices and discount."""
-    latest = history.latest_prices(table(spark, data_dir, "price_history"))
+    latest = history.latest_prices(Store.open(spark, data_dir).abridged_history())
     shown = latest.select("product_id", "price", "sale_price", "run_id", "observed_at")
     return history.with_discount(history.with_effective_price(shown))
 

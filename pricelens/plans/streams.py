@@ -13,8 +13,7 @@ from pricelens.streaming.listings import CurrentDeals, PriceChanges, SaleShare,
 from pricelens.streaming.pages import PageIngest
 from pricelens.streaming.replay import replay, split_in_order
 
-# The fewest that still make a job stop and resume.
-DELIVERIES = 2
+DELIVERIES = 3
 
 # Serial numbers give the order of arrival, in which late rows come after newer ones.
 _SERIAL_NUMBERS = {"listings": "seq", "feed_responses": "request_id"}

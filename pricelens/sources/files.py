@@ -3,13 +3,14 @@
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str) -> tuple:
+    """The Hadoop file system and path of a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
@@ -19,14 +20,15 @@ def is_complete(spark: SparkSession, location: str) -> bool:
 
 
 def child_names(spark: SparkSession, location: str) -> list[str]:
-    """The names inside a folder, sorted; none if the folder doesn't exist."""
-    file_system, path = _resolve(spark, location)
+    """The names in a folder that Spark doesn't hide, sorted; none if there is no such folder."""
+    file_system, path = resolve(spark, location)
     if not file_system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    names = (status.getPath().getName() for status in file_system.listStatus(path))
+    return sorted(name for name in names if not name.startswith((".", "_")))
 
 
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, whose name is all that it has to say."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     file_system.createNewFile(path)

@@ -6,6 +6,7 @@ a stopped update leaves the old table readable, and a repeated one finds its wor
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,10 +43,10 @@ class KeyedTable:
         folders = self._folders(before)
         rows = self._scan(folders)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
         if len(folders) > 1:
             rows = self._newest(rows)
-        return rows.filter(~F.col(REMOVED)).select(*self._schema.names[:-2])
+        return rows.filter(~F.col(REMOVED)).select(*self._schema.names).drop(_VERSION, REMOVED)
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -71,7 +72,7 @@ class KeyedTable:
             .select(*self.keys, "new.*", F.col("new").isNull().alias(REMOVED))
         )
 
-    @property
+    @cached_property
     def _schema(self) -> StructType:
         return StructType.fromDDL(f"{self.columns}, {_VERSION} bigint, {REMOVED} boolean")
 
@@ -88,7 +89,7 @@ class KeyedTable:
         """The complete folders that make up the table, newest first."""
         found = []
         for name in reversed(files.child_names(self.spark, self.location)):
-            is_wanted = name[0].isdigit() and (before is None or _version_of(name) < before)
+            is_wanted = before is None or _version_of(name) < before
             if is_wanted and files.is_complete(self.spark, f"{self.location}/{name}"):
                 found.append(name)
                 if name.endswith(_WHOLE):
@@ -113,6 +114,10 @@ class BatchLog:
     location: str
     columns: str
 
+    def next_batch_id(self) -> int:
+        folders = files.child_names(self.spark, self.location)
+        return max((int(name.removeprefix("batch_id=")) for name in folders), default=-1) + 1
+
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Add a batch's rows, unless they are there already, and return them as read back."""
         schema = StructType.fromDDL(self.columns)

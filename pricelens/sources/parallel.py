@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import SparkSession
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run all steps and return their results. A failure is raised once every step has ended."""
+    # Each thread keeps the caller's job group and scratch scope.
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
     return [step.result() for step in running]

@@ -3,13 +3,19 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricelens.sources import files
 from pricelens.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
 
 @functools.cache
 def _local_folder() -> str:
@@ -43,4 +49,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table outlives any executor. Unlike a checkpoint, later steps read only
     the columns they need, and Spark knows the table's size when it chooses how to join it.
     """
-    return write_table(rows, scratch_path(rows.sparkSession, "step"))
+    path = scratch_path(rows.sparkSession, "step")
+    written = write_table(rows, path)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(path)
+    return written
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the tables that ``materialize`` made inside, and nothing else."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for location in made:
+            file_system, path = files.resolve(spark, location)
+            file_system.delete(path, True)

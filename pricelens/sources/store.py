@@ -5,6 +5,11 @@ A table is the union of two parts, either of which may be absent::
     <location>/price_history.parquet        settled rows, as imported or last rewritten
     <location>/price_history/run_id=402/    the rows of one run, added or replaced on their own
 
+Now and then a load also saves each product's newest row, so that loads and deal reports read the
+recent runs only and not the whole history::
+
+    <location>/latest_prices/401/           the newest rows among runs up to 401
+
 A store has one writer at a time. A run is finished once it is listed in ``runs``.
 """
 
@@ -26,6 +31,9 @@ from pricelens.sources.tables import (
     write_table,
 )
 
+# Marks saved latest prices that take in a run which has been replaced since.
+_OUTDATED = "_OUTDATED"
+
 
 @dataclass(frozen=True)
 class Store:
@@ -54,34 +62,52 @@ class Store:
         parts = self._parts(table, validate)
         return reduce(DataFrame.union, parts) if parts else empty_table(self.spark, SCHEMAS[table])
 
-    def read_without_run(self, table: str, run_id: int) -> DataFrame:
-        """A table without whatever an earlier attempt at this run has left in it."""
-        return self.read(table).filter(F.col(RUN_COLUMNS[table]) != run_id)
+    def abridged_history(self) -> DataFrame:
+        """Enough of the history to find each product's newest row in."""
+        history, saved_run = self.read("price_history"), self.latest_saved_run()
+        if saved_run is None:
+            return history
+        saved = read_table(self.spark, self._latest_folder(saved_run), "price_history")
+        return saved.union(history.filter(F.col("run_id") > saved_run))
+
+    def latest_saved_run(self) -> int | None:
+        """The run up to which the products' newest rows have been saved, if any."""
+        for run_id in self._saved_runs():
+            folder = self._latest_folder(run_id)
+            is_outdated = files.exists(self.spark, f"{folder}/{_OUTDATED}")
+            if files.is_complete(self.spark, folder) and not is_outdated:
+                return run_id
+        return None
 
     def is_finished(self, run_id: int) -> bool:
         return not self.read("runs").filter(F.col("run_id") == run_id).isEmpty()
 
     def next_run_id(self) -> int:
         """One above the highest run ID that any table mentions; 1 in an empty store."""
-        mentioned = [
+        mentions = (
             self.read(table).select(F.col(column).alias("run_id"))
             for table, column in RUN_COLUMNS.items()
-        ]
-        highest = reduce(DataFrame.union, mentioned).agg(F.max("run_id")).first()[0]
-        return 1 if highest is None else highest + 1
+        )
+        run_ids, highest = reduce(DataFrame.union, mentions), self.latest_saved_run()
+        if highest is not None:
+            run_ids = run_ids.filter(F.col("run_id") > highest)
+        return run_ids.agg(F.coalesce(F.max("run_id"), F.lit(highest), F.lit(0))).first()[0] + 1
 
     def write_run(self, table: str, rows: DataFrame, run_id: int) -> None:
         """Add one run's rows. A second attempt at the run replaces the first one's rows only."""
+        if table == "price_history":
+            for saved_run in self._saved_runs():
+                if saved_run >= run_id:
+                    files.create_marker(self.spark, f"{self._latest_folder(saved_run)}/{_OUTDATED}")
         column = RUN_COLUMNS[table]
         folder = f"{self._runs_folder(table)}/{column}={run_id}"
         _checked(table, rows).drop(column).write.mode("overwrite").parquet(folder)
 
     def write_runs(self, table: str, rows: DataFrame) -> None:
         """Start a table from the rows of many runs, each run in a folder of its own."""
-        column = RUN_COLUMNS[table]
-        # Ranges give a small run one file and still split a huge run over many tasks.
+        column, rows = RUN_COLUMNS[table], _checked(table, rows)
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        rows = _checked(table, rows)
+        # Ranges give a small run one file and still split a huge run over many tasks.
         clustered = rows.repartitionByRange(tasks, column, F.xxhash64(*rows.columns))
         clustered.write.mode("errorifexists").partitionBy(column).parquet(self._runs_folder(table))
 
@@ -89,9 +115,20 @@ class Store:
         """Start a table from rows that no run will replace."""
         write_table(_checked(table, rows), table_path(self.location, table))
 
+    def save_latest(self, rows: DataFrame, run_id: int) -> None:
+        """Keep ``rows`` as the products' newest history rows among the runs up to ``run_id``."""
+        _checked("price_history", rows).write.mode("overwrite").parquet(self._latest_folder(run_id))
+
     def _runs_folder(self, table: str) -> str:
         return f"{self.location}/{table}"
 
+    def _latest_folder(self, run_id: int) -> str:
+        return f"{self.location}/latest_prices/{run_id}"
+
+    def _saved_runs(self) -> list[int]:
+        names = files.child_names(self.spark, f"{self.location}/latest_prices")
+        return sorted(map(int, names), reverse=True)
+
     def _parts(self, table: str, validate: bool) -> list[DataFrame]:
         parts = self.base._parts(table, validate) if self.base else []
         settled, by_run = table_path(self.location, table), self._runs_folder(table)

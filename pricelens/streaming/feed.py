@@ -10,7 +10,9 @@ from pricelens.functions.dates import day_of
 from pricelens.functions.money import DEAL_THRESHOLD, is_deal
 from pricelens.jobs.upserts import feed_error_log
 from pricelens.operators import feed, stock
+from pricelens.operators.skew import salted_join
 from pricelens.sources.keyed_table import BatchLog, KeyedTable
+from pricelens.sources.parallel import side_by_side
 from pricelens.sources.scratch import materialize
 from pricelens.streaming.job import StreamingJob
 
@@ -38,12 +40,15 @@ class RestockAlerts(StreamingJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.errors.append(batch_id, feed.feed_errors(batch))
         requested = feed.feed_items(batch).filter(feed.was_requested())
         readings = materialize(stock.stock_readings(requested, "title"))
         last = self.levels.read(before=batch_id, matching=readings.select(*stock.STOCK_KEY))
-        self.outbox.append(batch_id, stock.restocks(readings, last))
-        self.levels.upsert(batch_id, stock.stock_levels(readings.unionByName(last)))
+        side_by_side(
+            self.spark,
+            lambda: self.errors.append(batch_id, feed.feed_errors(batch)),
+            lambda: self.outbox.append(batch_id, stock.restocks(readings, last)),
+            lambda: self.levels.upsert(batch_id, stock.stock_levels(readings.unionByName(last))),
+        )
 
     def result(self) -> DataFrame:
         return self.outbox.read()
@@ -81,7 +86,7 @@ class FeedOutages(StreamingJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         failures = materialize(batch)
-        old = self.outages.read(before=batch_id, matching=failures.select("location_id").distinct())
+        old = self.outages.read(before=batch_id, matching=failures.select("location_id"))
         new = stock.merge_outages(failures.unionByName(old), self.gap_minutes)
         self.outages.upsert(batch_id, self.outages.difference(old, new))
 
@@ -138,7 +143,7 @@ class DealConfirmations(StreamingJob):
             return
         reach = datetime.timedelta(days=math.ceil(self.hours / 24))
         in_reach = self.log.read().filter(F.col("day").between(first - reach, last + reach))
-        events = in_reach.join(arrived.select("name").distinct(), "name", "left_semi")
+        events = salted_join(in_reach, arrived.select("name").distinct(), ["name"], "left_semi")
         is_listing = F.col("seq").isNotNull()
         confirmed = stock.confirm_deals(
             events.filter(is_listing & (F.col("day") <= last)),

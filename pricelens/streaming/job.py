@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pricelens.schemas import SCHEMAS
+from pricelens.sources.scratch import scratch_scope
 
 
 class StreamingJob(ABC):
@@ -51,6 +52,10 @@ class StreamingJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.location}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self.write_batch)
+            .foreachBatch(self._write_and_tidy)
             .start()
         )
+
+    def _write_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.write_batch(batch, batch_id)

@@ -12,11 +12,13 @@ from pricelens.functions.money import (
     rounded_discount,
 )
 from pricelens.functions.text import base_category
+from pricelens.operators.skew import salted_join
 from pricelens.operators.timeline import Timeline, following, newest, previous
 from pricelens.operators.trends import with_sale_percentage
 from pricelens.operators.watching import daily_watchlist_hits
 from pricelens.schemas import LISTING_ORDER, PRICES
 from pricelens.sources.keyed_table import REMOVED, BatchLog, KeyedTable
+from pricelens.sources.parallel import side_by_side
 from pricelens.sources.scratch import materialize
 from pricelens.streaming.job import StreamingJob
 
@@ -132,9 +134,13 @@ class WatchlistAlerts(StreamingJob):
         keys = list(self.alerts.keys)
         hits = materialize(daily_watchlist_hits(batch, self.watchlist))
         raised = self.alerts.read(before=batch_id, matching=hits.select(*keys))
-        self.outbox.append(batch_id, hits.join(raised, keys, "left_anti"))
-        figures = (F.min(name).alias(name) for name in ("first_hit_at", "lowest_price"))
-        self.alerts.upsert(batch_id, hits.unionByName(raised).groupBy(*keys).agg(*figures))
+        figures = [F.min(name).alias(name) for name in ("first_hit_at", "lowest_price")]
+        refined = hits.unionByName(raised).groupBy(*keys).agg(*figures)
+        side_by_side(
+            self.spark,
+            lambda: self.outbox.append(batch_id, hits.join(raised, keys, "left_anti")),
+            lambda: self.alerts.upsert(batch_id, refined),
+        )
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -172,7 +178,6 @@ class PriceChanges(StreamingJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         relinked = self.log.append(batch_id, self._relink(batch, batch_id))
-        self.newest.upsert(batch_id, relinked.filter("is_newest"))
         changes = relinked.filter(F.col("before").isNotNull()).select(
             "seq",
             "name",
@@ -182,21 +187,30 @@ class PriceChanges(StreamingJob):
             gouge_type("price", "sale_price", "before.price").alias("gouge_type"),
             (~prices_differ("before")).alias(REMOVED),
         )
-        self.changes.upsert(batch_id, changes)
+        side_by_side(
+            self.spark,
+            lambda: self.changes.upsert(batch_id, changes),
+            lambda: self.newest.upsert(batch_id, relinked.filter("is_newest")),
+        )
 
     def result(self) -> DataFrame:
         return self.changes.read()
 
     def _relink(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The new listings and the logged ones that now follow one, each with its predecessor."""
-        since = batch.agg(F.min(day_of())).first()[0]
+        since, batch_rows = batch.agg(F.min(day_of()), F.count("*")).first()
         recent = self.log.read(before=batch_id).filter(F.col("day") >= F.lit(since))
-        both = F.inline(F.array_compact(F.array(F.struct(*_SIGHTING), "before")))
-        known = recent.select("name", both).unionByName(self.newest.read(before=batch_id))
-        sightings = batch.select("name", *_SIGHTING, F.lit(True).alias("is_new")).unionByName(
-            known.join(batch, "name", "left_semi").withColumn("is_new", F.lit(False))
+        names = batch.select("name").distinct()
+        itself_and_before = F.inline(F.array_compact(F.array(F.struct(*_SIGHTING), "before")))
+        known = (
+            salted_join(recent, names, ["name"], "left_semi")
+            .select("name", itself_and_before)
+            .unionByName(self.newest.read(before=batch_id, matching=names))
+            .withColumn("is_new", F.lit(False))
         )
-        linked = Timeline.of(materialize(sightings), ["name"], LISTING_ORDER).compute(
+        sightings = batch.select("name", *_SIGHTING, F.lit(True).alias("is_new")).unionByName(known)
+        max_rows = 2 * (batch_rows + recent.count())
+        linked = Timeline.of(sightings, ["name"], LISTING_ORDER, max_rows).compute(
             before=previous(*_SIGHTING, "is_new"), after=following("seq")
         )
         return linked.rows.filter(F.col("is_new") | F.col("before.is_new")).withColumns(

@@ -32,19 +32,18 @@ class PageIngest(StreamingJob):
         self.username = username
         self.context = context
         self.layout = layout
-        self._claims_folder = f"{location}/run_ids"
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The run ID is noted before anything is loaded, so that a replay resumes the same run.
-        run_id = self._claimed_runs().get(batch_id)
+        run_id = self._run_of(batch_id)
         if run_id is None:
             run_id = self.store.next_run_id()
-            files.create_marker(self.spark, f"{self._claims_folder}/{batch_id}-{run_id}")
+            files.create_marker(self.spark, f"{self.location}/run_ids/{batch_id}/{run_id}")
         load_pages(self.store, batch, Run(self.username, self.context, run_id), self.layout)
 
     def result(self) -> DataFrame:
-        """The history rows that this stream has appended, numbered per product."""
-        own_runs = F.col("run_id").isin(list(self._claimed_runs().values()))
+        """The history rows from this stream's first run on, numbered per product."""
+        own_runs = F.col("run_id") >= F.lit(self._run_of(0))
         appended = (
             by_product(self.store.read("price_history").filter(own_runs))
             .compute(change_no=row_number())
@@ -52,7 +51,6 @@ class PageIngest(StreamingJob):
         )
         return appended.rows.select("name", "change_no", "category", *PRICES, "observed_at", "run_id")
 
-    def _claimed_runs(self) -> dict[int, int]:
-        """The run ID of each batch so far."""
-        claims = (name.split("-", 1) for name in files.child_names(self.spark, self._claims_folder))
-        return {int(batch_id): int(run_id) for batch_id, run_id in claims}
+    def _run_of(self, batch_id: int) -> int | None:
+        noted = files.child_names(self.spark, f"{self.location}/run_ids/{batch_id}")
+        return int(noted[0]) if noted else None

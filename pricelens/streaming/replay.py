@@ -1,10 +1,12 @@
 """Feed archived tables through a streaming job, to backfill its tables or to rehearse it."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.sources.parallel import side_by_side
 from pricelens.streaming.job import StreamingJob
 
 
@@ -26,7 +28,10 @@ def replay(job: StreamingJob, deliveries: Mapping[str, list[DataFrame]]) -> Data
     """
     inbox = f"{job.location}/inbox"
     for parts in zip(*deliveries.values(), strict=True):
-        for table, rows in zip(deliveries, parts):
-            rows.write.mode("append").parquet(f"{inbox}/{table}")
+        writes = (
+            partial(rows.write.parquet, f"{inbox}/{table}", mode="append")
+            for table, rows in zip(deliveries, parts, strict=True)
+        )
+        side_by_side(job.spark, *writes)
         job.start(inbox).awaitTermination()
     return job.result()

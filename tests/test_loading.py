@@ -91,6 +91,24 @@ def test_a_resumed_load_equals_an_undisturbed_one(base, listings, undisturbed, t
     assert contents(store) == contents(undisturbed[0])
 
 
+def test_a_run_that_later_runs_have_built_on_is_not_resumed(base, listings, tmp_path):
+    with pytest.raises(ValueError, match="later runs"):
+        loading.load_listings(base.branch(str(tmp_path)), listings, Run("bob", run_id=2))
+
+
+def test_saved_latest_prices_stand_in_for_old_runs_until_one_is_replaced(spark, tmp_path):
+    def history(run_id, price):
+        return frame(spark, "price_history", [(1, price, None, run_id, f"2024-01-0{run_id}", 1)])
+
+    store = Store(spark, str(tmp_path))
+    for run_id in (1, 2):
+        store.write_run("price_history", history(run_id, 10 * run_id), run_id)
+    loading.load_listings(store, frame(spark, "listings", LISTINGS[-1:]), Run("bob"))
+    assert rows_of(store.abridged_history(), "run_id", "price") == [(2, 20), (3, 4)]
+    store.write_run("price_history", history(2, 25), 2)
+    assert rows_of(store.abridged_history(), "run_id", "price") == [(1, 10), (2, 25), (3, 4)]
+
+
 def test_a_run_that_changes_nothing_is_still_recorded(base, listings, tmp_path):
     store = base.branch(str(tmp_path))
     loading.load_listings(store, listings.filter("seq = 2"), Run("bob", "cron"))

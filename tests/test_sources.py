@@ -8,9 +8,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from pricelens.sources import scratch
+from pricelens.sources import files, scratch
 from pricelens.sources.embedded_database import embedded_database
 from pricelens.sources.keyed_table import REMOVED, KeyedTable
+from pricelens.sources.parallel import side_by_side
 from pricelens.sources.tables import write_table
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import frame
@@ -47,6 +48,16 @@ def test_an_existing_output_is_never_replaced(spark, tmp_path):
         write_table(spark.range(1), f"{tmp_path}/out")
 
 
+def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
+    def make():
+        return scratch.materialize(spark.range(1)).inputFiles()[0]
+
+    outside = make()
+    with scratch.scratch_scope(spark):
+        inside = side_by_side(spark, make, make)
+    assert [files.exists(spark, path) for path in (outside, *inside)] == [True, False, False]
+
+
 def session_like(master: str, settings: dict) -> SimpleNamespace:
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
