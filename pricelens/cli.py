@@ -41,7 +41,7 @@ _OPTIONS = {
     "--store": {"help": "folder of the store"},
     "--target": {"help": "new folder for the corrected copy of the store"},
     "--output": {"help": "new folder for the results"},
-    "--location": {"help": "folder in which the job keeps its tables from one execution to the next"},
+    "--location": {"help": "folder in which the job keeps its tables between executions"},
     "--data": {"help": "folder of tables, each as NAME.parquet"},
     "--pages": {"help": "Parquet table of stored listing pages"},
     "--cards": {"help": "Parquet table of card texts"},
@@ -57,7 +57,11 @@ _OPTIONS = {
         "help": "the time shown in the digest; by default now",
     },
     "--dev": {"action": "store_true", "default": False, "help": "mark subjects with (DEV)"},
-    "--min-discount": {"type": float, "default": DEAL_THRESHOLD, "help": "percent a deal must exceed"},
+    "--min-discount": {
+        "type": float,
+        "default": DEAL_THRESHOLD,
+        "help": "percent a deal must exceed",
+    },
     "--last-runs": {"type": int, "default": 2, "help": "runs to look for changes in; 0 for all"},
     "--lines-per-message": {"type": int, "default": MAX_LINES_PER_MESSAGE},
     "--as-of": {"type": datetime.date.fromisoformat, "help": "the day on which the charts end"},
@@ -66,7 +70,7 @@ _OPTIONS = {
     "--settings": {
         "type": Path,
         "default": None,
-        "help": "JSON file with the database's properties, table_names and connections",
+        "help": "JSON file with the database's properties, names and other settings",
     },
     "--job": {"choices": _STREAMS},
     "--inbox": {"help": "folder with one subfolder of arriving Parquet files per input table"},
@@ -117,13 +121,17 @@ def stock_check(spark: SparkSession, args: Arguments) -> None:
 def price_series(spark: SparkSession, args: Arguments) -> None:
     """Write the points of the price charts."""
     rows = Store.open(spark, args.store).read("price_history")
-    write_table(history.price_series(rows, args.as_of, args.product_ids), f"{args.output}/price_series")
+    write_table(
+        history.price_series(rows, args.as_of, args.product_ids), f"{args.output}/price_series"
+    )
 
 
 @_command("--pages", "--store", *_RUN, "--run-id")
 def load_pages(spark: SparkSession, args: Arguments) -> None:
     """Load stored pages as one run."""
-    loading.load_pages(Store(spark, args.store), _input(spark, args.pages, "listing_pages"), _run(args))
+    loading.load_pages(
+        Store(spark, args.store), _input(spark, args.pages, "listing_pages"), _run(args)
+    )
 
 
 @_command("--listings", "--store", *_RUN, "--run-id")
@@ -136,7 +144,9 @@ def load_listings(spark: SparkSession, args: Arguments) -> None:
 @_command("--cards", "--store", *_RUN)
 def bootstrap(spark: SparkSession, args: Arguments) -> None:
     """Build a new store from an archive of cards."""
-    loading.bootstrap_store(Store(spark, args.store), _input(spark, args.cards, "cards"), _run(args))
+    loading.bootstrap_store(
+        Store(spark, args.store), _input(spark, args.cards, "cards"), _run(args)
+    )
 
 
 @_command("--data", "--store")
@@ -183,7 +193,9 @@ def merge_duplicates(spark: SparkSession, args: Arguments) -> None:
 def merge_late(spark: SparkSession, args: Arguments) -> None:
     """Copy the store with late listings spliced into its history."""
     source, target = Store.open(spark, args.store), Store(spark, args.target)
-    maintenance.merge_late_listings(source, target, _input(spark, args.listings, "listings"), _run(args))
+    maintenance.merge_late_listings(
+        source, target, _input(spark, args.listings, "listings"), _run(args)
+    )
 
 
 @_command("--store", "--listings", "--location")
@@ -247,7 +259,9 @@ def _parser() -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(command=command, run_id=None)
         for option in options:
-            subparser.add_argument(option, required="default" not in _OPTIONS[option], **_OPTIONS[option])
+            subparser.add_argument(
+                option, required="default" not in _OPTIONS[option], **_OPTIONS[option]
+            )
     commands.add_parser("list", help="List the named queries.").set_defaults(command=None)
     return parser
 

@@ -1,10 +1,16 @@
-"""Accept a column by name or as an expression, as Spark's own functions do."""
+"""Small helpers for building expressions."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
 
 def as_column(column: ColumnOrName) -> Column:
+    """Accept a column by name or as an expression, as Spark's own functions do."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def row_salt(scan: DataFrame) -> Column:
+    """A number that scatters rows, even copies of one, and is the same when a task is retried."""
+    return F.xxhash64(*scan.columns, F.spark_partition_id())

@@ -6,11 +6,13 @@ It makes one pass over the tags and builds no tree.
 
 import html
 import re
-from dataclasses import dataclass
+from bisect import bisect_right
+from dataclasses import astuple, dataclass
+from operator import attrgetter
 from urllib.parse import urljoin
 
-# One piece of markup: a script or style, a tag, a comment or a declaration. The last alternatives
-# take what the end of the page has cut off.
+# One piece of markup: a script or style, a tag, a comment or a declaration. A tag that the end of
+# the page cuts off is dropped. Splitting by this gives text and markup in turn.
 _MARKUP = re.compile(
     r"""(<(?: script(?=[\s/>]) .*? (?:</script(?=[\s/>])[^>]*>?|\Z)
             | style(?=[\s/>]) .*? (?:</style(?=[\s/>])[^>]*>?|\Z)
@@ -45,14 +47,23 @@ class CardLayout:
     offer: str = "card__product-price-offer"
 
 
+@dataclass(slots=True)
+class _Tag:
+    """A start or end tag, with those of its classes that the layout names."""
+
+    name: str
+    is_end: bool
+    classes: frozenset[str]
+    href: str | None
+
+
 @dataclass(slots=True)
 class _Element:
-    """A card or a part of one. Its text is a range of the page's pieces."""
+    """A card or a part of one. Its content is a range of the page's pieces."""
 
-    is_card: bool
     href: str | None
     start: int
-    end: int | None = None
+    end: int
 
 
 class CardReader:
@@ -60,83 +71,76 @@ class CardReader:
 
     def __init__(self, layout: CardLayout):
         self._layout = layout
-        self._classes = frozenset(vars(layout).values())
-        self._known_markup = {}
+        self._classes = frozenset(astuple(layout))
+        self._tags: dict[str | None, _Tag | None] = {None: None}
 
     def read(self, page: str, url: str) -> list[tuple]:
         """Each card's name, link, price text, offer text and whether it has its required parts."""
-        layout = self._layout
-        pieces = _MARKUP.split(page)
-        site = _resolve(url, "/")[:-1]
-
-        def text_of(element: _Element | None) -> str | None:
-            if element is None:
-                return None
-            text = "".join(map(html.unescape, filter(None, pieces[element.start : element.end])))
-            return _WHITE_SPACE.sub(" ", text).strip(" ")
-
-        def address_of(element: _Element | None) -> str | None:
-            if element is None or element.href is None:
-                return None
-            is_plain = _PLAIN_PATH.fullmatch(element.href)
-            return site + element.href if is_plain else _resolve(url, element.href)
-
-        return [
-            (
-                text_of(card.get(layout.heading)),
-                address_of(card.get(layout.link)),
-                text_of(card.get(layout.price)),
-                text_of(card.get(layout.offer)),
-                layout.heading in card and layout.link in card and layout.price in card,
-            )
-            for card in self._find_cards(pieces)
+        layout, pieces, site = self._layout, _MARKUP.split(page), _resolve(url, "/")[:-1]
+        elements = self._find_elements(pieces)
+        parts = [
+            elements[name] for name in (layout.heading, layout.link, layout.price, layout.offer)
         ]
+        cards = []
+        for card in elements[layout.card]:
+            heading, anchor, price, offer = [
+                _first_inside(card, candidates) for candidates in parts
+            ]
+            link = anchor and anchor.href
+            if link is not None:
+                link = site + link if _PLAIN_PATH.fullmatch(link) else _resolve(url, link)
+            name, *prices = [part and _text_of(part, pieces) for part in (heading, price, offer)]
+            cards.append((name, link, *prices, bool(heading and anchor and price)))
+        return cards
 
-    def _find_cards(self, pieces: list[str]) -> list[dict[str, _Element]]:
-        """Each card's first descendant per class. Markup in ``pieces`` becomes what it reads as."""
-        cards, open_cards, open_tags, open_elements = [], [], [], []
+    def _find_elements(self, pieces: list[str]) -> dict[str, list[_Element]]:
+        """The elements of each class, in order. Markup in ``pieces`` becomes what it reads as."""
+        found = {name: [] for name in self._classes}
+        open_tags, open_elements = [], []
         for index in range(1, len(pieces), 2):
             markup = pieces[index]
-            if markup not in self._known_markup:
-                self._known_markup[markup] = self._take_apart(markup or "")
-            pieces[index], tag, is_end_tag, classes, href = self._known_markup[markup]
-            if is_end_tag:
+            tag = self._tags[markup] if markup in self._tags else self._take_apart(markup)
+            pieces[index] = " " if tag and tag.name in _SPACING_TAGS else ""
+            if tag is None:
+                continue
+            if tag.is_end:
                 # It also ends whatever was left open inside its element. A stray one ends nothing.
-                is_open = tag in open_tags
+                is_open = tag.name in open_tags
                 while is_open:
-                    is_open = open_tags.pop() != tag
-                    if element := open_elements.pop():
-                        element.end = index
-                        if element.is_card:
-                            open_cards.pop()
-            elif tag:
-                element = _Element(self._layout.card in classes, href, index) if classes else None
-                for name in classes:
-                    for card in reversed(open_cards):
-                        if card.setdefault(name, element) is not element:
-                            break
-                if element and element.is_card:
-                    cards.append({})
-                if tag not in _VOID_TAGS:
-                    open_tags.append(tag)
-                    open_elements.append(element)
-                    if element and element.is_card:
-                        open_cards.append(cards[-1])
-                elif element:
-                    element.end = index
-        return cards
-
-    def _take_apart(self, markup: str) -> tuple:
-        """What the markup reads as, its tag, if it is an end tag, its known classes and its href."""
-        tag = _TAG.match(markup)
-        if not tag:
-            return "", None, False, None, None
-        # Of an attribute given twice, the first counts.
-        attributes = reversed(_ATTRIBUTE.findall(markup, tag.end(), len(markup) - 1))
-        values = {name.lower(): double or single or bare for name, double, single, bare in attributes}
-        classes = self._classes.intersection(_CLASS_NAME.findall(values.get("class", "")))
-        name = tag[2].lower()
-        return " " if name in _SPACING_TAGS else "", name, bool(tag[1]), classes, values.get("href")
+                    open_elements.pop().end = index
+                    is_open = open_tags.pop() != tag.name
+                continue
+            is_void = tag.name in _VOID_TAGS
+            element = _Element(tag.href, index, index if is_void else len(pieces))
+            for name in tag.classes:
+                found[name].append(element)
+            if not is_void:
+                open_tags.append(tag.name)
+                open_elements.append(element)
+        return found
+
+    def _take_apart(self, markup: str) -> _Tag | None:
+        """The tag that a piece of markup is; None for scripts, styles, comments and the like."""
+        tag = None
+        if opening := _TAG.match(markup):
+            # Of an attribute given twice, the first counts.
+            attributes = reversed(_ATTRIBUTE.findall(markup, opening.end(), len(markup) - 1))
+            values = {name.lower(): "".join(value) for name, *value in attributes}
+            classes = self._classes.intersection(_CLASS_NAME.findall(values.get("class", "")))
+            tag = _Tag(opening[2].lower(), bool(opening[1]), classes, values.get("href"))
+        self._tags[markup] = tag
+        return tag
+
+
+def _first_inside(card: _Element, candidates: list[_Element]) -> _Element | None:
+    index = bisect_right(candidates, card.start, key=attrgetter("start"))
+    is_inside = index < len(candidates) and candidates[index].start < card.end
+    return candidates[index] if is_inside else None
+
+
+def _text_of(element: _Element, pieces: list[str]) -> str:
+    text = "".join(map(html.unescape, filter(None, pieces[element.start : element.end])))
+    return _WHITE_SPACE.sub(" ", text).strip(" ")
 
 
 def _resolve(page_url: str, href: str) -> str:

@@ -40,6 +40,9 @@ class Run:
     context: str = ingest.DEFAULT_CONTEXT
     run_id: int | None = None
 
+    def is_finished_in(self, store: Store) -> bool:
+        return self.run_id is not None and store.is_finished(self.run_id)
+
 
 @dataclass(frozen=True)
 class Load:
@@ -54,7 +57,7 @@ def load_listings(
     store: Store, listings: DataFrame, run: Run, rejected: DataFrame | None = None
 ) -> Load:
     """Load typed listings as one run. ``rejected`` rows, with an ``error``, go to quarantine."""
-    if run.run_id is not None and store.is_finished(run.run_id):
+    if run.is_finished_in(store):
         return Load(run.run_id, None)
     next_run_id = store.next_run_id()
     run_id = next_run_id if run.run_id is None else run.run_id
@@ -78,8 +81,12 @@ def load_listings(
     return Load(run_id, outcomes)
 
 
-def load_pages(store: Store, pages: DataFrame, run: Run, layout: CardLayout = DEFAULT_LAYOUT) -> Load:
+def load_pages(
+    store: Store, pages: DataFrame, run: Run, layout: CardLayout = DEFAULT_LAYOUT
+) -> Load:
     """Load stored pages as one run. A bad card is quarantined and never becomes a null price."""
+    if run.is_finished_in(store):
+        return Load(run.run_id, None)
     cards = normalize_cards(extract_cards(pages, layout)).drop("url")
     good, bad = _split_by_error(materialize(sequence_cards(cards, pages)))
     return load_listings(store, good, run, rejected=bad)
@@ -139,7 +146,8 @@ def _append(
 
     def quarantine() -> None:
         refused = outcomes.filter(~F.col("status").isin(*ingest.APPENDED, ingest.UNCHANGED))
-        write("quarantine", conform(refused.withColumnRenamed("status", "reason"), SCHEMAS["quarantine"]))
+        explained = refused.withColumnRenamed("status", "reason")
+        write("quarantine", conform(explained, SCHEMAS["quarantine"]))
 
     def extend() -> None:
         # The history may mention products that the catalogue has lost. Their IDs stay taken.

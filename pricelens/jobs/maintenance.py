@@ -64,7 +64,9 @@ def merge_late_listings(source: Store, target: Store, listings: DataFrame, run:
 
 
 def _rewrite(source: Store, target: Store, **corrected: DataFrame) -> None:
-    kept = {table: source.read(table) for table in (*STORE_TABLES, "quarantine") if source.has(table)}
+    kept = {
+        table: source.read(table) for table in (*STORE_TABLES, "quarantine") if source.has(table)
+    }
     tables = kept | corrected
     runs = tables.pop("runs", source.read("runs"))
     side_by_side(source.spark, *(partial(target.write_settled, *each) for each in tables.items()))

@@ -1 +1 @@
-"""Learned estimates. Each model gives the same rows for the same input, however it is partitioned."""
+"""Learned estimates. A model gives the same rows for the same input, however it is split."""

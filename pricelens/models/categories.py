@@ -13,7 +13,7 @@ _MAX_WEIGHTS = 2_000_000
 
 
 def predict_category(products: DataFrame, smoothing: float = 0.1) -> DataFrame:
-    """Each product's ``label``, its ``role`` in training, and the category that naive Bayes picks."""
+    """Each product's ``label``, its ``role`` in training, and what naive Bayes predicts."""
     label = F.nullif(base_category(), F.lit(""))
     role = F.when(label.isNull(), "unlabelled").otherwise(words.holdout_role())
     rows = products.select(

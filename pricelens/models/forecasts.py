@@ -112,7 +112,7 @@ def forecast_error(forecasts: DataFrame) -> DataFrame:
 
 
 def _situations(history: DataFrame) -> DataFrame:
-    """Each product as it stood after each fortnight, and the next one's ``actual`` and ``dropped``."""
+    """Each product as it stood after each fortnight, and what happened in the next."""
     # The calendar bounds a product's days and fortnights, and so every window in this module.
     timeline = Window.partitionBy("product_id").orderBy("fortnight")
 
@@ -120,6 +120,8 @@ def _situations(history: DataFrame) -> DataFrame:
         return F.coalesce(low * 100 <= start * (100 - DROP_PERCENT), F.lit(False))
 
     just_dropped = fell(F.col("low"), F.greatest(F.lag("price_now").over(timeline), "mean"))
+    # Smoothed, so that it is never quite 0 or 1.
+    drop_rate = (F.sum("just_dropped").over(timeline) + 0.5) / (F.row_number().over(timeline) + 1)
     usual_price = F.last("regular_price", ignorenulls=True).over(timeline)
     return materialize(
         _fortnights(history)
@@ -132,9 +134,7 @@ def _situations(history: DataFrame) -> DataFrame:
             "days_held",
             "just_dropped",
             F.lag("just_dropped", default=0).over(timeline).alias("dropped_before"),
-            ((F.sum("just_dropped").over(timeline) + 0.5) / (F.row_number().over(timeline) + 1)).alias(
-                "drop_rate"
-            ),
+            drop_rate.alias("drop_rate"),
             F.log(F.coalesce(usual_price, "price_now") / F.col("price_now")).alias("gap"),
             F.lead("mean").over(timeline).alias("actual"),
             fell(F.lead("low").over(timeline), F.col("price_now")).alias("dropped"),

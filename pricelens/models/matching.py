@@ -30,7 +30,10 @@ _FIT_PASSES = 50
 
 
 def match_products_across_shops(
-    products: DataFrame, listings: DataFrame, min_similarity: float = 0.75, min_probability: float = 0.5
+    products: DataFrame,
+    listings: DataFrame,
+    min_similarity: float = 0.75,
+    min_probability: float = 0.5,
 ) -> DataFrame:
     """Pairs of names that are probably one article, each with a shop that uses the name."""
     offers = materialize(_offers(products, listings))
@@ -65,6 +68,7 @@ def _offers(products: DataFrame, listings: DataFrame) -> DataFrame:
     seen = listings.unionByName(products, allowMissingColumns=True).withColumn("shop", shop_of())
     log_price = F.when(F.col("price") > 0, F.log("price")).cast("decimal(12,9)")
     category = F.nullif(base_category(), F.lit(""))
+    catalogued_as = F.when(F.col("product_id").isNotNull(), category)
     return (
         seen.filter(F.col("shop") != "")
         .groupBy("name")
@@ -73,7 +77,7 @@ def _offers(products: DataFrame, listings: DataFrame) -> DataFrame:
             F.max("shop").alias("last_shop"),
             F.avg(log_price).alias("log_price"),
             # The catalogue's category if there is one; listings also come from mixed front pages.
-            F.coalesce(F.max(F.when(F.isnotnull("product_id"), category)), F.max(category)).alias("category"),
+            F.coalesce(F.max(catalogued_as), F.max(category)).alias("category"),
         )
         .withColumn("text", normalized_name("name"))
         .withColumn("letters", F.regexp_replace("text", r"\P{L}+", ""))
@@ -97,7 +101,9 @@ def _fitted_log_odds(compared: DataFrame) -> Column:
     patterns = compared.groupBy(*_PRIORS).count().collect()
     counts = np.array([row["count"] for row in patterns], float)
     outcomes = {
-        name: np.array([[row[name] == level for row in patterns] for level in range(len(true))], float)
+        name: np.array(
+            [[row[name] == level for row in patterns] for level in range(len(true))], float
+        )
         for name, (true, _) in _PRIORS.items()
     }
 

@@ -78,7 +78,8 @@ def _week_equations(history: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("week", "rows", "log_sum")).alias("weeks"))
         .select("weeks")
         .mapInArrow(
-            summarize, "week int, other_week int, overlap double, excess double, observations double"
+            summarize,
+            "week int, other_week int, overlap double, excess double, observations double",
         )
         .groupBy("week", "other_week")
         .agg(*(F.sum(name).alias(name) for name in _SUMS))

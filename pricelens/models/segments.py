@@ -35,7 +35,9 @@ def pricing_segments(history: DataFrame, segments: int = 5) -> DataFrame:
             F.coalesce(F.avg(discount).cast("double"), F.lit(0.0)).alias("mean_discount"),
         )
     )
-    axes = _standardized(profiles, F.log("history_rows"), F.col("sale_share"), F.col("mean_discount"))
+    axes = _standardized(
+        profiles, F.log("history_rows"), F.col("sale_share"), F.col("mean_discount")
+    )
     bounded = (F.least(F.greatest(axis, F.lit(-_GRID_REACH)), F.lit(_GRID_REACH)) for axis in axes)
     cell = F.array(*(F.round(axis * _GRID_STEPS) for axis in bounded))
     cell_sizes, cell_means = _group_means(profiles, axes, cell)
@@ -65,7 +67,9 @@ def _standardized(rows: DataFrame, *features: Column) -> list[Column]:
     ]
 
 
-def _group_means(rows: DataFrame, axes: list[Column], group: Column) -> tuple[np.ndarray, np.ndarray]:
+def _group_means(
+    rows: DataFrame, axes: list[Column], group: Column
+) -> tuple[np.ndarray, np.ndarray]:
     """The size and mean point of each of a bounded number of groups, in the groups' order."""
     means = F.array(*map(F.avg, axes))
     groups = sorted(rows.groupBy(group.alias("group")).agg(F.count("*"), means).collect())
@@ -76,7 +80,8 @@ def _nearest(axes: list[Column], centres: np.ndarray) -> Column:
     # The point's own length is the same in every squared distance, and is left out.
     distances = F.array(
         *(
-            sum(axis * (-2 * at) for axis, at in zip(axes, centre.tolist())) + float(centre @ centre)
+            sum(axis * (-2 * at) for axis, at in zip(axes, centre.tolist()))
+            + float(centre @ centre)
             for centre in centres
         )
     )

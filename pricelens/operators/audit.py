@@ -159,7 +159,13 @@ def price_outliers(history: DataFrame, factor: int = 5) -> DataFrame:
         priced.join(medians)
         .filter(kind.isNotNull())
         .rows.select(
-            "run_id", "seq", "product_id", "observed_at", "price", "median_price", kind.alias("kind")
+            "run_id",
+            "seq",
+            "product_id",
+            "observed_at",
+            "price",
+            "median_price",
+            kind.alias("kind"),
         )
     )
 
@@ -206,8 +212,9 @@ def _breaches(rows: DataFrame, columns: list[str], **rules: Column) -> DataFrame
     broken = F.array(*(F.when(condition, rule) for rule, condition in rules.items()))
     return (
         rows.filter(reduce(lambda left, right: left | right, rules.values()))
-        .select(*columns, F.lit(1).cast("bigint").alias("violations"), F.explode(broken).alias("rule"))
+        .select(*columns, F.explode(broken).alias("rule"))
         .filter(F.col("rule").isNotNull())
+        .withColumn("violations", F.lit(1).cast("bigint"))
     )
 
 

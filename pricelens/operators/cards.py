@@ -44,12 +44,13 @@ def extract_cards(pages: DataFrame, layout: CardLayout = DEFAULT_LAYOUT) -> Data
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             reader, page_rows, cards = CardReader(layout), [], []
-            for row, (page, url) in enumerate(zip(batch["html"], batch["url"])):
+            for row, (page, url) in enumerate(zip(batch["html"], batch["url"], strict=True)):
                 for position, card in enumerate(reader.read(page.as_py(), url.as_py()), 1):
                     page_rows.append(row)
                     cards.append((position, *card))
             result = batch.drop_columns("html").take(pa.array(page_rows, pa.int64()))
-            for field, values in zip(card_fields, pa.array(cards, pa.struct(card_fields)).flatten()):
+            columns = pa.array(cards, pa.struct(card_fields)).flatten()
+            for field, values in zip(card_fields, columns, strict=True):
                 result = result.append_column(field, values)
             yield result
 
@@ -152,4 +153,6 @@ def _bare_amounts(text: str) -> Column:
 def _flag(cards: DataFrame, condition: Column, error: str) -> DataFrame:
     """Set ``error`` where ``condition`` holds, unless an earlier step has found one."""
     found = F.when(condition, error)
-    return cards.withColumn("error", F.coalesce("error", found) if "error" in cards.columns else found)
+    return cards.withColumn(
+        "error", F.coalesce("error", found) if "error" in cards.columns else found
+    )

@@ -34,7 +34,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = passes.pop()
     for leaders in reversed(passes):
         followed = salted_join(leaders, labels.toDF("leader", "component"), ["leader"], "left")
-        labels = materialize(followed.select("node", F.coalesce("component", "leader").alias("label")))
+        labels = materialize(
+            followed.select("node", F.coalesce("component", "leader").alias("label"))
+        )
     return labels.toDF("node", "component")
 
 
@@ -62,7 +64,11 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
                 parents[worse] = better
             ranks, leaders = zip(*(root(parents, node) for node in parents))
             yield pa.record_batch(
-                {"node": [name for _, name in parents], "rank": list(ranks), "leader": list(leaders)}
+                {
+                    "node": [name for _, name in parents],
+                    "rank": list(ranks),
+                    "leader": list(leaders),
+                }
             )
 
     ranks = (F.xxhash64(F.lit(seed), end).alias(f"rank_{end}") for end in ("a", "b"))

@@ -1,6 +1,6 @@
 """What is worth buying now: deals, watchlist hits and fresh price changes."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.dates import day_of
@@ -10,6 +10,7 @@ from pricelens.functions.money import (
     exact_discount,
     gouge_type,
     is_deal,
+    prices_differ,
     rounded_discount,
 )
 from pricelens.functions.text import base_category
@@ -93,16 +94,39 @@ def price_changes(
         for column in PRICES
     ]
     pairs = last_two.groupBy("product_id").agg(F.count("*").alias("rows"), *states)
-    return products.join(pairs.filter(F.col("rows") == 2), "product_id").select(
-        "product_id",
-        "name",
-        "link",
-        "c_price",
-        "c_sale_price",
-        rounded_discount("c_price", "c_sale_price").alias("c_discount"),
-        "p_price",
-        "p_sale_price",
-        rounded_discount("p_price", "p_sale_price").alias("p_discount"),
+    changed = products.join(pairs.filter(F.col("rows") == 2), "product_id")
+    return changed.select("product_id", "name", "link", *_state("c"), *_state("p"))
+
+
+def run_changes(products: DataFrame, history: DataFrame, run_id: int) -> DataFrame:
+    """The products that a run priced for the first time or left at other prices than it found.
+
+    The columns are those of ``price_changes`` and ``is_first``. The previous prices may be of any
+    age, so no change is missed.
+    """
+    is_current = F.col("run_id") == run_id
+    row = F.struct(*HISTORY_ORDER, *PRICES)
+    states = (
+        history.filter(F.col("run_id") <= run_id)
+        .groupBy("product_id")
+        .agg(F.max(row).alias("now"), F.max(F.when(~is_current, row)).alias("before"))
+        .select("product_id", "now.*", "before", F.col("before").isNull().alias("is_first"))
+        .filter(F.col("is_first") | prices_differ("before"))
+        .withColumns({f"p_{column}": F.col("before")[column] for column in PRICES})
+        .withColumnsRenamed({column: f"c_{column}" for column in PRICES})
+    )
+    changed = products.join(states, "product_id")
+    return changed.select("product_id", "name", "link", "is_first", *_state("c"), *_state("p"))
+
+
+def new_watchlist_hits(changes: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """The hits that ``run_changes`` brought about, leaving out those that held before."""
+    was_below = effective_price("p_price", "p_sale_price") < F.col("price_point")
+    return (
+        changes.withColumn("price", effective_price("c_price", "c_sale_price"))
+        .join(watchlist.distinct(), "name")
+        .filter((F.col("price") < F.col("price_point")) & ~F.coalesce(was_below, F.lit(False)))
+        .select("product_id", "name", "link", "price", "price_point")
     )
 
 
@@ -149,3 +173,9 @@ def recent_price_drops(products: DataFrame, history: DataFrame, days: int = 7) -
             (F.col("new_price") < F.col("earlier_low")).alias("record_low"),
         )
     )
+
+
+def _state(prefix: str) -> list[Column]:
+    """The current or the previous prices of a change, with their discount."""
+    price, sale_price = (F.col(f"{prefix}_{column}") for column in PRICES)
+    return [price, sale_price, rounded_discount(price, sale_price).alias(f"{prefix}_discount")]

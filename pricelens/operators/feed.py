@@ -4,17 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.dates import day_of
+from pricelens.operators.feed_bodies import product_objects, with_item_texts
 
 STATUS_OK = 200
 
-# Fields are read as text first, so that one that doesn't fit its type spoils no other.
-_ITEM = "struct<id: string, title: string, offer: string, price: string, quantity: string>"
-_FRAME = f"frame array<struct<products: array<{_ITEM}>, end_mark: bigint>>, misfit string"
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "misfit",
-}
 _WHOLE_NUMBER = r"\A *([+-]?[0-9]++)(\.0+)? *\z"
 _ANY_NUMBER = r"\A *([+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,3})?) *\z"
 
@@ -27,7 +20,7 @@ def feed_items(responses: DataFrame) -> DataFrame:
     item = F.col("item")
     # With a plain explode, Spark adds a test for empty arrays that parses every body again.
     return (
-        _with_item_texts(responses.filter(F.col("status_code") == STATUS_OK))
+        with_item_texts(responses.filter(F.col("status_code") == STATUS_OK))
         .select("*", F.posexplode_outer("items").alias("index", "item"))
         .filter(F.col("index").isNotNull())
         .select(
@@ -39,7 +32,7 @@ def feed_items(responses: DataFrame) -> DataFrame:
             _whole_number(item["id"]).alias("id"),
             item["title"].alias("title"),
             item["offer"].alias("offer"),
-            F.regexp_extract(item["price"], _ANY_NUMBER, 1).try_cast("decimal(12,2)").alias("price"),
+            _amount(item["price"]).alias("price"),
             _whole_number(item["quantity"]).alias("quantity"),
         )
     )
@@ -55,7 +48,7 @@ def feed_errors(responses: DataFrame) -> DataFrame:
     has_failed = F.col("status_code") != STATUS_OK
     reason = F.when(has_failed, "bad_status").otherwise("bad_body")
     return (
-        responses.filter(has_failed | _product_objects(responses).isNull())
+        responses.filter(has_failed | product_objects(responses.sparkSession).isNull())
         .select("request_id", "status_code", "body", reason.alias("reason"))
         .distinct()
     )
@@ -76,6 +69,7 @@ def feed_coverage(responses: DataFrame) -> DataFrame:
     def ids_of(items: Column) -> Column:
         return F.array_compact(F.transform(items["id"], _whole_number))
 
+    body_if_ok = F.when(F.col("status_code") == STATUS_OK, F.col("body"))
     asked = F.array_distinct(F.array_compact("requested_ids"))
     answered = F.col("answered")
     stocked = ids_of(F.filter("items", lambda item: _whole_number(item["quantity"]) > 0))
@@ -86,7 +80,7 @@ def feed_coverage(responses: DataFrame) -> DataFrame:
         "in_stock": F.array_intersect(asked, stocked),
     }
     return (
-        _with_item_texts(responses)
+        with_item_texts(responses.withColumn("body", body_if_ok))
         .withColumn("answered", ids_of(F.col("items")))
         .select(
             "request_id",
@@ -120,7 +114,7 @@ def feed_field_drift(responses: DataFrame) -> DataFrame:
         responses.filter(F.col("status_code") == STATUS_OK)
         .select("request_id", "fetched_at", "body")
         .distinct()
-        .select("fetched_at", F.explode(_product_objects(responses)).alias("item"))
+        .select("fetched_at", F.explode(product_objects(responses.sparkSession)).alias("item"))
         .select("fetched_at", F.explode("item").alias("field", "value"))
         .groupBy("field", json_type.alias("json_type"))
         .agg(
@@ -131,49 +125,9 @@ def feed_field_drift(responses: DataFrame) -> DataFrame:
     )
 
 
-def _with_item_texts(responses: DataFrame) -> DataFrame:
-    """Add ``items``, the body's products with fields as text; null if the response isn't readable."""
-    quick = F.from_json(_framed_body(), _FRAME, _STRICT_JSON)
-    body, end = (F.get("_quick.frame", index) for index in (0, 1))
-    # The quick reading gives up on a whole body over one element that is no object.
-    one_by_one = F.zip_with(
-        _product_objects(responses),
-        F.from_json("body", "products array<string>")["products"],
-        lambda fields, text: F.when(fields.isNotNull(), F.from_json(text, _ITEM)),
-    )
-    items = F.when(F.col("_quick.misfit").isNotNull(), one_by_one).when(
-        end["end_mark"] == F.xxhash64("body"), body["products"]
-    )
-    return (
-        responses.withColumn("_quick", F.when(F.col("status_code") == STATUS_OK, quick))
-        .withColumn("items", items)
-        .drop("_quick")
-    )
-
-
-def _product_objects(responses: DataFrame) -> Column:
-    """The body's products as maps, with null for non-objects; null if it has no such array."""
-    # JSON allows a field to appear twice. Spark rejects the whole text unless told otherwise.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    frame_type = "array<struct<products: array<map<string, variant>>, end_mark: bigint>>"
-    frame = F.try_variant_get(F.try_parse_json(_framed_body()), "$.frame", frame_type)
-
-    def checked(frame: Column) -> Column:
-        return F.when(F.get(frame, 1)["end_mark"] == F.xxhash64("body"), F.get(frame, 0)["products"])
-
-    # Passing the frame through a lambda has it parsed once, wherever Spark moves this expression.
-    return F.transform(F.array(frame), checked)[0]
-
-
-def _framed_body() -> Column:
-    """The body inside an array, followed by an end mark that it can't contain: its own hash.
-
-    Spark's parsers ignore whatever follows the first value. In the frame nothing goes unread, and
-    the body is exactly one JSON value if the second element is the end mark.
-    """
-    end_mark = F.xxhash64("body").cast("string")
-    return F.concat(F.lit('{"frame":['), "body", F.lit(',{"end_mark":'), end_mark, F.lit("}]}"))
-
-
 def _whole_number(text: Column) -> Column:
     return F.regexp_extract(text, _WHOLE_NUMBER, 1).try_cast("bigint")
+
+
+def _amount(text: Column) -> Column:
+    return F.regexp_extract(text, _ANY_NUMBER, 1).try_cast("decimal(12,2)")

@@ -83,6 +83,7 @@ def new_history_rows(captured: DataFrame, new_products: DataFrame) -> DataFrame:
     columns = SCHEMAS["price_history"].names
     appended = captured.filter(F.col("status").isin(*APPENDED))
     is_known = F.col("product_id").isNotNull()
+    # Both sides are written tables, so adaptive execution splits this join if a name is hot.
     of_new_products = appended.filter(~is_known).drop("product_id").join(new_products, "name")
     return appended.filter(is_known).select(*columns).union(of_new_products.select(*columns))
 
@@ -90,7 +91,11 @@ def new_history_rows(captured: DataFrame, new_products: DataFrame) -> DataFrame:
 def current_prices(stored: DataFrame) -> DataFrame:
     """The price table that ``merge_current_prices`` maintains, from ``stored_prices``."""
     return stored.filter(F.col("stored").isNotNull()).select(
-        "name", "stored.price", "stored.sale_price", "stored.observed_at", F.lit("kept").alias("action")
+        "name",
+        "stored.price",
+        "stored.sale_price",
+        "stored.observed_at",
+        F.lit("kept").alias("action"),
     )
 
 

@@ -117,7 +117,10 @@ def digest(
             for metric in METRICS
         ),
         *(_list_items(F.col("section") == name).alias(name) for name in _LIST_TITLES),
-        *(F.count_if(F.col("section") == name).alias(count) for name, count in _LIST_COUNTS.items()),
+        *(
+            F.count_if(F.col("section") == name).alias(count)
+            for name, count in _LIST_COUNTS.items()
+        ),
     )
     lists = (
         F.when(F.col(name) != "", F.concat(F.lit(f"<h2>{title}</h2><ul>"), name, F.lit("</ul>")))
@@ -131,7 +134,9 @@ def digest(
         F.lit("</body></html>"),
     )
     subject = _subject(_DIGEST_SUBJECT, _DEVELOPMENT_MARK if dev else "")
-    return contents.select("part", subject, body.alias("body_html"), *METRICS, *_LIST_COUNTS.values())
+    return contents.select(
+        "part", subject, body.alias("body_html"), *METRICS, *_LIST_COUNTS.values()
+    )
 
 
 def watchlist_alert(
@@ -165,7 +170,12 @@ def _indicator_html(metric: str) -> Column:
 
 def _listed(lines: DataFrame, amount: Column, compared_to: Column, *others: Column) -> DataFrame:
     return lines.select(
-        "product_id", "name", "line", amount.alias("amount"), compared_to.alias("compared_to"), *others
+        "product_id",
+        "name",
+        "line",
+        amount.alias("amount"),
+        compared_to.alias("compared_to"),
+        *others,
     )
 
 

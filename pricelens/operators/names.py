@@ -12,7 +12,7 @@ from pricelens.operators.skew import salted_join
 from pricelens.operators.timeline import newest
 from pricelens.sources.scratch import materialize
 
-_BITS_PER_CODE_POINT = 21
+_CODE_POINTS = 0x110000
 
 
 def with_trigrams(rows: DataFrame, text: Column) -> DataFrame:
@@ -21,7 +21,7 @@ def with_trigrams(rows: DataFrame, text: Column) -> DataFrame:
 
     def trigram(start: Column) -> Column:
         first, second, third = (F.get("_points", start + step).cast("bigint") for step in range(3))
-        return F.shiftleft(F.shiftleft(first, _BITS_PER_CODE_POINT) + second, _BITS_PER_CODE_POINT) + third
+        return (first * _CODE_POINTS + second) * _CODE_POINTS + third
 
     # The last two starts run past the end and give nulls.
     trigrams = F.array_compact(F.transform("_points", lambda _, start: trigram(start)))

@@ -12,7 +12,7 @@ from pricelens.schemas import HISTORY_ORDER, PRICES
 
 
 def compact_history(history: DataFrame) -> DataFrame:
-    """The history without repeated rows and rows that change nothing. No price at any time moves."""
+    """The history without repeats and rows that change nothing. It tells the same prices."""
     return _changes_only(by_product(history)).select(*history.columns)
 
 
@@ -33,6 +33,7 @@ def surviving_products(products: DataFrame, id_map: DataFrame) -> DataFrame:
 def reassign_history(history: DataFrame, id_map: DataFrame) -> DataFrame:
     """Move the rows of merged products to their survivors, keeping every row."""
     moves = id_map.withColumnRenamed("old_id", "product_id")
+    # Both sides are written tables, so adaptive execution splits this join if a product is hot.
     return (
         history.join(moves, "product_id", "left")
         .withColumn("product_id", F.coalesce("new_id", "product_id"))

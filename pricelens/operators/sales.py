@@ -101,7 +101,8 @@ def true_discounts(history: DataFrame, lookback_days: int = 30) -> DataFrame:
         .withColumns({"ended": F.when(ended_price > 0, ended_price), "is_start": _starts_sale()})
         .withColumn("is_ending", F.explode(F.lit([True, False])))
         .withColumn(
-            "moment", clock_micros("observed_at") + F.when(F.col("is_ending"), 0).otherwise(lookback)
+            "moment",
+            clock_micros("observed_at") + F.when(F.col("is_ending"), 0).otherwise(lookback),
         )
         .withColumn("block", period_number(F.col("moment"), lookback))
         .drop("before")

@@ -70,7 +70,9 @@ def _buckets(threshold: float, seed: int) -> Column:
     """One bucket per band: a hash of the band's MinHash values."""
     band_size = max(1, int(math.log(_BAND_HIT_RATE) / math.log(min(threshold, 0.95))))
     band_count = math.ceil(math.log(MISS_RATE) / math.log(1 - min(threshold, 0.95) ** band_size))
-    multipliers = np.random.default_rng(seed).integers(2**64, size=(band_count, band_size), dtype="u8")
+    multipliers = np.random.default_rng(seed).integers(
+        2**64, size=(band_count, band_size), dtype="u8"
+    )
     multipliers |= 1
 
     @F.arrow_udf("array<bigint>")

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.functions.columns import row_salt
 from pricelens.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -38,7 +39,7 @@ def _split_above(spark: SparkSession) -> int:
 
 
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Ahead of costly work per row, deal out a scan that has fewer partitions than there are cores."""
+    """Ahead of costly work per row, deal out a scan that is too small to keep the cores busy."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
@@ -140,7 +141,7 @@ def salted_join(
     unmatched rows of ``table``. For ``max_rows``, see ``measure``.
     """
     rows, row_count = measure(rows, max_rows)
-    slicing = Slicing.find(rows, keys, F.xxhash64(*rows.columns), row_count)
+    slicing = Slicing.find(rows, keys, row_salt(rows), row_count)
     if slicing is None:
         return rows.join(table, list(keys), how)
     joined = slicing.assign(rows).join(slicing.replicate(table), [*keys, IS_HOT, SLICE], how)

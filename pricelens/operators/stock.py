@@ -68,7 +68,8 @@ def restocks(readings: DataFrame, levels: DataFrame) -> DataFrame:
     both = readings.withColumn("is_level", F.lit(0)).unionByName(
         levels.withColumn("is_level", F.lit(1))
     )
-    timeline = Timeline.of(both, STOCK_KEY, [*ITEM_ORDER, "is_level"], 2 * readings.count()).compute(
+    order = [*ITEM_ORDER, "is_level"]
+    timeline = Timeline.of(both, STOCK_KEY, order, max_rows=2 * readings.count()).compute(
         before=previous("quantity", "fetched_at"), levels_ahead=running_sum("is_level", ahead=True)
     )
     is_back = (F.col("quantity") > 0) & (F.col("before.quantity") <= 0)

@@ -166,14 +166,18 @@ class Timeline:
     def compute(self, **calculations: Calculation) -> Timeline:
         """Add one column per calculation, named by its keyword."""
         ascending, descending = self._window(F.asc), self._window(F.desc)
-        columns = {name: each.within_slice(ascending, descending) for name, each in calculations.items()}
+        columns = {
+            name: each.within_slice(ascending, descending) for name, each in calculations.items()
+        }
         counts_rows = any(each.counts_rows for each in calculations.values())
         directions = {each.looks_ahead for each in calculations.values()}
         if counts_rows or len(directions) > 1:
             computed = self._without_copies(self._rows).withColumns(columns)
         else:
             # The copy on the side looked to sees none of the others, so one pass does for both.
-            computed = self._without_copies(self._rows.withColumns(columns), keep_last=any(directions))
+            computed = self._without_copies(
+                self._rows.withColumns(columns), keep_last=any(directions)
+            )
         if self._slicing:
             # Summaries that copies can't affect are aggregated without shuffling the rows.
             source = self._without_copies(self._rows) if counts_rows else self._rows

@@ -4,7 +4,7 @@ Rows are first reduced to one per product and period. Every window here then see
 per day or month of the calendar in each partition, however large the history is.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.dates import day_of, month_of
@@ -73,16 +73,16 @@ def rolling_sale_reach(history: DataFrame, days: int = 30) -> DataFrame:
     newest_first = Window.orderBy(F.desc("day"))
     reach = F.greatest(F.date_add("day", days - 1), F.lag("day").over(newest_first))
     in_period = F.datediff("end_date", "day") < days
+
+    def distinct_in_period(name: str) -> Column:
+        merged = F.hll_union_agg(F.when(in_period, F.col(name)), allowDifferentLgConfigK=True)
+        return F.hll_sketch_estimate(merged).alias(name)
+
     return (
         sketches.withColumn("until", F.least(reach, F.max("day").over(newest_first)))
         .withColumn("end_date", F.explode(F.sequence("day", "until")))
         .groupBy("end_date")
-        .agg(
-            *(
-                F.hll_sketch_estimate(F.hll_union_agg(F.when(in_period, F.col(name)), True)).alias(name)
-                for name in ("logged_products", "sale_products")
-            )
-        )
+        .agg(distinct_in_period("logged_products"), distinct_in_period("sale_products"))
     )
 
 

@@ -136,13 +136,11 @@ def _watched_history(history: DataFrame, targets: DataFrame) -> DataFrame:
 
 def _backtest(watched: DataFrame, targets: DataFrame, history: DataFrame) -> DataFrame:
     # A row crosses the targets above its own price, but not those above the previous price too.
+    higher = F.when(F.col("before.paid").isNotNull(), F.greatest("paid", "before.paid"))
     effects = F.inline(
         F.array(
             F.struct(F.col("paid").alias("level"), F.lit(1).alias("crossings")),
-            F.struct(
-                F.when(F.col("before.paid").isNotNull(), F.greatest("paid", "before.paid")).alias("level"),
-                F.lit(-1).alias("crossings"),
-            ),
+            F.struct(higher.alias("level"), F.lit(-1).alias("crossings")),
         )
     )
     is_own_level = F.col("crossings") > 0

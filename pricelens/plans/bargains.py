@@ -3,6 +3,7 @@
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricelens.jobs import reporting
 from pricelens.operators import deals, feed, messages, watching
@@ -44,6 +45,19 @@ def flag_price_gouging(spark: SparkSession, data_dir: str) -> DataFrame:
     return deals.flag_price_gouging(deals.price_changes(*inputs, last_runs=None))
 
 
+def last_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything that the newest run found new or repriced, with misleading sales flagged."""
+    runs, products, history = tables(spark, data_dir, "runs", "products", "price_history")
+    newest_run = runs.agg(F.max("run_id")).first()[0]
+    return deals.flag_price_gouging(deals.run_changes(products, history, newest_run))
+
+
+def new_watchlist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watchlist hits that the newest run brought about, for alerts that don't repeat."""
+    watchlist = table(spark, data_dir, "watchlist")
+    return deals.new_watchlist_hits(last_run_changes(spark, data_dir), watchlist)
+
+
 def recent_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that got cheaper in the last week, and whether they are at a record low."""
     return deals.recent_price_drops(*tables(spark, data_dir, "products", "price_history"))
@@ -72,7 +86,8 @@ def deal_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current deal as a line of safe HTML, numbered from the best."""
     current = deals.current_deals(*products_and_prices(spark, data_dir))
     lines = messages.deal_lines(current).select("product_id", "rank", "line")
-    return number_rows(lines, ["rank", "product_id"], "line_no").select("product_id", "line_no", "line")
+    numbered = number_rows(lines, ["rank", "product_id"], "line_no")
+    return numbered.select("product_id", "line_no", "line")
 
 
 def change_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +96,9 @@ def change_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("product_id", "gouge_type", "line")
 
 
-def digest(spark: SparkSession, data_dir: str, clock: datetime.datetime = DEFAULT_CLOCK) -> DataFrame:
+def digest(
+    spark: SparkSession, data_dir: str, clock: datetime.datetime = DEFAULT_CLOCK
+) -> DataFrame:
     """The update message: both indicators, watchlist hits, top deals and price changes."""
     entries = reporting.digest_entries(Store.open(spark, data_dir))
     return reporting.publish_digest(entries, scratch_path(spark, "outbox"), clock).drop("part")
@@ -105,7 +122,7 @@ def watchlist_alert(spark: SparkSession, data_dir: str) -> DataFrame:
 def scrape_to_digest(
     spark: SparkSession, data_dir: str, clock: datetime.datetime = DEFAULT_CLOCK
 ) -> DataFrame:
-    """Load the pages, write both messages from the extended store, and list the digest's entries."""
+    """Load the pages, write both messages from the extended store, and list their entries."""
     pages = table(spark, data_dir, "listing_pages", validate=True)
     store, outbox = trial_store(spark, data_dir), scratch_path(spark, "outbox")
     entries = reporting.scrape_to_digest(pages, store, outbox, MANUAL_RUN, clock)

@@ -14,7 +14,9 @@ def extract_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct card with typed prices and a category, or the reason it can't be trusted."""
     typed = cards.normalize_cards(table(spark, data_dir, "cards").distinct())
-    return typed.select("seq", "name", "category", "link", "price", "sale_price", "observed_at", "error")
+    return typed.select(
+        "seq", "name", "category", "link", "price", "sale_price", "observed_at", "error"
+    )
 
 
 def normalize_prices(spark: SparkSession, data_dir: str) -> DataFrame:

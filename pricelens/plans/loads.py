@@ -27,7 +27,9 @@ def match_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing stamped with the ID that the next run would get."""
-    _, stamped = ingest.register_run(*tables(spark, data_dir, "runs", "listings"), MANUAL_RUN.username)
+    _, stamped = ingest.register_run(
+        *tables(spark, data_dir, "runs", "listings"), MANUAL_RUN.username
+    )
     return stamped
 
 

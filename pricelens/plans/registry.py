@@ -22,7 +22,18 @@ from pricelens.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_TOPICS = (captures, loads, bargains, prices, market, availability, identity, estimates, upkeep, streams)
+_TOPICS = (
+    captures,
+    loads,
+    bargains,
+    prices,
+    market,
+    availability,
+    identity,
+    estimates,
+    upkeep,
+    streams,
+)
 _SQL_FOLDER = resources.files("pricelens.plans") / "sql"
 
 

@@ -77,7 +77,10 @@ class KeyedTable:
         return StructType.fromDDL(f"{self.columns}, {_VERSION} bigint, {REMOVED} boolean")
 
     def _stamped(self, version: int, rows: DataFrame) -> DataFrame:
-        stamps = {_VERSION: F.lit(version).cast("bigint"), REMOVED: F.coalesce(REMOVED, F.lit(False))}
+        stamps = {
+            _VERSION: F.lit(version).cast("bigint"),
+            REMOVED: F.coalesce(REMOVED, F.lit(False)),
+        }
         return conform(rows, self._schema).withColumns(stamps)
 
     def _newest(self, rows: DataFrame) -> DataFrame:

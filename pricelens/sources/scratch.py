@@ -50,10 +50,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     the columns they need, and Spark knows the table's size when it chooses how to join it.
     """
     path = scratch_path(rows.sparkSession, "step")
-    written = write_table(rows, path)
     if (made := _made_in_scope.get()) is not None:
         made.append(path)
-    return written
+    return write_table(rows, path)
 
 
 @contextmanager

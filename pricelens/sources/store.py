@@ -21,6 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.functions.columns import row_salt
 from pricelens.schemas import RUN_COLUMNS, SCHEMAS, check_schema
 from pricelens.sources import files
 from pricelens.sources.tables import (
@@ -108,7 +109,7 @@ class Store:
         column, rows = RUN_COLUMNS[table], _checked(table, rows)
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         # Ranges give a small run one file and still split a huge run over many tasks.
-        clustered = rows.repartitionByRange(tasks, column, F.xxhash64(*rows.columns))
+        clustered = rows.repartitionByRange(tasks, column, row_salt(rows))
         clustered.write.mode("errorifexists").partitionBy(column).parquet(self._runs_folder(table))
 
     def write_settled(self, table: str, rows: DataFrame) -> None:
@@ -117,7 +118,9 @@ class Store:
 
     def save_latest(self, rows: DataFrame, run_id: int) -> None:
         """Keep ``rows`` as the products' newest history rows among the runs up to ``run_id``."""
-        _checked("price_history", rows).write.mode("overwrite").parquet(self._latest_folder(run_id))
+        # What a stopped attempt left behind is never read. The next run saves under its own number.
+        if not files.exists(self.spark, self._latest_folder(run_id)):
+            write_table(_checked("price_history", rows), self._latest_folder(run_id))
 
     def _runs_folder(self, table: str) -> str:
         return f"{self.location}/{table}"

@@ -64,7 +64,11 @@ class FeedOutages(StreamingJob):
     inputs = ("feed_responses",)
 
     def __init__(
-        self, spark: SparkSession, location: str, gap_minutes: int = 15, max_delay: str | None = None
+        self,
+        spark: SparkSession,
+        location: str,
+        gap_minutes: int = 15,
+        max_delay: str | None = None,
     ):
         super().__init__(spark, location)
         self.gap_minutes = gap_minutes
@@ -132,7 +136,10 @@ class DealConfirmations(StreamingJob):
             "name", day_of().alias("day"), "seq", "sale_price", "observed_at"
         )
         sightings = feed.in_stock_products(feed.feed_items(responses)).select(
-            F.col("title").alias("name"), day_of("fetched_at").alias("day"), "location_id", "fetched_at"
+            F.col("title").alias("name"),
+            day_of("fetched_at").alias("day"),
+            "location_id",
+            "fetched_at",
         )
         return deals.unionByName(sightings.dropna(subset="name"), allowMissingColumns=True)
 

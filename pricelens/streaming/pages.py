@@ -49,7 +49,9 @@ class PageIngest(StreamingJob):
             .compute(change_no=row_number())
             .join(self.store.read("products"))
         )
-        return appended.rows.select("name", "change_no", "category", *PRICES, "observed_at", "run_id")
+        return appended.rows.select(
+            "name", "change_no", "category", *PRICES, "observed_at", "run_id"
+        )
 
     def _run_of(self, batch_id: int) -> int | None:
         noted = files.child_names(self.spark, f"{self.location}/run_ids/{batch_id}")

@@ -37,7 +37,19 @@ LINKS = [
     "https://two.example/p/1?a=1&b='2'#top",
     "https://ten.example?next=https://one.example/",
 ]
-LIST_PRICES = [None, "0.00", "-4.00", "0.88", "4.40", "4.40", "10.00", "10.00", "22.00", "40.00", "100"]
+LIST_PRICES = [
+    None,
+    "0.00",
+    "-4.00",
+    "0.88",
+    "4.40",
+    "4.40",
+    "10.00",
+    "10.00",
+    "22.00",
+    "40.00",
+    "100",
+]
 SALE_PRICES = [None] * 8 + ["-5.00", "0.00", "3.30", "2.00", "9.50", "10.00", "29.40", "74.90"]
 PRICE_TEXTS = [
     *["$10.00", "$1,299.00", "$30.00 $25.00", "$30 $25", " $4.995\n", "$9.99 each"] * 3,
@@ -80,14 +92,26 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
             for seq in range(450)
         ),
         "watchlist": draw.with_copies(
-            (draw.skewed([*NAMES, *UNKNOWN_NAMES, None]), draw.choice(LIST_PRICES)) for _ in range(60)
+            (draw.skewed([*NAMES, *UNKNOWN_NAMES, None]), draw.choice(LIST_PRICES))
+            for _ in range(60)
         ),
         "listings": draw.with_copies(
-            (draw.name(), draw.choice(CATEGORIES), draw.link(), *draw.prices(), draw.recent_time(), seq)
+            (
+                draw.name(),
+                draw.choice(CATEGORIES),
+                draw.link(),
+                *draw.prices(),
+                draw.recent_time(),
+                seq,
+            )
             for seq in range(300)
         ),
-        "cards": draw.with_copies((draw.url(), draw.recent_time(), seq, *draw.card()) for seq in range(300)),
-        "listing_pages": [(page_id, draw.url(), draw.page(), draw.recent_time()) for page_id in range(40)],
+        "cards": draw.with_copies(
+            (draw.url(), draw.recent_time(), seq, *draw.card()) for seq in range(300)
+        ),
+        "listing_pages": [
+            (page_id, draw.url(), draw.page(), draw.recent_time()) for page_id in range(40)
+        ],
         "feed_responses": draw.with_copies(draw.response(request_id) for request_id in range(250)),
     }
 
@@ -123,7 +147,8 @@ class _Draw(random.Random):
 
     def recent_time(self) -> datetime.datetime:
         offset = datetime.timedelta(
-            self.choice([-14, -1, 0, 0, 1, 2, 3, 9, 10]), minutes=self.choice([0, 0, 15, 30, 45, 600])
+            self.choice([-14, -1, 0, 0, 1, 2, 3, 9, 10]),
+            minutes=self.choice([0, 0, 15, 30, 45, 600]),
         )
         return at("2024-12-22") + offset + self.choice([0, 0, 1]) * _MICROSECOND
 

@@ -54,14 +54,18 @@ class _TreeBuilder(HTMLParser):
 def expected_cards(data_dir: str) -> list[tuple]:
     """The rows of ``extract_cards``, in the order in which a load takes them."""
     rows = []
-    pages = sorted(read_rows(data_dir, "listing_pages"), key=lambda p: (p["observed_at"], p["page_id"]))
+    pages = sorted(
+        read_rows(data_dir, "listing_pages"), key=lambda p: (p["observed_at"], p["page_id"])
+    )
     for page in pages:
         builder = _TreeBuilder()
         builder.feed(page["html"] or "")
         builder.close()
         for position, card in enumerate(builder.path[0].find_all("card__information"), 1):
             name, price, offer = (
-                next((" ".join(node.text().split()) for node in card.find_all(f"card__{part}")), None)
+                next(
+                    (" ".join(node.text().split()) for node in card.find_all(f"card__{part}")), None
+                )
                 for part in ("heading", "product-price", "product-price-offer")
             )
             anchors = card.find_all("full-unstyled-link")

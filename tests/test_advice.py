@@ -3,9 +3,13 @@
 import datetime
 import json
 
-from pricelens.plans import bargains
+from pyspark.sql import functions as F
+
+from pricelens.operators.feed import feed_items
+from pricelens.operators.watching import best_time_to_buy
+from pricelens.plans import bargains, inputs
 from tests.support.compare import rows_of
-from tests.support.tables import at, plain_result, write_tables
+from tests.support.tables import at, frame, plain_result, write_tables
 
 START = at("2024-01-01")
 
@@ -39,7 +43,12 @@ def test_each_situation_gets_its_advice_and_day(spark, tmp_path):
     advice = bargains.best_time_to_buy(spark, write_tables(tmp_path, tables))
 
     # Three sales in 85 days above the target mean a wait of 28 days; the cycle is 30 days long.
-    days = {"buy_now": 100, "buy_before_sold_out": 100, "wait_for_target": 128, "buy_at_next_sale": 110}
+    days = {
+        "buy_now": 100,
+        "buy_before_sold_out": 100,
+        "wait_for_target": 128,
+        "buy_at_next_sale": 110,
+    }
     assert rows_of(advice, "name", "advice", "buy_on") == [
         (name, name, day(days[name]).date() if name in days else None) for name in sorted(CASES)
     ]
@@ -52,3 +61,18 @@ def test_every_target_gets_advice_on_awkward_tables(slicing_spark, awkward_dir):
     assert rows_of(advice, *columns) == rows_of(backtest, *columns)
     assert set(advice["advice"].to_pylist()) <= set(CASES)
     assert all(0 <= risk <= 1 for risk in advice["sellout_risk"].drop_null().to_pylist())
+
+
+def test_waiting_pays_off_in_held_out_months_where_it_is_advised(spark, medium_dir):
+    products, history, watchlist = inputs.tables(
+        spark, medium_dir, "products", "price_history", "watchlist"
+    )
+    is_held_out = F.col("observed_at").cast("date") > F.lit(datetime.date(2024, 10, 22))
+    no_items = feed_items(frame(spark, "feed_responses"))
+    advice = best_time_to_buy(products, history.filter(~is_held_out), watchlist, no_items)
+    lowest = F.min(F.coalesce("sale_price", "price")).alias("lowest")
+    later = history.filter(is_held_out).groupBy("product_id").agg(lowest)
+    met_share = F.count_if(F.col("lowest") < F.col("price_point")) / F.count("*")
+    met = dict(rows_of(advice.join(later, "product_id", "left").groupBy("advice").agg(met_share)))
+    assert met["wait_for_target"] >= 0.7
+    assert met["raise_target"] <= 0.2

@@ -27,11 +27,15 @@ def names(page: str) -> list[str | None]:
 
 def test_a_card_with_its_offer_before_its_price():
     page = """<div class="card__information wide">
-      <h3 class="card__heading"><a class="full-unstyled-link" href="/products/1">Nut &amp; Bolt</a></h3>
+      <h3 class="card__heading">
+        <a class="full-unstyled-link" href="/products/1">Nut &amp; Bolt</a>
+      </h3>
       <span class="card__product-price-offer">$22.00</span><br>
       <div class="card__product-price"><s>$30.00</s></div>
     </div>"""
-    assert read(page) == [("Nut & Bolt", "https://shop.example/products/1", "$30.00", "$22.00", True)]
+    assert read(page) == [
+        ("Nut & Bolt", "https://shop.example/products/1", "$30.00", "$22.00", True)
+    ]
 
 
 @pytest.mark.parametrize(
@@ -45,8 +49,12 @@ def test_a_card_with_its_offer_before_its_price():
         ('<h3 class="card__heading"></h3><h3 class="card__heading">B</h3>', ""),
         ('<img class="card__heading">B', ""),
         ('<b class="card__heading"> A&nbsp;\n B<br/>C<p>D</p>E<i>F</i></b>', "A B C D EF"),
-        ('<b class="card__heading">A<!-- </b> -->B<script>"</b>"</script><STYLE>p{}</STYLE>C</b>', "ABC"),
-        ('<b class="card__heading">1 < 2 &lt;i&gt; &amp;amp; &#127863;</b>', "1 < 2 <i> &amp; \U0001f377"),
+        ('<b class="card__heading">A<!-- </b> -->B<!-->C</b>', "ABC"),
+        ('<b class="card__heading">A<script>"</b>"</script>B<STYLE>p{}</STYLE>C</b>', "ABC"),
+        (
+            '<b class="card__heading">1 < 2 &lt;i&gt; &amp;amp; &#127863;</b>',
+            "1 < 2 <i> &amp; \U0001f377",
+        ),
         ('<b class="card__heading">A</span>B</b>C', "AB"),
         ('<i><b class="card__heading">A</i>B', "A"),
     ],
@@ -86,7 +94,9 @@ def test_links_are_resolved_against_the_page(attribute, link):
     assert read(f'{OPEN_CARD}<a class="full-unstyled-link" {attribute}>')[0][1] == link
 
 
-@given(st.lists(st.sampled_from([OPEN_CARD, "</div>", "<br class=card__information>", *"<>/=\"'!-a "])))
+@given(
+    st.lists(st.sampled_from([OPEN_CARD, "</div>", "<br class=card__information>", *"<>/=\"'!-a "]))
+)
 def test_no_markup_makes_the_reader_fail(pieces):
     page = "".join(pieces)
     assert len(read(page)) <= page.count("card__information")

@@ -20,8 +20,16 @@ def run(command: str, **options) -> None:
 
 
 def test_from_pages_to_messages_and_reports(spark, small_dir, tmp_path):
-    store, output, pages = f"{tmp_path}/store", tmp_path / "out", f"{small_dir}/listing_pages.parquet"
-    run("scrape-to-digest --dev", pages=pages, store=store, output=output, user="ann", context="cron")
+    store, output = f"{tmp_path}/store", tmp_path / "out"
+    pages = f"{small_dir}/listing_pages.parquet"
+    run(
+        "scrape-to-digest --dev",
+        pages=pages,
+        store=store,
+        output=output,
+        user="ann",
+        context="cron",
+    )
     run("sale-trend", store=store, output=output)
     run("price-series", store=store, output=output, as_of="2025-02-01")
     run("audit", store=store, output=output)
@@ -46,7 +54,7 @@ def test_a_database_is_kept_in_step_with_the_store(spark, small_dir, tmp_path):
     settings = tmp_path / "database.json"
     with embedded_database(spark) as database:
         types = {"text_type": database.text_type, "time_type": database.time_type}
-        settings.write_text(json.dumps({"table_names": {"price_history": "prices"}, **types}))
+        settings.write_text(json.dumps({"names": {"price_history": "prices"}, **types}))
         reach = {"url": database.url, "settings": settings}
         run("export-database", store=small_dir, **reach)
         run("import-database", store=store.location, **reach)

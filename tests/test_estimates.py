@@ -176,7 +176,9 @@ def test_forecasts_come_with_what_really_happened(request, spark, source):
 def test_drop_probabilities_rank_the_products_that_dropped_higher(spark, medium_dir):
     predictions = forecasts.price_drop_forecast(table(spark, medium_dir, "price_history"))
     rows = predictions.toPandas()
-    lead = np.subtract.outer(*(rows.probability[rows.dropped == flag].values for flag in (True, False)))
+    lead = np.subtract.outer(
+        *(rows.probability[rows.dropped == flag].values for flag in (True, False))
+    )
     area = (np.sign(lead).mean() + 1) / 2
     assert area >= 0.75
     assert forecasts.area_under_roc(predictions).first()[0] == pytest.approx(area)
@@ -196,7 +198,9 @@ def test_forecasts_do_not_see_past_the_cut_off(spark, small_dir, model):
     cut_off = history.agg(F.date_sub(F.max("observed_at").cast("date"), 14)).first()[0]
     is_later = F.col("observed_at").cast("date") > cut_off
     altered = history.withColumn("sale_price", F.when(is_later, 1).otherwise(F.col("sale_price")))
-    plain, changed = (model(rows).drop("dropped", "actual") for rows in (history, altered.repartition(3)))
+    plain, changed = (
+        model(rows).drop("dropped", "actual") for rows in (history, altered.repartition(3))
+    )
     assert_same_rows(plain, changed)
 
 
@@ -230,7 +234,11 @@ def test_equal_products_share_one_segment(spark):
 
 def test_matching_tells_spellings_from_sizes_and_vintages(spark):
     original = "Harbour Lane Old Vine Reserve Red 2018 750ml"
-    respellings = [original.upper(), original.replace("Vine", "Vnie"), original.replace(" 20", "2 0")]
+    respellings = [
+        original.upper(),
+        original.replace("Vine", "Vnie"),
+        original.replace(" 20", "2 0"),
+    ]
     other_articles = [
         original.replace("2018", "2019"),
         original.replace("750ml", "375ml"),

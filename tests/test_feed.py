@@ -10,14 +10,17 @@ from tests.support.tables import frame
 
 ITEM_FIELDS = ("position", "id", "title", "offer", "price", "quantity")
 GOOD_BODY = """{"products": [
-    {"id": 1, "title": "Alpha", "offer": {"kind": "cut", "amount": 2}, "price": 20.00, "quantity": 3},
+    {"id": 1, "title": "Alpha", "offer": {"kind": "cut", "amount": 2},
+     "price": 20.00, "quantity": 3},
     {"id": 2, "title": "Bravo", "offer": null, "price": 40.00, "quantity": 0},
     {"id": 3, "title": "Charlie", "offer": null, "price": 30.00, "quantity": 9}
 ]}"""
 
 
 def responses(spark, *bodies, status=200, first_id=0, time="2024-01-01"):
-    rows = [(number, [1, 2, 1], status, body, 7, time) for number, body in enumerate(bodies, first_id)]
+    rows = [
+        (number, [1, 2, 1], status, body, 7, time) for number, body in enumerate(bodies, first_id)
+    ]
     return frame(spark, "feed_responses", rows)
 
 
@@ -34,7 +37,11 @@ def test_the_stock_job_keeps_requested_items_in_stock_and_sets_failures_aside(sp
 
 
 def test_a_broken_body_is_an_error_and_gives_no_items_at_all(spark):
-    bodies = [*BROKEN_BODIES, '{"products": [{"id": NaN}]}', '{"products": [{}]}, {"end_mark": 1}]} x']
+    bodies = [
+        *BROKEN_BODIES,
+        '{"products": [{"id": NaN}]}',
+        '{"products": [{}]}, {"end_mark": 1}]} x',
+    ]
     batch = responses(spark, *bodies)
     assert feed.parse_product_feed(batch).isEmpty()
     assert feed.feed_errors(batch).count() == len(bodies)
@@ -77,4 +84,6 @@ def test_an_older_or_repeated_batch_never_overwrites_a_stock_level(spark, tmp_pa
         (2, "Bravo", False),
         (3, "Charlie", True),
     ]
-    assert rows_of(upserts.feed_error_log(spark, str(tmp_path)).read()) == [(1, 200, None, "bad_body")]
+    assert rows_of(upserts.feed_error_log(spark, str(tmp_path)).read()) == [
+        (1, 200, None, "bad_body")
+    ]

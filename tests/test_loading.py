@@ -64,7 +64,9 @@ def test_every_listing_gets_its_status_and_late_ones_are_quarantined(undisturbed
     store, load = undisturbed
     statuses = [status for _, status in rows_of(load.outcomes, "seq", "status")]
     assert statuses == ["late", "unchanged", "changed", "backfilled", "new", "changed"]
-    assert rows_of(store.read("quarantine"), "run_id", "reason", "seq", "price") == [(4, "late", 1, 9)]
+    assert rows_of(store.read("quarantine"), "run_id", "reason", "seq", "price") == [
+        (4, "late", 1, 9)
+    ]
 
 
 def test_ids_that_only_the_history_mentions_are_not_given_out_again(undisturbed):
@@ -81,7 +83,9 @@ def test_a_branch_leaves_its_base_alone(base, undisturbed):
 
 
 @pytest.mark.parametrize("failing_table", RUN_COLUMNS)
-def test_a_resumed_load_equals_an_undisturbed_one(base, listings, undisturbed, tmp_path, failing_table):
+def test_a_resumed_load_equals_an_undisturbed_one(
+    base, listings, undisturbed, tmp_path, failing_table
+):
     store = base.branch(str(tmp_path))
     with pytest.raises(OSError, match="disk full"):
         loading.load_listings(failing_store(store, failing_table), listings, Run("bob"))
@@ -165,7 +169,9 @@ def test_an_import_refuses_a_table_that_does_not_fit(spark, tmp_path, watchlist,
 def test_one_imported_run_can_be_replaced_alone(spark, base, tmp_path):
     store = Store(spark, str(tmp_path))
     loading.import_store(base, store)
-    store.write_run("price_history", frame(spark, "price_history", [(2, 7, 6, 3, "2024-02-01", 1)]), 3)
+    store.write_run(
+        "price_history", frame(spark, "price_history", [(2, 7, 6, 3, "2024-02-01", 1)]), 3
+    )
     assert rows_of(store.read("price_history"), "run_id", "product_id") == [(1, 1), (3, 2)]
 
 

@@ -18,7 +18,11 @@ def list_items(body: str) -> list[str]:
 @pytest.fixture(scope="module")
 def sections(awkward_dir):
     """The lines of the three sections, each in its order."""
-    orders = {"watchlist_lines": "product_id", "deal_lines": "line_no", "change_lines": "product_id"}
+    orders = {
+        "watchlist_lines": "product_id",
+        "deal_lines": "line_no",
+        "change_lines": "product_id",
+    }
     return [
         [line for _, line in rows_of(plain_result(awkward_dir, name), order, "line")]
         for name, order in orders.items()

@@ -19,12 +19,14 @@ SESSIONS = {"small_dir": "spark", "awkward_dir": "slicing_spark", "empty_dir": "
 
 @pytest.fixture(scope="module")
 def results(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
-    """The results that the selected tests need. Small queries mostly wait, so several run at once."""
+    """The results that the selected tests need. Small queries mostly wait, so they overlap."""
 
     def run(name: str, session, data_dir: str):
         return QUERIES[name](session, data_dir).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    selected = [
+        item.callspec.params for item in request.session.items if "results" in item.fixturenames
+    ]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["tables"]): pool.submit(

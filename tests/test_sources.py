@@ -36,7 +36,9 @@ def test_upserts_and_removals_survive_being_folded(spark, keyed, tmp_path):
 def test_a_stopped_update_leaves_the_old_table_readable(spark, keyed):
     keyed.replace(0, spark.range(2).withColumn("value", F.lit(0)))
     with pytest.raises((PySparkException, Py4JJavaError), match="lost"):
-        keyed.replace(1, spark.range(9).withColumn("value", F.expr("if(id < 8, 1, raise_error('lost'))")))
+        keyed.replace(
+            1, spark.range(9).withColumn("value", F.expr("if(id < 8, 1, raise_error('lost'))"))
+        )
     assert rows_of(keyed.read()) == [(0, 0), (1, 0)]
     keyed.replace(keyed.next_version(), spark.range(1).withColumn("value", F.lit(1)))
     assert rows_of(keyed.read()) == [(0, 1)]
@@ -76,8 +78,12 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
 
 def test_local_times_pass_through_the_database_unshifted(spark):
     # Around both changes of the clocks in the session's zone, and the same readings in UTC.
-    times = [f"2024-{day} {hour:02}:30:00.000001" for day in ("03-10", "11-03") for hour in range(12)]
-    history = frame(spark, "price_history", [(1, "0.01", None, 1, t, n) for n, t in enumerate(times)])
+    times = [
+        f"2024-{day} {hour:02}:30:00.000001" for day in ("03-10", "11-03") for hour in range(12)
+    ]
+    history = frame(
+        spark, "price_history", [(1, "0.01", None, 1, t, n) for n, t in enumerate(times)]
+    )
     with embedded_database(spark) as database:
         database.create("price_history", history)
         assert_same_rows(database.read("price_history"), history)
@@ -90,13 +96,14 @@ def test_a_timestamp_column_holds_the_local_time(spark):
         database.create("price_history", history)
         assert_same_rows(database.read("price_history"), history)
         query = 'SELECT HOUR("observed_at") AS shown FROM price_history'
-        assert spark.read.format("jdbc").options(url=database.url, query=query).load().first()[0] == 8
+        hours = spark.read.format("jdbc").options(url=database.url, query=query).load()
+        assert rows_of(hours) == [(8,)]
 
 
 def test_appending_a_run_is_repeatable_and_all_or_nothing(spark):
     runs = frame(spark, "runs", [(1, "ann", ""), (2, "bob ", "cron"), (3, "eve", "cron")])
     with embedded_database(spark) as embedded:
-        database = replace(embedded, table_names={"runs": "load_log"})
+        database = replace(embedded, names={"runs": "load_log", "runs.run_id": "load_no"})
         database.create("runs", runs.filter("run_id = 1"))
         database.append_run(2, {"runs": runs})
         database.append_run(2, {"runs": runs})

@@ -50,7 +50,9 @@ def replay_with_a_crash(job: StreamingJob, deliveries: dict):
         (DealConfirmations, "stream_deal_confirmations"),
     ],
 )
-def test_order_of_arrival_and_crashes_do_not_matter(spark, awkward_dir, tmp_path, job_class, statement):
+def test_order_of_arrival_and_crashes_do_not_matter(
+    spark, awkward_dir, tmp_path, job_class, statement
+):
     job = job_class(spark, str(tmp_path))
     deliveries = {name: scattered(table(spark, awkward_dir, name)) for name in job.inputs}
     assert_same_rows(replay_with_a_crash(job, deliveries), plain_result(awkward_dir, statement))
@@ -58,12 +60,16 @@ def test_order_of_arrival_and_crashes_do_not_matter(spark, awkward_dir, tmp_path
 
 def test_each_watchlist_alert_goes_out_once(spark, awkward_dir, tmp_path):
     job = WatchlistAlerts(spark, str(tmp_path), table(spark, awkward_dir, "watchlist"))
-    alerts = replay_with_a_crash(job, {"listings": scattered(table(spark, awkward_dir, "listings"))})
+    alerts = replay_with_a_crash(
+        job, {"listings": scattered(table(spark, awkward_dir, "listings"))}
+    )
     assert_same_rows(alerts, plain_result(awkward_dir, "stream_watchlist_alerts"))
     assert rows_of(job.outbox.read(), *job.alerts.keys) == rows_of(alerts, *job.alerts.keys)
 
 
-def test_a_response_repeated_in_a_later_batch_raises_no_second_restock(spark, awkward_dir, tmp_path):
+def test_a_response_repeated_in_a_later_batch_raises_no_second_restock(
+    spark, awkward_dir, tmp_path
+):
     responses = table(spark, awkward_dir, "feed_responses")
     first, second, _ = split_in_order(responses, clock_micros("fetched_at"), 3)
     job = RestockAlerts(spark, str(tmp_path))
@@ -74,8 +80,12 @@ def test_a_response_repeated_in_a_later_batch_raises_no_second_restock(spark, aw
 
 def test_a_replayed_batch_of_pages_adds_no_run(spark, awkward_dir, tmp_path):
     store = Store(spark, awkward_dir).branch(f"{tmp_path}/store")
-    pages = split_in_order(table(spark, awkward_dir, "listing_pages"), clock_micros("observed_at"), 3)
-    appended = replay_with_a_crash(PageIngest(store, f"{tmp_path}/job", "bob"), {"listing_pages": pages})
+    pages = split_in_order(
+        table(spark, awkward_dir, "listing_pages"), clock_micros("observed_at"), 3
+    )
+    appended = replay_with_a_crash(
+        PageIngest(store, f"{tmp_path}/job", "bob"), {"listing_pages": pages}
+    )
     expected = plain_result(awkward_dir, "ingest_run", listings=expected_listings(awkward_dir)[0])
     columns = ("name", "observed_at", "price", "sale_price")
     assert rows_of(appended, *columns) == rows_of(expected, *columns)
@@ -89,7 +99,10 @@ def test_a_maximum_delay_closes_old_days(spark, tmp_path):
 
     job = SaleShare(spark, str(tmp_path), max_delay="5 days")
     trend = replay(job, {"listings": [listings("20"), listings("20", "18", "02")]})
-    assert rows_of(trend, "sale_date", "total_products") == [(on("2024-01-18"), 1), (on("2024-01-20"), 1)]
+    assert rows_of(trend, "sale_date", "total_products") == [
+        (on("2024-01-18"), 1),
+        (on("2024-01-20"), 1),
+    ]
 
 
 def test_a_maximum_delay_ignores_old_failures(spark, tmp_path):
@@ -99,4 +112,7 @@ def test_a_maximum_delay_ignores_old_failures(spark, tmp_path):
 
     job = FeedOutages(spark, str(tmp_path), max_delay="5 days")
     outages = replay(job, {"feed_responses": [failures("20"), failures("20", "18", "02")]})
-    assert [(time.day, n) for time, n in rows_of(outages, "started_at", "failures")] == [(18, 1), (20, 1)]
+    assert [(time.day, n) for time, n in rows_of(outages, "started_at", "failures")] == [
+        (18, 1),
+        (20, 1),
+    ]

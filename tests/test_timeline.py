@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelens.operators import timeline as tl
-from pricelens.operators.skew import salted_join
+from pricelens.operators.skew import SPLIT_ABOVE_SETTING, salted_join
 from pricelens.operators.timeline import Timeline
 from tests.support.compare import in_order, rows_of
 
@@ -19,7 +19,10 @@ def _least(values):
 # Each calculation, and its value at index i of a key's values.
 CALCULATIONS = {
     "before": (lambda: tl.previous("value"), lambda v, i: {"value": v[i - 1]} if i else None),
-    "after": (lambda: tl.following("value"), lambda v, i: {"value": v[i + 1]} if v[i + 1 :] else None),
+    "after": (
+        lambda: tl.following("value"),
+        lambda v, i: {"value": v[i + 1]} if v[i + 1 :] else None,
+    ),
     "place": (tl.row_number, lambda v, i: i + 1),
     "known": (
         lambda: tl.last_known(F.col("value")),
@@ -34,21 +37,28 @@ CALCULATIONS = {
 
 @pytest.fixture(scope="module")
 def unmerged_spark(slicing_spark):
-    """A slicing session in which shuffles stay as they are planned, so that they can be measured."""
+    """A slicing session whose shuffles stay as planned, so that they can be measured."""
     session = slicing_spark.newSession()
-    session.conf.set("spark.pricelens.splitAboveRows", "0")
+    session.conf.set(SPLIT_ABOVE_SETTING, "0")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "32")
     return session
 
 
-@pytest.mark.parametrize("names", [list(CALCULATIONS), ["before", "known", "low"], ["after", "low_ahead"]])
+@pytest.mark.parametrize(
+    "names", [list(CALCULATIONS), ["before", "known", "low"], ["after", "low_ahead"]]
+)
 @pytest.mark.parametrize("session", ["spark", "slicing_spark"])
 def test_calculations_agree_with_a_loop(request, session, names):
     draw = random.Random(1)
     distinct = sorted(
-        (draw.choice([0, draw.randrange(60)]), draw.randrange(5), seq, draw.choice([None, seq % 97]))
+        (
+            draw.choice([0, draw.randrange(60)]),
+            draw.randrange(5),
+            seq,
+            draw.choice([None, seq % 97]),
+        )
         for seq in range(2000)
     )
     rows = request.getfixturevalue(session).createDataFrame(

@@ -108,7 +108,12 @@ def test_indicators(prices):
 
 @pytest.mark.parametrize(
     ("sale_price", "value", "band"),
-    [("75.51", 24, "red"), ("75.50", 25, "orange"), ("50.51", 49, "orange"), ("50.50", 50, "green")],
+    [
+        ("75.51", 24, "red"),
+        ("75.50", 25, "orange"),
+        ("50.51", 49, "orange"),
+        ("50.50", 50, "green"),
+    ],
 )
 def test_bands_follow_the_rounded_value(spark, sale_price, value, band):
     row = frame(spark, "price_history", [(1, 100, sale_price, 1, DAYS[0], 1)])
