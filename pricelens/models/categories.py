@@ -9,6 +9,7 @@ from pricelens.models import words
 
 # These bound the model, which holds one weight per category and word and is sent to every task.
 _MAX_CATEGORIES = 1000
+_MAX_WORDS = 100_000
 _MAX_WEIGHTS = 2_000_000
 
 
@@ -24,7 +25,8 @@ def predict_category(products: DataFrame, smoothing: float = 0.1) -> DataFrame:
     if not labels:
         return rows.drop("words").withColumn("predicted", F.lit(None).cast("string"))
 
-    vocabulary = words.most_common(training, F.explode("words"), _MAX_WEIGHTS // len(labels))
+    vocabulary_size = min(_MAX_WORDS, _MAX_WEIGHTS // len(labels))
+    vocabulary = words.most_common(training, F.explode("words"), vocabulary_size)
     examples = words.with_word_features(rows, vocabulary).withColumn(
         "class", F.array_position(F.lit(labels), F.col("label")) - 1
     )

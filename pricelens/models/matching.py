@@ -33,15 +33,11 @@ def match_products_across_shops(
     products: DataFrame,
     listings: DataFrame,
     min_similarity: float = 0.75,
-    min_probability: float = 0.5,
+    min_probability: float = 0.9,
 ) -> DataFrame:
     """Pairs of names that are probably one article, each with a shop that uses the name."""
     offers = materialize(_offers(products, listings))
-    # Hashed together with its name's figures, a trigram can only be shared if those are equal.
-    sets = with_trigrams(offers, F.col("text")).select(
-        F.col("name").alias("id"),
-        F.transform("elements", lambda trigram: F.xxhash64("figures", trigram)).alias("elements"),
-    )
+    sets = with_trigrams(offers, F.col("text"), "figures").withColumnRenamed("name", "id")
     pairs = similar_sets(sets, min_similarity).toDF("name_a", "name_b", "shared", "similarity")
     for side in "ab":
         details = offers.select(F.col("name").alias(f"name_{side}"), F.struct("*").alias(side))

@@ -12,6 +12,7 @@ from pricelens.operators.skew import salted_join
 from pricelens.operators.timeline import previous, running_sum
 from pricelens.schemas import PRICES
 
+# The account under which production loads run.
 PRODUCTION_USER = "pi"
 
 RULES = (

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.session import shuffle_partitions
 from pricelens.sources.scratch import materialize
 
 MAX_DISTANCE = 2
@@ -30,8 +31,8 @@ def near_texts(queries: DataFrame, known: DataFrame, crowd_size: int = 200) -> D
 
     Both inputs are a single column of distinct strings.
     """
-    probes = _unsorted(queries.toDF("query"))
-    entries = _unsorted(known.toDF("text"))
+    probes = _undivided(queries.toDF("query"))
+    entries = _undivided(known.toDF("text"))
     candidates = []
     while True:
         probes = materialize(_divide(probes, _GROWTHS).distinct())
@@ -54,9 +55,12 @@ def near_texts(queries: DataFrame, known: DataFrame, crowd_size: int = 200) -> D
     )
 
 
-def _unsorted(texts: DataFrame) -> DataFrame:
+def _undivided(texts: DataFrame) -> DataFrame:
     """All texts in one bucket, with every character still ``free`` to differ."""
-    return texts.withColumns({"bucket": F.lit(0).cast("bigint"), "free": F.col(texts.columns[0])})
+    # Each text is about to become many rows, so its few bytes say little about the work ahead.
+    (text,) = texts.columns
+    spread = texts.repartition(shuffle_partitions(texts.sparkSession), text)
+    return spread.withColumns({"bucket": F.lit(0).cast("bigint"), "free": F.col(text)})
 
 
 def _pairs(probes: DataFrame, entries: DataFrame) -> DataFrame:

@@ -9,13 +9,14 @@ from pricelens.operators.catalog import assign_product_ids
 from pricelens.operators.timeline import Timeline, newest, previous
 from pricelens.schemas import LISTING_ORDER, PRICES, SCHEMAS
 
-NEW = "new"
-BACKFILLED = "backfilled"
+NEW = "new"  # The first listing of an unknown name.
+BACKFILLED = "backfilled"  # The first listing of a product that has no history.
 CHANGED = "changed"
 UNCHANGED = "unchanged"
-LATE = "late"
+LATE = "late"  # Older than the product's newest stored row.
 APPENDED = (NEW, BACKFILLED, CHANGED)
 
+# The label of a run that no scheduler started.
 DEFAULT_CONTEXT = "manual"
 
 

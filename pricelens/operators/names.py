@@ -12,22 +12,20 @@ from pricelens.operators.skew import salted_join
 from pricelens.operators.timeline import newest
 from pricelens.sources.scratch import materialize
 
-_CODE_POINTS = 0x110000
 
+def with_trigrams(rows: DataFrame, text: Column, *context: str) -> DataFrame:
+    """Add ``elements``: a 64-bit hash of each distinct run of three code points in ``text``.
 
-def with_trigrams(rows: DataFrame, text: Column) -> DataFrame:
-    """Add ``elements``: the distinct runs of three code points in ``text``, each as one number."""
-    points = F.transform(F.regexp_extract_all(text, F.lit("(?s)."), 0), lambda each: F.ascii(each))
+    Rows share an element only if they also agree in the ``context`` columns.
+    """
 
-    def trigram(start: Column) -> Column:
-        first, second, third = (F.get("_points", start + step).cast("bigint") for step in range(3))
-        return (first * _CODE_POINTS + second) * _CODE_POINTS + third
+    def trigram(first: Column, index: Column) -> Column:
+        return F.xxhash64(*context, first, F.get("_points", index + 1), F.get("_points", index + 2))
 
-    # The last two starts run past the end and give nulls.
-    trigrams = F.array_compact(F.transform("_points", lambda _, start: trigram(start)))
+    starts = F.slice("_points", 1, F.greatest(F.size("_points") - 2, F.lit(0)))
     return (
-        rows.withColumn("_points", points)
-        .withColumn("elements", F.array_distinct(trigrams))
+        rows.withColumn("_points", F.split(text, ""))
+        .withColumn("elements", F.array_distinct(F.transform(starts, trigram)))
         .drop("_points")
     )
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.functions.columns import row_salt
+from pricelens.session import shuffle_partitions
 from pricelens.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -81,9 +82,8 @@ class Slicing:
         spark = rows.sparkSession
         if row_count <= _split_above(spark):
             return None
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        even_share = math.ceil(row_count / min(tasks * _SLICES_PER_TASK, _MAX_SLICES))
-        slice_rows = max(even_share, _split_above(spark) // _SLICES_AT_THRESHOLD)
+        slices = min(shuffle_partitions(spark) * _SLICES_PER_TASK, _MAX_SLICES)
+        slice_rows = max(math.ceil(row_count / slices), _split_above(spark) // _SLICES_AT_THRESHOLD)
         stride = min(_SAMPLED_ROWS_PER_SLICE, slice_rows)
 
         sampled = F.sort_array(F.collect_list("position"))

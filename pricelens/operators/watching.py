@@ -1,15 +1,13 @@
-"""Help with watchlist targets: how they would have fared, and when to buy."""
+"""Hold watchlist targets against many prices at once: a whole history, or a batch of listings."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, day_of, micros_between
+from pricelens.functions.dates import MICROS_PER_HOUR, day_of
 from pricelens.functions.money import effective_price
-from pricelens.operators.history import by_product, last_observed, micros_held
+from pricelens.operators.history import by_product, micros_held
 from pricelens.operators.skew import total_rows
-from pricelens.operators.stock import STOCK_KEY, stock_readings
 from pricelens.operators.timeline import Timeline, following, previous, running_min, running_sum
-from pricelens.schemas import HISTORY_ORDER, ITEM_ORDER
 from pricelens.sources.scratch import materialize
 
 
@@ -20,13 +18,9 @@ def watch_targets(products: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 
 def watchlist_backtest(products: DataFrame, history: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """How often each target was crossed from above, when first, and how long it was undercut.
-
-    Testing every row against every target is quadratic for a popular product. Rows are instead
-    summed per price level, and one sweep up the levels gives each target the totals below it.
-    """
+    """How often each target was crossed from above, when first, and how long it was undercut."""
     targets = materialize(watch_targets(products, watchlist))
-    return _backtest(_watched_history(history, targets), targets, history)
+    return backtest_targets(watched_history(history, targets), targets, history)
 
 
 def daily_watchlist_hits(listings: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -60,71 +54,7 @@ def daily_watchlist_hits(listings: DataFrame, watchlist: DataFrame) -> DataFrame
     )
 
 
-def best_time_to_buy(
-    products: DataFrame,
-    history: DataFrame,
-    watchlist: DataFrame,
-    items: DataFrame,
-    patience_days: int = 60,
-    max_sellout_risk: float = 0.25,
-) -> DataFrame:
-    """Advise, as of the end of the history, what to do about each watched product and target.
-
-    The first of these that applies:
-
-    ``no_price``             nothing is known to go by
-    ``wait_for_restock``     sold out at every location that reports it
-    ``buy_now``              below the target
-    ``raise_target``         neither the target nor a sale is expected within ``patience_days``
-    ``buy_before_sold_out``  by the end of the wait it is too likely to be gone everywhere
-    ``wait_for_target``      going by how long past waits took, the target will be met in time
-    ``buy_at_next_sale``     the target is out of reach, but the next sale is due in time
-    """
-    targets = materialize(watch_targets(products, watchlist))
-    watched = materialize(_watched_history(history, targets))
-    backtest = _backtest(watched, targets, history)
-    now = last_observed(history)
-    days_above = micros_between("first_at", now) / MICROS_PER_DAY - F.col("hours_below") / 24
-    days_to_sale = F.col("sale_cycle_days") - F.datediff(day_of(now), day_of("last_sale_at"))
-
-    def if_bearable(days: Column) -> Column:
-        return F.when(days <= patience_days, F.greatest(F.round(days).cast("int"), F.lit(1)))
-
-    advice = (
-        F.when(F.col("current_price").isNull(), "no_price")
-        .when(F.col("stocked_at") == 0, "wait_for_restock")
-        .when(F.col("current_price") < F.col("price_point"), "buy_now")
-        .when(F.col("wait").isNull(), "raise_target")
-        .when(F.col("sellout_risk") > max_sellout_risk, "buy_before_sold_out")
-        .when(F.col("target_wait").isNotNull(), "wait_for_target")
-        .otherwise("buy_at_next_sale")
-    )
-    days_from_now = F.when(F.col("advice").isin("buy_now", "buy_before_sold_out"), 0).when(
-        F.col("advice").isin("wait_for_target", "buy_at_next_sale"), F.col("wait")
-    )
-    return (
-        targets.join(backtest, ["product_id", "price_point"])
-        .join(_sale_cycles(watched), "product_id", "left")
-        .join(_availability(items), "name", "left")
-        .withColumn("target_wait", if_bearable(F.try_divide(days_above, F.col("crossings"))))
-        .withColumn("wait", F.coalesce("target_wait", if_bearable(days_to_sale)))
-        .withColumn("sellout_risk", _sellout_risk(F.col("wait")))
-        .withColumn("advice", advice)
-        .select(
-            "product_id",
-            "name",
-            "price_point",
-            "current_price",
-            "crossings",
-            "sale_cycle_days",
-            "sellout_risk",
-            "advice",
-            F.date_add(day_of(now), days_from_now).alias("buy_on"),
-        )
-    )
-
-
-def _watched_history(history: DataFrame, targets: DataFrame) -> DataFrame:
+def watched_history(history: DataFrame, targets: DataFrame) -> DataFrame:
     """The rows of watched products with what is ``paid`` and their neighbours."""
     return (
         by_product(history.withColumn("paid", effective_price()))
@@ -134,7 +64,12 @@ def _watched_history(history: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def _backtest(watched: DataFrame, targets: DataFrame, history: DataFrame) -> DataFrame:
+def backtest_targets(watched: DataFrame, targets: DataFrame, history: DataFrame) -> DataFrame:
+    """The rows of ``watchlist_backtest``, given the ``watched_history`` of ``targets``.
+
+    Testing every row against every target is quadratic for a popular product. Rows are instead
+    summed per price level, and one sweep up the levels gives each target the totals below it.
+    """
     # A row crosses the targets above its own price, but not those above the previous price too.
     higher = F.when(F.col("before.paid").isNotNull(), F.greatest("paid", "before.paid"))
     effects = F.inline(
@@ -178,43 +113,3 @@ def _backtest(watched: DataFrame, targets: DataFrame, history: DataFrame) -> Dat
         "first_hit_at",
         (F.col("micros_below") / MICROS_PER_HOUR).alias("hours_below"),
     )
-
-
-def _sale_cycles(watched: DataFrame) -> DataFrame:
-    """Per product, its current price, its last sale and the mean days from one sale to the next."""
-    starts_sale = F.col("sale_price").isNotNull() & F.col("before.sale_price").isNull()
-    start = F.when(starts_sale, F.col("observed_at"))
-    span = F.datediff(day_of(F.max(start)), day_of(F.min(start)))
-    return watched.groupBy("product_id").agg(
-        F.max(F.struct(*HISTORY_ORDER, "paid"))["paid"].alias("current_price"),
-        F.min("observed_at").alias("first_at"),
-        F.max(start).alias("last_sale_at"),
-        F.try_divide(span, F.count(start) - 1).alias("sale_cycle_days"),
-    )
-
-
-def _availability(items: DataFrame) -> DataFrame:
-    """Per title, where it is in stock, its share of time sold out, and how often that flips."""
-    readings = Timeline.of(materialize(stock_readings(items, "title")), STOCK_KEY, ITEM_ORDER)
-    is_out, is_current = F.col("quantity") <= 0, F.col("after").isNull()
-    days = micros_between("fetched_at", "after.fetched_at") / MICROS_PER_DAY
-    flips = F.count_if(is_out != (F.col("after.quantity") <= 0))
-    return (
-        readings.compute(after=following("quantity", "fetched_at"))
-        .rows.groupBy(F.col("title").alias("name"))
-        .agg(
-            F.count_if(is_current & ~is_out).alias("stocked_at"),
-            F.count_if(is_current & is_out).alias("sold_out_at"),
-            F.try_divide(F.sum(days * is_out.cast("int")), F.sum(days)).alias("out_share"),
-            F.try_divide(flips, F.sum(days)).alias("flips_per_day"),
-        )
-    )
-
-
-def _sellout_risk(days: Column) -> Column:
-    """The chance that no location has stock after ``days``, if each flips on its own at random."""
-    out_share = F.col("out_share")
-    mixing_rate = F.try_divide(F.col("flips_per_day"), 2 * out_share * (1 - out_share))
-    memory = F.exp(-F.coalesce(mixing_rate, F.lit(0.0)) * days)
-    runs_out = out_share * (1 - memory)
-    return F.pow(runs_out, "stocked_at") * F.pow(runs_out + memory, "sold_out_at")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.jobs import reporting
-from pricelens.operators import deals, feed, messages, watching
+from pricelens.operators import advice, deals, feed, messages, watching
 from pricelens.operators.timeline import number_rows
 from pricelens.plans.inputs import products_and_prices, table, tables, trial_store
 from pricelens.plans.loads import MANUAL_RUN
@@ -73,7 +73,7 @@ def best_time_to_buy(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each watched product, whether to buy or wait, given its sale cycle and its stock."""
     inputs = tables(spark, data_dir, "products", "price_history", "watchlist")
     items = feed.feed_items(table(spark, data_dir, "feed_responses"))
-    return watching.best_time_to_buy(*inputs, items)
+    return advice.best_time_to_buy(*inputs, items)
 
 
 def watchlist_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,13 @@
 """A Spark session with the settings that the jobs run best under."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -12,10 +16,12 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A job has more generated classes than the default cache holds, and a stream reuses them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column triples the time to build a plan.
+    # Recording the Python call site of every column makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_settings_lock = threading.RLock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -25,3 +31,22 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a setting for one call that reads it at once, and leave the session as it was."""
+    with _settings_lock:
+        earlier = spark.conf.get(name, None)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            if earlier is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, earlier)

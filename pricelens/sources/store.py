@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.columns import row_salt
 from pricelens.schemas import RUN_COLUMNS, SCHEMAS, check_schema
+from pricelens.session import shuffle_partitions
 from pricelens.sources import files
 from pricelens.sources.tables import (
     empty_table,
@@ -107,9 +108,8 @@ class Store:
     def write_runs(self, table: str, rows: DataFrame) -> None:
         """Start a table from the rows of many runs, each run in a folder of its own."""
         column, rows = RUN_COLUMNS[table], _checked(table, rows)
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         # Ranges give a small run one file and still split a huge run over many tasks.
-        clustered = rows.repartitionByRange(tasks, column, row_salt(rows))
+        clustered = rows.repartitionByRange(shuffle_partitions(self.spark), column, row_salt(rows))
         clustered.write.mode("errorifexists").partitionBy(column).parquet(self._runs_folder(table))
 
     def write_settled(self, table: str, rows: DataFrame) -> None:

@@ -1,15 +1,14 @@
 """Parquet tables with fixed schemas."""
 
-import threading
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricelens.schemas import SCHEMAS, check_schema
+from pricelens.session import temporary_setting
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_LISTING_LOCK = threading.Lock()
+_INFER_LOCAL_TIMES = "spark.sql.parquet.inferTimestampNTZ.enabled"
 
 
 def table_path(folder: str, table: str) -> str:
@@ -24,20 +23,16 @@ def read_table(spark: SparkSession, path: str, table: str, validate: bool = Fals
     ``validate`` looks at the files first and raises ``SchemaError`` if they don't fit.
     """
     if validate:
-        check_schema(table, spark.read.parquet(path).schema)
+        with temporary_setting(spark, _INFER_LOCAL_TIMES, "true"):
+            check_schema(table, spark.read.parquet(path).schema)
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table with one folder per value of a column, keeping the schema's column order."""
     # Spark lists each folder in a task of its own, which costs far more than the listing does.
-    with _LISTING_LOCK:
-        usual_tasks = spark.conf.get(_LISTING_TASKS)
-        spark.conf.set(_LISTING_TASKS, min(int(usual_tasks), spark.sparkContext.defaultParallelism))
-        try:
-            return spark.read.schema(schema).parquet(path).select(*schema.names)
-        finally:
-            spark.conf.set(_LISTING_TASKS, usual_tasks)
+    with temporary_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pricelens.schemas import SCHEMAS
+from pricelens.session import SHUFFLE_PARTITIONS, temporary_setting
 from pricelens.sources.scratch import scratch_scope
 
 
@@ -47,14 +48,18 @@ class StreamingJob(ABC):
                 reader = reader.option("maxFilesPerTrigger", files_per_batch)
             streams.append(reader.parquet(f"{inbox}/{table}"))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.location}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self._write_and_tidy)
-            .start()
         )
+        # Every batch saves every partition of the state, so Spark's default of 200 seldom fits.
+        cores = self.spark.sparkContext.defaultParallelism
+        partitions = self.spark.conf.get(SHUFFLE_PARTITIONS, None) or cores
+        with temporary_setting(self.spark, SHUFFLE_PARTITIONS, partitions):
+            return writer.start()
 
     def _write_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):

@@ -5,8 +5,8 @@ import json
 
 from pyspark.sql import functions as F
 
+from pricelens.operators.advice import best_time_to_buy
 from pricelens.operators.feed import feed_items
-from pricelens.operators.watching import best_time_to_buy
 from pricelens.plans import bargains, inputs
 from tests.support.compare import rows_of
 from tests.support.tables import at, frame, plain_result, write_tables

@@ -233,6 +233,7 @@ def test_equal_products_share_one_segment(spark):
 
 
 def test_matching_tells_spellings_from_sizes_and_vintages(spark):
+    # The wine and its misspellings are made up for this test.
     original = "Harbour Lane Old Vine Reserve Red 2018 750ml"
     respellings = [
         original.upper(),
