@@ -59,10 +59,7 @@ def load_listings(
     """Load typed listings as one run. ``rejected`` rows, with an ``error``, go to quarantine."""
     if run.is_finished_in(store):
         return Load(run.run_id, None)
-    next_run_id = store.next_run_id()
-    run_id = next_run_id if run.run_id is None else run.run_id
-    if run_id < next_run_id - 1:
-        raise ValueError(f"Run {run_id} can't be resumed, because later runs have built on it")
+    run_id = _choose_run_id(store, run)
     logger.info("Loading run %d into %s", run_id, store.location)
 
     is_earlier = F.col("run_id") < run_id
@@ -125,6 +122,16 @@ def import_store(source: Store, target: Store) -> dict[str, DataFrame]:
     return dict(zip(STORE_TABLES, copies))
 
 
+def _choose_run_id(store: Store, run: Run) -> int:
+    next_run_id = store.next_run_id()
+    if run.run_id is None:
+        return next_run_id
+    is_last_attempt = run.run_id == next_run_id - 1 and store.has_own_folders(run.run_id)
+    if run.run_id < next_run_id and not is_last_attempt:
+        raise ValueError(f"Run {run.run_id} can't be resumed: later runs or repairs build on it")
+    return run.run_id
+
+
 def _split_by_error(cards: DataFrame) -> tuple[DataFrame, DataFrame]:
     is_good = F.col("error").isNull()
     return cards.filter(is_good).drop("price_text", "offer_text", "error"), cards.filter(~is_good)

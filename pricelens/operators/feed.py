@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.dates import day_of
-from pricelens.operators.feed_bodies import product_objects, with_item_texts
+from pricelens.operators.feed_bodies import ANY_OBJECT, ANY_VALUE, products_as, with_item_texts
 
 STATUS_OK = 200
 
@@ -48,7 +48,7 @@ def feed_errors(responses: DataFrame) -> DataFrame:
     has_failed = F.col("status_code") != STATUS_OK
     reason = F.when(has_failed, "bad_status").otherwise("bad_body")
     return (
-        responses.filter(has_failed | product_objects(responses.sparkSession).isNull())
+        responses.filter(has_failed | products_as(responses.sparkSession, ANY_VALUE).isNull())
         .select("request_id", "status_code", "body", reason.alias("reason"))
         .distinct()
     )
@@ -101,6 +101,7 @@ def feed_coverage(responses: DataFrame) -> DataFrame:
 
 def feed_field_drift(responses: DataFrame) -> DataFrame:
     """Every field name and JSON type that items have had, how often, and from when to when."""
+    objects = products_as(responses.sparkSession, ANY_OBJECT)
     spark_type = F.schema_of_variant("value")
     json_type = (
         F.when(F.col("value").isNull() | F.is_variant_null("value"), "null")
@@ -114,7 +115,7 @@ def feed_field_drift(responses: DataFrame) -> DataFrame:
         responses.filter(F.col("status_code") == STATUS_OK)
         .select("request_id", "fetched_at", "body")
         .distinct()
-        .select("fetched_at", F.explode(product_objects(responses.sparkSession)).alias("item"))
+        .select("fetched_at", F.explode(objects).alias("item"))
         .select("fetched_at", F.explode("item").alias("field", "value"))
         .groupBy("field", json_type.alias("json_type"))
         .agg(

@@ -6,6 +6,9 @@ A body is readable if it is exactly one JSON object whose ``products`` is an arr
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+ANY_VALUE = "variant"
+ANY_OBJECT = "map<string, variant>"
+
 # Fields are read as text first, so that one that doesn't fit its type spoils no other.
 _ITEM = "struct<id: string, title: string, offer: string, price: string, quantity: string>"
 _FRAME = "array<struct<products: array<{item}>, end_mark: bigint>>"
@@ -23,7 +26,7 @@ def with_item_texts(responses: DataFrame) -> DataFrame:
     )
     # The quick reading gives up on a whole body over one element that is no object.
     one_by_one = F.zip_with(
-        product_objects(responses.sparkSession),
+        products_as(responses.sparkSession, ANY_OBJECT),
         F.from_json("body", "products array<string>")["products"],
         lambda fields, text: F.when(fields.isNotNull(), F.from_json(text, _ITEM)),
     )
@@ -32,13 +35,13 @@ def with_item_texts(responses: DataFrame) -> DataFrame:
     return responses.withColumn("_quick", quick).withColumn("items", items).drop("_quick")
 
 
-def product_objects(spark: SparkSession) -> Column:
-    """The products as maps of all their fields, null for non-objects; null for an unreadable body.
+def products_as(spark: SparkSession, item_type: str) -> Column:
+    """The body's products, each null unless it fits ``item_type``; null for an unreadable body.
 
     JSON allows a field to appear twice, so this sets the session to accept that in variants.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    frame_type = _FRAME.format(item="map<string, variant>")
+    frame_type = _FRAME.format(item=item_type)
     frame = F.try_variant_get(F.try_parse_json(_framed_body()), "$.frame", frame_type)
     # Passing the frame through a lambda has it parsed once, wherever Spark moves this expression.
     return F.transform(F.array(frame), _products_in)[0]

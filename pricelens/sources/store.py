@@ -84,6 +84,10 @@ class Store:
     def is_finished(self, run_id: int) -> bool:
         return not self.read("runs").filter(F.col("run_id") == run_id).isEmpty()
 
+    def has_own_folders(self, run_id: int) -> bool:
+        """Whether a run's rows lie apart from the settled ones, where they can be replaced."""
+        return any(files.exists(self.spark, self._run_folder(name, run_id)) for name in RUN_COLUMNS)
+
     def next_run_id(self) -> int:
         """One above the highest run ID that any table mentions; 1 in an empty store."""
         mentions = (
@@ -101,9 +105,8 @@ class Store:
             for saved_run in self._saved_runs():
                 if saved_run >= run_id:
                     files.create_marker(self.spark, f"{self._latest_folder(saved_run)}/{_OUTDATED}")
-        column = RUN_COLUMNS[table]
-        folder = f"{self._runs_folder(table)}/{column}={run_id}"
-        _checked(table, rows).drop(column).write.mode("overwrite").parquet(folder)
+        values = _checked(table, rows).drop(RUN_COLUMNS[table])
+        values.write.mode("overwrite").parquet(self._run_folder(table, run_id))
 
     def write_runs(self, table: str, rows: DataFrame) -> None:
         """Start a table from the rows of many runs, each run in a folder of its own."""
@@ -125,6 +128,9 @@ class Store:
     def _runs_folder(self, table: str) -> str:
         return f"{self.location}/{table}"
 
+    def _run_folder(self, table: str, run_id: int) -> str:
+        return f"{self._runs_folder(table)}/{RUN_COLUMNS[table]}={run_id:d}"
+
     def _latest_folder(self, run_id: int) -> str:
         return f"{self.location}/latest_prices/{run_id}"
 

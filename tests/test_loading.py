@@ -95,9 +95,10 @@ def test_a_resumed_load_equals_an_undisturbed_one(
     assert contents(store) == contents(undisturbed[0])
 
 
-def test_a_run_that_later_runs_have_built_on_is_not_resumed(base, listings, tmp_path):
+@pytest.mark.parametrize("run_id", [2, 3])
+def test_a_run_that_is_overtaken_or_settled_is_not_resumed(base, listings, tmp_path, run_id):
     with pytest.raises(ValueError, match="later runs"):
-        loading.load_listings(base.branch(str(tmp_path)), listings, Run("bob", run_id=2))
+        loading.load_listings(base.branch(str(tmp_path)), listings, Run("bob", run_id=run_id))
 
 
 def test_saved_latest_prices_stand_in_for_old_runs_until_one_is_replaced(spark, tmp_path):

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pricelens.sources import files, scratch
@@ -110,3 +111,17 @@ def test_appending_a_run_is_repeatable_and_all_or_nothing(spark):
         with pytest.raises(Py4JJavaError, match="PRODUCTS"):
             database.append_run(3, {"runs": runs, "products": frame(spark, "products")})
         assert_same_rows(database.read("runs"), runs.filter("run_id <= 2"))
+
+
+def test_rows_that_a_retried_task_inserted_twice_do_not_stay(spark, monkeypatch):
+    runs, save = frame(spark, "runs", [(1, "ann", "cron")]), DataFrameWriter.save
+
+    def save_twice(writer):
+        monkeypatch.undo()
+        save(writer)
+        save(writer)
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_twice)
+    with embedded_database(spark) as database:
+        database.create("runs", runs)
+        assert_same_rows(database.read("runs"), runs)
