@@ -18,6 +18,8 @@ from pricelens.operators.timeline import number_rows
 
 # A message is one value built by one task. Further lines go into further messages; none is lost.
 MAX_LINES_PER_MESSAGE = 1_000_000
+# Lines are sorted and joined in parallel, in chunks of this many, before a message is put together.
+_LINES_PER_CHUNK = 5_000
 
 # The digest's sections in order. All but the indicators are lists with a title and a count column.
 KPI, WATCHLIST, DEAL, CHANGE = SECTIONS = ("kpi", "watchlist", "deal", "change")
@@ -111,17 +113,16 @@ def digest(
     """
     is_kpi = F.col("section") == KPI
     line_no = F.when(is_kpi, 1).otherwise(F.col("entry_no") - len(METRICS))
-    contents = entries.groupBy(_part(line_no, lines_per_message)).agg(
-        *(
-            F.max(F.when(is_kpi & (F.col("name") == metric), F.col("percent"))).alias(metric)
-            for metric in METRICS
-        ),
-        *(_list_items(F.col("section") == name).alias(name) for name in _LIST_TITLES),
-        *(
-            F.count_if(F.col("section") == name).alias(count)
-            for name, count in _LIST_COUNTS.items()
-        ),
+    values = (
+        F.max(F.when(is_kpi & (F.col("name") == metric), F.col("percent"))).alias(metric)
+        for metric in METRICS
     )
+    totals = [F.max(metric).alias(metric) for metric in METRICS]
+    for section, count in _LIST_COUNTS.items():
+        is_own = F.col("section") == section
+        totals.append(_in_order(F.when(is_own, F.col("html"))).alias(section))
+        totals.append(F.sum(F.when(is_own, F.col("lines")).otherwise(0)).alias(count))
+    contents = _chunks(entries, line_no, lines_per_message, *values).groupBy("part").agg(*totals)
     lists = (
         F.when(F.col(name) != "", F.concat(F.lit(f"<h2>{title}</h2><ul>"), name, F.lit("</ul>")))
         for name, title in _LIST_TITLES.items()
@@ -144,10 +145,12 @@ def watchlist_alert(
 ) -> DataFrame:
     """Assemble ``watchlist_lines`` into a bare list, in parts like the digest. No hits, no row."""
     numbered = number_rows(lines.select("product_id", "line"), ["product_id", "line"], "entry_no")
+    entries = numbered.withColumn("section", F.lit(WATCHLIST))
     subject = _subject(_ALERT_SUBJECT, _DEVELOPMENT_MARK if dev else "!")
     return (
-        numbered.groupBy(_part(F.col("entry_no"), lines_per_message))
-        .agg(_list_items(F.lit(True)).alias("body_html"), F.count("*").alias("hits"))
+        _chunks(entries, F.col("entry_no"), lines_per_message)
+        .groupBy("part")
+        .agg(_in_order(F.col("html")).alias("body_html"), F.sum("lines").alias("hits"))
         .select("part", subject, "body_html", "hits")
     )
 
@@ -179,15 +182,23 @@ def _listed(lines: DataFrame, amount: Column, compared_to: Column, *others: Colu
     )
 
 
-def _part(line_no: Column, lines_per_message: int) -> Column:
-    return F.ceil(line_no / lines_per_message).alias("part")
+def _chunks(
+    entries: DataFrame, line_no: Column, lines_per_message: int, *others: Column
+) -> DataFrame:
+    """Consecutive ``lines`` of one ``part`` and ``section``, joined into list items as ``html``."""
+    part = F.ceil(line_no / lines_per_message).alias("part")
+    return entries.groupBy(part, "section", F.ceil(line_no / _LINES_PER_CHUNK)).agg(
+        F.min("entry_no").alias("entry_no"),
+        _in_order(F.concat(F.lit("<li>"), "line", F.lit("</li>"))).alias("html"),
+        F.count("*").alias("lines"),
+        *others,
+    )
 
 
-def _list_items(condition: Column) -> Column:
-    """Aggregate the lines of one part that meet ``condition`` into list items, in order."""
-    item = F.concat(F.lit("<li>"), "line", F.lit("</li>")).alias("item")
-    items = F.sort_array(F.collect_list(F.when(condition, F.struct("entry_no", item))))
-    return F.array_join(items["item"], "")
+def _in_order(text: Column) -> Column:
+    """Aggregate texts into one by ``entry_no``, skipping nulls."""
+    texts = F.sort_array(F.collect_list(F.struct("entry_no", text.alias("text"))))
+    return F.array_join(texts["text"], "")
 
 
 def _subject(title: str, ending: str) -> Column:

@@ -22,9 +22,9 @@ from pricelens.sources.scratch import materialize
 SLICE = "_slice"
 IS_HOT = "_is_hot"
 
-# Inputs up to this many rows are never cut: one task gets through all of them in a moment.
+# A key with up to this many rows is never cut: one task gets through them in a moment.
 SPLIT_ABOVE_SETTING = "spark.pricelens.splitAboveRows"
-DEFAULT_SPLIT_ABOVE = 500_000
+DEFAULT_SPLIT_ABOVE = 50_000
 
 # A slice is a fraction of an average task, so that slices hash onto tasks evenly.
 _SLICES_PER_TASK = 4
@@ -79,11 +79,11 @@ class Slicing:
         cls, rows: DataFrame, keys: Sequence[str], position: Column, row_count: int
     ) -> Slicing | None:
         """Choose cuts for the hot keys of ``rows``; None if there are none."""
-        spark = rows.sparkSession
-        if row_count <= _split_above(spark):
+        split_above = _split_above(rows.sparkSession)
+        if row_count <= split_above:
             return None
-        slices = min(shuffle_partitions(spark) * _SLICES_PER_TASK, _MAX_SLICES)
-        slice_rows = max(math.ceil(row_count / slices), _split_above(spark) // _SLICES_AT_THRESHOLD)
+        slices = min(shuffle_partitions(rows.sparkSession) * _SLICES_PER_TASK, _MAX_SLICES)
+        slice_rows = max(math.ceil(row_count / slices), split_above // _SLICES_AT_THRESHOLD)
         stride = min(_SAMPLED_ROWS_PER_SLICE, slice_rows)
 
         sampled = F.sort_array(F.collect_list("position"))
@@ -93,7 +93,7 @@ class Slicing:
             .groupBy(*keys)
             .agg(F.filter(sampled, lambda _, index: (index + 1) % stride == 0).alias("_cuts"))
             .withColumn("cut_count", F.size("_cuts"))
-            .filter(F.col("cut_count") > 0)
+            .filter(F.col("cut_count") > split_above // slice_rows)
             .withColumn("repeats", F.size(F.array_distinct("_cuts")) < F.col("cut_count"))
         )
         # Fetched once, so that every branch of a plan and every retried task sees the same cuts.
@@ -103,7 +103,7 @@ class Slicing:
         return cls(
             keys=list(keys),
             position=position,
-            cuts=spark.createDataFrame(found, cuts.schema).select(*keys, "_cuts"),
+            cuts=rows.sparkSession.createDataFrame(found, cuts.schema).select(*keys, "_cuts"),
             most_cuts=max(found["cut_count"].to_pylist()),
             has_mass_copies=any(found["repeats"].to_pylist()),
         )

@@ -29,7 +29,8 @@ def sections(awkward_dir):
     ]
 
 
-def test_the_digest_lists_every_line_in_order(slicing_spark, awkward_dir, sections):
+def test_the_digest_lists_every_line_in_order(slicing_spark, awkward_dir, sections, monkeypatch):
+    monkeypatch.setattr("pricelens.operators.messages._LINES_PER_CHUNK", 4)
     (digest,) = bargains.digest(slicing_spark, awkward_dir).collect()
     assert list_items(digest.body_html) == sum(sections, [])
     assert [digest.watch_items, digest.deal_items, digest.change_items] == list(map(len, sections))
