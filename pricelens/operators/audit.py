@@ -172,6 +172,7 @@ def price_outliers(history: DataFrame, factor: int = 5) -> DataFrame:
 
 
 def _offending_history(runs: DataFrame, products: DataFrame, history: DataFrame) -> DataFrame:
+    # Spark broadcasts the runs while they are small, and splits a huge run's join once they aren't.
     rows = (
         by_product(history)
         .compute(before=previous("run_id", *PRICES))

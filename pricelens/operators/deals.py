@@ -21,6 +21,7 @@ from pricelens.operators.history import (
     payable_prices,
     recent_run_history,
 )
+from pricelens.operators.skew import salted_join
 from pricelens.operators.timeline import previous
 from pricelens.schemas import HISTORY_ORDER, PRICES
 
@@ -64,8 +65,7 @@ def watchlist_hits(products: DataFrame, history: DataFrame, watchlist: DataFrame
     """One row per watchlist row and product of that name now priced strictly below the target."""
     prices = latest_prices(history).select("product_id", effective_price().alias("price"))
     return (
-        products.join(prices, "product_id")
-        .join(watchlist, "name")
+        salted_join(watchlist, products.join(prices, "product_id"), ["name"])
         .filter(F.col("price") < F.col("price_point"))
         .select("product_id", "name", "link", "price", "price_point")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.dates import day_of
 from pricelens.functions.money import prices_differ
 from pricelens.operators.catalog import assign_product_ids
+from pricelens.operators.skew import salted_join
 from pricelens.operators.timeline import Timeline, newest, previous
 from pricelens.schemas import LISTING_ORDER, PRICES, SCHEMAS
 
@@ -84,8 +85,9 @@ def new_history_rows(captured: DataFrame, new_products: DataFrame) -> DataFrame:
     columns = SCHEMAS["price_history"].names
     appended = captured.filter(F.col("status").isin(*APPENDED))
     is_known = F.col("product_id").isNotNull()
-    # Both sides are written tables, so adaptive execution splits this join if a name is hot.
-    of_new_products = appended.filter(~is_known).drop("product_id").join(new_products, "name")
+    of_new_products = salted_join(
+        appended.filter(~is_known).drop("product_id"), new_products, ["name"]
+    )
     return appended.filter(is_known).select(*columns).union(of_new_products.select(*columns))
 
 

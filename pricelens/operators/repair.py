@@ -33,9 +33,8 @@ def surviving_products(products: DataFrame, id_map: DataFrame) -> DataFrame:
 def reassign_history(history: DataFrame, id_map: DataFrame) -> DataFrame:
     """Move the rows of merged products to their survivors, keeping every row."""
     moves = id_map.withColumnRenamed("old_id", "product_id")
-    # Both sides are written tables, so adaptive execution splits this join if a product is hot.
     return (
-        history.join(moves, "product_id", "left")
+        salted_join(history, moves, ["product_id"], "left")
         .withColumn("product_id", F.coalesce("new_id", "product_id"))
         .select(*history.columns)
     )
@@ -81,7 +80,7 @@ def splice_history(history: DataFrame, late_rows: DataFrame, affected: DataFrame
     ``late_rows`` belong to a run newer than all stored ones, so at equal times they come last.
     """
     merged = by_product(history.unionByName(late_rows)).join(affected, "left_semi")
-    untouched = history.join(affected, "product_id", "left_anti")
+    untouched = salted_join(history, affected, ["product_id"], "left_anti")
     return untouched.unionByName(_changes_only(merged))
 
 

@@ -8,10 +8,11 @@ decides how work is divided: any cuts give the same result, and every row is pro
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +46,20 @@ def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch, without a shuffle.
+
+    On a stream, ``dropDuplicates`` sends every copy of a row to one task. Put this before it.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def total_rows(*scans: DataFrame) -> int:
     """The rows of several tables together, counted in one job that reads no column."""
     return reduce(DataFrame.union, (scan.select() for scan in scans)).count()

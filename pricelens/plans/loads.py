@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelens.jobs import loading, upserts
 from pricelens.operators import audit, catalog, ingest
+from pricelens.operators.skew import salted_join
 from pricelens.plans.inputs import empty_store, table, tables, trial_store
 from pricelens.schemas import PRICES
 from pricelens.sources.scratch import materialize, scratch_path
@@ -53,7 +54,7 @@ def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     store = trial_store(spark, data_dir)
     listings = table(spark, data_dir, "listings", validate=True)
     run_id = loading.load_listings(store, listings, MANUAL_RUN).run_id
-    return _described_history(store).filter(F.col("run_id") == run_id)
+    return _described(store.read("price_history").filter(F.col("run_id") == run_id), store)
 
 
 def ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,7 @@ def bootstrap_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a store from the archive of cards, one run per day, and read back its history."""
     store = empty_store(spark)
     loading.bootstrap_store(store, table(spark, data_dir, "cards", validate=True), MANUAL_RUN)
-    return _described_history(store)
+    return _described(store.read("price_history"), store)
 
 
 def upsert_current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +110,7 @@ class _InterruptedStore(Store):
         super().write_run(table, rows, run_id)
 
 
-def _described_history(store: Store) -> DataFrame:
-    rows = store.read("price_history").join(store.read("products"), "product_id")
-    return rows.select(
+def _described(history: DataFrame, store: Store) -> DataFrame:
+    return salted_join(history, store.read("products"), ["product_id"]).select(
         "seq", "name", "category", "link", "first_run_id", *PRICES, "run_id", "observed_at"
     )

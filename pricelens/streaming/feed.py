@@ -10,7 +10,7 @@ from pricelens.functions.dates import day_of
 from pricelens.functions.money import DEAL_THRESHOLD, is_deal
 from pricelens.jobs.upserts import feed_error_log
 from pricelens.operators import feed, stock
-from pricelens.operators.skew import salted_join
+from pricelens.operators.skew import salted_join, thin_out_copies
 from pricelens.sources.keyed_table import BatchLog, KeyedTable
 from pricelens.sources.parallel import side_by_side
 from pricelens.sources.scratch import materialize
@@ -82,7 +82,7 @@ class FeedOutages(StreamingJob):
         )
 
     def transform(self, responses: DataFrame) -> DataFrame:
-        failures = stock.failed_requests(responses)
+        failures = thin_out_copies(stock.failed_requests(responses))
         if self.max_delay:
             failures = failures.withColumn("event_time", F.col("started_at").cast("timestamp"))
             failures = failures.withWatermark("event_time", self.max_delay)
@@ -144,7 +144,7 @@ class DealConfirmations(StreamingJob):
         return deals.unionByName(sightings.dropna(subset="name"), allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.log.append(batch_id, batch)
+        arrived = self.log.append(batch_id, batch.distinct())
         first, last = arrived.agg(F.min("day"), F.max("day")).first()
         if first is None:
             return

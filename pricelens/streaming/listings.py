@@ -12,7 +12,7 @@ from pricelens.functions.money import (
     rounded_discount,
 )
 from pricelens.functions.text import base_category
-from pricelens.operators.skew import salted_join
+from pricelens.operators.skew import salted_join, thin_out_copies
 from pricelens.operators.timeline import Timeline, following, newest, previous
 from pricelens.operators.trends import with_sale_percentage
 from pricelens.operators.watching import daily_watchlist_hits
@@ -79,14 +79,15 @@ class SaleShare(StreamingJob):
         )
 
     def transform(self, listings: DataFrame) -> DataFrame:
-        # A listing on sale leaves two marks, so that one deduplication serves both counts.
-        marks = F.when(F.col("sale_price").isNull(), F.lit([False])).otherwise(F.lit([False, True]))
-        sightings = listings.select(
+        seen = listings.select(
             day_of().alias("sale_date"),
             base_category().alias("category"),
             "name",
-            F.explode(marks).alias("is_sale_mark"),
+            F.col("sale_price").isNotNull().alias("is_sale_mark"),
         )
+        # A listing on sale also leaves a plain mark, so that one deduplication serves both counts.
+        marks = F.array_distinct(F.array(F.lit(False), "is_sale_mark"))
+        sightings = thin_out_copies(seen).withColumn("is_sale_mark", F.explode(marks))
         group = ["sale_date", "category"]
         if self.max_delay:
             group.append("day_end")
