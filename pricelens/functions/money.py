@@ -31,7 +31,7 @@ def exact_discount(price: ColumnOrName = "price", sale: ColumnOrName = "sale_pri
     """The percentage taken off; null if a price is null or the list price is zero.
 
     The quotient has 23 decimal places, enough to tell any two discounts apart. Use it to filter,
-    sort and round: in floating point, 3.30 on 4.40 comes out above 25 percent.
+    sort and round: in floating-point dollars, 3.30 on 4.40 comes out above 25 percent.
     """
     price, sale = as_column(price), as_column(sale)
     return F.try_divide(((price - sale) * 100).cast("decimal(23,10)"), price)
@@ -39,8 +39,9 @@ def exact_discount(price: ColumnOrName = "price", sale: ColumnOrName = "sale_pri
 
 def float_discount(price: ColumnOrName = "price", sale: ColumnOrName = "sale_price") -> Column:
     """``exact_discount`` as a double, which is much cheaper to average over many rows."""
-    price, sale = as_column(price), as_column(sale)
-    return F.try_divide((price - sale).cast("double") * 100, price.cast("double"))
+    # Whole cents are exact in floating point, so only the division rounds.
+    price, sale = (F.rint(as_column(amount).cast("double") * 100) for amount in (price, sale))
+    return F.try_divide((price - sale) * 100, price)
 
 
 def rounded_discount(price: ColumnOrName = "price", sale: ColumnOrName = "sale_price") -> Column:

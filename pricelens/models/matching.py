@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.text import base_category, normalized_name, shop_of
 from pricelens.operators.names import with_trigrams
 from pricelens.operators.set_similarity import similar_sets
+from pricelens.operators.skew import spread
 from pricelens.sources.scratch import materialize
 
 # For each comparison, first guesses at the chance of each outcome in a true and in a false pair.
@@ -37,7 +38,8 @@ def match_products_across_shops(
 ) -> DataFrame:
     """Pairs of names that are probably one article, each with a shop that uses the name."""
     offers = materialize(_offers(products, listings))
-    sets = with_trigrams(offers, F.col("text"), "figures").withColumnRenamed("name", "id")
+    named = spread(offers, "name").withColumnRenamed("name", "id")
+    sets = with_trigrams(named, F.col("text"), "figures")
     pairs = similar_sets(sets, min_similarity).toDF("name_a", "name_b", "shared", "similarity")
     for side in "ab":
         details = offers.select(F.col("name").alias(f"name_{side}"), F.struct("*").alias(side))

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.session import shuffle_partitions
+from pricelens.operators.skew import spread
 from pricelens.sources.scratch import materialize
 
 MAX_DISTANCE = 2
@@ -26,7 +26,7 @@ _GROWTHS = [
 ]
 
 
-def near_texts(queries: DataFrame, known: DataFrame, crowd_size: int = 200) -> DataFrame:
+def near_texts(queries: DataFrame, known: DataFrame, crowd_size: int = 32) -> DataFrame:
     """Each ``query`` with every known ``text`` at a Levenshtein ``distance`` of at most 2.
 
     Both inputs are a single column of distinct strings.
@@ -57,10 +57,7 @@ def near_texts(queries: DataFrame, known: DataFrame, crowd_size: int = 200) -> D
 
 def _undivided(texts: DataFrame) -> DataFrame:
     """All texts in one bucket, with every character still ``free`` to differ."""
-    # Each text is about to become many rows, so its few bytes say little about the work ahead.
-    (text,) = texts.columns
-    spread = texts.repartition(shuffle_partitions(texts.sparkSession), text)
-    return spread.withColumns({"bucket": F.lit(0).cast("bigint"), "free": F.col(text)})
+    return texts.withColumns({"bucket": F.lit(0).cast("bigint"), "free": F.col(texts.columns[0])})
 
 
 def _pairs(probes: DataFrame, entries: DataFrame) -> DataFrame:
@@ -81,7 +78,8 @@ def _divide(rows: DataFrame, growths: Sequence[tuple[int, int]]) -> DataFrame:
     fixed = (piece(F.lit(0), start_1), piece(end_1, start_2), piece(end_2, F.length("free")))
     free = F.concat(piece(start_1, end_1), piece(start_2, end_2))
     return (
-        rows.select("*", _each_of(_FREE_SEGMENTS).alias("segment_1", "segment_2"))
+        spread(rows, "bucket", "free")
+        .select("*", _each_of(_FREE_SEGMENTS).alias("segment_1", "segment_2"))
         .select("*", _each_of(growths).alias("growth_1", "growth_2"))
         .withColumns(
             {

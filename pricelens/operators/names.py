@@ -8,7 +8,7 @@ from pricelens.operators.catalog import name_index
 from pricelens.operators.components import connected_components
 from pricelens.operators.edit_distance import near_texts
 from pricelens.operators.set_similarity import similar_sets
-from pricelens.operators.skew import salted_join
+from pricelens.operators.skew import salted_join, spread
 from pricelens.operators.timeline import newest
 from pricelens.sources.scratch import materialize
 
@@ -32,7 +32,7 @@ def with_trigrams(rows: DataFrame, text: Column, *context: str) -> DataFrame:
 
 def similar_product_names(products: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Pairs of products whose normalised names share nearly all their trigrams."""
-    sets = with_trigrams(name_index(products), normalized_name("name"))
+    sets = with_trigrams(spread(name_index(products), "product_id"), normalized_name("name"))
     pairs = similar_sets(sets.select(F.col("product_id").alias("id"), "elements"), min_similarity)
     return pairs.drop("shared").toDF("product_id_a", "product_id_b", "similarity")
 

@@ -2,8 +2,8 @@
 
 MinHash banding (Broder 1997) proposes candidates, and each candidate's similarity is then computed
 exactly. Equal sets are searched for once. A crowded bucket is divided by a second, independent
-banding. What is crowded even then goes to prefix filtering (Chaudhuri, Ganti and Kaushik 2006),
-which misses no pair.
+banding. What is crowded even then goes to prefix and position filtering (Xiao, Wang, Lin and Yu
+2008), which misses no pair.
 """
 
 import math
@@ -43,6 +43,7 @@ def similar_sets(sets: DataFrame, threshold: float, crowd_size: int = 500) -> Da
     known = contents.select("content", "elements")
     similar = (
         _candidates(contents, threshold, crowd_size)
+        .distinct()
         .join(_suffixed(known, "a"), "content_a")
         .join(_suffixed(known, "b"), "content_b")
         .withColumn("shared", shared)
@@ -91,42 +92,46 @@ def _buckets(threshold: float, seed: int) -> Column:
 
 
 def _candidates(contents: DataFrame, threshold: float, crowd_size: int) -> DataFrame:
+    """Pairs of ``content`` worth comparing, some of them several times."""
     size = F.size("elements").alias("size")
     placed = contents.select("content", size, F.explode("buckets").alias("key"))
-    pairs, crowds = _pair_unless_crowded(placed, threshold, crowd_size)
+    roomy, crowds = _split_off_crowds(placed, crowd_size)
+    if crowds is not None:
+        more, crowds = _split_off_crowds(_band_again(crowds, contents, threshold), crowd_size)
+        roomy = roomy.unionByName(more)
     if crowds is None:
-        return pairs.distinct()
+        return _sharing_a_bucket(roomy, roomy, threshold)
+    # The exact search covers all pairs among these sets, so buckets only pair them with others.
+    dense = materialize(contents.join(crowds, "content", "left_semi"))
+    with_others = _sharing_a_bucket(roomy.join(dense, "content", "left_anti"), roomy, threshold)
+    return with_others.union(_sharing_a_rare_element(dense, threshold))
+
+
+def _split_off_crowds(placed: DataFrame, crowd_size: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of buckets with at most ``crowd_size`` sets, and those of larger ones if any."""
+    crowded = placed.groupBy("key").count().filter(F.col("count") > crowd_size).select("key")
+    if crowded.isEmpty():
+        return placed, None
+    marks = materialize(crowded.withColumn("is_crowded", F.lit(True)))
+    marked = materialize(salted_join(placed, marks, ["key"], "left"))
+    is_crowded = F.col("is_crowded").isNotNull()
+    return tuple(marked.filter(side).drop("is_crowded") for side in (~is_crowded, is_crowded))
+
 
+def _band_again(crowds: DataFrame, contents: DataFrame, threshold: float) -> DataFrame:
     finer = contents.join(crowds, "content", "left_semi").select(
         "content", _buckets(threshold, seed=1).alias("finer_buckets")
     )
-    placed = materialize(
+    return materialize(
         crowds.join(finer, "content")
         .withColumn("finer_key", F.explode_outer("finer_buckets"))
         .select("content", "size", F.xxhash64("key", "finer_key").alias("key"))
     )
-    more_pairs, crowds = _pair_unless_crowded(placed, threshold, crowd_size)
-    if crowds is not None:
-        rest = materialize(contents.join(crowds, "content", "left_semi"))
-        more_pairs = more_pairs.union(_sharing_a_rare_element(rest, threshold))
-    return pairs.union(more_pairs).distinct()
-
-
-def _pair_unless_crowded(
-    placed: DataFrame, threshold: float, crowd_size: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """The pairs within buckets of at most ``crowd_size`` sets, and any rows of larger buckets."""
-    crowded = placed.groupBy("key").count().filter(F.col("count") > crowd_size).select("key")
-    if crowded.isEmpty():
-        return _sharing_a_key(placed, threshold), None
-    crowded = materialize(crowded)
-    pairs = _sharing_a_key(placed.join(crowded, "key", "left_anti"), threshold)
-    return pairs, materialize(placed.join(crowded, "key", "left_semi"))
 
 
-def _sharing_a_key(keyed: DataFrame, threshold: float) -> DataFrame:
-    pairs = _suffixed(keyed, "a", "key").join(_suffixed(keyed, "b", "key"), "key")
-    return _plausible(pairs, threshold)
+def _sharing_a_bucket(some: DataFrame, placed: DataFrame, threshold: float) -> DataFrame:
+    pairs = _suffixed(some, "a", "key").join(_suffixed(placed, "b", "key"), "key")
+    return _plausible(pairs, F.least("size_a", "size_b"), threshold)
 
 
 def _sharing_a_rare_element(contents: DataFrame, threshold: float) -> DataFrame:
@@ -137,19 +142,23 @@ def _sharing_a_rare_element(contents: DataFrame, threshold: float) -> DataFrame:
         .groupBy("content")
         .agg(F.sort_array(F.collect_list(F.struct("count", "key")))["key"].alias("elements"))
         .withColumn("size", F.size("elements"))
+        .select("content", "size", F.posexplode("elements").alias("place", "key"))
+        .select("content", "size", "key", (F.col("size") - F.col("place")).alias("rest"))
+    )
+    prefixes = materialize(ranked.filter(F.col("rest") / F.col("size") >= threshold))
+    pairs = salted_join(_suffixed(prefixes, "a", "key"), _suffixed(prefixes, "b", "key"), ["key"])
+    # At the first element that two sets share, only the rest of each can still be shared.
+    return _plausible(pairs, F.least("rest_a", "rest_b"), threshold)
+
+
+def _plausible(pairs: DataFrame, most_shared: Column, threshold: float) -> DataFrame:
+    """The pairs that would be similar enough if they shared all that they can."""
+    best_case = most_shared / (F.col("size_a") + F.col("size_b") - most_shared)
+    is_plausible = (F.col("content_a") != F.col("content_b")) & (best_case >= threshold)
+    return pairs.filter(is_plausible).select(
+        F.least("content_a", "content_b").alias("content_a"),
+        F.greatest("content_a", "content_b").alias("content_b"),
     )
-    prefix_length = F.col("size") - F.ceil(F.col("size") * threshold - 1e-9) + 1
-    prefix = F.slice("elements", 1, prefix_length.cast("int"))
-    keyed = materialize(ranked.select("content", "size", F.explode(prefix).alias("key")))
-    pairs = salted_join(_suffixed(keyed, "a", "key"), _suffixed(keyed, "b", "key"), ["key"])
-    return _plausible(pairs, threshold)
-
-
-def _plausible(pairs: DataFrame, threshold: float) -> DataFrame:
-    """Each pair in one order only, and none whose sizes alone rule it out."""
-    size_ratio = F.least("size_a", "size_b") / F.greatest("size_a", "size_b")
-    is_plausible = (F.col("content_a") < F.col("content_b")) & (size_ratio >= threshold)
-    return pairs.filter(is_plausible).select("content_a", "content_b")
 
 
 def _suffixed(rows: DataFrame, suffix: str, *kept: str) -> DataFrame:

@@ -46,6 +46,11 @@ def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle narrow rows that cause much work, which Spark would merge into few tasks by size."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def thin_out_copies(rows: DataFrame) -> DataFrame:
     """Drop the copies within each Arrow batch, without a shuffle.
 

@@ -13,8 +13,6 @@ from pricelens.streaming.listings import CurrentDeals, PriceChanges, SaleShare,
 from pricelens.streaming.pages import PageIngest
 from pricelens.streaming.replay import replay, split_in_order
 
-DELIVERIES = 3
-
 # Serial numbers give the order of arrival, in which late rows come after newer ones.
 _SERIAL_NUMBERS = {"listings": "seq", "feed_responses": "request_id"}
 
@@ -22,7 +20,7 @@ _SERIAL_NUMBERS = {"listings": "seq", "feed_responses": "request_id"}
 def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history rows that loading the pages batch by batch appends to a copy of the store."""
     job = PageIngest(trial_store(spark, data_dir), scratch_path(spark, "stream"), PRODUCTION_USER)
-    return _replay(job, data_dir, in_order_of="observed_at")
+    return _replay_in_time_order(job, data_dir, "observed_at")
 
 
 def stream_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +47,7 @@ def stream_sale_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_restock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised as requested items come back into stock."""
     job = RestockAlerts(spark, scratch_path(spark, "stream"))
-    return _replay(job, data_dir, in_order_of="fetched_at")
+    return _replay_in_time_order(job, data_dir, "fetched_at")
 
 
 def stream_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,10 +60,18 @@ def stream_deal_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(DealConfirmations(spark, scratch_path(spark, "stream")), data_dir)
 
 
-def _replay(job: StreamingJob, data_dir: str, in_order_of: str | None = None) -> DataFrame:
-    """Deliver the job's inputs as they once arrived, or else in the order of a time column."""
+def _replay(job: StreamingJob, data_dir: str, batches: int = 2) -> DataFrame:
+    """Deliver the job's inputs in the order in which they once arrived."""
     deliveries = {}
     for name in job.inputs:
-        arrival = clock_micros(in_order_of) if in_order_of else F.col(_SERIAL_NUMBERS[name])
-        deliveries[name] = split_in_order(table(job.spark, data_dir, name), arrival, DELIVERIES)
+        rows = table(job.spark, data_dir, name)
+        deliveries[name] = split_in_order(rows, F.col(_SERIAL_NUMBERS[name]), batches)
     return replay(job, deliveries)
+
+
+def _replay_in_time_order(
+    job: StreamingJob, data_dir: str, time: str, batches: int = 3
+) -> DataFrame:
+    (name,) = job.inputs
+    rows = table(job.spark, data_dir, name)
+    return replay(job, {name: split_in_order(rows, clock_micros(time), batches)})

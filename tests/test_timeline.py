@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelens.operators import timeline as tl
-from pricelens.operators.skew import SPLIT_ABOVE_SETTING, salted_join
+from pricelens.operators.skew import SPLIT_ABOVE_SETTING, salted_join, thin_out_copies
 from pricelens.operators.timeline import Timeline
 from tests.support.compare import in_order, rows_of
 
@@ -79,7 +79,9 @@ def test_calculations_agree_with_a_loop(request, session, names):
 def _skewed(session):
     """A third of the rows share one key and one instant."""
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000)
-    return session.range(60_000).select(key.alias("key"), F.lit(0).alias("time"), "id")
+    return session.range(60_000, numPartitions=12).select(
+        key.alias("key"), F.lit(0).alias("time"), "id"
+    )
 
 
 def _largest_task_share(rows) -> float:
@@ -109,6 +111,19 @@ def test_a_mass_of_copies_is_folded_before_the_shuffle(unmerged_spark, capsys):
     assert distinct.filter("key = -1").count() == 1
 
 
+def test_a_mass_of_copies_is_joined_by_many_tasks_and_kept(unmerged_spark):
+    rows = _skewed(unmerged_spark).drop("id")
+    joined = salted_join(rows, rows.groupBy("key").count(), ["key"])
+    assert _largest_task_share(joined) < 0.2
+    assert joined.count() == 60_000
+
+
+def test_thinning_leaves_a_few_copies_and_every_distinct_row(spark):
+    keys = [key for key, _ in rows_of(thin_out_copies(_skewed(spark).drop("id")))]
+    assert set(keys) == set(range(-1, 5000))
+    assert keys.count(-1) <= 12
+
+
 def test_tied_rows_each_get_a_number(slicing_spark):
     rows = slicing_spark.range(300).select((F.col("id") % 3).alias("value"))
     numbered = tl.number_rows(rows, ["value"], "place")
