@@ -39,7 +39,7 @@ def exact_discount(price: ColumnOrName = "price", sale: ColumnOrName = "sale_pri
 
 def float_discount(price: ColumnOrName = "price", sale: ColumnOrName = "sale_price") -> Column:
     """``exact_discount`` as a double, which is much cheaper to average over many rows."""
-    # Whole cents are exact in floating point, so only the division rounds.
+    # Whole cents are exact in floating point, so only the division is inexact.
     price, sale = (F.rint(as_column(amount).cast("double") * 100) for amount in (price, sale))
     return F.try_divide((price - sale) * 100, price)
 
