@@ -14,6 +14,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    file_system, path = resolve(spark, location)
+    return file_system.isFile(path)
+
+
 def is_complete(spark: SparkSession, location: str) -> bool:
     """Whether a Spark write to this folder ran to its end."""
     return exists(spark, f"{location}/_SUCCESS")

@@ -3,9 +3,10 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,11 +16,16 @@ from pricelens.sources.tables import write_table
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_locations: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# Each is removed when the process ends.
+_local_folders: list[tempfile.TemporaryDirectory] = []
 
 
 @functools.cache
 def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="pricelens-")
+    folder = tempfile.TemporaryDirectory(prefix="pricelens-", ignore_cleanup_errors=True)
+    _local_folders.append(folder)
+    return folder.name
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -43,8 +49,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/pricelens-{application}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and continue from the written table.
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute ``rows`` once and continue from the table written with these Parquet ``options``.
 
     Unlike a cache, the table outlives any executor. Unlike a checkpoint, later steps read only
     the columns they need, and Spark knows the table's size when it chooses how to join it.
@@ -52,7 +58,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(rows.sparkSession, "step")
     if (made := _made_in_scope.get()) is not None:
         made.append(path)
-    return write_table(rows, path)
+    table = write_table(rows, path, options)
+    _locations[table] = path
+    return table
+
+
+def location_of(table: DataFrame) -> str:
+    """The folder of a table that ``materialize`` returned."""
+    return _locations[table]
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        _remove(table.sparkSession, _locations.pop(table))
 
 
 @contextmanager
@@ -65,5 +84,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for location in made:
-            file_system, path = files.resolve(spark, location)
-            file_system.delete(path, True)
+            _remove(spark, location)
+
+
+def _remove(spark: SparkSession, location: str) -> None:
+    file_system, path = files.resolve(spark, location)
+    file_system.delete(path, True)

@@ -1,5 +1,7 @@
 """Parquet tables with fixed schemas."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -35,9 +37,9 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
         return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write a new table and return it as read back. An existing path is never replaced."""
-    rows.write.mode("errorifexists").parquet(path)
+    rows.write.mode("errorifexists").options(**(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
