@@ -5,9 +5,12 @@ constant share of the nodes on average, so even a long chain takes a logarithmic
 each over a smaller table than the last.
 """
 
+import math
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,16 +18,20 @@ from pricelens.operators.skew import salted_join
 from pricelens.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 250_000) -> DataFrame:
     """Label each ``node`` that has an edge to another with a ``component``: one of its members.
 
-    ``edges`` has two string columns.
+    ``edges`` has two columns of one type, strings or integers. A task follows about
+    ``edges_per_task`` edges at a time to their ends, which saves the many last passes on few rows.
     """
     edges = _simplify(edges.toDF("a", "b"))
     passes = []
     while edge_count := edges.count():
-        leaders = materialize(_choose_leaders(edges, seed=len(passes)))
+        tasks = math.ceil(edge_count / edges_per_task)
+        leaders = materialize(_choose_leaders(edges.coalesce(tasks), len(passes), edges_per_task))
         passes.append(leaders)
+        if tasks == 1:
+            break
         for end in ("a", "b"):
             moved = salted_join(edges, leaders.toDF(end, "leader"), [end], max_rows=edge_count)
             edges = moved.drop(end).withColumnRenamed("leader", end)
@@ -45,36 +52,40 @@ def _simplify(edges: DataFrame) -> DataFrame:
     return materialize(ordered.filter(F.col("a") != F.col("b")).distinct())
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(edges: DataFrame, seed: int, edges_per_task: int) -> DataFrame:
     """For each ``node``, a connected ``leader`` ranked no worse than it or any neighbour."""
 
-    def root(parents: dict, node: tuple) -> tuple:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
+    def best_reachable(part: pa.Table) -> list[pa.RecordBatch]:
+        ends = [pa.table({"rank": part[f"rank_{end}"], "node": part[end]}) for end in "ab"]
+        nodes = pa.concat_tables(ends).group_by(["rank", "node"], use_threads=False).aggregate([])
+        nodes = nodes.sort_by([("rank", "ascending"), ("node", "ascending")])
+        a, b = (pc.index_in(part[end], nodes["node"]).to_numpy() for end in "ab")
+        parents = np.arange(nodes.num_rows)
+        while len(a):
+            np.minimum.at(parents, np.maximum(a, b), np.minimum(a, b))
+            while not np.array_equal(grandparents := parents[parents], parents):
+                parents = grandparents
+            a, b = parents[a], parents[b]
+            a, b = a[a != b], b[a != b]
+        leaders = nodes.take(parents)
+        labels = {"node": nodes["node"], "rank": leaders["rank"], "leader": leaders["node"]}
+        return pa.table(labels).to_batches()
 
-    def best_reachable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Following all edges of a batch, and not just one, saves the many last passes on few rows.
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in batches:
-            parents = {}
-            for edge in batch.to_pylist():
-                ends = (root(parents, (edge[f"rank_{end}"], edge[end])) for end in ("a", "b"))
-                better, worse = sorted(ends)
-                parents[worse] = better
-            ranks, leaders = zip(*(root(parents, node) for node in parents))
-            yield pa.record_batch(
-                {
-                    "node": [name for _, name in parents],
-                    "rank": list(ranks),
-                    "leader": list(leaders),
-                }
-            )
+            held.append(batch)
+            if sum(map(len, held)) >= edges_per_task:
+                yield from best_reachable(pa.Table.from_batches(held))
+                held = []
+        if held:
+            yield from best_reachable(pa.Table.from_batches(held))
 
+    node_type = edges.schema["a"].dataType.simpleString()
     ranks = (F.xxhash64(F.lit(seed), end).alias(f"rank_{end}") for end in ("a", "b"))
     return (
         edges.select("a", "b", *ranks)
-        .mapInArrow(best_reachable, "node string, rank bigint, leader string")
+        .mapInArrow(contract, f"node {node_type}, rank bigint, leader {node_type}")
         .groupBy("node")
         .agg(F.min(F.struct("rank", "leader"))["leader"].alias("leader"))
     )
