@@ -159,9 +159,10 @@ def _encode_chunk(
         closest = sorted((first + np.argpartition(margins[first:stop], count - 1)[:count]).tolist())
         texts = [data[cuts[unit] : cuts[unit + 1]].tobytes() for unit in closest]
         usual = [ids[id_bounds[unit] : id_bounds[unit + 1]].tolist() for unit in closest]
+        starts = (id_bounds[closest] - id_bounds[first]).tolist()
         found, others = lattice.n_best(texts, n_best), []
         for path_score, path in found:
-            changes = zip(id_bounds[closest].tolist(), usual, _by_unit(lattice, texts, path))
+            changes = zip(starts, usual, _by_unit(lattice, texts, path))
             if edits := [(start, len(old), new) for start, old, new in changes if new != old]:
                 others.append(((score + path_score - found[0][0]) / _SCORE_UNITS, edits))
         return others[: n_best - 1]
