@@ -20,7 +20,6 @@ DROP_PERCENT = 5
 
 # Fortnight 0 is held out, so fortnight -1 is the last that a forecast may see.
 _CUT_OFF = -1
-_TRAINING_FORTNIGHTS = 12
 # A situation seen fewer times than this says nothing, and the price is expected to stay.
 _LEAST_EXAMPLES = 5
 
@@ -139,7 +138,7 @@ def _situations(history: DataFrame) -> DataFrame:
             F.lead("mean").over(timeline).alias("actual"),
             fell(F.lead("low").over(timeline), F.col("price_now")).alias("dropped"),
         )
-        .filter(F.col("fortnight").between(_CUT_OFF - _TRAINING_FORTNIGHTS, _CUT_OFF))
+        .filter(F.col("fortnight") <= _CUT_OFF)
     )
 
 

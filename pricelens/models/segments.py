@@ -4,6 +4,8 @@ The usual random start depends on how rows are partitioned. Here the products ar
 a coarse grid, whose cells give good starting centres, and then refined over all products.
 """
 
+import warnings
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +22,13 @@ _MAX_PASSES = 50
 _TOLERANCE = 0.005
 
 
-def pricing_segments(history: DataFrame, segments: int = 5) -> DataFrame:
-    """Each product's number of rows, share of sales and mean discount, and its ``segment``."""
+def pricing_segments(
+    history: DataFrame, segments: int = 5, max_passes: int = _MAX_PASSES
+) -> DataFrame:
+    """Each product's number of rows, share of sales and mean discount, and its ``segment``.
+
+    Warns if the centres still move after ``max_passes`` passes over the products.
+    """
     is_real_sale = (F.col("sale_price") > 0) & (F.col("sale_price") < F.col("price"))
     # Decimals add up to the same total in any order.
     discount = F.when(is_real_sale, float_discount()).cast("decimal(15,12)")
@@ -45,10 +52,13 @@ def pricing_segments(history: DataFrame, segments: int = 5) -> DataFrame:
         return profiles.withColumn("segment", F.lit(0))
 
     centres = _starting_centres(cell_means, cell_sizes, segments)
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         earlier, (_, centres) = centres, _group_means(profiles, axes, _nearest(axes, centres))
         if centres.shape == earlier.shape and np.abs(centres - earlier).max() <= _TOLERANCE:
             break
+    else:
+        message = f"The segments have not settled after {max_passes} passes; raise max_passes"
+        warnings.warn(message, RuntimeWarning, stacklevel=2)
     return profiles.withColumn("segment", _nearest(axes, centres))
 
 

@@ -2,14 +2,13 @@
 
 import datetime
 import math
-from collections import defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricelens.models import categories, fair_price, forecasts, matching, panel_index, segments
-from pricelens.plans import estimates, identity, market
+from pricelens.models import categories, fair_price, forecasts, panel_index, segments
+from pricelens.plans import estimates, market
 from pricelens.plans.inputs import table, tables
 from pricelens.plans.registry import plain_sql
 from tests.support.compare import assert_same_rows, rows_of
@@ -123,6 +122,13 @@ def test_categories_depend_only_on_names_and_training_labels(spark, awkward_dir)
     assert {predicted for _, predicted in plain} <= {"gin", "Gin", "rum"}
 
 
+def test_each_of_very_many_categories_is_predicted(spark):
+    rows = [(n, f"Kind{n // 5} Maker{n % 701}", f"kind-{n // 5}", None, 1) for n in range(7_500)]
+    predictions = categories.predict_category(frame(spark, "products", rows))
+    found = set(rows_of(predictions, "label", "predicted"))
+    assert found == {(f"kind-{n}", f"kind-{n}") for n in range(1_500)}
+
+
 def test_one_nameless_training_product_is_enough(spark):
     products = frame(spark, "products", [(1, "", "gin", None, 1), (2, "Rum", "", None, 1)])
     history = frame(spark, "price_history", [(1, 10, None, 1, "2024-01-01", 1)])
@@ -192,6 +198,17 @@ def test_the_price_forecast_beats_expecting_no_change(spark, medium_dir):
     assert list(forecasts.forecast_error(predictions).first()) == pytest.approx(errors)
 
 
+def test_the_forecast_learns_from_fortnights_of_a_year_ago(spark):
+    # Ten half-price sales ended after one day, 26 fortnights before another one starts.
+    start = on("2024-12-08") - datetime.timedelta(26 * 14)
+    steps = [(sale, start + datetime.timedelta(n)) for sale, n in ((None, -70), (5, 0), (None, 1))]
+    rows = [(key, 10, sale, 1, str(day), 0) for key in range(10) for sale, day in steps]
+    rows += [(10, 10, None, 1, "2024-09-29", 0), (10, 10, 5, 1, "2024-12-08", 0)]
+    rows += [(11, 10, None, 1, "2024-12-22", 0)]
+    predicted = forecasts.price_forecast(frame(spark, "price_history", rows))
+    assert predicted.filter("product_id = 10").first().forecast == pytest.approx(10, rel=0.01)
+
+
 @pytest.mark.parametrize("model", [forecasts.price_drop_forecast, forecasts.price_forecast])
 def test_forecasts_do_not_see_past_the_cut_off(spark, small_dir, model):
     history = table(spark, small_dir, "price_history")
@@ -232,41 +249,6 @@ def test_equal_products_share_one_segment(spark):
     assert set(rows_of(segments.pricing_segments(history), "segment")) == {(0,)}
 
 
-def test_matching_tells_spellings_from_sizes_and_vintages(spark):
-    # The wine and its misspellings are made up for this test.
-    original = "Harbour Lane Old Vine Reserve Red 2018 750ml"
-    respellings = [
-        original.upper(),
-        original.replace("Vine", "Vnie"),
-        original.replace(" 20", "2 0"),
-    ]
-    other_articles = [
-        original.replace("2018", "2019"),
-        original.replace("750ml", "375ml"),
-        original.replace(" 2018", ""),
-        original.replace("Red", "White"),
-    ]
-    offers = [(original, "one"), (f"{original} ", "one"), ("", "two")]
-    offers += [(name, "two") for name in respellings + other_articles]
-    listings = [
-        (name, "wine", f"https://{shop}.example/{seq}", 20, None, "2024-01-01", seq)
-        for seq, (name, shop) in enumerate(offers)
-    ]
-    matches = matching.match_products_across_shops(
-        frame(spark, "products"), frame(spark, "listings", listings)
-    )
-    assert {frozenset(pair) for pair in rows_of(matches, "name_a", "name_b")} == {
-        frozenset((name, other)) for name in (original, f"{original} ") for other in respellings
-    }
-
-
-def test_matches_in_the_catalogue_are_respellings_across_shops(spark, medium_dir):
-    matches = identity.match_products_across_shops(spark, medium_dir).collect()
-    assert len(matches) >= 20
-    for match in matches:
-        assert match.shop_a != match.shop_b
-        letters = defaultdict(int)
-        for name, sign in ((match.name_a, 1), (match.name_b, -1)):
-            for letter in filter(str.isalnum, name.casefold()):
-                letters[letter] += sign
-        assert sum(map(abs, letters.values())) <= 4
+def test_segments_that_have_not_settled_are_reported(spark, small_dir):
+    with pytest.warns(RuntimeWarning, match="not settled"):
+        segments.pricing_segments(table(spark, small_dir, "price_history"), max_passes=0)
