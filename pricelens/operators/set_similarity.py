@@ -1,48 +1,42 @@
-"""Find similar sets without comparing all pairs.
+"""Find all similar sets without comparing all pairs.
 
-MinHash banding (Broder 1997) proposes candidates, and each candidate's similarity is then computed
-exactly. Equal sets are searched for once. A crowded bucket is divided by a second, independent
-banding. What is crowded even then goes to prefix and position filtering (Xiao, Wang, Lin and Yu
-2008), which misses no pair.
+With their elements in one order, rarest first, two similar sets must share one of their first few
+(Xiao, Wang, Lin and Yu 2008), so they meet in that element's bucket. The same holds for their next
+shared element, and the next. A crowded bucket is therefore split by one more element at a time, for
+as long as that saves work, and no pair is ever lost. Equal sets are searched for once.
 """
 
-import math
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.operators.skew import salted_join
 from pricelens.sources.scratch import materialize
 
-# The chance that a banding misses a pair right at the threshold. More similar pairs fare better.
-MISS_RATE = 0.002
-# The share of such pairs that one band should catch. Less means fewer false candidates, more bands.
-_BAND_HIT_RATE = 0.16
+# Each element flips one bit of a sketch. Two sets differ in at least as many elements as their
+# sketches do in bits (Sandes, Teodoro and Melo 2020), which rules out most pairs inside the join.
+_SKETCH_WORDS = ("sketch0", "sketch1")
 
 
 def similar_sets(sets: DataFrame, threshold: float, crowd_size: int = 500) -> DataFrame:
-    """Pairs of sets with a Jaccard similarity of at least ``threshold``.
+    """All pairs of sets with a Jaccard similarity of at least ``threshold``.
 
     ``sets`` has a unique ``id`` and ``elements``, an array of distinct bigints. Returns ``id_a``
     below ``id_b``, the number of ``shared`` elements and the ``similarity``. Empty sets never pair.
+    A bucket is crowded if a set would meet more than ``crowd_size`` others there; the value changes
+    only how the work is done.
     """
     elements = F.sort_array("elements")
     members = materialize(
         sets.select("id", "elements", F.unhex(F.md5(elements.cast("string"))).alias("content"))
     )
-    contents = materialize(
-        members.filter(F.size("elements") > 0)
-        .groupBy("content")
-        .agg(F.first("elements").alias("elements"), F.count("*").alias("copies"))
-        .withColumn("buckets", _buckets(threshold, seed=0))
-    )
+    contents = materialize(_rarest_first(members))
     shared = F.size(F.array_intersect("elements_a", "elements_b"))
     similarity = F.col("shared") / (F.size("elements_a") + F.size("elements_b") - F.col("shared"))
     known = contents.select("content", "elements")
     similar = (
-        _candidates(contents, threshold, crowd_size)
+        _candidates(_seats(contents, threshold, crowd_size), threshold)
         .distinct()
         .join(_suffixed(known, "a"), "content_a")
         .join(_suffixed(known, "b"), "content_b")
@@ -50,9 +44,7 @@ def similar_sets(sets: DataFrame, threshold: float, crowd_size: int = 500) -> Da
         .select("content_a", "content_b", "shared", similarity.alias("similarity"))
         .filter(F.col("similarity") >= threshold)
     )
-    equal = contents.filter(F.col("copies") > 1).select(
-        "content", "content", F.size("elements"), F.lit(1.0)
-    )
+    equal = contents.filter(F.col("copies") > 1).select("content", "content", "size", F.lit(1.0))
     ids = members.select("content", "id")
     halves = materialize(similar.union(equal).join(_suffixed(ids, "a"), "content_a"))
     return (
@@ -67,97 +59,96 @@ def similar_sets(sets: DataFrame, threshold: float, crowd_size: int = 500) -> Da
     )
 
 
-def _buckets(threshold: float, seed: int) -> Column:
-    """One bucket per band: a hash of the band's MinHash values."""
-    band_size = max(1, int(math.log(_BAND_HIT_RATE) / math.log(min(threshold, 0.95))))
-    band_count = math.ceil(math.log(MISS_RATE) / math.log(1 - min(threshold, 0.95) ** band_size))
-    multipliers = np.random.default_rng(seed).integers(
-        2**64, size=(band_count, band_size), dtype="u8"
-    )
-    multipliers |= 1
-
-    @F.arrow_udf("array<bigint>")
-    def band_hashes(hashed_sets: pa.Array) -> pa.Array:
-        hashes = hashed_sets.flatten().to_numpy().view("u8")
-        offsets = hashed_sets.offsets.to_numpy()
-        starts = offsets[:-1] - offsets[0]
-        buckets = np.zeros((len(hashed_sets), band_count), "u8")
-        for (band, _), multiplier in np.ndenumerate(multipliers):
-            least = np.minimum.reduceat(hashes * multiplier, starts)
-            buckets[:, band] = (buckets[:, band] + least) * multiplier
-        row_starts = np.arange(0, buckets.size + 1, band_count, dtype="i4")
-        return pa.ListArray.from_arrays(row_starts, buckets.view("i8").ravel())
-
-    return band_hashes(F.transform("elements", lambda element: F.xxhash64(element)))
-
-
-def _candidates(contents: DataFrame, threshold: float, crowd_size: int) -> DataFrame:
-    """Pairs of ``content`` worth comparing, some of them several times."""
-    size = F.size("elements").alias("size")
-    placed = contents.select("content", size, F.explode("buckets").alias("key"))
-    roomy, crowds = _split_off_crowds(placed, crowd_size)
-    if crowds is not None:
-        more, crowds = _split_off_crowds(_band_again(crowds, contents, threshold), crowd_size)
-        roomy = roomy.unionByName(more)
-    if crowds is None:
-        return _sharing_a_bucket(roomy, roomy, threshold)
-    # The exact search covers all pairs among these sets, so buckets only pair them with others.
-    dense = materialize(contents.join(crowds, "content", "left_semi"))
-    with_others = _sharing_a_bucket(roomy.join(dense, "content", "left_anti"), roomy, threshold)
-    return with_others.union(_sharing_a_rare_element(dense, threshold))
-
-
-def _split_off_crowds(placed: DataFrame, crowd_size: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of buckets with at most ``crowd_size`` sets, and those of larger ones if any."""
-    crowded = placed.groupBy("key").count().filter(F.col("count") > crowd_size).select("key")
-    if crowded.isEmpty():
-        return placed, None
-    marks = materialize(crowded.withColumn("is_crowded", F.lit(True)))
-    marked = materialize(salted_join(placed, marks, ["key"], "left"))
-    is_crowded = F.col("is_crowded").isNotNull()
-    return tuple(marked.filter(side).drop("is_crowded") for side in (~is_crowded, is_crowded))
-
-
-def _band_again(crowds: DataFrame, contents: DataFrame, threshold: float) -> DataFrame:
-    finer = contents.join(crowds, "content", "left_semi").select(
-        "content", _buckets(threshold, seed=1).alias("finer_buckets")
+def _rarest_first(members: DataFrame) -> DataFrame:
+    """Each distinct set with its ordered ``elements``, its ``size``, ``copies`` and sketch."""
+    occurrences = members.select("id", "content", F.explode("elements").alias("element"))
+    bit = F.pmod(F.xxhash64("element"), F.lit(64 * len(_SKETCH_WORDS))).cast("int")
+    flip = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)
+    sketch = (
+        F.bit_xor(F.when(F.shiftright(bit, 6) == number, flip).otherwise(0)).alias(word)
+        for number, word in enumerate(_SKETCH_WORDS)
     )
-    return materialize(
-        crowds.join(finer, "content")
-        .withColumn("finer_key", F.explode_outer("finer_buckets"))
-        .select("content", "size", F.xxhash64("key", "finer_key").alias("key"))
+    in_order = F.sort_array(F.collect_list(F.struct("count", "element")))["element"]
+    return (
+        salted_join(occurrences, occurrences.groupBy("element").count(), ["element"])
+        .groupBy("id", "content")
+        .agg(in_order.alias("elements"), *sketch)
+        .groupBy("content", "elements", *_SKETCH_WORDS)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("size", F.size("elements"))
     )
 
 
-def _sharing_a_bucket(some: DataFrame, placed: DataFrame, threshold: float) -> DataFrame:
-    pairs = _suffixed(some, "a", "key").join(_suffixed(placed, "b", "key"), "key")
-    return _plausible(pairs, F.least("size_a", "size_b"), threshold)
+def _seats(contents: DataFrame, threshold: float, crowd_size: int) -> DataFrame:
+    """One row for each set in each bucket. Two similar sets have a bucket's ``key`` in common."""
+    start = {"key": F.lit(0).cast("bigint"), "place": F.lit(0), "rest": F.col("size")}
+    seats = _by_next_element(contents.withColumns(start), threshold)
+    met = F.count_if(_may_be_smaller(threshold))
+    settled = []
+    while True:
+        buckets = seats.groupBy("key").agg(met.alias("met"), (met * F.count("*")).alias("work"))
+        crowded = materialize(buckets.filter(F.col("met") > crowd_size))
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionByName, settled, seats)
+        crowds = salted_join(seats, crowded, ["key"], "left_semi")
+        crowds = crowds.join(contents.select("content", "elements"), "content")
+        finer = materialize(_by_next_element(crowds, threshold))
+        # Sets that really are all alike stay together, and would only be multiplied.
+        split = materialize(
+            finer.groupBy("parent", "key")
+            .agg(((met + 1) * F.count("*")).alias("work"))
+            .groupBy(F.col("parent").alias("key"))
+            .agg(F.sum("work").alias("work_after"))
+            .join(crowded, "key")
+            .filter(F.col("work_after") < F.col("work"))
+            .select("key")
+        )
+        settled.append(materialize(salted_join(seats, split, ["key"], "left_anti")))
+        seats = materialize(salted_join(finer, split.toDF("parent"), ["parent"], "left_semi"))
 
 
-def _sharing_a_rare_element(contents: DataFrame, threshold: float) -> DataFrame:
-    """Two similar sets must share one of the first few of their elements, taken rarest first."""
-    occurrences = contents.select("content", F.explode("elements").alias("key"))
-    ranked = (
-        salted_join(occurrences, occurrences.groupBy("key").count(), ["key"])
-        .groupBy("content")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "key")))["key"].alias("elements"))
-        .withColumn("size", F.size("elements"))
-        .select("content", "size", F.posexplode("elements").alias("place", "key"))
-        .select("content", "size", "key", (F.col("size") - F.col("place")).alias("rest"))
+def _by_next_element(seats: DataFrame, threshold: float) -> DataFrame:
+    """Seat each set under every element from ``place`` on that can be the next one it shares.
+
+    The elements passed over are then not shared, and ``rest`` is the most that still can be.
+    """
+    rest, place = F.col("rest") - F.col("passed"), F.col("place") + F.col("passed")
+    spare = F.col("rest") - F.floor(F.col("size") * threshold).cast("int")
+    # The place after the last element stands for sharing no further one.
+    options = F.sequence(F.lit(0), F.least(spare, F.col("size") - F.col("place")))
+    return (
+        seats.withColumn("passed", F.explode(options))
+        .filter(rest / F.col("size") >= threshold)
+        .select(
+            "content",
+            "size",
+            *_SKETCH_WORDS,
+            F.col("key").alias("parent"),
+            F.xxhash64("key", F.get("elements", place)).alias("key"),
+            F.least(place + 1, "size").alias("place"),
+            rest.alias("rest"),
+        )
     )
-    prefixes = materialize(ranked.filter(F.col("rest") / F.col("size") >= threshold))
-    pairs = salted_join(_suffixed(prefixes, "a", "key"), _suffixed(prefixes, "b", "key"), ["key"])
-    # At the first element that two sets share, only the rest of each can still be shared.
-    return _plausible(pairs, F.least("rest_a", "rest_b"), threshold)
-
-
-def _plausible(pairs: DataFrame, most_shared: Column, threshold: float) -> DataFrame:
-    """The pairs that would be similar enough if they shared all that they can."""
-    best_case = most_shared / (F.col("size_a") + F.col("size_b") - most_shared)
-    is_plausible = (F.col("content_a") != F.col("content_b")) & (best_case >= threshold)
-    return pairs.filter(is_plausible).select(
-        F.least("content_a", "content_b").alias("content_a"),
-        F.greatest("content_a", "content_b").alias("content_b"),
+
+
+def _may_be_smaller(threshold: float) -> Column:
+    """Whether a set could still be similar to one of its own size, and so to any larger one."""
+    return F.col("rest") / (2 * F.col("size") - F.col("rest")) >= threshold
+
+
+def _candidates(seats: DataFrame, threshold: float) -> DataFrame:
+    """The pairs in a bucket that would be similar enough if they shared all that they can."""
+    seats = seats.drop("parent", "place")
+    smaller = _suffixed(seats.filter(_may_be_smaller(threshold)), "a", "key")
+    sizes = F.col("size_a") + F.col("size_b")
+    flipped = (F.col(f"{word}_a").bitwiseXOR(F.col(f"{word}_b")) for word in _SKETCH_WORDS)
+    most_shared = F.least("rest_a", "rest_b", (sizes - sum(map(F.bit_count, flipped))) / 2)
+    is_first = (F.col("size_a") == F.col("size_b")) & (F.col("content_a") < F.col("content_b"))
+    return (
+        salted_join(_suffixed(seats, "b", "key"), smaller, ["key"])
+        .filter(most_shared / (sizes - most_shared) >= threshold)
+        .filter((F.col("size_a") < F.col("size_b")) | is_first)
+        .select("content_a", "content_b")
     )
 
 
