@@ -7,6 +7,7 @@ It makes one pass over the tags and builds no tree.
 import html
 import re
 from bisect import bisect_right
+from collections import defaultdict
 from dataclasses import astuple, dataclass
 from operator import attrgetter
 from urllib.parse import urljoin
@@ -26,7 +27,7 @@ _TAG = re.compile(r"<(/?)((?!(?:script|style)[\s/>])[a-z][^\s/>]*)", re.ASCII |
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _CLASS_NAME = re.compile(r"\S+", re.ASCII)
 # In an address, "&copy=1" is a parameter and not an entity.
-_ENTITY_IN_ADDRESS = re.compile(r"&#?[a-zA-Z0-9]+;")
+_ENTITY_IN_ADDRESS = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[a-zA-Z0-9]+;)")
 _PLAIN_PATH = re.compile(r"(?:/[\w-]+)+")
 # Python takes four control characters for white space that Unicode doesn't.
 _WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
@@ -96,7 +97,7 @@ class CardReader:
     def _find_elements(self, pieces: list[str]) -> dict[str, list[_Element]]:
         """The elements of each class, in order. Markup in ``pieces`` becomes what it reads as."""
         found = {name: [] for name in self._classes}
-        open_tags, open_elements = [], []
+        open_tags, open_elements, open_counts = [], [], defaultdict(int)
         for index in range(1, len(pieces), 2):
             markup = pieces[index]
             tag = self._tags[markup] if markup in self._tags else self._take_apart(markup)
@@ -105,9 +106,10 @@ class CardReader:
                 continue
             if tag.is_end:
                 # It also ends whatever was left open inside its element. A stray one ends nothing.
-                is_open = tag.name in open_tags
+                is_open = open_counts[tag.name] > 0
                 while is_open:
                     open_elements.pop().end = index
+                    open_counts[open_tags[-1]] -= 1
                     is_open = open_tags.pop() != tag.name
                 continue
             is_void = tag.name in _VOID_TAGS
@@ -117,6 +119,7 @@ class CardReader:
             if not is_void:
                 open_tags.append(tag.name)
                 open_elements.append(element)
+                open_counts[tag.name] += 1
         return found
 
     def _take_apart(self, markup: str) -> _Tag | None:
