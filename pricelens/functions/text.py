@@ -3,6 +3,7 @@
 import unicodedata
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,14 +22,26 @@ def squeeze_spaces(text: ColumnOrName) -> Column:
 
 def normalized_name(name: ColumnOrName) -> Column:
     """A name without differences in accent encoding, case and spacing."""
+    return squeeze_spaces(F.lower(_unicode_form(name, "NFC")))
+
+
+def folded_name(name: ColumnOrName) -> Column:
+    """A name without accents either, and with "ß" as "ss"."""
+    unaccented = F.regexp_replace(_unicode_form(name, "NFD"), r"[\u0300-\u036F]", "")
+    return squeeze_spaces(F.replace(F.lower(unaccented), F.lit("ß"), F.lit("ss")))
+
+
+def _unicode_form(text: ColumnOrName, form: str) -> Column:
+    """Spark has no Unicode normalisation of its own. ASCII texts need none and are passed by."""
 
-    # Spark has no Unicode normalisation of its own.
     @F.arrow_udf("string")
-    def compose_accents(names: pa.Array) -> pa.Array:
-        composed = [text and unicodedata.normalize("NFC", text) for text in names.to_pylist()]
-        return pa.array(composed, pa.string())
+    def normalize(texts: pa.Array) -> pa.Array:
+        is_affected = pc.invert(pc.string_is_ascii(texts)).fill_null(False)
+        affected = texts.filter(is_affected).to_pylist()
+        normalized = pa.array([unicodedata.normalize(form, each) for each in affected], texts.type)
+        return pc.replace_with_mask(texts, is_affected, normalized)
 
-    return squeeze_spaces(F.lower(compose_accents(name)))
+    return normalize(text)
 
 
 def base_category(category: ColumnOrName = "category") -> Column:

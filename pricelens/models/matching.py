@@ -1,24 +1,22 @@
 """Learn which differently named offers of different shops are the same article.
 
-No one has labelled any pairs, so this is the record linkage model of Fellegi and Sunter (1969),
-fitted by expectation maximisation. Similar names are compared in a few respects, and the model
+This needs no labelled pairs: it is the record linkage model of Fellegi and Sunter (1969), fitted by
+expectation maximisation. Close names are compared in spelling, price and category, and the model
 learns how often true and false pairs agree in each. One thing is fixed rather than learned: names
-whose figures differ are different sizes, ages or vintages, and never the same article.
+that differ in size, age, vintage or a whole word are never the same article.
 """
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.functions.text import base_category, normalized_name, shop_of
-from pricelens.operators.names import with_trigrams
-from pricelens.operators.set_similarity import similar_sets
-from pricelens.operators.skew import spread
+from pricelens.functions.text import base_category, shop_of
+from pricelens.operators import articles
 from pricelens.sources.scratch import materialize
 
 # For each comparison, first guesses at the chance of each outcome in a true and in a false pair.
 _PRIORS = {
-    # The same letters, a slip of the hand, other words.
+    # The same words, slips or abbreviations, other words.
     "spelling": ((0.6, 0.39, 0.01), (0.01, 0.04, 0.95)),
     # Within a quarter, within a half, further apart.
     "price": ((0.8, 0.15, 0.05), (0.4, 0.3, 0.3)),
@@ -31,19 +29,11 @@ _FIT_PASSES = 50
 
 
 def match_products_across_shops(
-    products: DataFrame,
-    listings: DataFrame,
-    min_similarity: float = 0.75,
-    min_probability: float = 0.9,
+    products: DataFrame, listings: DataFrame, min_probability: float = 0.9
 ) -> DataFrame:
     """Pairs of names that are probably one article, each with a shop that uses the name."""
-    offers = materialize(_offers(products, listings))
-    named = spread(offers, "name").withColumnRenamed("name", "id")
-    sets = with_trigrams(named, F.col("text"), "figures")
-    pairs = similar_sets(sets, min_similarity).toDF("name_a", "name_b", "shared", "similarity")
-    for side in "ab":
-        details = offers.select(F.col("name").alias(f"name_{side}"), F.struct("*").alias(side))
-        pairs = pairs.join(details, f"name_{side}")
+    offers = materialize(articles.describe_names(_offers(products, listings)))
+    pairs = articles.candidate_pairs(offers, offers).filter(F.col("name_a") < F.col("name_b"))
     # Unless all four are one shop, one name's first shop differs from the other's last.
     is_apart = F.col("a.first_shop") != F.col("b.last_shop")
     compared = materialize(
@@ -52,12 +42,12 @@ def match_products_across_shops(
             F.when(is_apart, F.col("a.first_shop")).otherwise(F.col("a.last_shop")).alias("shop_a"),
             "name_b",
             F.when(is_apart, F.col("b.last_shop")).otherwise(F.col("b.first_shop")).alias("shop_b"),
-            "similarity",
             *_comparisons(),
         ).filter(F.col("shop_a") != F.col("shop_b"))
     )
     probability = F.round(1 / (1 + F.exp(-_fitted_log_odds(compared))), 6)
-    scored = compared.withColumn("probability", probability).drop(*_PRIORS)
+    possible = compared.filter(F.col("spelling") != articles.DIFFERENT)
+    scored = possible.withColumn("probability", probability).drop(*_PRIORS)
     return scored.filter(F.col("probability") >= min_probability)
 
 
@@ -77,18 +67,14 @@ def _offers(products: DataFrame, listings: DataFrame) -> DataFrame:
             # The catalogue's category if there is one; listings also come from mixed front pages.
             F.coalesce(F.max(catalogued_as), F.max(category)).alias("category"),
         )
-        .withColumn("text", normalized_name("name"))
-        .withColumn("letters", F.regexp_replace("text", r"\P{L}+", ""))
-        .withColumn("figures", F.regexp_replace("text", r"[^\p{N}.]+|(?<!\p{N})\.|\.(?!\p{N})", ""))
     )
 
 
 def _comparisons() -> list[Column]:
     """Each comparison's outcome, numbered as in ``_PRIORS``; null where a side lacks the value."""
-    edits = F.levenshtein("a.letters", "b.letters", 2)
     price_ratio = F.exp(F.abs(F.col("a.log_price") - F.col("b.log_price")))
     return [
-        F.when(edits == 0, 0).when(edits > 0, 1).otherwise(2).alias("spelling"),
+        articles.spelling_difference().alias("spelling"),
         ((price_ratio > 1.25).cast("int") + (price_ratio > 1.5).cast("int")).alias("price"),
         (F.col("a.category") != F.col("b.category")).cast("int").alias("category"),
     ]

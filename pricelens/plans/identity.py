@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.models import matching
+from pricelens.jobs.modelling import publish_predictions
+from pricelens.models import matching, offers
 from pricelens.operators import names
 from pricelens.plans.inputs import table, tables
 
@@ -25,3 +26,11 @@ def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_products_across_shops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of names under which different shops sell the same article."""
     return matching.match_products_across_shops(*tables(spark, data_dir, "products", "listings"))
+
+
+def match_shop_offers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every offer of the other shops with its catalogue product. Reports precision and recall."""
+    offered, products, judged = tables(spark, data_dir, "shop_offers", "products", "name_pairs")
+    matcher = offers.OfferMatcher.learn(judged)
+    matches = matcher.match(offered, products)
+    return publish_predictions(matches, lambda _: matcher.quality(judged), output)

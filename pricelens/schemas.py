@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DecimalType,
     IntegerType,
@@ -72,6 +73,9 @@ SCHEMAS = {
         location_id=ID,
         fetched_at=LOCAL_TIME,
     ),
+    "product_items": _schema(product_id=ID, item_id=ID),
+    "shop_offers": _schema(offer_id=ID, name=TEXT, link=TEXT, price=MONEY),
+    "name_pairs": _schema(pair_id=ID, name_a=TEXT, name_b=TEXT, same=BooleanType()),
 }
 
 STORE_TABLES = ("runs", "products", "price_history", "watchlist")
@@ -96,11 +100,11 @@ class SchemaError(ValueError):
     """A table lacks a required column or holds it with another type."""
 
 
-def check_schema(table: str, found: StructType) -> None:
-    """Raise ``SchemaError`` unless ``found`` has every column of ``table`` with its type."""
+def check_schema(table: str, found: StructType, expected: StructType | None = None) -> None:
+    """Raise ``SchemaError`` unless ``found`` has the ``expected`` columns, or all of ``table``."""
     types = {field.name: field.dataType for field in found}
     problems = []
-    for field in SCHEMAS[table]:
+    for field in expected or SCHEMAS[table]:
         if field.name not in types:
             problems.append(f"{field.name} is missing")
         elif types[field.name].simpleString() != field.dataType.simpleString():
