@@ -29,7 +29,8 @@ class MessageOptions:
     dev: bool = False
     min_discount: float = DEAL_THRESHOLD
     last_runs: int | None = 2
-    lines_per_message: int = messages.MAX_LINES_PER_MESSAGE
+    # Without this, a message is never split.
+    lines_per_message: int | None = None
 
 
 DEFAULT_OPTIONS = MessageOptions()
@@ -86,11 +87,11 @@ def publish_digest(
 
 
 def publish_alert(
-    lines: DataFrame, output: str, options: MessageOptions = DEFAULT_OPTIONS
+    hits: DataFrame, output: str, options: MessageOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """Write the ``watchlist_alert`` table, but only if there is a watchlist line."""
-    alert = messages.watchlist_alert(lines, options.dev, options.lines_per_message)
-    return alert if alert.isEmpty() else write_table(alert, f"{output}/watchlist_alert")
+    """Write the ``watchlist_alert`` table, but only if ``hits`` holds a watchlist entry."""
+    alert = messages.watchlist_alert(hits, options.dev, options.lines_per_message)
+    return alert if hits.isEmpty() else write_table(alert, f"{output}/watchlist_alert")
 
 
 def publish_sale_trend(store: Store, output: str) -> DataFrame:
@@ -101,13 +102,11 @@ def publish_sale_trend(store: Store, output: str) -> DataFrame:
 
 def check_stock(responses: DataFrame, output: str) -> DataFrame:
     """Write the requested items that are ``in_stock``, and the ``feed_errors`` beside them."""
-    in_stock = feed.in_stock_products(feed.parse_product_feed(responses)).select(
-        "request_id", "position", "location_id", "id", "title", "offer", "price"
-    )
+    in_stock, errors = feed.stock_and_errors(responses)
     written, _ = side_by_side(
         responses.sparkSession,
         lambda: write_table(in_stock, f"{output}/in_stock"),
-        lambda: write_table(feed.feed_errors(responses), f"{output}/feed_errors"),
+        lambda: write_table(errors, f"{output}/feed_errors"),
     )
     return written
 

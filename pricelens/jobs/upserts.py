@@ -7,6 +7,7 @@ from pricelens.operators import feed, ingest, stock
 from pricelens.operators.catalog import stored_prices
 from pricelens.sources.keyed_table import BatchLog, KeyedTable
 from pricelens.sources.parallel import side_by_side
+from pricelens.sources.scratch import materialize
 from pricelens.sources.store import Store
 
 
@@ -54,11 +55,13 @@ def upsert_stock_levels(responses: DataFrame, folder: str) -> DataFrame:
     spark = responses.sparkSession
     table, errors = stock_level_table(spark, folder), feed_error_log(spark, folder)
     readings = stock.stock_readings(feed.feed_items(responses), "title", "price")
-    levels = stock.stock_levels(readings.unionByName(table.read().drop("in_stock")))
+    incoming = materialize(stock.stock_levels(readings))
+    known = table.read(matching=incoming.select(*stock.STOCK_KEY)).drop("in_stock")
+    levels = stock.stock_levels(incoming.unionByName(known))
     merged = levels.withColumn("in_stock", F.col("quantity") > 0)
     side_by_side(
         spark,
-        lambda: table.replace(table.next_version(), merged),
+        lambda: table.upsert(table.next_version(), merged),
         lambda: errors.append(errors.next_batch_id(), feed.feed_errors(responses)),
     )
     return table.read()

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.dates import day_of
 from pricelens.operators.feed_bodies import ANY_OBJECT, ANY_VALUE, products_as, with_item_texts
+from pricelens.sources.scratch import materialize
 
 STATUS_OK = 200
 
+_MAX_BROADCAST_IDS = 2_000_000
 _WHOLE_NUMBER = r"\A *([+-]?[0-9]++)(\.0+)? *\z"
 _ANY_NUMBER = r"\A *([+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,3})?) *\z"
 
@@ -17,43 +19,50 @@ def feed_items(responses: DataFrame) -> DataFrame:
 
     Use this where copies do no harm or are dropped later: it shuffles nothing.
     """
-    item = F.col("item")
-    # With a plain explode, Spark adds a test for empty arrays that parses every body again.
-    return (
-        with_item_texts(responses.filter(F.col("status_code") == STATUS_OK))
-        .select("*", F.posexplode_outer("items").alias("index", "item"))
-        .filter(F.col("index").isNotNull())
-        .select(
-            "request_id",
-            (F.col("index") + 1).alias("position"),
-            "requested_ids",
-            "location_id",
-            "fetched_at",
-            _whole_number(item["id"]).alias("id"),
-            item["title"].alias("title"),
-            item["offer"].alias("offer"),
-            _amount(item["price"]).alias("price"),
-            _whole_number(item["quantity"]).alias("quantity"),
-        )
+    parsed = with_item_texts(responses.filter(F.col("status_code") == STATUS_OK))
+    return _item_rows(parsed).filter(F.col("position").isNotNull())
+
+
+def distinct_responses(responses: DataFrame) -> DataFrame:
+    """Each response once. Only the repeated ones are shuffled, unless there are very many."""
+    counts = responses.groupBy("request_id").count()
+    repeated = counts.filter(F.col("count") > 1).select("request_id")
+    if repeated.count() > _MAX_BROADCAST_IDS:
+        return responses.dropDuplicates(["request_id"])
+    singles, copies = (
+        responses.join(F.broadcast(repeated), "request_id", how)
+        for how in ("left_anti", "left_semi")
     )
+    return singles.union(copies.distinct())
 
 
 def parse_product_feed(responses: DataFrame) -> DataFrame:
     """One typed row per item of each distinct readable response."""
-    return feed_items(responses.distinct())
+    return feed_items(distinct_responses(responses))
 
 
 def feed_errors(responses: DataFrame) -> DataFrame:
     """The distinct responses that failed (bad_status) or hold no product array (bad_body)."""
     has_failed = F.col("status_code") != STATUS_OK
-    reason = F.when(has_failed, "bad_status").otherwise("bad_body")
     return (
         responses.filter(has_failed | products_as(responses.sparkSession, ANY_VALUE).isNull())
-        .select("request_id", "status_code", "body", reason.alias("reason"))
+        .select("request_id", "status_code", "body", _error_reason())
         .distinct()
     )
 
 
+def stock_and_errors(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct ``in_stock_products`` and the ``feed_errors``, parsing each body only once."""
+    if_ok = F.when(F.col("status_code") == STATUS_OK, F.col("body"))
+    parsed = with_item_texts(responses.withColumns({"sent": F.col("body"), "body": if_ok}))
+    error = F.struct("status_code", F.col("sent").alias("body"), _error_reason())
+    rows = _item_rows(parsed.withColumn("error", F.when(F.col("items").isNull(), error)), "error")
+    is_error = F.col("error").isNotNull()
+    outcomes = materialize(rows.filter(is_error | _is_in_stock()).drop("requested_ids").distinct())
+    in_stock = outcomes.filter(~is_error).drop("fetched_at", "quantity", "error")
+    return in_stock, outcomes.filter(is_error).select("request_id", "error.*")
+
+
 def was_requested() -> Column:
     """Whether an item is one that its response was asked for. The service also sends others."""
     return F.array_contains("requested_ids", F.col("id"))
@@ -61,11 +70,12 @@ def was_requested() -> Column:
 
 def in_stock_products(items: DataFrame) -> DataFrame:
     """The items that were asked for and can be picked up."""
-    return items.filter(was_requested() & (F.col("quantity") > 0))
+    return items.filter(_is_in_stock())
 
 
 def feed_coverage(responses: DataFrame) -> DataFrame:
     """Per location and day, how many IDs were asked for, left out, added and in stock."""
+
     def ids_of(items: Column) -> Column:
         return F.array_compact(F.transform(items["id"], _whole_number))
 
@@ -111,10 +121,9 @@ def feed_field_drift(responses: DataFrame) -> DataFrame:
         .when(spark_type.startswith("ARRAY"), "array")
         .otherwise("number")
     )
+    answered = responses.filter(F.col("status_code") == STATUS_OK)
     return (
-        responses.filter(F.col("status_code") == STATUS_OK)
-        .select("request_id", "fetched_at", "body")
-        .distinct()
+        distinct_responses(answered.select("request_id", "fetched_at", "body"))
         .select("fetched_at", F.explode(objects).alias("item"))
         .select("fetched_at", F.explode("item").alias("field", "value"))
         .groupBy("field", json_type.alias("json_type"))
@@ -126,6 +135,34 @@ def feed_field_drift(responses: DataFrame) -> DataFrame:
     )
 
 
+def _item_rows(parsed: DataFrame, *others: str) -> DataFrame:
+    """A typed row for each of the ``items``, and one without a ``position`` if there are none."""
+    item = F.col("item")
+    # With a plain explode, Spark adds a test for empty arrays that parses every body again.
+    return parsed.select("*", F.posexplode_outer("items").alias("index", "item")).select(
+        "request_id",
+        (F.col("index") + 1).alias("position"),
+        "requested_ids",
+        "location_id",
+        "fetched_at",
+        _whole_number(item["id"]).alias("id"),
+        item["title"].alias("title"),
+        item["offer"].alias("offer"),
+        _amount(item["price"]).alias("price"),
+        _whole_number(item["quantity"]).alias("quantity"),
+        *others,
+    )
+
+
+def _is_in_stock() -> Column:
+    return was_requested() & (F.col("quantity") > 0)
+
+
+def _error_reason() -> Column:
+    has_failed = F.col("status_code") != STATUS_OK
+    return F.when(has_failed, "bad_status").otherwise("bad_body").alias("reason")
+
+
 def _whole_number(text: Column) -> Column:
     return F.regexp_extract(text, _WHOLE_NUMBER, 1).try_cast("bigint")
 

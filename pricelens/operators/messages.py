@@ -16,8 +16,8 @@ from pricelens.functions.text import escape_html, money_label, percent_label
 from pricelens.operators.indicators import METRICS, band
 from pricelens.operators.timeline import number_rows
 
-# A message is one value built by one task. Further lines go into further messages; none is lost.
-MAX_LINES_PER_MESSAGE = 1_000_000
+# A body is one value, and Spark's values end at 2 GB. It is copied while it is put together.
+MAX_BODY_BYTES = 1 << 30
 # Lines are sorted and joined in parallel, in chunks of this many, before a message is put together.
 _LINES_PER_CHUNK = 5_000
 
@@ -41,6 +41,10 @@ _ALERT_SUBJECT = "Watchlist Hit"
 _DEVELOPMENT_MARK = " (DEV)"
 
 
+class MessageTooLong(ValueError):
+    """A message has more text than one value can hold."""
+
+
 def watchlist_lines(hits: DataFrame) -> DataFrame:
     """Add an HTML ``line`` to each row of ``watchlist_hits``."""
     news = F.format_string(_BELOW_TARGET, money_label("price_point"), money_label("price"))
@@ -104,12 +108,12 @@ def digest(
     entries: DataFrame,
     clock: datetime.datetime,
     dev: bool = False,
-    lines_per_message: int = MAX_LINES_PER_MESSAGE,
+    lines_per_message: int | None = None,
 ) -> DataFrame:
-    """Assemble ``digest_entries`` into a message, even if there is nothing to list.
+    """Assemble ``digest_entries`` into one message, even if there is nothing to list.
 
-    A digest with more than ``lines_per_message`` lines continues in further rows, numbered by
-    ``part``. The indicators open the first.
+    Raises ``MessageTooLong`` if it can't be one value. Only with ``lines_per_message`` does it
+    continue in further rows, numbered by ``part``. The indicators open the first.
     """
     is_kpi = F.col("section") == KPI
     line_no = F.when(is_kpi, 1).otherwise(F.col("entry_no") - len(METRICS))
@@ -140,15 +144,20 @@ def digest(
     )
 
 
+def alert_entries(lines: DataFrame) -> DataFrame:
+    """``watchlist_lines`` as the entries that they would be in a digest."""
+    numbered = number_rows(lines.select("product_id", "line"), ["product_id", "line"], "entry_no")
+    after_indicators = F.col("entry_no") + len(METRICS)
+    return numbered.withColumns({"entry_no": after_indicators, "section": F.lit(WATCHLIST)})
+
+
 def watchlist_alert(
-    lines: DataFrame, dev: bool = False, lines_per_message: int = MAX_LINES_PER_MESSAGE
+    entries: DataFrame, dev: bool = False, lines_per_message: int | None = None
 ) -> DataFrame:
-    """Assemble ``watchlist_lines`` into a bare list, in parts like the digest. No hits, no row."""
-    numbered = number_rows(lines.select("product_id", "line"), ["product_id", "line"], "entry_no")
-    entries = numbered.withColumn("section", F.lit(WATCHLIST))
+    """Assemble a digest's watchlist entries into a bare list, as ``digest`` does. None, no row."""
     subject = _subject(_ALERT_SUBJECT, _DEVELOPMENT_MARK if dev else "!")
     return (
-        _chunks(entries, F.col("entry_no"), lines_per_message)
+        _chunks(entries, F.col("entry_no") - len(METRICS), lines_per_message)
         .groupBy("part")
         .agg(_in_order(F.col("html")).alias("body_html"), F.sum("lines").alias("hits"))
         .select("part", subject, "body_html", "hits")
@@ -183,13 +192,22 @@ def _listed(lines: DataFrame, amount: Column, compared_to: Column, *others: Colu
 
 
 def _chunks(
-    entries: DataFrame, line_no: Column, lines_per_message: int, *others: Column
+    entries: DataFrame, line_no: Column, lines_per_message: int | None, *others: Column
 ) -> DataFrame:
     """Consecutive ``lines`` of one ``part`` and ``section``, joined into list items as ``html``."""
-    part = F.ceil(line_no / lines_per_message).alias("part")
-    return entries.groupBy(part, "section", F.ceil(line_no / _LINES_PER_CHUNK)).agg(
+    part = F.ceil(line_no / lines_per_message) if lines_per_message else F.lit(1).cast("bigint")
+    item = F.concat(F.lit("<li>"), "line", F.lit("</li>"))
+    entries = entries.withColumn("part", part)
+    # Measured first, so that no task ever starts to gather a message that it can't finish.
+    sizes = entries.groupBy("part").agg(F.sum(F.octet_length(item)).alias("size"))
+    if oversized := sizes.filter(F.col("size") > MAX_BODY_BYTES).first():
+        raise MessageTooLong(
+            f"A message of {oversized.size:,} bytes is too long for one value. "
+            "Split it with lines_per_message, as digest_parts does"
+        )
+    return entries.groupBy("part", "section", F.ceil(line_no / _LINES_PER_CHUNK)).agg(
         F.min("entry_no").alias("entry_no"),
-        _in_order(F.concat(F.lit("<li>"), "line", F.lit("</li>"))).alias("html"),
+        _in_order(item).alias("html"),
         F.count("*").alias("lines"),
         *others,
     )

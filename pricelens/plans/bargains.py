@@ -115,8 +115,8 @@ def digest_parts(
 
 def watchlist_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The short message that exists only while a watched product is below its target."""
-    lines = watchlist_lines(spark, data_dir)
-    return reporting.publish_alert(lines, scratch_path(spark, "outbox")).drop("part")
+    hits = messages.alert_entries(watchlist_lines(spark, data_dir))
+    return reporting.publish_alert(hits, scratch_path(spark, "outbox")).drop("part")
 
 
 def scrape_to_digest(

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricelens.jobs import reporting
+from pricelens.operators import messages
 from pricelens.plans import bargains
 from pricelens.sources.store import Store
 from tests.support.compare import rows_of
@@ -51,6 +53,29 @@ def test_a_long_digest_continues_in_further_messages(spark, awkward_dir, section
     assert [part.subject for part in parts[:2]] == ["Price update", "Price update, part 2"]
 
 
+def test_a_million_lines_and_one_are_still_one_message(spark):
+    entries = spark.range(3, 1_000_004).select(
+        F.col("id").alias("entry_no"),
+        F.lit("watchlist").alias("section"),
+        F.lit("x").alias("line"),
+        F.lit("Gin").alias("name"),
+        F.lit(None).cast("bigint").alias("percent"),
+    )
+    alert = messages.watchlist_alert(entries).select("subject", "hits", F.length("body_html"))
+    assert rows_of(alert) == [("Watchlist Hit!", 1_000_001, 10_000_010)]
+    digest = messages.digest(entries, at("2024-03-05")).select("subject", "watch_items")
+    assert rows_of(digest) == [("Price update", 1_000_001)]
+
+
+def test_a_body_that_is_too_long_points_to_splitting(spark, monkeypatch):
+    monkeypatch.setattr(messages, "MAX_BODY_BYTES", 25)
+    lines = spark.range(3).select(F.col("id").alias("product_id"), F.lit("x").alias("line"))
+    entries = messages.alert_entries(lines)
+    with pytest.raises(messages.MessageTooLong, match="digest_parts"):
+        messages.watchlist_alert(entries)
+    assert rows_of(messages.watchlist_alert(entries, lines_per_message=2), "hits") == [(1,), (2,)]
+
+
 def test_development_messages_are_marked(spark, awkward_dir, sections, tmp_path):
     options = reporting.MessageOptions(dev=True)
     reporting.publish_messages(Store(spark, awkward_dir), str(tmp_path), at("2024-03-05"), options)
