@@ -20,6 +20,7 @@ from pricelens.operators.audit import fingerprint
 from pricelens.operators.cards import DEFAULT_LAYOUT, extract_cards, normalize_cards, sequence_cards
 from pricelens.operators.catalog import check_ids_unused, stored_prices
 from pricelens.operators.history import latest_prices
+from pricelens.operators.skew import count_rows
 from pricelens.schemas import RUN_COLUMNS, SCHEMAS, STORE_TABLES
 from pricelens.sources.parallel import side_by_side
 from pricelens.sources.scratch import materialize
@@ -162,7 +163,8 @@ def _append(
         new_products = materialize(ingest.new_product_rows(captured, ids_in_use))
         check_ids_unused(new_products, ids_in_use)
         write("products", new_products)
-        write("price_history", ingest.new_history_rows(captured, new_products))
+        changes = ingest.new_history_rows(captured, new_products, count_rows(listings))
+        write("price_history", changes)
 
     side_by_side(listings.sparkSession, quarantine, extend)
     return outcomes

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.dates import MICROS_PER_DAY, day_of, micros_between
-from pricelens.operators.history import last_observed
+from pricelens.operators.history import last_observed, payable_prices
+from pricelens.operators.skew import salted_join
 from pricelens.operators.stock import STOCK_KEY, stock_readings
 from pricelens.operators.timeline import Timeline, following
 from pricelens.operators.watching import backtest_targets, watch_targets, watched_history
@@ -29,10 +30,15 @@ def best_time_to_buy(
     patience_days: int = 60,
     max_sellout_risk: float = 0.25,
 ) -> DataFrame:
-    """For each watched product and target, the ``advice`` as of the history's end, and its day."""
+    """For each watched product and target, the ``advice`` as of the history's end, and its day.
+
+    Later stock readings are left out, so that prices and stock describe the same moment. So are
+    prices that are not above zero, which are capture mistakes.
+    """
     targets = materialize(watch_targets(products, watchlist))
-    watched = materialize(watched_history(history, targets))
+    watched = materialize(watched_history(payable_prices(history), targets))
     now = last_observed(history)
+    availability = _availability(items.filter(F.col("fetched_at") <= now))
     days_above = micros_between("first_at", now) / MICROS_PER_DAY - F.col("hours_below") / 24
     days_to_sale = F.col("sale_cycle_days") - F.datediff(day_of(now), day_of("last_sale_at"))
 
@@ -43,9 +49,9 @@ def best_time_to_buy(
         F.col("advice").isin("wait_for_target", "buy_at_next_sale"), F.col("wait")
     )
     return (
-        targets.join(backtest_targets(watched, targets, history), ["product_id", "price_point"])
+        salted_join(targets, availability, ["name"], "left")
+        .join(backtest_targets(watched, targets, history), ["product_id", "price_point"])
         .join(_sale_cycles(watched), "product_id", "left")
-        .join(_availability(items), "name", "left")
         .withColumn("target_wait", if_bearable(F.try_divide(days_above, F.col("crossings"))))
         .withColumn("wait", F.coalesce("target_wait", if_bearable(days_to_sale)))
         .withColumn("sellout_risk", _sellout_risk(F.col("wait")))

@@ -22,8 +22,9 @@ from pricelens.operators.history import (
     recent_run_history,
 )
 from pricelens.operators.skew import salted_join
-from pricelens.operators.timeline import previous
+from pricelens.operators.timeline import newest, previous
 from pricelens.schemas import HISTORY_ORDER, PRICES
+from pricelens.sources.scratch import materialize
 
 
 def current_deals(
@@ -77,17 +78,18 @@ def price_changes(
     """Each product's current (``c_``) and previous (``p_``) prices within the newest runs.
 
     Unchanged prices aren't stored, so this misses a change that follows a stable spell. Pass
-    ``last_runs=None`` to get every product's most recent change, however old.
+    ``last_runs=None`` to get every product's most recent change, however old, passing over any
+    rows that change nothing.
     """
-    if last_runs is not None:
-        history = recent_run_history(history, runs, last_runs)
+    if last_runs is None:
+        # The last change led from the pair of prices seen second last to the pair seen last.
+        rows = newest(history, ["product_id", *PRICES], HISTORY_ORDER)
+    else:
+        rows = recent_run_history(history, runs, last_runs).distinct()
     newest_first = Window.partitionBy("product_id").orderBy(*map(F.desc, HISTORY_ORDER))
     # Spark keeps two rows per product and partition before this shuffle, so hot products are fine.
-    last_two = (
-        history.distinct()
-        .withColumn("recency", F.row_number().over(newest_first))
-        .filter(F.col("recency") <= 2)
-    )
+    ranked = rows.withColumn("recency", F.row_number().over(newest_first))
+    last_two = ranked.filter(F.col("recency") <= 2)
     states = [
         F.max(F.when(F.col("recency") == recency, F.col(column))).alias(f"{prefix}_{column}")
         for recency, prefix in enumerate("cp", 1)
@@ -123,8 +125,8 @@ def new_watchlist_hits(changes: DataFrame, watchlist: DataFrame) -> DataFrame:
     """The hits that ``run_changes`` brought about, leaving out those that held before."""
     was_below = effective_price("p_price", "p_sale_price") < F.col("price_point")
     return (
-        changes.withColumn("price", effective_price("c_price", "c_sale_price"))
-        .join(watchlist.distinct(), "name")
+        salted_join(materialize(changes), watchlist.distinct(), ["name"])
+        .withColumn("price", effective_price("c_price", "c_sale_price"))
         .filter((F.col("price") < F.col("price_point")) & ~F.coalesce(was_below, F.lit(False)))
         .select("product_id", "name", "link", "price", "price_point")
     )

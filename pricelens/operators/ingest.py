@@ -80,13 +80,13 @@ def new_product_rows(captured: DataFrame, ids_in_use: DataFrame) -> DataFrame:
     return assign_product_ids(firsts, ids_in_use).select(*SCHEMAS["products"].names)
 
 
-def new_history_rows(captured: DataFrame, new_products: DataFrame) -> DataFrame:
-    """The history rows for the stamped and captured listings that change something."""
+def new_history_rows(captured: DataFrame, new_products: DataFrame, max_rows: int) -> DataFrame:
+    """The history rows for those of up to ``max_rows`` captured listings that change something."""
     columns = SCHEMAS["price_history"].names
     appended = captured.filter(F.col("status").isin(*APPENDED))
     is_known = F.col("product_id").isNotNull()
     of_new_products = salted_join(
-        appended.filter(~is_known).drop("product_id"), new_products, ["name"]
+        appended.filter(~is_known).drop("product_id"), new_products, ["name"], max_rows=max_rows
     )
     return appended.filter(is_known).select(*columns).union(of_new_products.select(*columns))
 

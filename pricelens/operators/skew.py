@@ -11,6 +11,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +36,8 @@ _SLICES_AT_THRESHOLD = 16
 _MAX_SLICES = 65_536
 _SAMPLED_ROWS_PER_SLICE = 16
 
+_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def _split_above(spark: SparkSession) -> int:
     return int(spark.conf.get(SPLIT_ABOVE_SETTING, str(DEFAULT_SPLIT_ABOVE)))
@@ -65,6 +68,13 @@ def thin_out_copies(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(distinct, rows.schema)
 
 
+def count_rows(scan: DataFrame) -> int:
+    """The rows of a table, counted only the first time that they are asked for."""
+    if scan not in _row_counts:
+        _row_counts[scan] = scan.count()
+    return _row_counts[scan]
+
+
 def total_rows(*scans: DataFrame) -> int:
     """The rows of several tables together, counted in one job that reads no column."""
     return reduce(DataFrame.union, (scan.select() for scan in scans)).count()
@@ -80,7 +90,7 @@ def measure(rows: DataFrame, max_rows: int | None) -> tuple[DataFrame, int]:
         if max_rows <= _split_above(rows.sparkSession):
             return rows, max_rows
         rows = materialize(rows)
-    return rows, rows.count()
+    return rows, count_rows(rows)
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.dates import MICROS_PER_HOUR, day_of
 from pricelens.functions.money import effective_price
 from pricelens.operators.history import by_product, micros_held
-from pricelens.operators.skew import total_rows
+from pricelens.operators.skew import salted_join, total_rows
 from pricelens.operators.timeline import Timeline, following, previous, running_min, running_sum
 from pricelens.sources.scratch import materialize
 
@@ -14,7 +14,7 @@ from pricelens.sources.scratch import materialize
 def watch_targets(products: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Each watched product with each of its distinct price points."""
     targets = watchlist.dropna().distinct()
-    return products.join(targets, "name").select("product_id", "name", "price_point")
+    return salted_join(products, targets, ["name"]).select("product_id", "name", "price_point")
 
 
 def watchlist_backtest(products: DataFrame, history: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -28,19 +28,19 @@ def daily_watchlist_hits(listings: DataFrame, watchlist: DataFrame) -> DataFrame
 
     Like the backtest, this sweeps up each day's price levels rather than pair listings and targets.
     """
-    targets = watchlist.dropna().distinct()
+    targets = watchlist.dropna().withColumnRenamed("price_point", "level")
+    priced = listings.select("name", "observed_at", effective_price().alias("level")).dropna()
     levels = materialize(
-        listings.withColumn("level", effective_price())
-        .filter(F.col("level").isNotNull())
+        salted_join(priced, targets.select("name").distinct(), ["name"])
         .groupBy("name", day_of().alias("alert_date"), "level")
         .agg(F.min("observed_at").alias("first_at"))
-        .join(targets, "name", "left_semi")
     )
+    # The calendar bounds a name's days, so only its targets can be too many for one task.
+    days = levels.groupBy("name", "alert_date").agg(F.min("level").alias("lowest_price"))
     undercut = (
-        levels.groupBy("name", "alert_date")
-        .agg(F.min("level").alias("lowest_price"))
-        .join(targets.withColumnRenamed("price_point", "level"), "name")
+        salted_join(targets, days, ["name"])
         .filter(F.col("lowest_price") < F.col("level"))
+        .distinct()
     )
     # A target has no time, so it sorts before a price of the same level.
     swept = Timeline.of(

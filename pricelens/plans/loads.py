@@ -28,9 +28,9 @@ def match_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing stamped with the ID that the next run would get."""
-    _, stamped = ingest.register_run(
-        *tables(spark, data_dir, "runs", "listings"), MANUAL_RUN.username
-    )
+    runs, listings = tables(spark, data_dir, "runs", "listings")
+    run_id = Store.open(spark, data_dir).next_run_id()
+    _, stamped = ingest.register_run(runs, listings, MANUAL_RUN.username, run_id=run_id)
     return stamped
 
 

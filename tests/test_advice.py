@@ -9,7 +9,7 @@ from pricelens.operators.advice import best_time_to_buy
 from pricelens.operators.feed import feed_items
 from pricelens.plans import bargains, inputs
 from tests.support.compare import rows_of
-from tests.support.tables import at, frame, plain_result, write_tables
+from tests.support.tables import at, frame, plain_result, run_sql, write_tables
 
 START = at("2024-01-01")
 
@@ -21,10 +21,11 @@ def day(number: int) -> datetime.datetime:
 # Each product's (day, sale price) changes at a list price of 20, its target and its daily stock.
 MONTHLY_SALES = [(0, None), (20, 12), (25, None), (50, 12), (55, None), (80, 12), (85, None)]
 CASES = {
-    "no_price": ([], 15, []),
+    "no_price": ([(0, 0), (90, -5)], 15, []),
     "wait_for_restock": ([(0, 10)], 15, [3, 0]),
-    "buy_now": ([(0, None), (100, 10)], 15, [0, 3]),
-    "raise_target": ([(0, None)], 15, [3, 3]),
+    # It sells out only on the day after the history ends.
+    "buy_now": ([(0, None), (100, 10)], 15, [0, *[3] * 10, 0]),
+    "raise_target": ([(0, None), (99, 0)], 15, [3, 3]),
     "buy_before_sold_out": (MONTHLY_SALES, 15, [3, 0, 0, 3, 0, 3]),
     "wait_for_target": (MONTHLY_SALES, 15, [3, 3, 3]),
     "buy_at_next_sale": (MONTHLY_SALES, 5, []),
@@ -57,7 +58,8 @@ def test_each_situation_gets_its_advice_and_day(spark, tmp_path):
 def test_every_target_gets_advice_on_awkward_tables(slicing_spark, awkward_dir):
     advice = bargains.best_time_to_buy(slicing_spark, awkward_dir).toArrow()
     columns = ("product_id", "price_point", "crossings")
-    backtest = plain_result(awkward_dir, "watchlist_backtest")
+    payable = run_sql(awkward_dir, "FROM price_history WHERE coalesce(sale_price, price) > 0")
+    backtest = plain_result(awkward_dir, "watchlist_backtest", price_history=payable)
     assert rows_of(advice, *columns) == rows_of(backtest, *columns)
     assert set(advice["advice"].to_pylist()) <= set(CASES)
     assert all(0 <= risk <= 1 for risk in advice["sellout_risk"].drop_null().to_pylist())

@@ -3,7 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from pricelens.operators.deals import new_watchlist_hits
+from pricelens.operators.skew import SPLIT_ABOVE_SETTING
+from pricelens.operators.watching import watch_targets
 from pricelens.plans.registry import named_queries
 
 JVM_ONLY = [
@@ -55,3 +59,25 @@ def test_recent_runs_reach_the_scan_as_a_filter(plan_of):
 
 def test_an_indicator_reads_only_its_column(plan_of):
     assert "ReadSchema: struct<sale_price:decimal(12,2)>" in plan_of("percent_discounted")
+
+
+@pytest.mark.parametrize("name", ["parse_product_feed", "feed_field_drift"])
+def test_only_repeated_bodies_are_shuffled(plan_of, name):
+    plan = plan_of(name)
+    assert "BroadcastHashJoin LeftAnti" in plan and "SortMergeJoin" not in plan
+
+
+def test_a_hot_name_is_spread_over_the_tasks_of_the_watchlist_joins(slicing_spark):
+    session = slicing_spark.newSession()
+    session.conf.set(SPLIT_ABOVE_SETTING, "1000")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    products = session.range(30_000).selectExpr(
+        "id AS product_id", "string(if(id % 3 = 0, 0, id)) AS name", "'' AS link"
+    )
+    watchlist = products.select("name", F.lit(9).alias("price_point"))
+    prices = {"c_price": 10, "c_sale_price": 5, "p_price": 10, "p_sale_price": 10}
+    changes = products.withColumns({name: F.lit(price) for name, price in prices.items()})
+    for joined in (watch_targets(products, watchlist), new_watchlist_hits(changes, watchlist)):
+        shares = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(shares) == 30_000 and max(shares) < 7_000

@@ -99,6 +99,15 @@ def test_changes_come_from_the_last_two_runs_unless_that_is_lifted(products, pri
     assert flagged(1) == []
 
 
+def test_the_most_recent_change_passes_over_rows_that_change_nothing(spark):
+    prices = [(1, 30, None), (1, 45, 30), (1, 45, 30), (2, 10, None), (2, 10, None)]
+    rows = [(*row, run_id, DAYS[0], 1) for run_id, row in enumerate(prices)]
+    catalogue = frame(spark, "products", [(1, "Kilo", "", None, 0), (2, "Lima", "", None, 3)])
+    logged = frame(spark, "price_history", rows)
+    changes = deals.price_changes(catalogue, logged, frame(spark, "runs"), last_runs=None)
+    assert rows_of(deals.flag_price_gouging(changes), "name", "gouge_type") == [("Kilo", 1)]
+
+
 def test_indicators(prices):
     assert rows_of(indicators.kpi_bands(prices)) == [
         ("average_discount", 31, "orange"),
