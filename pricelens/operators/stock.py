@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.dates import (
+    MICROS_PER_DAY,
     MICROS_PER_HOUR,
     MICROS_PER_MINUTE,
     clock_micros,
@@ -14,9 +15,10 @@ from pricelens.operators.catalog import name_index
 from pricelens.operators.deals import current_deals
 from pricelens.operators.feed import STATUS_OK
 from pricelens.operators.history import latest_prices
-from pricelens.operators.skew import salted_join, total_rows
+from pricelens.operators.skew import salted_join
 from pricelens.operators.timeline import (
     Timeline,
+    following,
     last_known,
     newest,
     previous,
@@ -24,7 +26,7 @@ from pricelens.operators.timeline import (
     running_sum,
     spells,
 )
-from pricelens.schemas import ITEM_ORDER
+from pricelens.schemas import ITEM_ORDER, LOCAL_TIME, PRICES
 from pricelens.sources.scratch import materialize
 
 STOCK_KEY = ("location_id", "id")
@@ -105,49 +107,89 @@ def deals_in_stock(products: DataFrame, history: DataFrame, items: DataFrame) ->
 
 
 def feed_price_check(items: DataFrame, products: DataFrame, history: DataFrame) -> DataFrame:
-    """Compare each item's price with the list price that the store held when it was fetched.
+    """Compare each item's price with the list price that the store held when it was fetched."""
+    quotes = materialize(
+        items.select(F.col("title").alias("name"), *ITEM_ORDER, F.col("price").alias("feed_price"))
+    )
+    matched = materialize(salted_join(quotes, name_index(products), ["name"], "left").drop("name"))
+    is_known = F.col("product_id").isNotNull()
+    verdict = (
+        F.when(~is_known, "unknown_product")
+        .when(F.col("feed_price") == F.col("stored.price"), "same")
+        .when(F.col("feed_price") > F.col("stored.price"), "higher")
+        .when(F.col("feed_price") < F.col("stored.price"), "lower")
+        .otherwise("no_price")
+    )
+    return (
+        with_stored_prices(matched.filter(is_known), history)
+        .unionByName(matched.filter(~is_known).distinct(), allowMissingColumns=True)
+        .select(
+            "request_id",
+            "position",
+            "product_id",
+            "feed_price",
+            F.col("stored.price").alias("stored_price"),
+            verdict.alias("verdict"),
+        )
+    )
 
-    Items and history rows share one timeline per product, so this as-of join forms no pairs.
+
+def sell_through(items: DataFrame, product_items: DataFrame, history: DataFrame) -> DataFrame:
+    """Per product, on sale and not, the units that one location sells in a day.
+
+    That is measured between consecutive readings of an item at a location. An interval tells
+    nothing if it starts sold out or the stock rises in it, and is left out.
     """
-    quotes = materialize(items.select(F.col("title").alias("name"), *ITEM_ORDER, "price"))
-    matched = salted_join(quotes, name_index(products), ["name"], "left")
-    # Unknown titles gather under one key, which is sliced like any hot key and never has a price.
-    asked = matched.select(
-        F.col("product_id").isNotNull().alias("is_known"),
-        F.coalesce("product_id", F.lit(0)).alias("product_id"),
-        F.col("fetched_at").alias("moment"),
-        F.lit(True).alias("is_item"),
-        F.col("request_id").alias("batch"),
-        F.col("position").cast("bigint").alias("place"),
-        "price",
+    readings = Timeline.of(materialize(stock_readings(items)), STOCK_KEY, ITEM_ORDER)
+    sold = F.col("quantity") - F.greatest("after.quantity", F.lit(0))
+    micros = micros_between("fetched_at", "after.fetched_at")
+    is_telling = (F.col("quantity") > 0) & (F.col("quantity") >= F.col("after.quantity"))
+    intervals = materialize(
+        readings.compute(after=following("quantity", "fetched_at"))
+        .rows.filter(is_telling & (micros > 0))
+        .select("id", *ITEM_ORDER, sold.alias("sold"), micros.alias("micros"))
+    )
+    owners = product_items.withColumnRenamed("item_id", "id").dropna().distinct()
+    sales = materialize(salted_join(intervals, owners, ["id"]))
+    days = F.sum(F.col("micros").cast("decimal(28,0)")).cast("double") / MICROS_PER_DAY
+    return (
+        with_stored_prices(sales, history)
+        .groupBy("product_id", F.col("stored.sale_price").isNotNull().alias("on_sale"))
+        .agg(
+            F.count("*").alias("intervals"),
+            F.sum("sold").alias("units_sold"),
+            days.alias("location_days"),
+        )
+        .withColumn("units_per_day", F.col("units_sold") / F.col("location_days"))
     )
+
+
+def with_stored_prices(items: DataFrame, history: DataFrame) -> DataFrame:
+    """Each distinct item with the prices that were ``stored`` for its product when it was fetched.
+
+    Items and history rows share one timeline per product, so this as-of join forms no pairs.
+    ``items`` is read several times, and should be a written table.
+    """
+    wanted = items.select("product_id").distinct()
+    first_fetch = items.agg(F.min("fetched_at").cast("string")).first()[0]
     # Of the rows from before the first fetch, only each product's last can matter.
-    is_earlier = F.col("observed_at") < quotes.agg(F.min("fetched_at")).scalar()
-    relevant = latest_prices(history.filter(is_earlier)).unionByName(history.filter(~is_earlier))
-    logged = relevant.select(
-        F.lit(True), "product_id", "observed_at", F.lit(False), "run_id", "seq", "price"
-    )
-    is_logged = ~F.col("is_item")
-    timeline = Timeline.of(
-        asked.union(logged),
-        ["is_known", "product_id"],
-        ["moment", "is_item", "batch", "place"],
-        max_rows=total_rows(quotes, history),
-    ).compute(stored=last_known(F.when(is_logged, F.struct("price"))))
-    verdict = (
-        F.when(~F.col("is_known"), "unknown_product")
-        .when(F.col("price") == F.col("stored.price"), "same")
-        .when(F.col("price") > F.col("stored.price"), "higher")
-        .when(F.col("price") < F.col("stored.price"), "lower")
-        .otherwise("no_price")
+    is_earlier = F.col("observed_at") < F.lit(first_fetch).cast(LOCAL_TIME)
+    opening = materialize(latest_prices(history.filter(is_earlier)).join(wanted, "product_id"))
+    logged = opening.unionByName(history.filter(~is_earlier)).select(
+        "product_id",
+        F.col("observed_at").alias("fetched_at"),
+        "run_id",
+        "seq",
+        F.struct(*PRICES).alias("logged"),
     )
-    return timeline.rows.filter("is_item").select(
-        F.col("batch").alias("request_id"),
-        F.col("place").cast("int").alias("position"),
-        F.when(F.col("is_known"), F.col("product_id")).alias("product_id"),
-        F.col("price").alias("feed_price"),
-        F.col("stored.price").alias("stored_price"),
-        verdict.alias("verdict"),
+    # A history row has no request, so it sorts before the items of the same instant.
+    both = items.unionByName(logged, allowMissingColumns=True)
+    return (
+        Timeline.of(both, ["product_id"], [*ITEM_ORDER, "run_id", "seq"])
+        .join(wanted, "left_semi")
+        .compute(stored=last_known(F.col("logged")))
+        .rows.filter(F.col("logged").isNull())
+        .select(*items.columns, "stored")
     )
 
 

@@ -56,6 +56,12 @@ def feed_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.feed_price_check(_items(spark, data_dir), products, history)
 
 
+def sell_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each product sells, on sale and at list price, going by its falling stock."""
+    product_items, history = tables(spark, data_dir, "product_items", "price_history")
+    return stock.sell_through(_items(spark, data_dir), product_items, history)
+
+
 def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per location and day, how fully the service answered what it was asked."""
     return feed.feed_coverage(table(spark, data_dir, "feed_responses"))

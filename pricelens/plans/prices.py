@@ -5,8 +5,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.operators import history
-from pricelens.plans.inputs import table, tables
+from pricelens.operators import history, per_litre
+from pricelens.plans.inputs import products_and_prices, table, tables
 from pricelens.sources.scratch import scratch_path
 from pricelens.sources.store import Store
 from pricelens.sources.tables import write_table
@@ -67,3 +67,8 @@ def weekly_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_range_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's current price beside its lowest, highest and average one."""
     return history.price_range_summary(table(spark, data_dir, "price_history"))
+
+
+def unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's current price per litre, and how that compares with its category."""
+    return per_litre.unit_prices(*products_and_prices(spark, data_dir))

@@ -113,6 +113,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
             (page_id, draw.url(), draw.page(), draw.recent_time()) for page_id in range(40)
         ],
         "feed_responses": draw.with_copies(draw.response(request_id) for request_id in range(250)),
+        "product_items": draw.with_copies(
+            (draw.skewed(range(28)), draw.choice([1, 2, 3, 4, 9, None])) for _ in range(30)
+        ),
     }
 
 
