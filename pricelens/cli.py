@@ -10,17 +10,19 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricelens.functions.money import DEAL_THRESHOLD
 from pricelens.jobs import loading, maintenance, reporting, syncing, upserts
 from pricelens.operators import history
 from pricelens.operators.ingest import DEFAULT_CONTEXT
-from pricelens.operators.messages import MAX_LINES_PER_MESSAGE
 from pricelens.plans.registry import named_queries
 from pricelens.session import build_session
+from pricelens.sources.archive import Archive
 from pricelens.sources.database import Database
 from pricelens.sources.scratch import scratch_scope
 from pricelens.sources.store import Store
+from pricelens.sources.table_folder import TableFolder
 from pricelens.sources.tables import read_table, write_table
 from pricelens.streaming import feed, listings, pages
 
@@ -63,10 +65,13 @@ _OPTIONS = {
         "help": "percent a deal must exceed",
     },
     "--last-runs": {"type": int, "default": 2, "help": "runs to look for changes in; 0 for all"},
-    "--lines-per-message": {"type": int, "default": MAX_LINES_PER_MESSAGE},
+    "--lines-per-message": {"type": int, "default": None, "help": "split longer messages"},
     "--as-of": {"type": datetime.date.fromisoformat, "help": "the day on which the charts end"},
     "--product-ids": {"type": int, "nargs": "+", "default": None, "help": "by default all"},
-    "--url": {"help": "JDBC address of the database"},
+    "--runs": {"type": int, "nargs": "+", "help": "IDs of the runs to undo"},
+    "--archive": {"help": "folder of archived history rows; made if it is missing"},
+    "--retention-days": {"type": int, "help": "days for which the store still tells all prices"},
+    "--url": {"help": "JDBC address of the database, or a folder of Parquet tables"},
     "--settings": {
         "type": Path,
         "default": None,
@@ -161,6 +166,13 @@ def import_database(spark: SparkSession, args: Arguments) -> None:
     syncing.import_database(_database(spark, args), Store(spark, args.store))
 
 
+@_command("--url", "--settings", "--store", "--listings", *_RUN)
+def adopt_database(spark: SparkSession, args: Arguments) -> None:
+    """Build a new store from a database, load listings, and append that run to the database."""
+    batch = _input(spark, args.listings, "listings")
+    syncing.adopt_database(_database(spark, args), Store(spark, args.store), batch, _run(args))
+
+
 @_command("--store", "--url", "--settings", "--only-run")
 def export_database(spark: SparkSession, args: Arguments) -> None:
     """Copy the store, or one of its runs, into a relational database."""
@@ -198,6 +210,20 @@ def merge_late(spark: SparkSession, args: Arguments) -> None:
     )
 
 
+@_command("--store", "--target", "--runs")
+def retract(spark: SparkSession, args: Arguments) -> None:
+    """Copy the store as it would be without some of its runs."""
+    source, target = Store.open(spark, args.store), Store(spark, args.target)
+    maintenance.retract_runs(source, target, F.col("run_id").isin(args.runs))
+
+
+@_command("--store", "--target", "--archive", "--retention-days")
+def archive(spark: SparkSession, args: Arguments) -> None:
+    """Copy the store without its old history rows, and add those to an archive."""
+    source, target = Store.open(spark, args.store), Store(spark, args.target)
+    maintenance.archive_history(source, target, Archive(spark, args.archive), args.retention_days)
+
+
 @_command("--store", "--listings", "--location")
 def update_prices(spark: SparkSession, args: Arguments) -> None:
     """Merge listings into the table of current prices."""
@@ -234,8 +260,12 @@ def stream_alerts(spark: SparkSession, args: Arguments) -> None:
 
 @_command("--name", "--data", "--output")
 def query(spark: SparkSession, args: Arguments) -> None:
-    """Run a named query, write its rows and show the first few."""
-    write_table(named_queries()[args.name](spark, args.data), args.output).show()
+    """Run a named query, write its rows and any report, and show the first few rows."""
+    function = named_queries()[args.name]
+    if "output" in inspect.signature(function).parameters:
+        function(spark, args.data, output=args.output).show()
+    else:
+        write_table(function(spark, args.data), args.output).show()
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -281,6 +311,8 @@ def _message_settings(args: Arguments) -> tuple[datetime.datetime, reporting.Mes
     return args.clock or datetime.datetime.now(), options
 
 
-def _database(spark: SparkSession, args: Arguments) -> Database:
+def _database(spark: SparkSession, args: Arguments) -> syncing.External:
+    if not args.url.startswith("jdbc:"):
+        return TableFolder(spark, args.url)
     settings = json.loads(args.settings.read_text()) if args.settings else {}
     return Database(spark, args.url, **settings)

@@ -7,12 +7,14 @@ once it is there, the copy is complete and readers and loads can be pointed at i
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from pricelens.jobs.loading import Run
 from pricelens.operators import repair
 from pricelens.operators.ingest import register_run
 from pricelens.schemas import STORE_TABLES
+from pricelens.sources.archive import Archive
 from pricelens.sources.parallel import side_by_side
 from pricelens.sources.scratch import materialize
 from pricelens.sources.store import Store
@@ -63,6 +65,38 @@ def merge_late_listings(source: Store, target: Store, listings: DataFrame, run:
     return Splice(run_id, affected)
 
 
+def retract_runs(source: Store, target: Store, which: Column) -> None:
+    """Undo the runs whose row in ``runs`` meets the condition ``which``.
+
+    What is taken out of the three tables is written to the folder ``retracted`` in the copy.
+    """
+    runs, products, history = map(source.read, ("runs", "products", "price_history"))
+    is_removed = F.col("is_removed")
+    runs = runs.withColumn("is_removed", F.coalesce(which, F.lit(False)))
+    run_ids = runs.filter(is_removed).select("run_id")
+    history = materialize(repair.retract_history(history, run_ids))
+    products = materialize(repair.retract_products(products, history.filter(~is_removed), run_ids))
+
+    judged = {"runs": runs, "products": products, "price_history": history}
+    aside = Store(target.spark, f"{target.location}/retracted")
+    removed = ((table, rows.filter(is_removed)) for table, rows in judged.items())
+    side_by_side(source.spark, *(partial(aside.write_settled, *each) for each in removed))
+    _rewrite(source, target, **{table: rows.filter(~is_removed) for table, rows in judged.items()})
+
+
+def archive_history(source: Store, target: Store, archive: Archive, retention_days: int) -> None:
+    """Move the history rows that no price of the last ``retention_days`` depends on to ``archive``.
+
+    The archive is extended first, by the rows that it lacks. So a pass that stopped at any point,
+    or that ended, can be run again into another ``target`` without losing or doubling a row.
+    """
+    if retention_days < 0:
+        raise ValueError("retention_days must not be negative")
+    live, superseded = repair.split_by_age(source.read("price_history"), retention_days)
+    archive.extend(repair.without_rows_of(superseded, archive.read()))
+    _rewrite(source, target, price_history=live)
+
+
 def _rewrite(source: Store, target: Store, **corrected: DataFrame) -> None:
     kept = {
         table: source.read(table) for table in (*STORE_TABLES, "quarantine") if source.has(table)

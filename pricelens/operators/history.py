@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.dates import day_of, micros_between, week_of
 from pricelens.functions.money import effective_price, float_discount, rounded_discount
 from pricelens.functions.text import money_label
-from pricelens.operators.timeline import Timeline, following, newest, row_number
+from pricelens.operators.timeline import Timeline, following, newest, number_rows, row_number
 from pricelens.schemas import HISTORY_ORDER, PRICES
 
 
@@ -18,6 +18,15 @@ def by_product(history: DataFrame, max_rows: int | None = None) -> Timeline:
     return Timeline.of(history, ["product_id"], HISTORY_ORDER, max_rows)
 
 
+def with_derived_seq(history: DataFrame) -> DataFrame:
+    """Number the rows of each run, for a history that was kept without ``seq``.
+
+    The numbers depend on the values of the run's own rows alone, so they are the same for any row
+    order and stay as they are when further runs are added. Equal rows all stay.
+    """
+    return number_rows(history, ["observed_at", "product_id", *PRICES], "seq", within=["run_id"])
+
+
 def last_observed(rows: DataFrame) -> Column:
     """The end of a table's time span, which stands in for "now" so that no result reads a clock."""
     return rows.agg(F.max("observed_at")).scalar()

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.functions.dates import day_of
 from pricelens.functions.money import prices_differ
 from pricelens.operators.catalog import name_index
 from pricelens.operators.history import by_product
 from pricelens.operators.skew import salted_join
 from pricelens.operators.timeline import Timeline, previous
-from pricelens.schemas import HISTORY_ORDER, PRICES
+from pricelens.schemas import HISTORY_ORDER, LOCAL_TIME, PRICES
+from pricelens.sources.scratch import materialize
 
 
 def compact_history(history: DataFrame) -> DataFrame:
@@ -84,6 +86,66 @@ def splice_history(history: DataFrame, late_rows: DataFrame, affected: DataFrame
     return untouched.unionByName(_changes_only(merged))
 
 
+def retract_history(history: DataFrame, run_ids: DataFrame) -> DataFrame:
+    """The distinct rows, with ``is_removed`` for those that go when these runs are undone.
+
+    That also covers a row which only put back the prices that such a run had changed.
+    """
+    marks = run_ids.select("run_id", F.lit(True).alias("is_removed"))
+    marked = materialize(salted_join(history, marks, ["run_id"], "left"))
+    is_retracted = F.col("is_removed").isNotNull()
+    others = (
+        by_product(marked)
+        .compute(before=previous("is_removed"))
+        .filter(~is_retracted)
+        .compute(standing=previous(*PRICES))
+        .rows
+    )
+    is_needless = F.col("standing").isNotNull() & ~prices_differ("standing")
+    judged = others.withColumn("is_removed", F.col("before.is_removed").isNotNull() & is_needless)
+    return judged.select(*marked.columns).union(marked.filter(is_retracted).distinct())
+
+
+def retract_products(products: DataFrame, remaining: DataFrame, run_ids: DataFrame) -> DataFrame:
+    """Move these runs' new products to their first remaining run, or else mark ``is_removed``."""
+    marks = run_ids.select(F.col("run_id").alias("first_run_id"), F.lit(True).alias("is_affected"))
+    first_runs = remaining.groupBy("product_id").agg(F.min("run_id").alias("next_run_id"))
+    is_affected = F.col("is_affected").isNotNull()
+    moved = F.coalesce(F.when(is_affected, F.col("next_run_id")), "first_run_id")
+    return (
+        salted_join(products, marks, ["first_run_id"], "left")
+        .join(first_runs, "product_id", "left")
+        .withColumn("first_run_id", moved)
+        .withColumn("is_removed", is_affected & F.col("next_run_id").isNull())
+        .select(*products.columns, "is_removed")
+    )
+
+
+def split_by_age(history: DataFrame, retention_days: int) -> tuple[DataFrame, DataFrame]:
+    """The rows needed to tell all prices of the last ``retention_days`` whole days, and the others.
+
+    A product's last row from before those days is needed, however old it is. Copies stay together.
+    """
+    last_day = history.agg(F.max(day_of()).cast("string")).first()[0]
+    boundary = F.date_sub(F.lit(last_day).cast("date"), retention_days).cast(LOCAL_TIME)
+    is_old = F.col("observed_at") < boundary
+    position = F.struct(*HISTORY_ORDER)
+    old = history.filter(is_old)
+    lasts = old.groupBy("product_id").agg(F.max(position).alias("last"))
+    is_last = (position == F.col("last")).alias("is_last")
+    judged = materialize(salted_join(old, lasts, ["product_id"]).select(*history.columns, is_last))
+    needed, superseded = (
+        judged.filter(F.col("is_last") == flag).drop("is_last") for flag in (True, False)
+    )
+    return history.filter(~is_old).union(needed), superseded
+
+
+def without_rows_of(history: DataFrame, other: DataFrame) -> DataFrame:
+    """The history rows of which ``other`` has no copy."""
+    key = ["run_id", "seq"]
+    return salted_join(history, other.select(*key).distinct(), key, "left_anti")
+
+
 def _changes_only(timeline: Timeline) -> DataFrame:
     steps = timeline.compute(before=previous(*PRICES)).rows
     return steps.filter(F.col("before").isNull() | prices_differ("before")).drop("before")

@@ -226,12 +226,14 @@ class Timeline:
         )
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number a whole table from 1 by ``order``, slice by slice. Tied rows each get a number."""
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Number a table, or each key ``within`` it, from 1 by ``order``. Ties each get a number."""
     tagged = materialize(
         rows.withColumns({"_table": F.lit(0), "_tie": F.monotonically_increasing_id()})
     )
-    timeline = Timeline.of(tagged, ["_table"], [*order, "_tie"], may_hold_copies=False)
+    timeline = Timeline.of(tagged, within or ["_table"], [*order, "_tie"], may_hold_copies=False)
     return timeline.compute(**{name: row_number()}).rows.drop("_table", "_tie")
 
 

@@ -9,10 +9,13 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from pricelens.jobs import syncing
+from pricelens.jobs.loading import Run
 from pricelens.sources import files, scratch
 from pricelens.sources.embedded_database import embedded_database
 from pricelens.sources.keyed_table import REMOVED, KeyedTable
 from pricelens.sources.parallel import side_by_side
+from pricelens.sources.store import Store
 from pricelens.sources.tables import write_table
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import frame
@@ -125,3 +128,29 @@ def test_rows_that_a_retried_task_inserted_twice_do_not_stay(spark, monkeypatch)
     with embedded_database(spark) as database:
         database.create("runs", runs)
         assert_same_rows(database.read("runs"), runs)
+
+
+def test_a_price_table_without_seq_is_imported_and_extended(spark, tmp_path):
+    logged = [(1, 5, 4, 1, "2024-01-01", 0), *[(1, 5, None, 1, "2024-01-01", 0)] * 2]
+    listings = frame(spark, "listings", [("Gin", "", None, 6, None, "2024-01-02", 77)])
+    store = Store(spark, str(tmp_path))
+    with embedded_database(spark) as database:
+        database.create("runs", frame(spark, "runs", [(1, "ann", "")]))
+        database.create("products", frame(spark, "products", [(1, "Gin", "", None, 1)]))
+        database.create("price_history", frame(spark, "price_history", logged).drop("seq"))
+        syncing.adopt_database(database, store, listings, Run("bob"), syncing.RUN_TABLES)
+        assert_same_rows(database.read("price_history"), store.read("price_history").drop("seq"))
+    stored = rows_of(store.read("price_history"), "run_id", "seq", "sale_price")
+    assert stored == [(1, 1, None), (1, 2, None), (1, 3, 4), (2, 77, None)]
+
+
+def test_a_large_run_and_far_apart_positions_are_read_in_even_shares(spark):
+    rows = [(n, 5, None, n // 10, "2024-01-01", n % 10) for n in range(400)]
+    rows += [(7, 5, None, 40, "2024-01-02", (n // 20) * 10**8 + n % 20) for n in range(400)]
+    history = frame(spark, "price_history", rows)
+    with embedded_database(spark) as database:
+        database.create("price_history", history)
+        found = database.read("price_history")
+        assert_same_rows(found, history)
+        shares = rows_of(found.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(shares) <= (1.7 * len(rows) / database.connections,)
