@@ -37,7 +37,7 @@ class JaccardJoin:
 
     A text of fewer words is one shingle, and a long one is used whole. A null or empty text has no
     shingles and no links. Rows without an ID are left out. Rows that share an ID are one document,
-    with the greatest of their texts. Without documents there are no rows. Other columns are ignored.
+    with the greatest of their texts. An empty table gives no rows. Other columns are ignored.
     """
 
     def __init__(

@@ -94,7 +94,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, unchanged, in which one language reaches ``min_score``.
+    """The rows of ``docs``, unchanged, in which one language scores above ``min_score``.
 
     Texts that are null or have no letter always go. A model that has learned nothing rejects no
     others. Each row is judged by itself, whatever its ID.
@@ -102,7 +102,7 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float =
     if model.network is None:
         return docs.filter(text_or_empty().rlike(_LETTER))
     score = predicted_language(model, F.col("text"))["score"]
-    return use_all_cores(docs, "doc_id").filter(score >= min_score if min_score > 0 else score > 0)
+    return use_all_cores(docs, "doc_id").filter(score > min_score)
 
 
 def _predict(model: LanguageModel, rows: pa.RecordBatch) -> pa.StructArray:

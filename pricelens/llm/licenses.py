@@ -5,7 +5,9 @@ the known licence sentences. That leaves a short sequence of identifiers, on whi
 decide. Each document is scanned where it is read, and nothing is shuffled.
 """
 
+from collections.abc import Iterable
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,14 +36,12 @@ def scan_licenses(docs: DataFrame, catalog: Catalog | None = None) -> DataFrame:
     An empty table gives no rows. Other columns are ignored.
     """
     catalog = catalog or default_catalog()
-
-    def is_legal(text: Column) -> Column:
-        return reduce(Column.__or__, (text.contains(word) for word in catalog.keywords))
-
-    # Keywords may be wrapped over lines too, so a text is sifted by their longest single words.
-    hints = {max(keyword.split(), key=len) for keyword in catalog.keywords}
-    may_be_legal = reduce(Column.__or__, (F.col("text").contains(word) for word in sorted(hints)))
-    sentences = F.filter(F.transform(F.split("text", _SENTENCE_END), _normalize), is_legal)
+    # A keyword may be wrapped over lines, so raw text is sifted by its longest single word.
+    hints = sorted({max(keyword.split(), key=len) for keyword in catalog.keywords})
+    sifted = F.filter(F.split("text", _SENTENCE_END), lambda raw: _mentions(raw, hints))
+    normalized = F.transform(sifted, _normalize)
+    sentences = F.filter(normalized, lambda sentence: _mentions(sentence, catalog.keywords))
+    may_be_legal = _mentions(F.col("text"), hints)
     identifiers = F.flatten(F.transform(sentences, lambda sentence: _identify(sentence, catalog)))
     ranks = {rule.license: TERMS.index(rule.terms) for rule in catalog.rules}
     rank_of = F.map_from_arrays(F.lit(list(ranks)), F.lit(list(ranks.values())))
@@ -60,6 +60,10 @@ def scan_licenses(docs: DataFrame, catalog: Catalog | None = None) -> DataFrame:
     )
 
 
+def _mentions(text: Column, words: Iterable[str]) -> Column:
+    return reduce(or_, map(text.contains, words))
+
+
 def _normalize(sentence: Column) -> Column:
     """Drop punctuation, comment marks, line breaks and the British spelling."""
     words = F.trim(F.regexp_replace(sentence, "[^a-z0-9]+", " "))

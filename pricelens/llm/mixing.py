@@ -75,8 +75,8 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """One row per drawn copy, in one random order over all partitions, given ``source_rates``.
 
     Returns the whole input row as the struct ``document``, so that no column can clash, and
-    ``copy_no`` (from 1), ``n_copies``, ``target_weight``, ``rate`` and ``shuffle_key``, by which the
-    rows ascend. The copies of a document are scattered independently.
+    ``copy_no`` (from 1), ``n_copies``, ``target_weight``, ``rate`` and ``shuffle_key``, by which
+    the rows ascend. The copies of a document are scattered independently.
 
     A null source is a source of its own. Null, empty and long texts are drawn like any other.
     Rows that share an ID get the same draws, and a row without an ID draws by its text. An empty

@@ -35,11 +35,13 @@ chances AS (
         doc_id,
         held_out,
         one.n IS NOT NULL AS is_known,
-        (coalesce(one.n, 0) + 0.1)
-            / (SELECT coalesce(sum(n), 0) + 0.1 * (count(*) + 1) FROM unigrams) AS p1,
+        (coalesce(one.n, 0) + 0.1) / total AS p1,
         p1 + 0.5 * (coalesce(two.n, 0) - coalesce(near.n, 0) * p1) / (coalesce(near.n, 0) + 20) AS p2,
         p2 + 0.5 * (coalesce(three.n, 0) - coalesce(far.n, 0) * p2) / (coalesce(far.n, 0) + 20) AS p3
-    FROM tokens t
+    FROM (
+        SELECT *, (SELECT coalesce(sum(n), 0) + 0.1 * (count(*) + 1) FROM unigrams) AS total
+        FROM tokens
+    ) t
     LEFT JOIN unigrams one ON one.c = t.c
     LEFT JOIN unigrams near ON near.c = t.b
     LEFT JOIN bigrams two ON two.b = t.b AND two.c = t.c

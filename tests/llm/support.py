@@ -42,7 +42,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 5) -
 def odd_rows(first_id: int = 10_000) -> list[tuple]:
     """Null, empty, blank, non-ASCII and very long texts, a row twice, an ID twice and no ID."""
     long_text = " ".join(prose(random.Random(1), 30_000))
-    texts = [None, "", " \t\r\n", "one", "Ünï ÇÖDE x 日本語 🙂\x0b\x0cend\x1f\x00 ", long_text]
+    unusual = "Ünï ÇÖDE\u00a0x 日本語 🙂\x0b\x0cend\x1f\x00 "
+    texts = [None, "", " \t\r\n", "one", unusual, long_text]
     rows = list(enumerate(texts, first_id))
     twice = (first_id + 10, "a row that comes twice")
     shared_id = [(first_id + 11, "the lesser text"), (first_id + 11, "the more recent text")]

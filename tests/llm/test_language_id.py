@@ -25,7 +25,8 @@ def speak(language: str, words: int, seed: int = 0) -> str:
 
 @pytest.fixture(scope="module")
 def labelled(spark):
-    rows = [(n, speak(lang, 60, n), lang) for n, lang in enumerate([*SYLLABLES] * 30 + ["xa"] * 200)]
+    languages = [*SYLLABLES] * 30 + ["xa"] * 200
+    rows = [(n, speak(language, 60, n), language) for n, language in enumerate(languages)]
     return documents(spark, [*rows, *odd_rows(), (900, None, "xa"), (901, "123", "xd")])
 
 
@@ -86,7 +87,8 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
 def test_texts_without_a_main_language_are_dropped(spark, model):
     babel = " ".join([speak("xa", 180), speak("xb", 130), speak("xc", 100)])
     clean = speak("xb", 40)
-    docs = documents(spark, [(1, clean), (1, clean), (None, clean), (2, babel), (3, None), (4, "7")])
+    rows = [(1, clean), (1, clean), (None, clean), (2, babel), (3, None), (4, "7")]
+    docs = documents(spark, rows)
     kept = drop_unidentified(docs, model)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id") == [(None,), (1,), (1,)]

@@ -18,9 +18,9 @@ BSD = """/* Copyright (c) 2020 Nobody Inc. All rights reserved.
 ENDORSEMENT = """ * 3. The name of the author may not be used to endorse or promote products
  *    derived from this software without specific prior written permission.
 """
-ADVERTISING = " * All advertising materials mentioning features or use of this software must say so.\n"
-MIT_GRANT = "# Permission is hereby granted, free of charge, to any\n# person obtaining a copy of it.\n"
-MIT_CONDITION = "The above copyright notice and this permission notice shall be included in all copies."
+ADVERTISING = " * All advertising materials mentioning features or use of this software say so.\n"
+MIT_GRANT = "# Permission is hereby granted, free of charge, to any\n# person obtaining a copy.\n"
+MIT_CONDITION = "The copyright notice and this permission notice shall be included in all copies."
 
 UNKNOWN, ALL_RIGHTS = "LicenseRef-Unknown", "LicenseRef-All-Rights-Reserved"
 CASES = [
@@ -35,9 +35,9 @@ CASES = [
         ["CC-BY-NC-SA-3.0"],
         "non_commercial",
     ),
-    ("It is licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"], "copyleft"),
+    ("Licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"], "copyleft"),
     (
-        "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public\n"
+        "Redistribute it and/or modify it under the terms of the GNU Lesser General Public\n"
         "License as published by the Free Software Foundation; either version 2.1 of the License,\n"
         "or (at your option) any later version.",
         ["LGPL-2.1-or-later"],
@@ -82,7 +82,8 @@ def test_the_sentences_are_given_as_evidence(findings):
 
 def test_a_catalogue_of_ones_own(spark):
     sentences = {"staff": "for staff only", "share": "do not share"}
-    catalog = Catalog(("staff", "share"), sentences, (Rule("House", RESERVED, ("staff", "share?")),))
+    rule = Rule("House", RESERVED, ("staff", "share?"))
+    catalog = Catalog(("staff", "share"), sentences, (rule,))
     docs = documents(spark, [(1, "For STAFF only! Do not share."), (2, "Do not share.")])
     found = by_id(scan_licenses(docs, catalog))
     assert (found[1]["licenses"], found[2]["licenses"]) == (["House"], [])

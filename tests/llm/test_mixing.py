@@ -26,7 +26,8 @@ def test_the_quantile_inverts_the_distribution(spark):
             total += math.exp(count * math.log(mean) - mean - math.lgamma(count + 1))
         return count
 
-    cases = [(u, mean) for u in (1e-9, 0.3, 0.5, 0.9, 1 - 1e-9) for mean in (0.01, 1.0, 7.5, 2000.0)]
+    chances = (1e-9, 0.3, 0.5, 0.9, 1 - 1e-9)
+    cases = [(chance, mean) for chance in chances for mean in (0.01, 1.0, 7.5, 2000.0)]
     table = spark.createDataFrame([*cases, (0.999, 0.0)], "chance double, mean double")
     counts = table.withColumn("n", poisson_quantile(F.col("chance"), F.col("mean")))
     assert {*rows_of(counts)} == {*((*case, quantile(*case)) for case in cases), (0.999, 0, 0)}

@@ -35,7 +35,8 @@ def counts_of(row: dict) -> list[int]:
 @pytest.mark.parametrize("rule", RULES)
 def test_attribution_equals_brute_force(spark, byte_pairs, tokenizer, rule):
     rng, rows = random.Random(0), []
-    fragments = [" international", "ization", "é", "日本", "🙂", " ", "\n\n", "42", "'s", "<|endoftext|>"]
+    fragments = [" international", "ization", "é", "日本", "🙂"]
+    fragments += [" ", "\n\n", "42", "'s", "<|endoftext|>"]
     for doc_id in range(200):
         text = "".join(rng.choices(fragments, k=rng.randrange(12)))
         edges = sorted(rng.choices(range(len(text) + 1), k=rng.randrange(12)))
