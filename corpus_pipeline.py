@@ -24,7 +24,7 @@ from pricelens.sources.scratch import discard, scratch_scope
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from ``lang``, and drop texts of which no language has half.
+    """Learn the languages from ``lang``, and drop texts in which no language has a majority.
 
     Texts without a letter go too; if no row has a label, only they do. Rows with a null label, or
     a null or repeated ID, are judged like any other.
