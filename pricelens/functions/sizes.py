@@ -10,7 +10,7 @@ _MILLILITRES = {"ml": 1.0, "cl": 10.0, "l": 1000.0, "oz": 29.5735}
 
 
 def measure_pattern(*units: str) -> str:
-    """Matches a number, as group 1, before one of ``units``, as group 2, that stand on their own."""
+    """Matches a number (group 1) and one of ``units`` (group 2) that stand on their own."""
     return rf"(?i)(?<![a-z0-9.])([0-9]++(?:\.[0-9]++)?) *+({'|'.join(units)})(?![a-z0-9])"
 
 

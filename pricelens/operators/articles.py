@@ -1,8 +1,8 @@
 """Take product names apart, and find those that may spell one article.
 
 A name's figures say which variant it is: volume, pack count, age, and others such as the vintage.
-These must agree exactly, in whatever unit they are written. Its words may come in any order, and may
-be misspelt or abbreviated as far as their length allows, so "VS" is never taken for "XO".
+These must agree exactly, in whatever unit they are written. Its words may come in any order, and
+may be misspelt or abbreviated as far as their length allows, so "VS" is never taken for "XO".
 """
 
 from pyspark.sql import Column, DataFrame
