@@ -55,10 +55,12 @@ def publish_messages(
     """Write and return the ``digest_entries``, and from them the digest and the alert."""
     entries = write_table(digest_entries(store, options), f"{output}/digest_entries")
     hits = entries.filter(F.col("section") == messages.WATCHLIST)
+    # The alert's lines are among the digest's, so one check does for both.
+    messages.check_lengths(entries, options.lines_per_message)
     side_by_side(
         store.spark,
-        lambda: publish_digest(entries, output, clock, options),
-        lambda: publish_alert(hits, output, options),
+        lambda: _write_digest(entries, output, clock, options),
+        lambda: _write_alert(hits, output, options),
     )
     return entries
 
@@ -82,16 +84,16 @@ def publish_digest(
     options: MessageOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Write the ``digest`` table. There is always a digest, even with nothing to list."""
-    digest = messages.digest(entries, clock, options.dev, options.lines_per_message)
-    return write_table(digest, f"{output}/digest")
+    messages.check_lengths(entries, options.lines_per_message)
+    return _write_digest(entries, output, clock, options)
 
 
 def publish_alert(
     hits: DataFrame, output: str, options: MessageOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Write the ``watchlist_alert`` table, but only if ``hits`` holds a watchlist entry."""
-    alert = messages.watchlist_alert(hits, options.dev, options.lines_per_message)
-    return alert if hits.isEmpty() else write_table(alert, f"{output}/watchlist_alert")
+    messages.check_lengths(hits, options.lines_per_message)
+    return _write_alert(hits, output, options)
 
 
 def publish_sale_trend(store: Store, output: str) -> DataFrame:
@@ -115,3 +117,15 @@ def audit_store(store: Store, output: str) -> DataFrame:
     """Write the ``offending_rows`` with the rules they break, and return the count per rule."""
     offenders = audit.offending_rows(*map(store.read, STORE_TABLES))
     return audit.violation_counts(write_table(offenders, f"{output}/offending_rows"))
+
+
+def _write_digest(
+    entries: DataFrame, output: str, clock: datetime.datetime, options: MessageOptions
+) -> DataFrame:
+    digest = messages.digest(entries, clock, options.dev, options.lines_per_message)
+    return write_table(digest, f"{output}/digest")
+
+
+def _write_alert(hits: DataFrame, output: str, options: MessageOptions) -> DataFrame:
+    alert = messages.watchlist_alert(hits, options.dev, options.lines_per_message)
+    return alert if hits.isEmpty() else write_table(alert, f"{output}/watchlist_alert")

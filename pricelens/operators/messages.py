@@ -104,6 +104,17 @@ def digest_entries(
     )
 
 
+def check_lengths(entries: DataFrame, lines_per_message: int | None = None) -> None:
+    """Raise ``MessageTooLong`` before a task starts to gather a body that it could not finish."""
+    sizes = entries.groupBy(_part(lines_per_message).alias("part"))
+    sizes = sizes.agg(F.sum(F.octet_length(_list_item())).alias("size"))
+    if oversized := sizes.filter(F.col("size") > MAX_BODY_BYTES).first():
+        raise MessageTooLong(
+            f"A message of {oversized.size:,} bytes is too long for one value. "
+            "Split it with lines_per_message, as digest_parts does"
+        )
+
+
 def digest(
     entries: DataFrame,
     clock: datetime.datetime,
@@ -112,11 +123,10 @@ def digest(
 ) -> DataFrame:
     """Assemble ``digest_entries`` into one message, even if there is nothing to list.
 
-    Raises ``MessageTooLong`` if it can't be one value. Only with ``lines_per_message`` does it
-    continue in further rows, numbered by ``part``. The indicators open the first.
+    Only with ``lines_per_message`` does it continue in further rows, numbered by ``part``. The
+    indicators open the first. ``check_lengths`` tells beforehand whether each body will fit.
     """
     is_kpi = F.col("section") == KPI
-    line_no = F.when(is_kpi, 1).otherwise(F.col("entry_no") - len(METRICS))
     values = (
         F.max(F.when(is_kpi & (F.col("name") == metric), F.col("percent"))).alias(metric)
         for metric in METRICS
@@ -126,7 +136,7 @@ def digest(
         is_own = F.col("section") == section
         totals.append(_in_order(F.when(is_own, F.col("html"))).alias(section))
         totals.append(F.sum(F.when(is_own, F.col("lines")).otherwise(0)).alias(count))
-    contents = _chunks(entries, line_no, lines_per_message, *values).groupBy("part").agg(*totals)
+    contents = _chunks(entries, lines_per_message, *values).groupBy("part").agg(*totals)
     lists = (
         F.when(F.col(name) != "", F.concat(F.lit(f"<h2>{title}</h2><ul>"), name, F.lit("</ul>")))
         for name, title in _LIST_TITLES.items()
@@ -157,7 +167,7 @@ def watchlist_alert(
     """Assemble a digest's watchlist entries into a bare list, as ``digest`` does. None, no row."""
     subject = _subject(_ALERT_SUBJECT, _DEVELOPMENT_MARK if dev else "!")
     return (
-        _chunks(entries, F.col("entry_no") - len(METRICS), lines_per_message)
+        _chunks(entries, lines_per_message)
         .groupBy("part")
         .agg(_in_order(F.col("html")).alias("body_html"), F.sum("lines").alias("hits"))
         .select("part", subject, "body_html", "hits")
@@ -191,23 +201,25 @@ def _listed(lines: DataFrame, amount: Column, compared_to: Column, *others: Colu
     )
 
 
-def _chunks(
-    entries: DataFrame, line_no: Column, lines_per_message: int | None, *others: Column
-) -> DataFrame:
+def _line_no() -> Column:
+    """An entry's place among the listed lines. The indicators go with the first."""
+    return F.greatest(F.col("entry_no") - len(METRICS), F.lit(1))
+
+
+def _part(lines_per_message: int | None) -> Column:
+    return F.ceil(_line_no() / lines_per_message) if lines_per_message else F.lit(1).cast("bigint")
+
+
+def _list_item() -> Column:
+    return F.concat(F.lit("<li>"), "line", F.lit("</li>"))
+
+
+def _chunks(entries: DataFrame, lines_per_message: int | None, *others: Column) -> DataFrame:
     """Consecutive ``lines`` of one ``part`` and ``section``, joined into list items as ``html``."""
-    part = F.ceil(line_no / lines_per_message) if lines_per_message else F.lit(1).cast("bigint")
-    item = F.concat(F.lit("<li>"), "line", F.lit("</li>"))
-    entries = entries.withColumn("part", part)
-    # Measured first, so that no task ever starts to gather a message that it can't finish.
-    sizes = entries.groupBy("part").agg(F.sum(F.octet_length(item)).alias("size"))
-    if oversized := sizes.filter(F.col("size") > MAX_BODY_BYTES).first():
-        raise MessageTooLong(
-            f"A message of {oversized.size:,} bytes is too long for one value. "
-            "Split it with lines_per_message, as digest_parts does"
-        )
-    return entries.groupBy("part", "section", F.ceil(line_no / _LINES_PER_CHUNK)).agg(
+    entries = entries.withColumn("part", _part(lines_per_message))
+    return entries.groupBy("part", "section", F.ceil(_line_no() / _LINES_PER_CHUNK)).agg(
         F.min("entry_no").alias("entry_no"),
-        _in_order(item).alias("html"),
+        _in_order(_list_item()).alias("html"),
         F.count("*").alias("lines"),
         *others,
     )

@@ -67,13 +67,14 @@ def test_a_million_lines_and_one_are_still_one_message(spark):
     assert rows_of(digest) == [("Price update", 1_000_001)]
 
 
-def test_a_body_that_is_too_long_points_to_splitting(spark, monkeypatch):
+def test_a_body_that_is_too_long_points_to_splitting(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(messages, "MAX_BODY_BYTES", 25)
     lines = spark.range(3).select(F.col("id").alias("product_id"), F.lit("x").alias("line"))
     entries = messages.alert_entries(lines)
     with pytest.raises(messages.MessageTooLong, match="digest_parts"):
-        messages.watchlist_alert(entries)
-    assert rows_of(messages.watchlist_alert(entries, lines_per_message=2), "hits") == [(1,), (2,)]
+        reporting.publish_alert(entries, str(tmp_path))
+    options = reporting.MessageOptions(lines_per_message=2)
+    assert rows_of(reporting.publish_alert(entries, str(tmp_path), options), "hits") == [(1,), (2,)]
 
 
 def test_development_messages_are_marked(spark, awkward_dir, sections, tmp_path):
