@@ -39,7 +39,9 @@ class OfferMatcher:
             .withColumn("unmatched", articles.unmatched_words())
             .withColumn("word", F.explode(F.array_union("a.words", "b.words")))
         )
-        omissions = F.count_if(F.array_contains("unmatched", F.col("word")))
+        # If both names have words left over, one may stand for the other.
+        in_a, in_b = (F.arrays_overlap("unmatched", f"{side}.words") for side in "ab")
+        omissions = F.count_if(F.array_contains("unmatched", F.col("word")) & ~(in_a & in_b))
         enough = F.greatest(F.lit(_LEAST_OMISSIONS), _LEAST_OMITTED_SHARE * F.count("*"))
         words = mentions.groupBy("word").agg((omissions >= enough).alias("is_optional"))
         return cls(materialize(words.filter("is_optional").select("word")))

@@ -29,7 +29,8 @@ _CONNECTIVES = ["and", "by", "co", "of", "the"]
 
 def describe_names(rows: DataFrame) -> DataFrame:
     """Add each ``name``'s ``variant``, its sorted ``words``, and its ``letters`` without spaces."""
-    text = F.regexp_replace("folded", r"(?<=\p{L})['’]s\b", "")
+    # Possessive endings go, and so do the points in "X.O.".
+    text = F.regexp_replace("folded", r"(?<=\p{L})['’]s\b|(?<=\b\p{L})\.(?=\p{L}\b)", "")
     for spelling, unit in _UNIT_SPELLINGS.items():
         text = F.regexp_replace(text, spelling, unit)
     rest = F.regexp_replace("text", "|".join((sizes.VOLUME, sizes.PACK, _AGE)), " ")

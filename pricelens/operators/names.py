@@ -13,14 +13,11 @@ from pricelens.operators.timeline import newest
 from pricelens.sources.scratch import materialize
 
 
-def with_trigrams(rows: DataFrame, text: Column, *context: str) -> DataFrame:
-    """Add ``elements``: a 64-bit hash of each distinct run of three code points in ``text``.
-
-    Rows share an element only if they also agree in the ``context`` columns.
-    """
+def with_trigrams(rows: DataFrame, text: Column) -> DataFrame:
+    """Add ``elements``: a 64-bit hash of each distinct run of three code points in ``text``."""
 
     def trigram(first: Column, index: Column) -> Column:
-        return F.xxhash64(*context, first, F.get("_points", index + 1), F.get("_points", index + 2))
+        return F.xxhash64(first, F.get("_points", index + 1), F.get("_points", index + 2))
 
     starts = F.slice("_points", 1, F.greatest(F.size("_points") - 2, F.lit(0)))
     return (

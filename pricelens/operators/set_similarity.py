@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.operators.skew import salted_join
+from pricelens.operators.skew import salted_join, spread
 from pricelens.sources.scratch import materialize
 
 # Each element flips one bit of a sketch. Two sets differ in at least as many elements as their
@@ -31,7 +31,7 @@ def similar_sets(sets: DataFrame, threshold: float, crowd_size: int = 500) -> Da
     members = materialize(
         sets.select("id", "elements", F.unhex(F.md5(elements.cast("string"))).alias("content"))
     )
-    contents = materialize(_rarest_first(members))
+    contents = materialize(spread(_rarest_first(members), "content"))
     shared = F.size(F.array_intersect("elements_a", "elements_b"))
     similarity = F.col("shared") / (F.size("elements_a") + F.size("elements_b") - F.col("shared"))
     known = contents.select("content", "elements")

@@ -14,6 +14,7 @@ SAME = [
     ("Tarn Rye 10yo 70cl", "Tarn Rye 10 Years 700 ml"),
     ("Côte Rosé Cuvée 2019 750ml", "2019 COTE ROSE CUVEE 0.75L"),
     ("Hügel Weißwein 1.5L", "HUGEL WEISSWEIN 150CL"),
+    ("Lebrun Armagnac X.O. 70cl", "Lebrun Armagnac XO 0.7 l"),
     ("Larkspur Vodka 1L", "Larkspur Vdka 1L"),
     ("Fennel Herb Liqueur 50cl", "Fennel Herb Liq 50cl"),
     ("Brannock & Co. Stout 330ml", "Branock Stout 33cl"),
