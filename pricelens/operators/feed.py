@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.dates import day_of
 from pricelens.operators.feed_bodies import ANY_OBJECT, ANY_VALUE, products_as, with_item_texts
+from pricelens.operators.skew import use_all_cores
 from pricelens.sources.scratch import materialize
 
 STATUS_OK = 200
@@ -24,16 +25,14 @@ def feed_items(responses: DataFrame) -> DataFrame:
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Each response once. Only the repeated ones are shuffled, unless there are very many."""
+    """Each response once. Of a large table only the repeats are shuffled, unless very many."""
     counts = responses.groupBy("request_id").count()
     repeated = counts.filter(F.col("count") > 1).select("request_id")
     if repeated.count() > _MAX_BROADCAST_IDS:
         return responses.dropDuplicates(["request_id"])
-    singles, copies = (
-        responses.join(F.broadcast(repeated), "request_id", how)
-        for how in ("left_anti", "left_semi")
-    )
-    return singles.union(copies.distinct())
+    repeated = F.broadcast(repeated)
+    singles = use_all_cores(responses, "request_id").join(repeated, "request_id", "left_anti")
+    return singles.union(responses.join(repeated, "request_id", "left_semi").distinct())
 
 
 def parse_product_feed(responses: DataFrame) -> DataFrame:
@@ -54,7 +53,8 @@ def feed_errors(responses: DataFrame) -> DataFrame:
 def stock_and_errors(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The distinct ``in_stock_products`` and the ``feed_errors``, parsing each body only once."""
     if_ok = F.when(F.col("status_code") == STATUS_OK, F.col("body"))
-    parsed = with_item_texts(responses.withColumns({"sent": F.col("body"), "body": if_ok}))
+    dealt = use_all_cores(responses, "request_id")
+    parsed = with_item_texts(dealt.withColumns({"sent": F.col("body"), "body": if_ok}))
     error = F.struct("status_code", F.col("sent").alias("body"), _error_reason())
     rows = _item_rows(parsed.withColumn("error", F.when(F.col("items").isNull(), error)), "error")
     is_error = F.col("error").isNotNull()
