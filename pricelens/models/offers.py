@@ -1,8 +1,8 @@
 """Tie other shops' price lists to the catalogue, with the help of pairs that a person has judged.
 
 Shops add words that mean nothing, such as "(Online Only)", and leave out others, such as a maker's
-legal form. The judged pairs show which: a word is optional if one name of an article often lacks it
-while the other has it. Names are compared without those words.
+legal form. The judged pairs show which: a word is optional if names that differ by little else are
+mostly one article. Names are compared without those words.
 """
 
 from dataclasses import dataclass
@@ -17,9 +17,8 @@ from pricelens.operators.catalog import name_index
 from pricelens.operators.skew import salted_join
 from pricelens.sources.scratch import materialize
 
-# Wrong judgements make any word go missing now and then, but not this often.
+# Fewer judgements than this may all be mistakes.
 _LEAST_OMISSIONS = 3
-_LEAST_OMITTED_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -30,20 +29,20 @@ class OfferMatcher:
 
     @classmethod
     def learn(cls, name_pairs: DataFrame) -> "OfferMatcher":
-        """Learn from the pairs that were judged the ``same`` and are not held out."""
-        pairs = name_pairs.filter(F.col("same") & ~is_held_out())
-        pairs = pairs.select("name_a", "name_b").distinct()
+        """Learn from the judged pairs that are not held out."""
+        pairs = name_pairs.filter(~is_held_out()).select("name_a", "name_b", "same").dropna()
         names = materialize(articles.describe_names(_names_in(pairs)))
-        mentions = (
-            articles.with_descriptions(pairs, names, names)
-            .withColumn("unmatched", articles.unmatched_words())
-            .withColumn("word", F.explode(F.array_union("a.words", "b.words")))
-        )
         # If both names have words left over, one may stand for the other.
         in_a, in_b = (F.arrays_overlap("unmatched", f"{side}.words") for side in "ab")
-        omissions = F.count_if(F.array_contains("unmatched", F.col("word")) & ~(in_a & in_b))
-        enough = F.greatest(F.lit(_LEAST_OMISSIONS), _LEAST_OMITTED_SHARE * F.count("*"))
-        words = mentions.groupBy("word").agg((omissions >= enough).alias("is_optional"))
+        omissions = (
+            articles.with_descriptions(pairs.distinct(), names, names)
+            .withColumn("unmatched", articles.unmatched_words())
+            .filter((F.col("a.variant") == F.col("b.variant")) & ~(in_a & in_b))
+            .select("same", F.explode("unmatched").alias("word"))
+        )
+        harmless = F.count_if("same")
+        is_optional = (harmless >= _LEAST_OMISSIONS) & (2 * harmless > F.count("*"))
+        words = omissions.groupBy("word").agg(is_optional.alias("is_optional"))
         return cls(materialize(words.filter("is_optional").select("word")))
 
     def match(self, offers: DataFrame, products: DataFrame) -> DataFrame:

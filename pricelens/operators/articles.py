@@ -109,8 +109,11 @@ def _respells(word: Column, other: Column) -> Column:
     # Changing one letter of a four-letter word makes another word too often.
     is_slip = (is_swap & (shorter >= 3)) | ((edits == 1) & (longer >= 4) & (shorter + longer != 8))
     is_cut_short = (longer - shorter >= 3) & (word.startswith(other) | other.startswith(word))
-    lacks_vowels = (longer > shorter) & (_skeleton(word) == _skeleton(other))
-    return is_slip | ((shorter >= 3) & (is_cut_short | lacks_vowels))
+    # A word that has lost all its vowels may have lost a consonant too, as "sgl" has.
+    is_bare = F.when(F.length(word) == shorter, word).otherwise(other).rlike("^[a-z&&[^aeiou]]+$")
+    lost = F.levenshtein(_skeleton(word), _skeleton(other), 1)
+    is_contracted = (longer > shorter) & ((lost == 0) | ((lost == 1) & is_bare))
+    return is_slip | ((shorter >= 3) & (is_cut_short | is_contracted))
 
 
 def _keys(names: DataFrame) -> DataFrame:

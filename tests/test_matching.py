@@ -1,6 +1,7 @@
 """Matching tells spellings from sizes, grades and vintages. All names are made up for the tests."""
 
 from pricelens.models import matching
+from pricelens.models.offers import OfferMatcher
 from pricelens.plans import identity
 from tests.support.compare import rows_of
 from tests.support.tables import frame, read_rows
@@ -16,6 +17,7 @@ SAME = [
     ("Hügel Weißwein 1.5L", "HUGEL WEISSWEIN 150CL"),
     ("Lebrun Armagnac X.O. 70cl", "Lebrun Armagnac XO 0.7 l"),
     ("Larkspur Vodka 1L", "Larkspur Vdka 1L"),
+    ("Skerry Single Malt 1L", "Skerry Sgl Malt 1L"),
     ("Fennel Herb Liqueur 50cl", "Fennel Herb Liq 50cl"),
     ("Brannock & Co. Stout 330ml", "Branock Stout 33cl"),
     ("Heron Old Vine Red 75cl", "Heron Old Vnie Red 75cl"),
@@ -82,6 +84,13 @@ def test_matches_in_the_catalogue_agree_with_a_persons_judgement(spark, medium_d
     assert verdicts.count(True) > 20 * verdicts.count(False)
 
 
+def test_a_few_wrong_judgements_make_no_grade_optional(spark):
+    extras = [("XO", number % 5 == 0) for number in range(50)] + [("(Clearance)", True)] * 10
+    judged = [(n, f"Rum {n}", f"Rum {n} {extra}", same) for n, (extra, same) in enumerate(extras)]
+    matcher = OfferMatcher.learn(frame(spark, "name_pairs", judged))
+    assert rows_of(matcher.optional_words) == [("clearance",)]
+
+
 def test_offers_are_matched_well_on_held_out_pairs(spark, medium_dir, tmp_path):
     matched = identity.match_shop_offers(spark, medium_dir, str(tmp_path))
     offer_ids = sorted((offer["offer_id"],) for offer in read_rows(medium_dir, "shop_offers"))
