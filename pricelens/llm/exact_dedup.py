@@ -4,7 +4,8 @@ Two streams run one after the other. The first reads each new file once, and log
 digest, ID and locator (its file and row number). The second folds that log into keyed state in
 RocksDB, which never expires: per digest, a count and the ID and locator of the row that stays. No
 text enters the state. When a digest is hit, the locators lead back to the texts, and a row counts
-as a copy only if all its bytes agree.
+as a copy only if all its bytes agree. Confirmed hits are noted, so later checks read only the texts
+of new hits and one earlier row for each.
 """
 
 from collections.abc import Callable
@@ -40,7 +41,14 @@ _STATE_SETTINGS = {
 }
 
 _DOCUMENTS = "doc_id bigint, text string"
-_SIGHTINGS = "doc_id bigint, locator struct<file: string, row: bigint>, digest binary"
+_LOCATORS = "locator struct<file: string, row: bigint>"
+_SIGHTINGS = f"doc_id bigint, {_LOCATORS}, digest binary"
+# Up to this many files are named in a scan, which then opens no others.
+_MAX_NAMED_FILES = 1_000
+
+
+class SourceChanged(RuntimeError):
+    """A row is no longer where it arrived, so its bytes can't be compared."""
 
 
 def sha256(text: Column) -> Column:
@@ -64,6 +72,7 @@ class StreamingDeduplicator:
     ):
         self.spark, self.source, self.location, self.digest = spark, source, location, digest
         self._log, self._ledger = f"{location}/sightings", f"{location}/ledger"
+        self._confirmed = f"{location}/confirmed"
 
     def catch_up(self, files_per_batch: int = 10_000) -> None:
         """Take in the files that are new since the last call, also one that was interrupted."""
@@ -90,6 +99,7 @@ class StreamingDeduplicator:
         A null text equals an empty one, and a long one is compared whole. Rows that repeat an ID
         count separately, and exactly one row of a group is kept. A row without an ID stays only if
         its group has no other kind. Without rows there are no decisions. Other columns are ignored.
+        Raises ``SourceChanged`` if a row that must be compared is gone.
         """
         sightings = self.spark.read.schema(_SIGHTINGS).parquet(self._log)
         state = _keepers(sightings.limit(0))
@@ -112,26 +122,57 @@ class StreamingDeduplicator:
         )
 
     def _check_bytes(self, rows: DataFrame) -> DataFrame:
-        """Compare each hit with its keeper. If any differs, regroup its digest by whole texts."""
+        """Compare new hits with their keepers. If any differs, regroup its digest by texts."""
         hits = rows.filter(F.col("keeper").isNotNull())
-        stored = self.spark.read.schema(_DOCUMENTS).parquet(self.source).select(_locator(), "text")
-        fetched = stored.join(broadcast_if_few(hits), "locator")
-        texts = save(fetched.withColumn("text", _normalized()))
+        texts = self._with_texts(self._still_to_compare(hits))
         originals = texts.filter(F.col("locator") == F.col("keeper.locator")).select(
             "digest", GROUP_ROWS, F.col("text").alias("original")
         )
-        candidates = texts.drop(GROUP_ROWS, "keeper")
+        confirmed = candidates = texts.drop(GROUP_ROWS, "keeper")
         compared = join_groups(candidates, originals, ["digest"], "locator")
         differing = compared.filter(F.col("text") != F.col("original"))
         collisions = save(differing.select("digest", GROUP_ROWS).distinct())
         if collisions.count():
-            mixed = join_groups(candidates, collisions, ["digest"], "locator", "left_semi")
+            confirmed = join_groups(candidates, collisions, ["digest"], "locator", "left_anti")
+            suspects = join_groups(hits, collisions, ["digest"], "locator", "left_semi")
+            mixed = self._with_texts(save(suspects.drop(GROUP_ROWS, "keeper")))
             regrouped = join_groups(mixed, save(_keepers(mixed, "text")), ["text"], "locator")
             sound = rows.join(mixed, "locator", "left_anti")
             rows = save(sound.unionByName(regrouped.drop("text")))
+            discard(mixed)
+        confirmed.select("locator").write.parquet(self._confirmed, mode="append")
         discard(texts, collisions)
         return rows
 
+    def _still_to_compare(self, hits: DataFrame) -> DataFrame:
+        """The unconfirmed hits, and for each of their digests the first of the confirmed ones.
+
+        A digest's confirmed rows all have one text, so that one stands for them all.
+        """
+        if not files.exists(self.spark, self._confirmed):
+            return hits
+        confirmed = self.spark.read.schema(_LOCATORS).parquet(self._confirmed)
+        new = hits.join(confirmed, "locator", "left_anti")
+        witnesses = (
+            hits.join(confirmed, "locator", "left_semi")
+            .groupBy("digest")
+            .agg(F.min_by(F.struct(*hits.columns), _claim()).alias("witness"))
+            .join(new.select("digest").distinct(), "digest")
+        )
+        return save(new.unionByName(witnesses.select("witness.*")))
+
+    def _with_texts(self, hits: DataFrame) -> DataFrame:
+        """Follow the locators of saved rows back to the source, and add the normalised ``text``."""
+        stored = self.spark.read.schema(_DOCUMENTS).parquet(self.source)
+        wanted = hits.select("locator.file").distinct().take(_MAX_NAMED_FILES + 1)
+        if len(wanted) <= _MAX_NAMED_FILES:
+            stored = stored.filter(F.col("_metadata.file_path").isin([row.file for row in wanted]))
+        fetched = stored.select(_locator(), "text").join(broadcast_if_few(hits), "locator")
+        texts = save(fetched.withColumn("text", _normalized()))
+        if missing := hits.count() - texts.count():
+            raise SourceChanged(f"{missing:,} rows are gone from {self.source}")
+        return texts
+
     def _record(self, changed_state: DataFrame, _: int) -> None:
         """Counts only rise and IDs only fall, so a batch that is recorded twice does no harm."""
         changed_state.write.parquet(self._ledger, mode="append")

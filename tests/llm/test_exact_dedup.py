@@ -2,9 +2,15 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from pricelens.llm.exact_dedup import StreamingDeduplicator, deduplicate_files, drop_exact_copies
+from pricelens.llm.exact_dedup import (
+    SourceChanged,
+    StreamingDeduplicator,
+    deduplicate_files,
+    drop_exact_copies,
+)
 from tests.llm.support import documents, odd_rows
 from tests.support.compare import in_order, rows_of
 
@@ -18,6 +24,10 @@ def deliver(path, rows) -> str:
     return str(path)
 
 
+def by_length(text):
+    return F.length(text).cast("string").cast("binary")
+
+
 def test_state_outlives_a_restart_and_a_smaller_id_takes_over(spark, tmp_path):
     inbox, location = tmp_path / "in box", str(tmp_path / "state")
     deliver(inbox / "a.parquet", [(5, "same  text"), (6, "other"), (9, "Other")])
@@ -43,10 +53,6 @@ def test_state_outlives_a_restart_and_a_smaller_id_takes_over(spark, tmp_path):
 def test_texts_with_one_digest_are_told_apart_by_their_bytes(spark, tmp_path):
     rows = [(1, "ab"), (2, "cd"), (3, "ab"), (4, "cd"), (5, "ef"), (6, "xyz"), (7, "xyz"), (8, "q")]
     source = deliver(tmp_path / "rows.parquet", rows)
-
-    def by_length(text):
-        return F.length(text).cast("string").cast("binary")
-
     deduplicator = StreamingDeduplicator(spark, source, str(tmp_path / "state"), by_length)
     deduplicator.catch_up()
     assert rows_of(deduplicator.decisions(), *DECISION) == [
@@ -61,6 +67,38 @@ def test_texts_with_one_digest_are_told_apart_by_their_bytes(spark, tmp_path):
     ]
 
 
+def test_later_checks_read_only_new_hits_and_one_earlier_row_each(spark, tmp_path):
+    inbox = tmp_path / "in box"
+    deliver(inbox / "a.parquet", [(3, "one"), (4, "other")])
+    deliver(inbox / "b.parquet", [(5, "one")])
+    deliver(inbox / "c.parquet", [(6, "other")])
+    deduplicator = StreamingDeduplicator(spark, str(inbox), str(tmp_path / "state"), by_length)
+    deduplicator.catch_up()
+    deduplicator.decisions()
+
+    # This damage is made up for the test: opening the file again would fail.
+    (inbox / "b.parquet").write_bytes(b"no longer Parquet")
+    deliver(inbox / "d.parquet", [(1, "one"), (2, "fifth")])
+    deduplicator.catch_up()
+    assert rows_of(deduplicator.decisions(), *DECISION) == [
+        (1, 1, 3, True),
+        (2, 2, 1, True),
+        (3, 1, 3, False),
+        (4, 4, 2, True),
+        (5, 1, 3, False),
+        (6, 4, 2, False),
+    ]
+
+
+def test_a_hit_whose_text_is_gone_is_not_taken_on_trust(spark, tmp_path):
+    source = deliver(tmp_path / "rows.parquet", [(1, "same"), (2, "same")])
+    deduplicator = StreamingDeduplicator(spark, source, str(tmp_path / "state"))
+    deduplicator.catch_up()
+    deliver(tmp_path / "rows.parquet", [(1, "same")])
+    with pytest.raises(SourceChanged):
+        deduplicator.decisions()
+
+
 def test_odd_rows_and_a_large_group(spark, tmp_path):
     long_text = "word " * 200_000
     rows = [(1, None), (2, ""), (3, " "), (4, "twice"), (4, "twice"), (None, "twice")]
