@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.functions.columns import ColumnOrName
+from pricelens.llm.steps import MAX_BROADCAST_KEYS, save
 from pricelens.operators.skew import use_all_cores
 from pricelens.sources.tables import table_path
 
@@ -47,11 +48,19 @@ def identified_texts(docs: DataFrame, *more: Column) -> DataFrame:
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Of the rows that share an ID, keep one with the greatest ``content``. Others all stay.
 
-    Only the IDs are read to find out whether any repeats.
+    Only the IDs are read to find those that repeat. Unless these are too many to broadcast, no
+    other row is shuffled.
     """
     identified = rows.filter(F.col(key).isNotNull())
-    if not identified.groupBy(key).count().filter(F.col("count") > 1).count():
+    repeated = identified.groupBy(key).count().filter(F.col("count") > 1).select(key)
+    n_repeated = repeated.count()
+    if not n_repeated:
         return rows
+    rivals, others = identified, rows.filter(F.col(key).isNull())
+    if n_repeated <= MAX_BROADCAST_KEYS:
+        listed = F.broadcast(save(repeated))
+        is_listed = rows[key] == listed[key]
+        rivals, others = (rows.join(listed, is_listed, how) for how in ("left_semi", "left_anti"))
     row = F.struct("*")
-    chosen = identified.groupBy(key).agg(F.max_by(row, F.struct(content, F.to_json(row))))
-    return chosen.toDF("id", "row").select("row.*").union(rows.filter(F.col(key).isNull()))
+    chosen = rivals.groupBy(key).agg(F.max_by(row, F.struct(content, F.to_json(row))))
+    return others.union(chosen.toDF("id", "row").select("row.*"))

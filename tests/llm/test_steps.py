@@ -1,10 +1,13 @@
 """Chunks keep every row, and salted joins spread large groups without changing the result."""
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
+from pricelens.llm import corpus
 from pricelens.llm.batches import CHUNK_BYTES, text_chunks
 from pricelens.llm.steps import join_groups, save, summarize
+from tests.llm.support import documents, plan_of
 from tests.support.compare import rows_of
 
 
@@ -27,3 +30,14 @@ def test_a_group_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
     assert rows_of(joined) == rows_of(rows.join(groups, "key"))
     per_task = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert per_task < 1.7 * 30_000 / 8
+
+
+@pytest.mark.parametrize(("max_keys", "spares_the_rest"), [(2, True), (1, False)])
+def test_only_repeated_ids_are_reduced(spark, monkeypatch, max_keys, spares_the_rest):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_KEYS", max_keys)
+    staying = [(None, "x"), (None, "x"), (1, "alone"), (2, "b"), (3, None)]
+    docs = documents(spark, [*staying, (2, "a"), (2, None), (2, "b"), (3, None)])
+    reduced = corpus.one_row_per_id(docs)
+    assert reduced.columns == docs.columns
+    assert ("LeftAnti" in plan_of(reduced)) == spares_the_rest
+    assert rows_of(reduced, "doc_id", "text") == staying
