@@ -80,11 +80,12 @@ class JaccardJoin:
         )
         sets = self._distinct_sets.join(linked, "representative_id", "left")
         sets = sets.withColumn("component_id", F.coalesce("smallest_id", "representative_id"))
-        return self._per_document(save(sets), "component_id")
+        return self._per_document(save(sets), "component_id", if_alone=F.col("doc_id"))
 
     def membership(self) -> DataFrame:
         """Per document: ``doc_id``, ``n_shingles`` and the ``representative_id`` of its set."""
-        return self._per_document(self._distinct_sets, "representative_id")
+        own_id = F.col("doc_id")
+        return self._per_document(self._distinct_sets, "representative_id", if_alone=own_id)
 
     def pairs(self) -> DataFrame:
         """Every link between representatives: ``doc_id``, the greater ``other_id``, ``similarity``.
@@ -96,14 +97,33 @@ class JaccardJoin:
         no_labels = links.select("doc_id", F.col("other_id").alias("label")).limit(0)
         return links.union(self._link_across_tiles(no_labels, every_link=True)).distinct()
 
+    def link_counts(self) -> DataFrame:
+        """Per document: ``doc_id``, ``n_shingles`` and ``n_links``, the others that it links with.
+
+        Documents with equal sets are counted and never paired. The rest costs what ``pairs`` does.
+        """
+        links = save(self.pairs().select("doc_id", "other_id"))
+        ends = links.union(links.select("other_id", "doc_id")).toDF("representative_id", "other_id")
+        copies = self._distinct_sets.select("representative_id", GROUP_ROWS).toDF("other_id", "n")
+        others = save(summarize(ends, ["other_id"]).join(copies, "other_id"))
+        partners = (
+            join_groups(ends, others, ["other_id"], "representative_id")
+            .groupBy("representative_id")
+            .agg(F.sum("n").alias("partners"))
+        )
+        sets = self._distinct_sets.join(partners, "representative_id", "left")
+        sets = save(sets.withColumn("n_links", F.zeroifnull("partners") + F.col(GROUP_ROWS) - 1))
+        discard(links, others)
+        return self._per_document(sets, "n_links", if_alone=F.lit(0))
+
     def close(self) -> None:
         """Free the scratch space of the sets. Results that were returned stay readable."""
         discard(self._sets, self._distinct_sets, self._members)
 
-    def _per_document(self, distinct_sets: DataFrame, column: str) -> DataFrame:
+    def _per_document(self, distinct_sets: DataFrame, column: str, if_alone: Column) -> DataFrame:
         linkable = self._linkable.select("doc_id", "n_shingles", "digest")
         grouped = join_groups(linkable, distinct_sets, ["digest"])
-        alone = self._sets.filter(F.col("digest").isNull()).withColumn(column, F.col("doc_id"))
+        alone = self._sets.filter(F.col("digest").isNull()).withColumn(column, if_alone)
         columns = ("doc_id", "n_shingles", column)
         return save(grouped.select(*columns).union(alone.select(*columns)))
 

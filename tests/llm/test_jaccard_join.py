@@ -1,6 +1,7 @@
 """The filtered join finds exactly the links and groups of a comparison of all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -67,6 +68,14 @@ def test_links_and_groups_equal_brute_force(spark, width, threshold, orders, til
     assert rows_of(join.pairs()) == [link for link in links if {*link[:2]} <= {*first.values()}]
 
 
+def test_link_counts_equal_brute_force(spark):
+    rows = [*families(1), *odd_rows()]
+    sets = shingle_sets(rows, 5)
+    ends = Counter(end for link in all_links(sets, Fraction("0.8")) for end in link[:2])
+    expected = [(doc_id, len(own), ends[doc_id]) for doc_id, own in sets.items()]
+    assert rows_of(JaccardJoin(documents(spark, rows)).link_counts()) == expected
+
+
 def test_exactly_the_threshold_links_and_chains_form_one_group(spark):
     letters = "a b c d e f g h i j k l".split()
     # These have 4, 5, 6 and 8 shingles, each set within the next: 4/5, 5/6 and 6/8 similar.
