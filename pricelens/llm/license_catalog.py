@@ -75,6 +75,8 @@ _CLAUSES = {
     "bsd-endorsement": "be used to endorse or promote products derived from this software",
     "isc-grant": "permission to use copy modify and(?: or)? distribute this software for any "
     "purpose with or without fee is hereby granted provided that",
+    "0bsd-grant": "permission to use copy modify and or distribute this software for any "
+    "purpose with or without fee is hereby granted$",
     "zlib-grant": "permission is granted to anyone to use this software for any purpose",
     "zlib-origin": "the origin of this software must not be misrepresented",
     "zlib-altered": "altered source versions must be plainly marked as such",
@@ -91,6 +93,7 @@ _QUOTED_LICENSES = (
     Rule("BSD-2-Clause", PERMISSIVE, _BSD),
     Rule("MIT", PERMISSIVE, ("mit-grant", "mit-condition")),
     Rule("ISC", PERMISSIVE, ("isc-grant",)),
+    Rule("0BSD", PERMISSIVE, ("0bsd-grant",)),
     Rule("Zlib", PERMISSIVE, ("zlib-grant", "zlib-origin", "zlib-altered")),
     Rule("BSL-1.0", PERMISSIVE, ("boost-grant",)),
     Rule("Unlicense", PUBLIC_DOMAIN, ("unlicense-grant", "dedication?")),
@@ -107,19 +110,43 @@ _VERSION = "(?: license)?(?: \\w?gpl| as published by the free software foundati
 _VERSION += "(?: version | v | ?v| )"
 _OR_LATER = "(?: of the license)? or(?: at your option)?(?: any)? later"
 
-# How notices name the licences that have one version in common use.
+# How notices name the licences that have one version.
 _NAMES = {
-    "MIT": (PERMISSIVE, "mit(?! 0)"),
-    "Apache-2.0": (PERMISSIVE, f"apache(?: software)?{_VERSION}2"),
+    "MIT": (PERMISSIVE, "mit(?! 0| no attribution)"),
+    "MIT-0": (PERMISSIVE, "mit 0|mit no attribution"),
+    "0BSD": (PERMISSIVE, "0bsd|bsd zero clause|zero clause bsd"),
     "BSD-2-Clause": (PERMISSIVE, "bsd 2 clause|(?:2 clause|simplified) bsd"),
     "BSD-3-Clause": (PERMISSIVE, "bsd 3 clause|(?:3 clause|new|modified|revised) bsd"),
+    "BSD-4-Clause": (PERMISSIVE, "bsd 4 clause|(?:4 clause|original) bsd"),
     "ISC": (PERMISSIVE, "isc"),
     "Zlib": (PERMISSIVE, "zlib"),
     "BSL-1.0": (PERMISSIVE, "boost software license|bsl 1 0"),
+    "NCSA": (PERMISSIVE, "ncsa|university of illinois open source"),
+    "PSF-2.0": (PERMISSIVE, "python software foundation license|psf (?:license|2 0)"),
+    "UPL-1.0": (PERMISSIVE, "universal permissive license|upl 1 0"),
+    "WTFPL": (PERMISSIVE, "wtfpl"),
+    "ODC-By-1.0": (PERMISSIVE, "open data commons attribution|odc by"),
+    "ODbL-1.0": (COPYLEFT, "open database license|odbl"),
+    "SSPL-1.0": (COPYLEFT, "server side public license|sspl"),
     "Unlicense": (PUBLIC_DOMAIN, "unlicense"),
     "CC0-1.0": (PUBLIC_DOMAIN, "cc0|creative commons zero"),
-    "MPL-2.0": (COPYLEFT, f"(?:mozilla public|mpl){_VERSION}2"),
-    "EPL-2.0": (COPYLEFT, f"(?:eclipse public|epl){_VERSION}2"),
+    "PDDL-1.0": (PUBLIC_DOMAIN, "public domain dedication and license|pddl"),
+    "PolyForm-Noncommercial-1.0.0": (NON_COMMERCIAL, "polyform noncommercial"),
+    "BUSL-1.1": (NON_COMMERCIAL, "business source license|busl"),
+}
+
+# The licences that have several versions: their terms, how notices name them, and the versions.
+_VERSIONED_NAMES = {
+    "Apache": (PERMISSIVE, "apache(?: software)?+(?! foundation)", ("1.0", "1.1", "2.0")),
+    "AFL": (PERMISSIVE, "academic free|afl", ("2.1", "3.0")),
+    "Artistic": (PERMISSIVE, "artistic(?= license| \\d)", ("1.0", "2.0")),
+    "OGL-UK": (PERMISSIVE, "open government(?= license)|ogl uk", ("1.0", "2.0", "3.0")),
+    "MPL": (COPYLEFT, "mozilla public|mpl", ("1.0", "1.1", "2.0")),
+    "EPL": (COPYLEFT, "eclipse public|epl", ("1.0", "2.0")),
+    "CDDL": (COPYLEFT, "common development and distribution|cddl", ("1.0", "1.1")),
+    "EUPL": (COPYLEFT, "european union public|eupl", ("1.1", "1.2")),
+    "OSL": (COPYLEFT, "open software(?= license)|osl", ("2.1", "3.0")),
+    "OFL": (COPYLEFT, "open font|ofl", ("1.0", "1.1")),
 }
 
 # The GNU licences with their versions, which may each be offered with later ones.
@@ -156,6 +183,13 @@ def _number(version: str) -> str:
 def _names() -> dict[str, tuple[str, str]]:
     """Every licence that a notice can name. Without a known version it has its family's name."""
     names = dict(_NAMES)
+    for family, (terms, name, versions) in _VERSIONED_NAMES.items():
+        # A full name is often followed by its initials.
+        before_number = f"(?:(?: license)? {family.lower()})?{_VERSION}"
+        for version in versions:
+            names[f"{family}-{version}"] = (terms, f"(?:{name}){before_number}{_number(version)}")
+        numbers = "|".join(map(_number, versions))
+        names[family] = (terms, f"(?:{name})(?= license)(?!{before_number}(?:{numbers}))")
     for family, (name, versions) in _GNU_NAMES.items():
         for version in versions:
             versioned = f"(?:{name}){_VERSION}(?>{_number(version)})"

@@ -21,6 +21,10 @@ ENDORSEMENT = """ * 3. The name of the author may not be used to endorse or prom
 ADVERTISING = " * All advertising materials mentioning features or use of this software say so.\n"
 MIT_GRANT = "# Permission is hereby granted, free of charge, to any\n# person obtaining a copy.\n"
 MIT_CONDITION = "The copyright notice and this permission notice shall be included in all copies."
+ISC_GRANT = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose\n"
+    "with or without fee is hereby granted"
+)
 
 UNKNOWN, ALL_RIGHTS = "LicenseRef-Unknown", "LicenseRef-All-Rights-Reserved"
 CASES = [
@@ -49,6 +53,23 @@ CASES = [
     ("It is subject to the terms of the Mozilla Public\nLicense, v. 2.0.", ["MPL-2.0"], "copyleft"),
     ("Licensed under the MIT or Apache-2.0 license.", ["MIT", "Apache-2.0"], "permissive"),
     ("Published under GPLv2. Text is shared under CC0.", ["GPL-2.0-only", "CC0-1.0"], "copyleft"),
+    ("Licensed under the Apache License.", ["Apache"], "permissive"),
+    ("Distributed under the Apache Software License, Version 1.1.", ["Apache-1.1"], "permissive"),
+    ("Licensed under the EUPL, Version 1.2.", ["EUPL-1.2"], "copyleft"),
+    ("Made available under the terms of the Eclipse Public License v1.0", ["EPL-1.0"], "copyleft"),
+    (
+        "Subject to the Common Development and Distribution License (CDDL), version 1.1.",
+        ["CDDL-1.1"],
+        "copyleft",
+    ),
+    ("Licensed under the SIL Open Font License, Version 1.1.", ["OFL-1.1"], "copyleft"),
+    ("Licensed under the Open Government Licence v3.0.", ["OGL-UK-3.0"], "permissive"),
+    ("The data is made available under the Open Database License.", ["ODbL-1.0"], "copyleft"),
+    ("SPDX-License-Identifier: MIT-0 OR Artistic-2.0", ["MIT-0", "Artistic-2.0"], "permissive"),
+    ("SPDX-License-Identifier: BUSL-1.1", ["BUSL-1.1"], "non_commercial"),
+    ("The play was published under great artistic pressure.", [], "none"),
+    (f"{ISC_GRANT}, provided that this notice appears in all copies.", ["ISC"], "permissive"),
+    (f"{ISC_GRANT}.", ["0BSD"], "permissive"),
     (BSD, ["BSD-2-Clause"], "permissive"),
     (BSD + ENDORSEMENT, ["BSD-3-Clause"], "permissive"),
     (BSD + ADVERTISING + ENDORSEMENT, ["BSD-4-Clause"], "permissive"),
