@@ -10,8 +10,9 @@ from pyspark.sql import SparkSession
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run all steps and return their results. A failure is raised once every step has ended."""
-    # Each thread keeps the caller's job group and scratch scope.
-    inheriting = inheritable_thread_target(spark)
+    # Each thread keeps the caller's job group and scratch scope. Spark notes the running query in
+    # a thread's properties, so every step needs a copy of its own.
+    inheriting = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
     return [step.result() for step in running]

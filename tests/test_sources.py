@@ -1,6 +1,7 @@
 """Keyed tables, scratch space and the database."""
 
 from dataclasses import replace
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -154,3 +155,17 @@ def test_a_large_run_and_far_apart_positions_are_read_in_even_shares(spark):
         assert_same_rows(found, history)
         shares = rows_of(found.groupBy(F.spark_partition_id()).count(), "count")
     assert max(shares) <= (1.7 * len(rows) / database.connections,)
+
+
+def test_steps_side_by_side_inherit_properties_without_sharing_them(spark):
+    context, both_have_set = spark.sparkContext, Barrier(2, timeout=30)
+
+    def step(name: str) -> tuple[str, str]:
+        inherited = context.getLocalProperty("step")
+        context.setLocalProperty("step", name)
+        both_have_set.wait()
+        return inherited, context.getLocalProperty("step")
+
+    context.setLocalProperty("step", "caller")
+    seen = side_by_side(spark, lambda: step("a"), lambda: step("b"))
+    assert seen == [("caller", "a"), ("caller", "b")]
