@@ -12,7 +12,7 @@ from pricelens.functions.markup import CardLayout, CardReader
 from pricelens.functions.money import parse_amount
 from pricelens.functions.text import squeeze_spaces
 from pricelens.operators.skew import use_all_cores
-from pricelens.operators.timeline import Timeline, number_rows, previous
+from pricelens.operators.timeline import Timeline, previous, row_number
 
 # The page reader travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(markup)
@@ -80,10 +80,12 @@ def extract_cards(pages: DataFrame, layout: CardLayout = DEFAULT_LAYOUT) -> Data
 def sequence_cards(cards: DataFrame, pages: DataFrame) -> DataFrame:
     """Give extracted cards a distinct ``seq`` that rises with (observed_at, page_id, position).
 
-    Only the pages' keys are sorted, not the many more cards.
+    Only the pages' keys are sorted, not the many more cards. A repeated page repeats its numbers,
+    which marks its cards as copies.
     """
-    page_keys = pages.select("page_id", "observed_at")
-    numbered = number_rows(page_keys, ["observed_at", "page_id"], "page_no").drop("observed_at")
+    page_keys = pages.select("page_id", "observed_at", F.lit(0).alias("batch"))
+    timeline = Timeline.of(page_keys, ["batch"], ["observed_at", "page_id"])
+    numbered = timeline.compute(page_no=row_number()).rows.select("page_id", "page_no")
     seq = F.col("page_no") * _POSITIONS_PER_PAGE + F.col("position")
     return cards.join(numbered, "page_id").withColumn("seq", seq).drop("page_no")
 
