@@ -27,7 +27,7 @@ def feed_items(responses: DataFrame) -> DataFrame:
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """Each response once. Of a large table only the repeats are shuffled, unless very many."""
     counts = responses.groupBy("request_id").count()
-    repeated = counts.filter(F.col("count") > 1).select("request_id")
+    repeated = materialize(counts.filter(F.col("count") > 1).select("request_id"))
     if repeated.count() > _MAX_BROADCAST_IDS:
         return responses.dropDuplicates(["request_id"])
     repeated = F.broadcast(repeated)
