@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from pricelens.operators import advice, watching
 from pricelens.operators.deals import new_watchlist_hits
-from pricelens.operators.skew import SPLIT_ABOVE_SETTING
-from pricelens.operators.watching import watch_targets
+from pricelens.operators.feed import feed_items
+from pricelens.operators.skew import SPLIT_ABOVE_SETTING, salted_join
+from pricelens.plans.inputs import tables
 from pricelens.plans.registry import named_queries
 
 JVM_ONLY = [
@@ -67,17 +69,52 @@ def test_only_repeated_bodies_are_shuffled(plan_of, name):
     assert "BroadcastHashJoin LeftAnti" in plan and "SortMergeJoin" not in plan
 
 
-def test_a_hot_name_is_spread_over_the_tasks_of_the_watchlist_joins(slicing_spark):
+@pytest.fixture
+def products(slicing_spark):
+    """A third of them share a name, in a session that leaves skewed joins as they are."""
     session = slicing_spark.newSession()
     session.conf.set(SPLIT_ABOVE_SETTING, "1000")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    products = session.range(30_000).selectExpr(
+    return session.range(30_000).selectExpr(
         "id AS product_id", "string(if(id % 3 = 0, 0, id)) AS name", "'' AS link"
     )
-    watchlist = products.select("name", F.lit(9).alias("price_point"))
+
+
+@pytest.fixture
+def watchlist(products):
+    return products.selectExpr("name", "CAST(9 AS decimal(12,2)) AS price_point")
+
+
+def rows_per_task(joined) -> list[int]:
+    return [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_a_hot_name_is_spread_over_the_tasks_of_the_watchlist_joins(products, watchlist):
     prices = {"c_price": 10, "c_sale_price": 5, "p_price": 10, "p_sale_price": 10}
     changes = products.withColumns({name: F.lit(price) for name, price in prices.items()})
-    for joined in (watch_targets(products, watchlist), new_watchlist_hits(changes, watchlist)):
-        shares = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
+    joins = watching.watch_targets(products, watchlist), new_watchlist_hits(changes, watchlist)
+    for shares in map(rows_per_task, joins):
+        assert sum(shares) == 30_000 and max(shares) < 7_000
+
+
+def test_a_hot_name_is_spread_inside_alerts_and_advice(products, watchlist, small_dir, monkeypatch):
+    joins = []
+
+    def noted_join(rows, table, keys, *others, **options):
+        joined = salted_join(rows, table, keys, *others, **options)
+        if keys == ["name"]:
+            joins.append(joined)
+        return joined
+
+    for module in (watching, advice):
+        monkeypatch.setattr(module, "salted_join", noted_join)
+    listings = products.selectExpr(
+        "name", "8.00 AS price", "5.00 AS sale_price", "TIMESTAMP_NTZ '2025-01-01' AS observed_at"
+    )
+    history, responses = tables(products.sparkSession, small_dir, "price_history", "feed_responses")
+    watching.daily_watchlist_hits(listings, watchlist)
+    advice.best_time_to_buy(products, history, watchlist, feed_items(responses))
+    assert len(joins) == 4
+    for shares in map(rows_per_task, joins):
         assert sum(shares) == 30_000 and max(shares) < 7_000
