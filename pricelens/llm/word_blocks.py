@@ -4,10 +4,15 @@ A row per n-gram would be many times the size of the text. Instead each block re
 distinct 64-bit keys and sends one packed row to each range of keys. The answers come back in the
 order of the keys, so these travel only once. However frequent an n-gram is, it costs one entry per
 block, and both blocks and key ranges keep their size as the corpus grows.
+
+With very many blocks, a row would hold a single key, and the range of a frequent n-gram would hear
+from every block. Relays then merge the questions of a group of blocks on their way, so that no task
+sends or receives more rows than about the square root of the number of blocks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -16,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricelens.llm.batches import (
     as_lists,
@@ -27,6 +33,14 @@ from pricelens.llm.batches import (
     unpack,
 )
 from pricelens.llm.steps import save
+from pricelens.sources.scratch import discard
+
+# Relays change no answer. They cost two more shuffles, so they wait until a row has about ten keys.
+RELAY_ABOVE_SETTING = "spark.pricelens.relayAboveBlocks"
+DEFAULT_RELAY_ABOVE = 65_536
+
+_QUESTIONS = "block bigint, key_range bigint, keys binary, values binary"
+_REPLIES = "block bigint, key_range bigint, answers binary"
 
 # An odd multiplier for the rolling hash, and its inverse modulo 2 ** 64.
 _BASE = 0x9E3779B97F4A7C15
@@ -91,6 +105,9 @@ class WordBlock:
 
 # What a block asks about: its distinct keys in ascending order, and an integer for each.
 Question = Callable[[WordBlock], tuple[np.ndarray, np.ndarray]]
+# From each entry's key number, value and sender, one value and one answer per key. Merging those
+# again, with the answers as senders, must give what merging all entries at once does.
+_Merge = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,10 +136,10 @@ def save_blocks(texts: DataFrame, lower_case: bool) -> DataFrame:
 def sum_over_blocks(blocks: DataFrame, ask: Question) -> DataFrame:
     """Answer each key with the sum of its values in all blocks."""
 
-    def total(numbers: np.ndarray, values: np.ndarray, _: np.ndarray) -> np.ndarray:
+    def total(numbers: np.ndarray, values: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, ...]:
         sums = np.zeros(numbers.max() + 1, np.int64)
         np.add.at(sums, numbers, values)
-        return sums
+        return sums, sums
 
     return _exchange(blocks, ask, total)
 
@@ -130,13 +147,15 @@ def sum_over_blocks(blocks: DataFrame, ask: Question) -> DataFrame:
 def block_with_minimum(blocks: DataFrame, ask: Question) -> DataFrame:
     """Answer each key with the ID of the block that has the smallest value for it."""
 
-    def holder(numbers: np.ndarray, values: np.ndarray, senders: np.ndarray) -> np.ndarray:
+    def holder(
+        numbers: np.ndarray, values: np.ndarray, senders: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
         smallest = np.full(numbers.max() + 1, np.iinfo(np.int64).max)
         np.minimum.at(smallest, numbers, values)
         wins = values == smallest[numbers]
         holders = np.empty_like(smallest)
         holders[numbers[wins]] = senders[wins]
-        return holders
+        return smallest, holders
 
     return _exchange(blocks, ask, holder)
 
@@ -160,42 +179,95 @@ def answers_in(replies: pa.Table) -> np.ndarray:
     return unpack(replies.sort_by("key_range")["answers"], np.int64)[0]
 
 
-def _exchange(blocks: DataFrame, ask: Question, answer: Callable[..., np.ndarray]) -> DataFrame:
+def _exchange(blocks: DataFrame, ask: Question, merge: _Merge) -> DataFrame:
     """Save a reply per block and range. ``range_keys`` counts the range's non-zero answers."""
-    range_width = np.uint64((1 << 64) // max(blocks.count(), 2) + 1)
+    n_blocks = max(blocks.count(), 2)
+    if n_blocks > int(blocks.sparkSession.conf.get(RELAY_ABOVE_SETTING, str(DEFAULT_RELAY_ABOVE))):
+        return _exchange_by_relays(blocks, ask, merge, fan_out=math.isqrt(n_blocks - 1) + 1)
+    return save(_replies(_questions(blocks, ask, _range_width(n_blocks)), merge))
+
+
+def _exchange_by_relays(blocks: DataFrame, ask: Question, merge: _Merge, fan_out: int) -> DataFrame:
+    """A relay serves one of ``fan_out`` groups of blocks in one of ``fan_out`` wide ranges.
+
+    It so gets about as many keys as a block has, and asks for them as a block would, in the
+    ``fan_out`` narrow ranges that its wide one consists of.
+    """
+    narrow = _range_width(fan_out**2)
+
+    def forward(questions: pa.Table) -> pa.Table:
+        keys, numbers, values, senders = _entries(questions)
+        values, senders = merge(numbers, values, senders)
+        relay = questions["relay"][0].as_py()
+        return pa.table(_by_range(relay, narrow, keys, values=values, senders=senders))
+
+    def hand_back(questions: pa.Table, replies: pa.Table) -> pa.Table:
+        return _reply_to(questions, answers_in(replies)[_entries(questions)[1]])
+
+    group = F.pmod(F.xxhash64("block"), F.lit(fan_out))
+    asked = _questions(blocks, ask, narrow * fan_out)
+    asked = save(asked.withColumn("relay", group * fan_out + F.col("key_range")))
+    forwarded = asked.groupBy("relay").applyInArrow(forward, f"{_QUESTIONS}, senders binary")
+    answered = save(_replies(forwarded, merge))
+    # One row per wide range: ten thousand for a hundred million blocks.
+    range_keys = (
+        answered.select("key_range", "range_keys")
+        .distinct()
+        .groupBy(F.floor(F.col("key_range") / fan_out).alias("key_range"))
+        .agg(F.sum("range_keys").alias("range_keys"))
+    )
+    relays = asked.groupBy("relay").cogroup(answered.groupBy("block"))
+    handed_back = relays.applyInArrow(hand_back, _REPLIES)
+    replies = save(handed_back.join(F.broadcast(range_keys), "key_range"))
+    discard(asked, answered)
+    return replies
+
 
+def _questions(blocks: DataFrame, ask: Question, range_width: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 block = WordBlock.from_row(batch, row)
                 keys, values = ask(block)
-                key_ranges = (keys // range_width).astype(np.int64)
-                bounds = run_bounds(key_ranges)
-                yield pa.record_batch(
-                    {
-                        "block": np.full(len(bounds) - 1, block.id),
-                        "key_range": key_ranges[bounds[:-1]],
-                        "keys": pack(keys, bounds),
-                        "values": pack(values.astype(np.int64), bounds),
-                    }
-                )
-
-    def reply(questions: pa.Table) -> pa.Table:
-        keys, bounds = unpack(questions["keys"], np.uint64)
+                yield _by_range(block.id, range_width, keys, values=values.astype(np.int64))
+
+    return blocks.mapInArrow(send, _QUESTIONS)
+
+
+def _replies(questions: DataFrame, merge: _Merge) -> DataFrame:
+    def reply(asked: pa.Table) -> pa.Table:
+        _, numbers, values, senders = _entries(asked)
+        _, answers = merge(numbers, values, senders)
+        range_keys = pa.array(np.full(len(asked), np.count_nonzero(answers)))
+        return _reply_to(asked, answers[numbers]).append_column("range_keys", range_keys)
+
+    return questions.groupBy("key_range").applyInArrow(reply, f"{_REPLIES}, range_keys bigint")
+
+
+def _range_width(n_ranges: int) -> int:
+    return (1 << 64) // n_ranges + 1
+
+
+def _by_range(sender: int, width: int, keys: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
+    """One packed row for each range of this ``width`` that the ascending ``keys`` reach into."""
+    key_ranges = (keys // np.uint64(width)).astype(np.int64)
+    bounds = run_bounds(key_ranges)
+    address = {"block": np.full(len(bounds) - 1, sender), "key_range": key_ranges[bounds[:-1]]}
+    packed = {name: pack(column, bounds) for name, column in {"keys": keys, **more}.items()}
+    return pa.record_batch(address | packed)
+
+
+def _entries(questions: pa.Table) -> tuple[np.ndarray, ...]:
+    """The distinct keys in ascending order, and each entry's key number, value and sender."""
+    keys, bounds = unpack(questions["keys"], np.uint64)
+    if "senders" in questions.column_names:
+        senders = unpack(questions["senders"], np.int64)[0]
+    else:
         senders = np.repeat(questions["block"].to_numpy(), np.diff(bounds))
-        numbers = np.unique(keys, return_inverse=True)[1]
-        answers = answer(numbers, unpack(questions["values"], np.int64)[0], senders)
-        return pa.table(
-            {
-                "block": questions["block"],
-                "key_range": questions["key_range"],
-                "range_keys": np.full(len(questions), np.count_nonzero(answers)),
-                "answers": pack(answers[numbers], bounds),
-            }
-        )
+    return *np.unique(keys, return_inverse=True), unpack(questions["values"], np.int64)[0], senders
 
-    return save(
-        blocks.mapInArrow(send, "block bigint, key_range bigint, keys binary, values binary")
-        .groupBy("key_range")
-        .applyInArrow(reply, "block bigint, key_range bigint, range_keys bigint, answers binary")
-    )
+
+def _reply_to(questions: pa.Table, answers: np.ndarray) -> pa.Table:
+    """Pack one answer per entry into the rows that the entries came in."""
+    bounds = bounds_of(pc.binary_length(questions["keys"]).to_numpy() // np.uint64().itemsize)
+    return questions.select(["block", "key_range"]).append_column("answers", pack(answers, bounds))
