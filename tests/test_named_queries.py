@@ -25,7 +25,7 @@ def results(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Fu
         return QUERIES[name](session, data_dir).toArrow()
 
     selected = [
-        item.callspec.params for item in request.session.items if "results" in item.fixturenames
+        item.callspec.params for item in request.session.items if item.module is request.module
     ]
     pool = ThreadPoolExecutor(4)
     yield {
