@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 # Names that the operators use for columns of their own.
 CLASHING_COLUMNS = (
     "score count digest locator block words label rate row group_rows _salt _metadata spans "
-    "document n_words n_tokens pos col identity kept component_id licenses size a.b"
+    "document n_words n_tokens pos col identity kept component_id licenses size a.b "
+    "form cuts output shard first stop code error bounds carried list_id draw"
 ).split()
 
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -39,6 +40,15 @@ def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 5) -
     return with_clashes(spark.createDataFrame(table).repartition(partitions, "doc_id", "text"))
 
 
+def embeddings(spark: SparkSession, rows: Iterable[tuple], partitions: int = 5) -> DataFrame:
+    """Rows of ``vec_id``, ``embedding`` and optionally ``topic``, with clashing extras."""
+    schema = pa.schema(
+        {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "topic": pa.string()}
+    )
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    return with_clashes(spark.createDataFrame(table).repartition(partitions, "vec_id"))
+
+
 def odd_rows(first_id: int = 10_000) -> list[tuple]:
     """Null, empty, blank, non-ASCII and very long texts, a row twice, an ID twice and no ID."""
     long_text = " ".join(prose(random.Random(1), 30_000))
