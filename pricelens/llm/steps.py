@@ -1,8 +1,9 @@
 """Saved steps and joins that stay within bounds on corpus-sized tables."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.functions.columns import ColumnOrName
@@ -25,12 +26,17 @@ _SLICES_PER_TASK = 8
 _MIN_SLICE_ROWS = 64
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A write inside this context frees the shuffle files that led to it as soon as it ends."""
+    return temporary_setting(spark, _FREE_SHUFFLES, "true")
+
+
 def save(rows: DataFrame) -> DataFrame:
     """Write a step to the shared scratch folder, and free the shuffle files that led to it.
 
     A lost executor then costs a part of one step, and the disks hold one step's shuffles at a time.
     """
-    with temporary_setting(rows.sparkSession, _FREE_SHUFFLES, "true"):
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows, _PARQUET_OPTIONS)
 
 
