@@ -9,7 +9,10 @@
 ``mixing``           repeat and shuffle documents so that sources get their target weights
 ``pieces``           encode texts as SentencePiece pieces, with the n best segmentations, and decode
 ``token_counts``     count tokens per document and per field or section
+``infilling``        move each document's middle to its end, for fill-in-middle training
+``token_store``      write token IDs as indexed ORC files, and read documents or ranges back
 ``neighbours``       search embeddings by inner product
+``vector_codes``     compress embeddings to a byte per part
 ``queries``          each of them applied to a folder of tables
 
 Nothing else in the library depends on this package.

@@ -9,7 +9,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import mixing, neighbours, pieces
+from pricelens.llm import infilling, mixing, neighbours, pieces, vector_codes
 from pricelens.llm.corpus import in_fold, read_documents, single_spaced
 from pricelens.llm.exact_dedup import deduplicate_files
 from pricelens.llm.jaccard_join import near_duplicate_groups
@@ -18,10 +18,16 @@ from pricelens.llm.licenses import scan_licenses
 from pricelens.llm.lm_scoring import score_documents
 from pricelens.llm.substring_dedup import remove_duplicate_spans
 from pricelens.llm.token_counts import BytePairVocabulary, count_by_section
+from pricelens.llm.token_encoder import TokenEncoder
+from pricelens.llm.token_store import TokenStore, ids_checksum
+from pricelens.llm.vectors import read_embeddings
+from pricelens.sources.scratch import scratch_path
 from pricelens.sources.tables import table_path
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 BYTE_PAIR_FILE = "byte_bpe_50k.tiktoken"
+WORD_PAIR_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -73,7 +79,7 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the 20 nearest other embeddings of each one whose ID is divisible by 20."""
-    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    vectors = read_embeddings(spark, data_dir)
     queries = vectors.filter(F.col("vec_id") % 20 == 0)
     return neighbours.search(neighbours.build_index(vectors), queries)
 
@@ -96,3 +102,40 @@ def sentence_token_counts(
     """Count every document's tokens and attribute them to its sentences."""
     vocabulary = BytePairVocabulary.load(tokenizer_path(BYTE_PAIR_FILE, tokenizer_dir))
     return count_by_section(read_documents(spark, data_dir), vocabulary)
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the middle of nine documents in ten to their end, and digest the way there and back."""
+    examples = infilling.fill_in_middle(read_documents(spark, data_dir))
+    return examples.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def stored_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Write all documents' token IDs as ORC files, and give each one's place and checksum there."""
+    path = tokenizer_path(WORD_PAIR_FILE, tokenizer_dir)
+    encoder = TokenEncoder.load(path, END_OF_DOCUMENT, by_word=True)
+    location = output or scratch_path(spark, "tokens")
+    stored = TokenStore.write(read_documents(spark, data_dir), encoder, location).documents()
+    return stored.withColumn("ids_crc32", ids_checksum(F.col("token_ids"))).drop("token_ids")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to 16 indexes, and sum up the errors per label."""
+    compression = vector_codes.compress(read_embeddings(spark, data_dir), carry=["label"])
+    return vector_codes.with_group_errors(compression.codes).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        F.col("group_error").alias("label_error"),
+        F.lit(compression.codebooks.sha256()).alias("codebooks_sha256"),
+    )

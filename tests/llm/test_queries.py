@@ -6,8 +6,10 @@ import pytest
 from pricelens.llm import queries
 from tests.support.compare import assert_same_rows
 
+WITH_SQL = ["lm_scores", "exact_copies", "near_copies", "repeated_passages", "infilling_examples"]
 
-@pytest.mark.parametrize("name", ["lm_scores", "exact_copies", "near_copies", "repeated_passages"])
+
+@pytest.mark.parametrize("name", WITH_SQL)
 def test_query_agrees_with_its_plain_sql(spark, medium_dir, name):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{medium_dir}/documents.parquet").create_view("documents")
