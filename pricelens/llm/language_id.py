@@ -1,25 +1,25 @@
 """Name the language of each document with a byte convolutional network trained on labelled text."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.llm.batches import bounds_of, ranges, row_numbers, text_chunks, unpack
+from pricelens.llm.batches import bounds_of, pack, ranges, row_numbers, text_chunks, unpack
 from pricelens.llm.byte_network import ByteNetwork, NetworkShape
 from pricelens.llm.corpus import text_or_empty, texts_of
-from pricelens.llm.steps import GROUP_ROWS, join_groups, save, summarize
+from pricelens.llm.steps import GROUP_ROWS, save, summarize
 from pricelens.operators.skew import use_all_cores
-from pricelens.sources.scratch import discard
+from pricelens.sources.scratch import scratch_scope
 
 UNDETERMINED = "und"
 DEFAULT_SHAPE = NetworkShape()
 
-_EXCERPT_CHARACTERS = 1024
 _LETTER = r"\p{L}"
 
 
@@ -36,42 +36,55 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of a sample of at most ``max_documents`` rows.
 
-    Each language gets an equal part of the sample, and each sampled row gives 1,024 characters
-    from a random place. Both go by a hash of the text, so the model is the same however the rows
-    are partitioned. Rows without a label or a letter teach nothing.
+    The network sees only their ``training_windows``, whose number depends on ``shape`` and not on
+    the length of the texts. The model is the same however the rows are partitioned.
     """
-    labelled = labelled.select("lang", text_or_empty().alias("text")).dropna()
-    sizes = save(summarize(labelled, ["lang"]))
-    draw = F.shiftrightunsigned(F.xxhash64("text"), 11)
-    start = draw % F.greatest(F.length("text") - _EXCERPT_CHARACTERS + 1, F.lit(1))
-    excerpt = F.substring("text", start.cast("int") + 1, _EXCERPT_CHARACTERS)
-    # About the row's place in a random order of its language.
-    turn = F.floor(draw / float(1 << 53) * F.col(GROUP_ROWS))
-    sample = (
-        join_groups(labelled, sizes, ["lang"], "text")
-        .filter(turn < max_documents / max(sizes.count(), 1))
-        .select(turn.alias("turn"), "lang", excerpt.alias("excerpt"))
-        .filter(F.col("excerpt").rlike(_LETTER))
-        .distinct()
-        .orderBy("turn", "lang", "excerpt")
-        .limit(max_documents)
-        .toArrow()
-        .sort_by("lang")
-    )
-    discard(sizes)
-    if not len(sample):
+    with scratch_scope(labelled.sparkSession):
+        windows = training_windows(labelled, max_documents, shape).toArrow()
+    if not len(windows):
         return LanguageModel([], None)
-    labels = sample["lang"].combine_chunks().dictionary_encode()
-    data, bounds = unpack(pc.ascii_lower(sample["excerpt"]))
-    network = ByteNetwork.train(data, bounds, labels.indices.to_numpy(), shape)
+    windows = windows.sort_by([("lang", "ascending"), ("window", "ascending")])
+    labels = windows["lang"].combine_chunks().dictionary_encode()
+    network = ByteNetwork.train(*unpack(windows["window"]), labels.indices.to_numpy(), shape)
     return LanguageModel(labels.dictionary.to_pylist(), network)
 
 
+def training_windows(labelled: DataFrame, max_documents: int, shape: NetworkShape) -> DataFrame:
+    """About one ``lang`` and ``window`` for each that the training steps will draw.
+
+    Every language gets an equal part of ``max_documents``, and fills it with its distinct texts in
+    the order of their hashes, so copies count once. Executors cut the windows out of these whole
+    texts, each around a letter drawn from anywhere in it. Rows without a label or a letter teach
+    nothing. Raises ``ValueError`` if there are more languages than ``max_documents``.
+    """
+    texts = labelled.select("lang", "text").dropna().withColumn("draw", F.xxhash64("text"))
+    distinct = save(texts.filter(F.col("text").rlike(_LETTER)).select("lang", "draw").distinct())
+    sizes = save(summarize(distinct, ["lang"]))
+    n_languages = max(sizes.count(), 1)
+    if n_languages > max_documents:
+        raise ValueError(f"{n_languages} languages need a max_documents of at least that")
+    quota = max_documents // n_languages
+
+    # Hashes are uniform, so a language's first ones are all but sure to be among these few.
+    expected_place = (F.col("draw") / 2.0**64 + 0.5) * F.col(GROUP_ROWS)
+    n_windows = shape.steps * shape.batch_size / n_languages / F.least(GROUP_ROWS, F.lit(quota))
+    sample = (
+        distinct.join(F.broadcast(sizes), "lang")
+        .filter(expected_place <= 2 * quota + 64)
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+        .filter(F.col("place") <= quota)
+        .select("lang", "draw", F.ceil(n_windows).alias("n_windows"))
+    )
+    chosen = texts.join(F.broadcast(sample), ["lang", "draw"]).groupBy(*sample.columns)
+    cut = partial(_cut_windows, shape.window)
+    return chosen.agg(F.min("text").alias("text")).mapInArrow(cut, "lang string, window binary")
+
+
 def predicted_language(model: LanguageModel, text: Column) -> Column:
     """A struct of ``lang_pred`` and ``score``, from nothing but the text.
 
     The whole text is cut into windows. The score is the language's mean probability over them,
-    weighted by their bytes, so it is about the share of the text that is in that language.
+    weighted by their letters' bytes, so it is about the share of the words in that language.
     """
 
     @F.arrow_udf("lang_pred string, score double")
@@ -105,6 +118,28 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float =
     return use_all_cores(docs, "doc_id").filter(score > min_score)
 
 
+def _may_be_letter(data: np.ndarray) -> np.ndarray:
+    """Which bytes of a text in lower case are a to z, or belong to a character beyond ASCII."""
+    return ((data >= ord("a")) & (data <= ord("z"))) | (data >= 0x80)
+
+
+def _cut_windows(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in text_chunks(batches):
+        data, bounds = unpack(pc.ascii_lower(rows["text"]))
+        seeds, counts = rows["draw"].to_numpy().view(np.uint64), rows["n_windows"].to_numpy()
+        letters = np.flatnonzero(_may_be_letter(data))
+        letters = np.split(letters, np.searchsorted(letters, bounds[1:-1]))
+        generators = map(np.random.default_rng, seeds)
+        drawn = [random.choice(own, n) for random, own, n in zip(generators, letters, counts)]
+
+        texts = row_numbers(counts)
+        lengths = np.minimum(np.diff(bounds), size)[texts]
+        centred = np.concatenate(drawn) - size // 2
+        starts = np.clip(centred, bounds[texts], bounds[texts + 1] - lengths)
+        windows = pack(data[ranges(starts, lengths)], bounds_of(lengths))
+        yield pa.record_batch({"lang": rows["lang"].take(texts), "window": windows})
+
+
 def _predict(model: LanguageModel, rows: pa.RecordBatch) -> pa.StructArray:
     choices, scores = np.full(len(rows), len(model.languages)), np.zeros(len(rows))
     has_letter = pc.match_substring_regex(rows["text"], _LETTER).to_numpy(zero_copy_only=False)
@@ -114,7 +149,7 @@ def _predict(model: LanguageModel, rows: pa.RecordBatch) -> pa.StructArray:
         counts = -(-np.diff(bounds) // window)
         texts = row_numbers(counts)
         starts, stops = bounds[texts] + window * ranges(0, counts), bounds[texts + 1]
-        weights = np.minimum(stops - starts, window)[:, None]
+        weights = np.add.reduceat(_may_be_letter(data), starts, dtype=np.int32)[:, None]
         votes = model.network.probabilities(data, starts, stops) * weights
         votes = np.add.reduceat(votes, bounds_of(counts)[:-1])
         choices[has_letter] = votes.argmax(axis=1)

@@ -1,7 +1,9 @@
 """The network learns languages from bytes, and reads whole texts."""
 
 import dataclasses
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -9,7 +11,12 @@ import pytest
 
 from pricelens.llm import queries
 from pricelens.llm.byte_network import ByteNetwork, NetworkShape
-from pricelens.llm.language_id import drop_unidentified, identify_languages, train_language_model
+from pricelens.llm.language_id import (
+    drop_unidentified,
+    identify_languages,
+    train_language_model,
+    training_windows,
+)
 from tests.llm.support import by_id, documents, odd_rows, records
 from tests.support.compare import rows_of
 
@@ -23,6 +30,27 @@ def speak(language: str, words: int, seed: int = 0) -> str:
     return " ".join("".join(rng.choices(SYLLABLES[language], k=2)) for _ in range(words))
 
 
+def plain_shares(network: ByteNetwork, text: str) -> list[float]:
+    """Each language's share of a text, filter by filter and byte by byte."""
+    shape, data, votes = network.shape, text.encode().lower(), [0.0] * len(network.dense_bias)
+    widths = [width for width in shape.widths for _ in range(shape.filters_per_width)]
+    embedded = [network.embedding[byte].tolist() for byte in data + b" " * 2 * shape.window]
+
+    def dot(one, other) -> float:
+        return sum(float(a) * float(b) for a, b in zip(one, other))
+
+    for start in range(0, len(data), shape.window):
+        features = []
+        for width, weights, bias in zip(widths, network.filters.T.tolist(), network.filter_bias):
+            places = range(start, start + shape.window)
+            peak = max(dot(sum(embedded[at : at + width], []), weights) for at in places)
+            features.append(max(peak + bias, 0))
+        odds = [math.exp(dot(features, w) + b) for w, b in zip(network.dense.T, network.dense_bias)]
+        letters = sum(byte > 127 or chr(byte).isalpha() for byte in data[start:][: shape.window])
+        votes = [vote + letters * own / sum(odds) for vote, own in zip(votes, odds)]
+    return [vote / sum(votes) for vote in votes]
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     languages = [*SYLLABLES] * 30 + ["xa"] * 200
@@ -53,6 +81,54 @@ def test_gradients_equal_finite_differences():
         assert loss() - before == pytest.approx((gradient * nudge).sum(), rel=1e-3)
 
 
+def test_predictions_equal_a_plain_forward_pass(spark, model):
+    mixed = f"{speak('xa', 30)} 12 + 30 {speak('xb', 25)}"
+    texts = ["k", "Да", mixed, "0 " * 90 + speak("xc", 9)]
+    predicted = by_id(identify_languages(documents(spark, enumerate(texts)), model))
+    for doc_id, text in enumerate(texts):
+        score, language = max(zip(plain_shares(model.network, text), model.languages))
+        assert predicted[doc_id]["lang_pred"] == language
+        assert predicted[doc_id]["score"] == pytest.approx(score, abs=1e-4)
+
+
+def test_a_sentence_amid_long_tables_of_numbers_is_learned_from(spark):
+    def report(language: str, seed: int) -> str:
+        figures = " ".join(map(str, random.Random(seed).choices(range(1000), k=5_000)))
+        sentence = speak(language, 12, seed)
+        return f"{sentence} {figures}" if seed % 3 else f"{figures} {sentence}"
+
+    rows = [(n, report(language, n), language) for n, language in enumerate(["xa", "xb"] * 15)]
+    learned = train_language_model(documents(spark, rows[:20]), shape=SMALL)
+    predicted = identify_languages(documents(spark, rows[20:]), learned)
+    assert rows_of(predicted, "doc_id", "lang_pred") == [(n, lang) for n, _, lang in rows[20:]]
+
+
+def test_a_language_of_few_texts_in_very_many_copies_is_learned(spark):
+    copied = [speak("xb", 20, seed) for seed in range(3)]
+    rows = [(n, speak("xa", 20, n), "xa") for n in range(100)]
+    docs = documents(spark, rows + [(n, copied[n % 3], "xb") for n in range(100, 60_100)])
+    learned = train_language_model(docs, shape=SMALL)
+    unseen = documents(spark, [(1, speak("xa", 20, -1)), (2, speak("xb", 20, 7))])
+    predicted = identify_languages(unseen, learned)
+    assert rows_of(predicted, "doc_id", "lang_pred") == [(1, "xa"), (2, "xb")]
+
+
+def test_each_language_fills_exactly_its_part_of_the_sample(spark):
+    sizes = {"xa": 900, "xb": 21, "xc": 4}
+    rows = [(0, f"{lang} {n}", lang) for lang, size in sizes.items() for n in range(size)] * 2
+    windows = rows_of(training_windows(documents(spark, rows), 62, SMALL))
+    assert Counter(lang for lang, _ in set(windows)) == {"xa": 20, "xb": 20, "xc": 4}
+    assert Counter(lang for lang, _ in windows) == dict.fromkeys(sizes, 150 * 64 // 3)
+    with pytest.raises(ValueError, match="3 languages"):
+        training_windows(documents(spark, rows), 2, SMALL)
+
+
+def test_windows_come_from_every_part_of_a_long_text(spark):
+    text = " ".join(f"part{n // 1000:02d}" for n in range(100_000))
+    windows = rows_of(training_windows(documents(spark, [(1, text, "xa")]), 10, SMALL), "window")
+    assert len({window.split()[1] for (window,) in windows}) == 100
+
+
 def test_held_out_documents_get_their_language(spark, medium_dir):
     truth = pq.read_table(f"{medium_dir}/documents.parquet").to_pylist()
     predicted = by_id(queries.languages(spark, medium_dir))
