@@ -1,11 +1,12 @@
-"""Approximate search by inner product with randomly rotated one-bit codes (Gao and Long 2024).
+"""Approximate search by inner product, with randomly rotated one-bit codes in inverted lists.
 
-A vector's offset from the centroid is rotated at random, and only its signs are kept. With two
-scalars per vector, these bits give an unbiased estimate of any inner product and a bound on its
-error. A vector is scored exactly only if estimate plus bound reaches the best results so far.
+1. Every vector joins the list of its nearest centroid, and is coded in bits relative to it.
+2. A few queries are answered by brute force. Where their neighbours lie tells how far down its
+   ranking of the lists a query must go for the wanted recall, however clustered the data is.
+3. Each query is sent to the shards that hold those lists, and scans their codes there.
+4. Only the pairs that the codes' error bounds leave are joined to their original vectors.
 
-Blocks of queries meet shards of the index in tiles of fixed size, so nothing is broadcast or held
-whole, and a tile returns ``k`` rows per query however many vectors are alike.
+A task gets a bounded number of codes and of queries, and never an original vector of the index.
 """
 
 from __future__ import annotations
@@ -13,190 +14,286 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.llm.batches import pack, ranges, row_numbers, unpack
-from pricelens.llm.corpus import one_row_per_id
-from pricelens.llm.steps import save
-from pricelens.operators.skew import spread
-
-# Each side of a tile holds about this many vector components.
-_TILE_COMPONENTS = 1 << 19
-_MAX_TILE_ROWS = 16_384
-# Estimates are computed for about this many pairs at a time.
-_PAIRS_PER_PASS = 1 << 20
-_FAVOURITES_PER_RESULT = 3
-
-
-@dataclass(frozen=True)
-class OneBitQuantizer:
-    """``rotation`` has orthonormal rows, one per dimension, and a column per bit."""
-
-    centroid: np.ndarray
-    rotation: np.ndarray
-
-    @classmethod
-    def around(cls, centroid: np.ndarray, min_bits: int, seed: int) -> OneBitQuantizer:
-        bits = 64 * math.ceil(max(min_bits, len(centroid)) / 64)
-        noise = np.random.default_rng(seed).normal(size=(bits, len(centroid)))
-        return cls(centroid, np.linalg.qr(noise)[0].T)
-
-    def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Packed signs, the scale of their estimates, and the standard error for a unit query."""
-        bits = self.rotation.shape[1]
-        directions, lengths = _normalize(vectors - self.centroid)
-        rotated = directions @ self.rotation
-        # The cosine between a direction and its signs, which is about 0.8.
-        agreement = np.where(lengths > 0, np.abs(rotated).sum(axis=1) / math.sqrt(bits), 1)
-        errors = lengths * np.sqrt(np.maximum(1 - agreement**2, 0) / (bits - 1)) / agreement
-        return np.packbits(rotated > 0, axis=1), lengths / agreement / math.sqrt(bits), errors
-
-    def estimate(
-        self, queries: np.ndarray, codes: np.ndarray, scales: np.ndarray, errors: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per query, its estimated inner products with the coded vectors and their errors."""
-        signs = np.unpackbits(codes, axis=1).astype(np.float32) * 2 - 1
-        step = max(_PAIRS_PER_PASS // len(codes), 1)
-        for start in range(0, len(queries), step):
-            part = queries[start : start + step]
-            directions, lengths = _normalize(part)
-            products = (directions @ self.rotation).astype(np.float32) @ signs.T
-            for product, length, shift in zip(products, lengths, part @ self.centroid):
-                yield product * scales * length + shift, errors * length
+from pricelens.llm.batches import bounds_of, pack, row_numbers, run_bounds, unpack
+from pricelens.llm.inverted_lists import (
+    MAX_LISTS,
+    Router,
+    fit_centroids,
+    nearest_centroids,
+    rows_per_pass,
+)
+from pricelens.llm.one_bit_codes import CODES, OneBitQuantizer, Shortlist
+from pricelens.llm.steps import GROUP_ROWS, broadcast_if_few, save, summarize
+from pricelens.llm.vectors import as_matrix, at_most, finite_vectors, normalize
+from pricelens.operators.skew import salted_join, spread
+from pricelens.session import shuffle_partitions
+from pricelens.sources.scratch import discard
+
+# A tile pairs up to this many codes with up to this many queries.
+_MAX_SHARD_ROWS = 131_072
+_MAX_BLOCK_ROWS = 8_192
+_CODES_PER_PASS = 256
+_SAMPLED_PER_LIST = 32
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``entries`` hold each ``vec_id``, ``embedding``, ``code``, ``scale`` and ``error``."""
+    """``entries`` hold each ``vec_id`` and ``embedding`` with its ``list_id`` and its ``CODES``."""
 
+    centroids: np.ndarray
     quantizer: OneBitQuantizer
     entries: DataFrame
 
 
-def build_index(vectors: DataFrame, min_bits: int = 256, seed: int = 0) -> VectorIndex:
+@dataclass(frozen=True)
+class SearchOptions:
+    """What to find, and how much work to spend on it.
+
+    Queries go to as many lists as hold the share ``recall`` of the true neighbours of up to
+    ``trial_queries`` of them. An inner product is taken to lie within ``confidence`` standard
+    errors of its estimate; at 1.25, under 1% of the neighbours in those lists are passed over.
+    """
+
+    k: int = 20
+    skip_own_id: bool = True
+    recall: float = 0.99
+    trial_queries: int = 256
+    confidence: float = 1.25
+
+    def __post_init__(self) -> None:
+        if min(self.k, self.trial_queries) < 1 or not 0 < self.recall <= 1 or self.confidence <= 0:
+            raise ValueError("All options must be above 0, and recall at most 1")
+
+
+def build_index(
+    vectors: DataFrame, min_bits: int = 512, max_sample_rows: int = 131_072, seed: int = 0
+) -> VectorIndex:
     """Index every row's ``embedding`` under its ``vec_id``, with at least one bit per dimension.
 
+    The centroids are fitted on at most ``max_sample_rows`` rows, drawn by a hash of their IDs.
+    Their number is four times the square root of the rows, but at most one per 32 sampled rows.
+
     Vectors that are null or zero, hold a null or non-finite component, or have no ID take no part.
     Of rows that share an ID, the greatest vector counts. Short vectors are filled up with zeros.
     Other columns are ignored.
     """
     usable = _usable(vectors)
-    means = usable.select(F.posexplode("embedding")).groupBy("pos").agg(F.avg("col").alias("mean"))
-    centroid = means.toArrow().sort_by("pos")["mean"].to_numpy()
-    quantizer = OneBitQuantizer.around(centroid if len(centroid) else np.zeros(1), min_bits, seed)
+    n_rows, dimensions = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    affordable = min(n_rows, max_sample_rows) // _SAMPLED_PER_LIST
+    n_lists = max(min(4 * math.isqrt(n_rows), affordable, MAX_LISTS), 1)
+    sample = _draw(usable, min(n_lists * _SAMPLED_PER_LIST, max_sample_rows))
+    sample = as_matrix(sample["embedding"], dimensions) if n_rows else np.zeros((1, 1))
+    centroids = fit_centroids(sample, n_lists, seed)
+    quantizer = OneBitQuantizer.random(centroids.shape[1], min_bits, seed)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            codes, scales, errors = quantizer.encode(_matrix(rows, len(quantizer.centroid)))
-            packed = pack(codes.ravel(), np.arange(len(rows) + 1) * codes.shape[1])
-            names = [*rows.column_names, "code", "scale", "error"]
-            yield pa.record_batch([*rows.columns, packed, scales, errors], names)
-
-    embedding = f"embedding {usable.schema['embedding'].dataType.simpleString()}"
-    schema = f"vec_id bigint, {embedding}, code binary, scale double, error double"
-    return VectorIndex(quantizer, save(usable.mapInArrow(encode, schema)))
-
-
-def search(
-    index: VectorIndex,
-    queries: DataFrame,
-    k: int = 20,
-    confidence: float = 2.5,
-    skip_own_id: bool = True,
-) -> DataFrame:
-    """Each query's ``k`` largest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
+        for rows in at_most(rows_per_pass(centroids), batches):
+            matrix = as_matrix(rows["embedding"], dimensions)
+            lists = nearest_centroids(matrix, centroids)
+            codes = quantizer.encode(matrix, centroids[lists])
+            names = [*rows.column_names, "list_id", *codes.column_names]
+            yield pa.record_batch([*rows.columns, lists, *codes.columns], names)
 
-    Scores are exact, in double precision, and ties go to the smaller ID. The error bound is
-    ``confidence`` standard errors; at 2.5, a borderline neighbour is missed in under 1% of cases.
-    Queries follow the same rules as indexed rows. With fewer than ``k`` candidates a query gets
-    all of them, and with none it gets no rows.
-    """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    quantizer, queries = index.quantizer, save(_usable(queries))
-    dimensions = len(quantizer.centroid)
-    tile_rows = min(math.ceil(_TILE_COMPONENTS / dimensions), _MAX_TILE_ROWS)
-    blocks, shards = (side.count() // tile_rows + 1 for side in (queries, index.entries))
-
-    def search_tile(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        if len(asked) and len(shard):
-            found += _search_shard(quantizer, asked, shard, k, confidence, skip_own_id)
-        return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
-
-    def tiles(rows: DataFrame, block: Column, shard: Column) -> DataFrame:
-        return spread(rows.withColumns({"block": block, "shard": shard}), "block", "shard")
+    entries = usable.mapInArrow(encode, f"{usable.schema.toDDL()}, list_id bigint, {CODES}")
+    return VectorIndex(centroids, quantizer, save(entries))
 
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        tiles(queries, _one_of(blocks), _each_of(shards))
-        .groupBy("block", "shard")
-        .cogroup(tiles(index.entries, _each_of(blocks), _one_of(shards)).groupBy("block", "shard"))
-        .applyInArrow(search_tile, "query_id bigint, vec_id bigint, score double")
-        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-        .filter(F.col("rank") <= k)
-    )
 
+def search(index: VectorIndex, queries: DataFrame, **options) -> DataFrame:
+    """Each query's ``k`` largest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-def _search_shard(
-    quantizer: OneBitQuantizer,
-    asked: pa.Table,
-    shard: pa.Table,
-    k: int,
-    confidence: float,
-    skip_own_id: bool,
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    shard = shard.sort_by("vec_id")
-    ids, scales, errors = (shard[name].to_numpy() for name in ("vec_id", "scale", "error"))
-    codes = unpack(shard["code"])[0].reshape(len(shard), -1)
-    queries, originals = (_matrix(side, len(quantizer.centroid)) for side in (asked, shard))
-    estimated = quantizer.estimate(queries, codes, scales, errors)
-    wanted = min(k + skip_own_id, len(shard))
-    probed = min(_FAVOURITES_PER_RESULT * wanted, len(shard))
-
-    for query_id, query, (estimates, noise) in zip(asked["vec_id"].to_numpy(), queries, estimated):
-        # The exact scores of the favourites set the bar that any other vector must be able to meet.
-        ceilings = estimates + confidence * noise
-        favourites = np.argpartition(estimates, -probed)[-probed:]
-        bar = np.sort(np.minimum(originals[favourites] @ query, ceilings[favourites]))[-wanted]
-        is_promising = ceilings >= bar
-        if skip_own_id:
-            is_promising &= ids != query_id
-        reranked = np.flatnonzero(is_promising)
-        scores = (originals[reranked] * query).sum(axis=1)
-        best = np.argsort(-scores, kind="stable")[:k]
-        yield np.full(len(best), query_id), ids[reranked[best]], scores[best]
+    For ``options``, see ``SearchOptions``. Scores are exact, in double precision, and ties go to
+    the smaller ID. Queries follow the same rules as indexed rows. With fewer than ``k`` candidates
+    a query gets all of them, and with none it gets no rows.
+    """
+    routed = RoutedSearch(index, queries, SearchOptions(**options))
+    return routed.rerank(routed.shortlist())
+
+
+class RoutedSearch:
+    """The steps of a search. Each query scans lists until it has seen over ``effort`` codes."""
+
+    def __init__(self, index: VectorIndex, queries: DataFrame, options: SearchOptions):
+        self._index, self._options, self._queries = index, options, save(_usable(queries))
+        self._codes = save(_contenders(index.entries, options.k + options.skip_own_id))
+        self._router = self._measure_lists()
+        self.effort = self._calibrate()
+
+    def shortlist(self) -> DataFrame:
+        """The pairs of ``query_id`` and ``vec_id`` that the error bounds leave to be reranked."""
+        centroids, quantizer, options = self._index.centroids, self._index.quantizer, self._options
+        route = partial(_visits, self._router, self.effort)
+        schema = f"{self._queries.schema.toDDL()}, shard bigint, lists binary"
+        visits = save(self._queries.mapInArrow(route, schema))
+
+        # A shard that many queries visit is copied, and they are dealt among the copies.
+        blocks = F.ceil(F.count("*") / self._side_rows(self._queries.count(), _MAX_BLOCK_ROWS))
+        demand = save(visits.groupBy("shard").agg(blocks.alias("blocks")))
+        copies = broadcast_if_few(demand)
+
+        def tiles(rows: DataFrame, block: Column) -> DataFrame:
+            dealt = rows.join(copies, "shard").withColumn("block", block)
+            return spread(dealt.drop("blocks"), "shard", "block")
+
+        def scan(asked: pa.Table, codes: pa.Table) -> pa.Table:
+            return _scan_tile(centroids, quantizer, options, asked, codes)
+
+        asked = tiles(visits, F.pmod(F.xxhash64("vec_id"), "blocks"))
+        codes = tiles(self._sharded_codes(), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        highest_first = Window.partitionBy("query_id").orderBy(F.desc("floor"))
+        bar = F.coalesce(F.nth_value("floor", options.k).over(highest_first), "floor")
+        pairs = save(
+            asked.groupBy("shard", "block")
+            .cogroup(codes.groupBy("shard", "block"))
+            .applyInArrow(scan, "query_id bigint, vec_id bigint, floor double, ceiling double")
+            .withColumn("bar", bar)
+            .filter(F.col("ceiling") >= F.col("bar"))
+            .select("query_id", "vec_id")
+        )
+        discard(visits, demand)
+        return pairs
+
+    def rerank(self, pairs: DataFrame) -> DataFrame:
+        """Score the pairs on their original vectors, and keep each query's best."""
+        asked = self._queries.toDF("query_id", "query")
+        originals = self._index.entries.select("vec_id", "embedding")
+        products = F.zip_with("query", "embedding", lambda one, other: one.cast("double") * other)
+        score = F.aggregate(products, F.lit(0.0), lambda total, part: total + F.zeroifnull(part))
+        scored = salted_join(pairs, originals, ["vec_id"]).join(asked, "query_id")
+        ranked = _best(scored.select("query_id", "vec_id", score.alias("score")), self._options.k)
+        return ranked.select("query_id", "rank", "vec_id", "score")
+
+    def _measure_lists(self) -> Router:
+        centroids, bits = self._index.centroids, self._index.quantizer.rotation.shape[1]
+        # On average, a rotated offset's squared length is 2 / pi of that of its scaled signs.
+        variance = F.avg(F.col("scale") ** 2) * (2 / math.pi * bits / centroids.shape[1])
+        spread_of = F.sqrt(variance).cast("float").alias("spread")
+        lists = summarize(self._codes, ["list_id"], spread_of).toArrow()
+        sizes, spreads = np.zeros(len(centroids), np.int64), np.zeros(len(centroids))
+        used = lists["list_id"].to_numpy()
+        sizes[used], spreads[used] = lists[GROUP_ROWS].to_numpy(), lists["spread"].to_numpy()
+        return Router(centroids, sizes, spreads, self._side_rows(sizes.sum(), _MAX_SHARD_ROWS))
+
+    def _calibrate(self) -> int:
+        router, options = self._router, self._options
+        trial = _draw(self._queries, options.trial_queries)
+        ids = trial["vec_id"].to_numpy()
+        matrix = as_matrix(trial["embedding"], router.centroids.shape[1])
+        originals = self._index.entries.select("vec_id", "embedding", "list_id")
+        compare = partial(_exact_neighbours, ids, matrix, options)
+        found = originals.mapInArrow(compare, "query_id long, vec_id long, score double, list long")
+        truth = _best(found, options.k).toArrow()
+        asking, lists = truth["query_id"].to_numpy(), truth["list"].to_numpy()
+        efforts = router.scanned_before(matrix)[asking, lists]
+        needed = np.quantile(efforts, options.recall, method="higher") if len(truth) else 0
+        return max(int(needed), options.k)
+
+    def _sharded_codes(self) -> DataFrame:
+        """Each code takes a random place within the stretch of its list."""
+        sizes = self._router.sizes
+        lists = {"list_id": np.arange(len(sizes)), "start": bounds_of(sizes)[:-1], "size": sizes}
+        lists = self._codes.sparkSession.createDataFrame(pa.table(lists))
+        place = F.col("start") + F.pmod(F.xxhash64("vec_id"), "size")
+        placed = self._codes.join(F.broadcast(lists), "list_id")
+        shard = F.floor(place / self._router.shard_rows)
+        return placed.withColumn("shard", shard).drop("start", "size")
+
+    def _side_rows(self, n_rows: int, most: int) -> int:
+        """The rows on one side of a tile, such that a small search still has a tile per task."""
+        parts = math.isqrt(shuffle_partitions(self._codes.sparkSession))
+        return min(int(n_rows) // parts + 1, most)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
-    is_usable = is_finite & F.exists("embedding", lambda value: value != 0)
-    rows = vectors.select(F.col("vec_id").cast("bigint"), "embedding")
-    rows = rows.filter(F.col("vec_id").isNotNull() & is_usable)
-    return one_row_per_id(rows, "vec_id", "embedding")
-
-
-def _one_of(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+    return finite_vectors(vectors.filter(F.exists("embedding", lambda value: value != 0)))
 
 
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _draw(vectors: DataFrame, n_rows: int) -> pa.Table:
+    """About ``n_rows`` rows and no more, the same however the table is partitioned."""
+    turn = F.pmod(F.xxhash64("vec_id", F.lit("draw")), F.lit(max(vectors.count(), 1)))
+    return vectors.filter(turn < 2 * n_rows + 64).orderBy(turn, "vec_id").limit(n_rows).toArrow()
 
 
-def _matrix(rows: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarray:
-    """The embeddings in double precision. Beyond ``dimensions``, every indexed vector is 0."""
-    sizes = pc.list_value_length(rows["embedding"]).to_numpy()
-    matrix = np.zeros((len(rows), sizes.max(initial=dimensions)))
-    matrix[row_numbers(sizes), ranges(0, sizes)] = pc.list_flatten(rows["embedding"]).to_numpy()
-    return matrix[:, :dimensions]
+def _contenders(entries: DataFrame, places: int) -> DataFrame:
+    """The codes that can win a place. Equal vectors tie, so only their smallest IDs can."""
+    copies = Window.partitionBy("digest", "scale", "lean").orderBy("vec_id")
+    codes = entries.withColumn("digest", F.xxhash64("embedding")).drop("embedding")
+    ranked = codes.withColumn("copy_no", F.row_number().over(copies))
+    return ranked.filter(F.col("copy_no") <= places).drop("digest", "copy_no")
 
 
-def _normalize(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.linalg.norm(vectors, axis=1)
-    return vectors / np.where(lengths > 0, lengths, 1)[:, None], lengths
+def _best(scored: DataFrame, k: int) -> DataFrame:
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return scored.withColumn("rank", F.row_number().over(nearest_first)).filter(F.col("rank") <= k)
+
+
+def _exact_neighbours(
+    ids: np.ndarray, queries: np.ndarray, options: SearchOptions, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Rows that include a partition's best for each query, whose ``query_id`` is its number."""
+    best = np.full((len(queries), options.k), -np.inf)
+    for rows in at_most(rows_per_pass(queries), batches):
+        rows = rows.sort_by("vec_id")
+        scores = queries @ as_matrix(rows["embedding"], queries.shape[1]).T
+        if options.skip_own_id:
+            scores[ids[:, None] == rows["vec_id"].to_numpy()] = -np.inf
+        best = np.partition(np.hstack([best, scores]), -options.k, axis=1)[:, -options.k :]
+        is_tied = (scores == best[:, :1]) & (scores > -np.inf)
+        is_good = (scores > best[:, :1]) | (is_tied & (is_tied.cumsum(axis=1) <= options.k))
+        asking, found = np.nonzero(is_good)
+        yield pa.record_batch(
+            {
+                "query_id": asking,
+                "vec_id": rows["vec_id"].take(found),
+                "score": scores[asking, found],
+                "list": rows["list_id"].take(found),
+            }
+        )
+
+
+def _visits(
+    router: Router, effort: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A copy of each query per shard that it needs, with the lists to scan there."""
+    for rows in at_most(rows_per_pass(router.centroids), batches):
+        queries = as_matrix(rows["embedding"], router.centroids.shape[1])
+        asking, shards, lists, bounds = router.route(queries, effort)
+        visits = rows.take(asking).append_column("shard", pa.array(shards))
+        yield visits.append_column("lists", pack(lists.astype(np.uint16), bounds))
+
+
+def _scan_tile(
+    centroids: np.ndarray,
+    quantizer: OneBitQuantizer,
+    options: SearchOptions,
+    asked: pa.Table,
+    codes: pa.Table,
+) -> pa.Table:
+    query_ids = asked["vec_id"].to_numpy()
+    directions = normalize(as_matrix(asked["embedding"], centroids.shape[1]))[0]
+    wanted, bounds = unpack(asked["lists"], np.uint16)
+    order = np.argsort(wanted, kind="stable")
+    visitors = row_numbers(np.diff(bounds))[order]
+    visitor_bounds = bounds_of(np.bincount(wanted, minlength=len(centroids)))
+
+    codes = codes.sort_by("list_id")
+    ids, lists = codes["vec_id"].to_numpy(), codes["list_id"].to_numpy()
+    shortlist = Shortlist(len(asked), options.k)
+    for start, stop in pairwise(run_bounds(lists, np.arange(len(lists)) // _CODES_PER_PASS)):
+        queries = visitors[visitor_bounds[lists[start]] : visitor_bounds[lists[start] + 1]]
+        if not len(queries):
+            continue
+        centroid, page = centroids[lists[start]], codes.slice(start, stop - start)
+        estimates, errors = quantizer.estimate(directions[queries], centroid, page)
+        if options.skip_own_id:
+            estimates[query_ids[queries, None] == ids[start:stop]] = np.nan
+        shortlist.offer(queries, ids[start:stop], estimates, options.confidence * errors)
+    queries, *found = shortlist.remaining()
+    return pa.table([query_ids[queries], *found], ["query_id", "vec_id", "floor", "ceiling"])

@@ -58,3 +58,9 @@ def at_most(n_rows: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Recor
     for batch in batches:
         for start in range(0, len(batch), n_rows):
             yield batch.slice(start, n_rows)
+
+
+def normalize(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's direction and length. A zero vector stays as it is."""
+    lengths = np.linalg.norm(vectors, axis=1)
+    return vectors / np.where(lengths > 0, lengths, 1)[:, None], lengths

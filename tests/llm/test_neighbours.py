@@ -3,23 +3,18 @@
 import math
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from pricelens.llm import neighbours, queries
-from pricelens.llm.neighbours import OneBitQuantizer, build_index, search
-from tests.llm.support import records, with_clashes
+from pricelens.llm.neighbours import RoutedSearch, SearchOptions, build_index, search
+from pricelens.llm.one_bit_codes import OneBitQuantizer
+from pricelens.llm.vectors import normalize
+from tests.llm.support import embeddings, records
 from tests.support.compare import rows_of
 
 
-def vectors(spark, rows):
-    schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
-    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    return with_clashes(spark.createDataFrame(table))
-
-
 def recall(found: list[dict], matrix: np.ndarray, query_ids: range, k: int) -> float:
     """Also checks that scores are exact and ranks in order. IDs are rows of ``matrix``."""
     hits = 0
@@ -37,12 +32,12 @@ def recall(found: list[dict], matrix: np.ndarray, query_ids: range, k: int) -> f
 
 def test_estimates_are_unbiased_and_within_their_errors():
     rng = np.random.default_rng(0)
-    data, asked = rng.normal(3, 1, (2_000, 100)), rng.normal(size=(20, 100))
-    quantizer = OneBitQuantizer.around(data.mean(axis=0), 128, seed=1)
-    codes, *scalars = quantizer.encode(data)
-    estimates, errors = map(np.array, zip(*quantizer.estimate(asked, codes, *scalars)))
+    data, asked = rng.normal(3, 1, (2_000, 100)), normalize(rng.normal(1, 1, (20, 100)))[0]
+    quantizer, centroid = OneBitQuantizer.random(100, 128, seed=1), data.mean(axis=0)
+    codes = quantizer.encode(data, np.broadcast_to(centroid, data.shape))
+    estimates, errors = quantizer.estimate(asked, centroid, codes)
     deviations = (estimates - asked @ data.T) / errors
-    assert codes.shape == (2_000, 16)
+    assert {len(code) for code in codes["code"].to_pylist()} == {16}
     assert abs(deviations.mean()) < 0.05 and deviations.std() == pytest.approx(1, abs=0.1)
 
 
@@ -54,25 +49,48 @@ def test_recall_on_the_sample_table(spark, medium_dir):
 
 
 def test_recall_over_many_tiles_with_unequal_lengths_and_many_copies(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "_MAX_TILE_ROWS", 250)
+    monkeypatch.setattr(neighbours, "_MAX_SHARD_ROWS", 50)
+    monkeypatch.setattr(neighbours, "_MAX_BLOCK_ROWS", 100)
     rng = np.random.default_rng(2)
     matrix = rng.normal(0.3, 1, (1_500, 24)) * rng.lognormal(0, 0.5, (1_500, 1))
     matrix[::3] = 2 * matrix[0]
     matrix = matrix.astype(np.float32).astype(float)
-    table = vectors(spark, enumerate(matrix))
+    table = embeddings(spark, enumerate(matrix))
     found = records(search(build_index(table), table.filter(F.col("vec_id") % 5 == 0), k=5))
     assert recall(found, matrix, range(0, 1_500, 5), 5) >= 0.98
 
 
+@pytest.mark.parametrize("crowd", [0, 3_000], ids=["even topics", "a crowd of near copies"])
+def test_on_clustered_vectors_few_codes_are_scanned_and_fewer_reranked(spark, crowd):
+    rng = np.random.default_rng(4)
+    matrix = rng.normal(size=(60, 32))[rng.integers(60, size=9_000)]
+    matrix += rng.normal(0, 0.4, matrix.shape)
+    matrix[:crowd] = matrix[0] + rng.normal(0, 0.001, (crowd, 32))
+    matrix = normalize(matrix)[0].astype(np.float32).astype(float)
+    table = embeddings(spark, enumerate(matrix))
+    asked = table.filter(F.col("vec_id") % 30 == 0)
+
+    routed = RoutedSearch(build_index(table), asked, SearchOptions(k=10, trial_queries=100))
+    pairs = routed.shortlist()
+    assert routed.effort < 0.05 * len(matrix) + crowd and pairs.count() < 300 * 40
+    assert recall(records(routed.rerank(pairs)), matrix, range(0, 9_000, 30), 10) >= 0.95
+
+
+def test_queries_from_another_table_may_find_their_own_id(spark):
+    index = build_index(embeddings(spark, [(1, [1, 0]), (2, [0, 2])]))
+    found = search(index, embeddings(spark, [(1, [3, 1, 9])]), k=1, skip_own_id=False)
+    assert rows_of(found) == [(1, 1, 1, 3.0)]
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = [(1, [1, 0]), (3, [2, 1]), (2, [2, 5]), (2, [2, 5]), (4, [-1]), (5, [0, 1]), (5, [3, 0])]
     rows += [(6, None), (7, [0, 0]), (8, [1, None]), (9, [math.nan, 1]), (10, [1, -math.inf])]
-    table = vectors(spark, [*rows, (11, []), (None, [9, 9])])
+    table = embeddings(spark, [*rows, (11, []), (None, [9, 9])])
     found = search(build_index(table), table.filter(~F.col("vec_id").between(2, 5)))
     assert rows_of(found) == [(1, 1, 5, 3.0), (1, 2, 2, 2.0), (1, 3, 3, 2.0), (1, 4, 4, -1.0)]
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0, 2.0])]])
 def test_without_candidates_there_are_no_rows(spark, rows):
-    table = vectors(spark, rows)
+    table = embeddings(spark, rows)
     assert search(build_index(table), table).count() == 0
