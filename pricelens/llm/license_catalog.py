@@ -1,55 +1,23 @@
-"""The known licence sentences, and the ordered rules that make licences of them.
+"""The catalogue that is used by default: the quoted licences, and the notices that name one.
 
-A sentence pattern is a regular expression over a normalised sentence: lower-case letters and digits
-in words that single spaces divide, with "licence" spelt "license". So "v2.0" reads "v2 0". Licences
-are named by their SPDX identifiers where they have one.
+A notice is a sentence that puts a work under a licence, a tag line such as "License: MIT", or a
+title that is nothing but a licence's name. A mere mention or a denial is none.
 """
 
-from dataclasses import dataclass
+import re
 
-# Kinds of terms, from those that allow the most to those that allow the least.
-PUBLIC_DOMAIN = "public_domain"
-PERMISSIVE = "permissive"
-COPYLEFT = "copyleft"
-UNRECOGNIZED = "unrecognized"
-NO_DERIVATIVES = "no_derivatives"
-NON_COMMERCIAL = "non_commercial"
-RESERVED = "reserved"
-TERMS = (
-    PUBLIC_DOMAIN,
-    PERMISSIVE,
+from pricelens.llm.license_rules import (
     COPYLEFT,
-    UNRECOGNIZED,
     NO_DERIVATIVES,
     NON_COMMERCIAL,
+    PERMISSIVE,
+    PUBLIC_DOMAIN,
     RESERVED,
+    UNRECOGNIZED,
+    Catalog,
+    Rule,
 )
-
-
-@dataclass(frozen=True)
-class Rule:
-    """These sentence identifiers in a row state a licence. One that ends in ``?`` may be absent.
-
-    A ``last_resort`` rule counts only if no rule before it has matched in the document.
-    """
-
-    license: str
-    terms: str
-    sentences: tuple[str, ...]
-    last_resort: bool = False
-
-
-@dataclass(frozen=True)
-class Catalog:
-    """Only sentences with one of the lower-case ``keywords`` are looked at.
-
-    Earlier rules go first and use up their sentences, so a rule must precede any that it extends.
-    """
-
-    keywords: tuple[str, ...]
-    sentences: dict[str, str]
-    rules: tuple[Rule, ...]
-
+from pricelens.llm.license_texts import CLAUSES, QUOTED_LICENSES, TITLES
 
 _KEYWORDS = (
     "licen",
@@ -62,66 +30,52 @@ _KEYWORDS = (
     "misrepresented",
     "ed under",
     "able under",
+    "artistic",
+    "standard version",
+    "aggregation of",
+    "following notices",
+    "gpl",
+    "cc0",
+    "cc by",
 )
 
-# The distinctive words of the sentences that make up the short licences which are quoted in full.
-_CLAUSES = {
-    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy",
-    "mit-condition": "copyright notice and this permission notice .{0,40}shall be included in all",
-    "bsd-grant": "redistribution and use in source and binary forms with or without modification",
-    "bsd-source": "redistributions? of source code must retain the (?:above )?copyright",
-    "bsd-binary": "redistributions? in binary form must reproduce the (?:above )?copyright",
-    "bsd-advertising": "all advertising materials mentioning features or use of this software",
-    "bsd-endorsement": "be used to endorse or promote products derived from this software",
-    "isc-grant": "permission to use copy modify and(?: or)? distribute this software for any "
-    "purpose with or without fee is hereby granted provided that",
-    "0bsd-grant": "permission to use copy modify and or distribute this software for any "
-    "purpose with or without fee is hereby granted$",
-    "zlib-grant": "permission is granted to anyone to use this software for any purpose",
-    "zlib-origin": "the origin of this software must not be misrepresented",
-    "zlib-altered": "altered source versions must be plainly marked as such",
-    "boost-grant": "permission is hereby granted free of charge to any person or organization",
-    "unlicense-grant": "this is free and unencumbered software released",
-    "dedication": "(?:released|placed|dedicated|this \\w+ is) (?:in|into|to) the public domain",
-    "rights-reserved": "all rights reserved",
-}
-
-_BSD = ("bsd-grant", "bsd-source", "bsd-binary")
-_QUOTED_LICENSES = (
-    Rule("BSD-4-Clause", PERMISSIVE, (*_BSD, "bsd-advertising", "bsd-endorsement")),
-    Rule("BSD-3-Clause", PERMISSIVE, (*_BSD, "bsd-endorsement")),
-    Rule("BSD-2-Clause", PERMISSIVE, _BSD),
-    Rule("MIT", PERMISSIVE, ("mit-grant", "mit-condition")),
-    Rule("ISC", PERMISSIVE, ("isc-grant",)),
-    Rule("0BSD", PERMISSIVE, ("0bsd-grant",)),
-    Rule("Zlib", PERMISSIVE, ("zlib-grant", "zlib-origin", "zlib-altered")),
-    Rule("BSL-1.0", PERMISSIVE, ("boost-grant",)),
-    Rule("Unlicense", PUBLIC_DOMAIN, ("unlicense-grant", "dedication?")),
-)
-
-# What turns the name of a licence into a notice. A mere mention or a denial is none.
-_VERBS = "licensed|released|distributed|published|available|provided|offered|shared"
-_UNDER = (
-    f"(?<!not )(?<!never )(?<!no longer )(?:(?:{_VERBS}|modify it|modify this document) under"
-    "|subject to|governed by|spdx license identifier|^license)"
+_NOT_DENIED = "(?<!\\b(?:not|never|nor|neither|no longer) (?:(?:yet|ever|to) )?(?:be |been )?)"
+_VERBS = "licensed|released|distributed|published|available|provided|offered|shared|covered|used"
+_WORKS = "work|software|program|code|file|project|library|text|article|image|dataset|content"
+_WORK_IS = f"(?:this|these|the|all|our) (?:{_WORKS})s? (?:is|are)"
+# The words that put a work under the licence whose name follows.
+_PHRASES = (
+    f"(?:{_VERBS}|modify it|modify this document|{_WORK_IS}) under"
+    "|subject to|(?:governed|covered|bound) by"
 )
-_SOME_WORDS = "(?: (?!not )\\w+){0,12}? "
+# Looking back for a denial is slow, so it is done only where one of the phrases lies ahead.
+_UNDER = f"(?:(?={_PHRASES}){_NOT_DENIED}(?:{_PHRASES})|spdx license identifier)"
+# Besides the names of other licences, only these words may come between those and the name.
+_LINKING_WORDS = (
+    "a an the this of terms conditions and or either both dual at your option any later only "
+    "license licenses version gnu sil standard international unported generic universal"
+).split()
+# Words that are no part of a licence's name.
+_PROSE_WORDS = "not|of|at|by|in|on|to|for|from|with|who|that|which|is|was|has|a|an|the"
+# A name that other things have too counts only before one of these.
+_AS_LICENSE = "(?= (?:licensed?|licenses|or|and|terms|https?)\\b|$)"
+_NOT_A_COMPARISON = "(?!(?: license)? (?:compatible|incompatible|style|like)\\b)"
 _VERSION = "(?: license)?(?: \\w?gpl| as published by the free software foundation)?(?: either)?"
 _VERSION += "(?: version | v | ?v| )"
 _OR_LATER = "(?: of the license)? or(?: at your option)?(?: any)? later"
 
 # How notices name the licences that have one version.
 _NAMES = {
-    "MIT": (PERMISSIVE, "mit(?! 0| no attribution)"),
+    "MIT": (PERMISSIVE, f"(?:mit|expat){_AS_LICENSE}"),
     "MIT-0": (PERMISSIVE, "mit 0|mit no attribution"),
     "0BSD": (PERMISSIVE, "0bsd|bsd zero clause|zero clause bsd"),
     "BSD-2-Clause": (PERMISSIVE, "bsd 2 clause|(?:2 clause|simplified) bsd"),
     "BSD-3-Clause": (PERMISSIVE, "bsd 3 clause|(?:3 clause|new|modified|revised) bsd"),
     "BSD-4-Clause": (PERMISSIVE, "bsd 4 clause|(?:4 clause|original) bsd"),
-    "ISC": (PERMISSIVE, "isc"),
-    "Zlib": (PERMISSIVE, "zlib"),
+    "ISC": (PERMISSIVE, f"isc{_AS_LICENSE}"),
+    "Zlib": (PERMISSIVE, f"zlib{_AS_LICENSE}"),
     "BSL-1.0": (PERMISSIVE, "boost software license|bsl 1 0"),
-    "NCSA": (PERMISSIVE, "ncsa|university of illinois open source"),
+    "NCSA": (PERMISSIVE, f"ncsa{_AS_LICENSE}|university of illinois open source"),
     "PSF-2.0": (PERMISSIVE, "python software foundation license|psf (?:license|2 0)"),
     "UPL-1.0": (PERMISSIVE, "universal permissive license|upl 1 0"),
     "WTFPL": (PERMISSIVE, "wtfpl"),
@@ -151,7 +105,7 @@ _VERSIONED_NAMES = {
 
 # The GNU licences with their versions, which may each be offered with later ones.
 _GNU_NAMES = {
-    "GPL": ("(?<!lesser )(?<!library )(?<!affero )(?:general public|gpl)", ("2.0", "3.0")),
+    "GPL": ("(?<!lesser )(?<!library )(?<!affero )(?:general public|gpl)", ("1.0", "2.0", "3.0")),
     "LGPL": ("(?:lesser|library) (?:general public|gpl)|lgpl", ("2.0", "2.1", "3.0")),
     "AGPL": ("affero (?:general public|gpl)|agpl", ("3.0",)),
     "GFDL": ("free documentation|gfdl", ("1.2", "1.3")),
@@ -199,7 +153,7 @@ def _names() -> dict[str, tuple[str, str]]:
         names[family] = (COPYLEFT, f"(?:{name})(?!{_VERSION}(?:{numbers}))")
     for conditions, terms in _CC_TERMS.items():
         name = "".join(f" (?:{_CC_CONDITIONS[part]})" for part in conditions.split("-"))
-        name = f"(?:cc|creative commons){name}"
+        name = f"(?:cc|creative commons|creativecommons org licenses){name}"
         for version in _CC_VERSIONS:
             names[f"CC-{conditions}-{version}"] = (terms, name + _VERSION + _number(version))
         more, numbers = "|".join(_CC_CONDITIONS.values()), "|".join(map(_number, _CC_VERSIONS))
@@ -209,22 +163,30 @@ def _names() -> dict[str, tuple[str, str]]:
 
 def default_catalog() -> Catalog:
     names = _names()
+    name_words = re.findall(r"(?<![\\a-z])[a-z]{2,}", " ".join(name for _, name in names.values()))
+    word = "|".join([*sorted({*_LINKING_WORDS, *name_words}), *_CC_CONDITIONS.values()])
+    word = f"(?>(?:{word}|[a-z]*\\d\\w*)\\b)"
+    title = f"^(?=(?:{word} ?){{1,24}}$)"
+    lead_in = f"(?:(?:{_UNDER}|{_WORK_IS}|^license) |{title})(?:{word} ){{0,24}}?"
     notices = {
-        f"{name}-notice": f"{_UNDER}{_SOME_WORDS}(?:{pattern})"
+        f"{name}-notice": f"(?:{lead_in}|(?=creativecommons))(?:{pattern}){_NOT_A_COMPARISON}"
         for name, (_, pattern) in names.items()
     }
-    other_notice = f"{_UNDER}(?:{_SOME_WORDS}license|(?<=licensed under|identifier))"
+    linking = "|".join(_LINKING_WORDS)
+    unknown_name = f"(?: (?:{linking})){{0,8}}(?: (?!(?:{_PROSE_WORDS}) )\\w+){{0,6}}"
+    other_notice = f"{_UNDER}(?:{unknown_name} license|(?<=licensed under|identifier))"
     rules = (
-        *_QUOTED_LICENSES,
+        *QUOTED_LICENSES,
         *(
             Rule(name, terms, (f"{name}-notice", "other-notice?"))
             for name, (terms, _) in names.items()
         ),
+        # A licence's text that went on otherwise than it should, whatever its title says.
+        Rule("LicenseRef-Unknown", UNRECOGNIZED, ("mit-grant",)),
+        Rule("LicenseRef-Unknown", UNRECOGNIZED, ("bsd-grant",)),
         Rule("LicenseRef-Public-Domain", PUBLIC_DOMAIN, ("dedication",), last_resort=True),
         Rule("LicenseRef-Unknown", UNRECOGNIZED, ("other-notice",), last_resort=True),
-        Rule("LicenseRef-Unknown", UNRECOGNIZED, ("mit-grant",), last_resort=True),
-        Rule("LicenseRef-Unknown", UNRECOGNIZED, ("bsd-grant",), last_resort=True),
         # Open licences often follow these words, and then grant rights all the same.
         Rule("LicenseRef-All-Rights-Reserved", RESERVED, ("rights-reserved",), last_resort=True),
     )
-    return Catalog(_KEYWORDS, {**_CLAUSES, **notices, "other-notice": other_notice}, rules)
+    return Catalog(_KEYWORDS, {**CLAUSES, **TITLES, **notices, "other-notice": other_notice}, rules)

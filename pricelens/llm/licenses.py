@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.corpus import texts_of
-from pricelens.llm.license_catalog import TERMS, Catalog, Rule, default_catalog
+from pricelens.llm.license_catalog import default_catalog
+from pricelens.llm.license_rules import GAP, TERMS, Catalog, Rule
 
 NO_TERMS = "none"
 # Stands for a sentence with a legal keyword that the catalogue doesn't know.
@@ -22,6 +23,13 @@ UNKNOWN_SENTENCE = "unknown"
 # A closing mark before white space, except in "v. 2", or an empty line. Licences are wrapped at
 # any word, so a single line break ends nothing.
 _SENTENCE_END = r"[.!?](?<!\b[vV]\.)\s|\n[ \t\r*#/;%]*\n|:[ \t\r]*\n"
+# A line such as "License: MIT", or the line after a heading "# License". Its value is read as a
+# sentence of its own, and once more as the start of one that may go on in the next line.
+_TAG_LINE = (
+    r"(?m)^(?:[^\w\n]*+(?:spdx-license-identifier|licen[cs]es?)[\"'*_ \t]*+[:=]|#++ licen[cs]e$)"
+    r"\s*+(.++)"
+)
+_TAG_SENTENCES = "\n\nspdx license identifier $1\n\n$1"
 
 
 def scan_licenses(docs: DataFrame, catalog: Catalog | None = None) -> DataFrame:
@@ -29,7 +37,7 @@ def scan_licenses(docs: DataFrame, catalog: Catalog | None = None) -> DataFrame:
 
     Returns ``doc_id``; ``licenses``, distinct and in the order of the text; ``terms``, the
     strictest kind among them; and as evidence the ``sentence_ids`` that the rules saw. An unknown
-    legal sentence amid a quoted licence breaks its rule, as it may be an added condition.
+    legal sentence amid a short licence breaks its rule, as it may be an added condition.
 
     A null or empty text has no licences, and the terms ``none``. Identifiers that match at the same
     place come in the catalogue's order. Rows with a null or repeated ID are scanned like any other.
@@ -38,7 +46,8 @@ def scan_licenses(docs: DataFrame, catalog: Catalog | None = None) -> DataFrame:
     catalog = catalog or default_catalog()
     # A keyword may be wrapped over lines, so raw text is sifted by its longest single word.
     hints = sorted({max(keyword.split(), key=len) for keyword in catalog.keywords})
-    sifted = F.filter(F.split("text", _SENTENCE_END), lambda raw: _mentions(raw, hints))
+    split = F.split(F.regexp_replace("text", _TAG_LINE, _TAG_SENTENCES), _SENTENCE_END)
+    sifted = F.filter(split, lambda raw: _mentions(raw, hints))
     normalized = F.transform(sifted, _normalize)
     sentences = F.filter(normalized, lambda sentence: _mentions(sentence, catalog.keywords))
     may_be_legal = _mentions(F.col("text"), hints)
@@ -53,7 +62,7 @@ def scan_licenses(docs: DataFrame, catalog: Catalog | None = None) -> DataFrame:
         .withColumn("sentence_ids", F.when(may_be_legal, identifiers).otherwise(nothing))
         .withColumn(
             "licenses",
-            F.when(F.size("sentence_ids") > 0, _apply_rules(catalog.rules)).otherwise(nothing),
+            F.when(F.size("sentence_ids") > 0, _apply_rules(catalog)).otherwise(nothing),
         )
         .withColumn("terms", F.coalesce(F.get(F.lit(list(TERMS)), strictest), F.lit(NO_TERMS)))
         .select("doc_id", "licenses", "terms", "sentence_ids")
@@ -65,7 +74,9 @@ def _mentions(text: Column, words: Iterable[str]) -> Column:
 
 
 def _normalize(sentence: Column) -> Column:
-    """Drop punctuation, comment marks, line breaks and the British spelling."""
+    """Spell out "n't" and "2.0+", and drop punctuation, line breaks and the British spelling."""
+    sentence = F.regexp_replace(sentence, r"n['’]t\b|(?<=\bcan)not\b", " not")
+    sentence = F.regexp_replace(sentence, r"(?<=\d)\+", " or later")
     words = F.trim(F.regexp_replace(sentence, "[^a-z0-9]+", " "))
     return F.replace(words, F.lit("licenc"), F.lit("licens"))
 
@@ -85,8 +96,15 @@ def _identify(sentence: Column, catalog: Catalog) -> Column:
     )
 
 
-def _apply_rules(rules: tuple[Rule, ...]) -> Column:
-    """Write ``sentence_ids`` as ``<a><b>``, and let each rule turn its matches into ``[name]``."""
+def _apply_rules(catalog: Catalog) -> Column:
+    """Write ``sentence_ids`` as ``<a><b>``, and let each rule turn its matches into ``[name]``.
+
+    A sentence that begins a licence is written ``<!a>``, so that no gap reaches over it.
+    """
+
+    def tag(name: Column) -> Column:
+        opening = F.when(name.isin(sorted(catalog.openings)), "<!").otherwise("<")
+        return F.concat(opening, name, F.lit(">"))
 
     def apply(sequence: Column, rule: Column) -> Column:
         is_too_late = rule["last_resort"] & sequence.contains("[")
@@ -94,20 +112,22 @@ def _apply_rules(rules: tuple[Rule, ...]) -> Column:
         replaced = F.regexp_replace(sequence, rule["pattern"], rule["result"])
         return F.when(applies, replaced).otherwise(sequence)
 
-    tags = F.transform("sentence_ids", lambda name: F.concat(F.lit("<"), name, F.lit(">")))
-    decided = F.aggregate(F.array(*map(_as_struct, rules)), F.array_join(tags, ""), apply)
+    tags = F.array_join(F.transform("sentence_ids", tag), "")
+    decided = F.aggregate(F.array(*map(_as_struct, catalog.rules)), tags, apply)
     return F.array_distinct(F.regexp_extract_all(decided, F.lit(r"\[(.*?)\]")))
 
 
 def _as_struct(rule: Rule) -> Column:
-    steps = [
-        rf"(?:<\Q{name[:-1]}\E>)?" if name.endswith("?") else rf"<\Q{name}\E>"
-        for name in rule.sentences
-    ]
-    needed = next(name for name in rule.sentences if not name.endswith("?"))
+    def pattern(step: str) -> str:
+        if step == GAP:
+            return r"[^!\[]*?"
+        return rf"(?:<!?\Q{step[:-1]}\E>)?" if step.endswith("?") else rf"<!?\Q{step}\E>"
+
+    # A gap ends at the first place where the rule can go on, and is never tried longer.
+    stretches = "".join((")(?>" if step == GAP else "") + pattern(step) for step in rule.sentences)
     return F.struct(
-        F.lit(f"<{needed}>").alias("needed"),
-        F.lit("".join(steps)).alias("pattern"),
+        F.lit(f"{rule.needed[0]}>").alias("needed"),
+        F.lit(f"(?>{stretches})").alias("pattern"),
         F.lit(f"[{rule.license}]").alias("result"),
         F.lit(rule.last_resort).alias("last_resort"),
     )

@@ -1,8 +1,13 @@
 """Licence notices and quoted licences are recognised, and mere mentions are not."""
 
+import random
+from pathlib import Path
+
 import pytest
+import regex
 
-from pricelens.llm.license_catalog import RESERVED, Catalog, Rule
+from pricelens.llm.license_catalog import default_catalog
+from pricelens.llm.license_rules import GAP, RESERVED, Catalog, Rule
 from pricelens.llm.licenses import scan_licenses
 from tests.llm.support import by_id, documents, odd_rows, records
 
@@ -25,6 +30,45 @@ ISC_GRANT = (
     "Permission to use, copy, modify, and/or distribute this software for any purpose\n"
     "with or without fee is hereby granted"
 )
+# Long licences, cut down to their landmarks and the sentences that name other licences.
+GPL_3 = """GNU GENERAL PUBLIC LICENSE
+Version 3, 29 June 2007
+
+"This License" refers to version 3 of the GNU General Public License.
+You have permission to link or combine any covered work with a work licensed
+under version 3 of the GNU Affero General Public License into a single combined work.
+The Free Software Foundation may publish revised and/or new versions of
+the GNU General Public License from time to time.
+"""
+GPL_3_NOTICE = """You can redistribute it and/or modify it under the terms of the GNU General Public
+License as published by the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+"""
+GPL_3_APPENDIX = f"To do so, attach the following notices to the program.\n\n{GPL_3_NOTICE}"
+ARTISTIC = """The "Artistic License"
+
+The Copyright Holder maintains some semblance of artistic control over the package.
+You may make and give away verbatim copies of the source form of the Standard Version.
+"""
+
+# Where Debian and its relatives keep whole licence texts, and what each of them is.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+WHOLE_TEXTS = {
+    "Apache-2.0": "Apache-2.0",
+    "Artistic": "Artistic-1.0-Perl",
+    "BSD": "BSD-3-Clause",
+    "CC0-1.0": "CC0-1.0",
+    "GFDL-1.2": "GFDL-1.2-only",
+    "GFDL-1.3": "GFDL-1.3-only",
+    "GPL-1": "GPL-1.0-only",
+    "GPL-2": "GPL-2.0-only",
+    "GPL-3": "GPL-3.0-only",
+    "LGPL-2": "LGPL-2.0-only",
+    "LGPL-2.1": "LGPL-2.1-only",
+    "LGPL-3": "LGPL-3.0-only",
+    "MPL-1.1": "MPL-1.1",
+    "MPL-2.0": "MPL-2.0",
+}
 
 UNKNOWN, ALL_RIGHTS = "LicenseRef-Unknown", "LicenseRef-All-Rights-Reserved"
 CASES = [
@@ -82,10 +126,68 @@ CASES = [
     ("This is not licensed under the MIT License.", [], "none"),
     ("We compared the MIT License with the GPL at MIT.", [], "none"),
     ("A driving licence is needed. Seats are reserved.", [], "none"),
+    (GPL_3, ["GPL-3.0-only"], "copyleft"),
+    (GPL_3 + GPL_3_APPENDIX, ["GPL-3.0-only"], "copyleft"),
+    (GPL_3 + GPL_3_NOTICE, ["GPL-3.0-only", "GPL-3.0-or-later"], "copyleft"),
+    (GPL_3 + BSD + GPL_3 + GPL_3_APPENDIX, ["GPL-3.0-only", "BSD-2-Clause"], "copyleft"),
+    ("GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007", ["LGPL-3.0-only"], "copyleft"),
+    (ARTISTIC, ["Artistic-1.0"], "permissive"),
+    ("Title\nLicense: GPL-3.0", ["GPL-3.0-only"], "copyleft"),
+    ("Name: x\r\nLicence: GPLv2+\r\n3 more lines", ["GPL-2.0-or-later"], "copyleft"),
+    ('{\n  "license": "MIT",\n  "private": true\n}', ["MIT"], "permissive"),
+    ("## License\n\nISC\n\n## Thanks", ["ISC"], "permissive"),
+    ("License: it is distributed under the\nApache License 2.0.", ["Apache-2.0"], "permissive"),
+    ("Author: Nobody\nLicense: ask first", [UNKNOWN], "unrecognized"),
+    ("The MIT License (MIT)\n\nCopyright 2020 Nobody", ["MIT"], "permissive"),
+    (f"MIT License\n\n{MIT_GRANT}This license ends on Fridays.", ["MIT", UNKNOWN], "unrecognized"),
+    ("This work is CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "non_commercial"),
+    ("Photo by Nobody. CC BY-SA 2.0", ["CC-BY-SA-2.0"], "copyleft"),
+    ("See https://creativecommons.org/licenses/by-nd/4.0/", ["CC-BY-ND-4.0"], "no_derivatives"),
+    ("This project is MIT licensed.", ["MIT"], "permissive"),
+    ("This library is GPL-compatible.", [], "none"),
+    ("This isn't licensed under the MIT License.", [], "none"),
+    ("It can’t be distributed under the GPL, and cannot be shared under CC BY 4.0.", [], "none"),
+    ("The data was published under the direction of a professor at MIT.", [], "none"),
+    ("The book was published under the MIT Press imprint.", [], "none"),
+    ("He was released under the eye of a guard who has a license.", [], "none"),
     ("no full stop " * 30_000 + "released under the ISC license", ["ISC"], "permissive"),
 ]
 
 
+def plain_sentence_ids(sentences: list[str], catalog: Catalog) -> list[str]:
+    """Try every known sentence on each of these."""
+    ids, known = [], catalog.sentences.items()
+    for sentence in sentences:
+        spelt = regex.sub("n['’]t|(?<=can)not", " not", sentence.lower())
+        words = " ".join(regex.findall("[a-z0-9]+", spelt)).replace("licenc", "licens")
+        if any(keyword in words for keyword in catalog.keywords):
+            tried = {name: regex.search(rf"\b(?:{pattern})\b", words) for name, pattern in known}
+            ids += sorted(filter(tried.get, tried), key=lambda n: tried[n].start()) or ["unknown"]
+    return ids
+
+
+def plain_licenses(ids: list, catalog: Catalog) -> list[str]:
+    """Try every rule at every place, and put it in the place of what it matches."""
+
+    def end_of_match(steps: tuple[str, ...], at: int) -> int | None:
+        if not steps:
+            return at
+        here = ids[at] if at < len(ids) else None
+        if steps[0] == GAP:
+            can_skip = isinstance(here, str) and here not in catalog.openings
+            return end_of_match(steps[1:], at) or (can_skip and end_of_match(steps, at + 1))
+        if here == steps[0].rstrip("?"):
+            return end_of_match(steps[1:], at + 1)
+        return steps[0].endswith("?") and end_of_match(steps[1:], at)
+
+    for rule in catalog.rules:
+        if not (rule.last_resort and any(isinstance(item, Rule) for item in ids)):
+            for start in range(len(ids)):
+                if stop := end_of_match(rule.sentences, start):
+                    ids = [*ids[:start], rule, *ids[stop:]]
+    return list(dict.fromkeys(item.license for item in ids if isinstance(item, Rule)))
+
+
 @pytest.fixture(scope="module")
 def findings(spark):
     return by_id(scan_licenses(documents(spark, [(n, case[0]) for n, case in enumerate(CASES)])))
@@ -96,6 +198,32 @@ def test_a_statement_gives_its_licences_and_terms(findings, number):
     assert (findings[number]["licenses"], findings[number]["terms"]) == CASES[number][1:]
 
 
+def test_whole_licence_texts_are_known_alone_and_all_in_one_file(spark):
+    present = [name for name in WHOLE_TEXTS if (SYSTEM_LICENSES / name).is_file()]
+    if not present:
+        pytest.skip("This system keeps no licence texts")
+    texts = [(SYSTEM_LICENSES / name).read_text(encoding="utf-8") for name in present]
+    found = by_id(scan_licenses(documents(spark, [*enumerate(texts), (-1, "\n\n".join(texts))])))
+    expected = [WHOLE_TEXTS[name] for name in present]
+    assert [found[n]["licenses"] for n in range(len(texts))] == [[name] for name in expected]
+    assert found[-1]["licenses"] == expected
+
+
+def test_spliced_and_thinned_statements_agree_with_a_plain_matcher(spark):
+    rng, catalog = random.Random(9), default_catalog()
+    untagged = [text for text, *_ in CASES[:-1] if not regex.search('(?i)(se|ce|fier)"?:|##', text)]
+    stock = [regex.split(r"[.:]\s|\n\W*\n", text) for text in untagged]
+    stock += [sentences for sentences in stock if len(sentences) > 3] * 4
+    spliced = [sum(rng.choices(stock, k=3), []) for _ in range(150)]
+    texts = [[" ".join(s.split()) for s in text if rng.random() < 0.85] for text in spliced]
+
+    found = by_id(scan_licenses(documents(spark, enumerate(map("\n\n".join, texts)))))
+    for doc_id, sentences in enumerate(texts):
+        ids = plain_sentence_ids(sentences, catalog)
+        assert found[doc_id]["sentence_ids"] == ids
+        assert found[doc_id]["licenses"] == plain_licenses(ids, catalog)
+
+
 def test_the_sentences_are_given_as_evidence(findings):
     evidence = findings[CASES.index((BSD, ["BSD-2-Clause"], "permissive"))]["sentence_ids"]
     assert evidence == ["rights-reserved", "bsd-grant", "bsd-source", "bsd-binary"]
