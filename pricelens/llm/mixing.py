@@ -79,8 +79,9 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     the rows ascend. The copies of a document are scattered independently.
 
     A null source is a source of its own. Null, empty and long texts are drawn like any other.
-    Rows that share an ID get the same draws, and a row without an ID draws by its text. An empty
-    table gives no rows.
+    Rows that share an ID get the same draws, and a row without an ID draws by its text. Such rows
+    tie in ``shuffle_key``, and then ascend by their columns written as JSON, so the order never
+    depends on how the input is partitioned. An empty table gives no rows.
     """
     identity = F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
     # A struct equals itself even if its field is null.
@@ -107,7 +108,8 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     # The keys are uniform, so equal ranges are equal shares and no pass is needed to sample them.
     partitions = shuffle_partitions(docs.sparkSession)
     partition = F.floor(F.col("shuffle_key") * partitions).cast("int")
-    return copies.repartitionById(partitions, partition).sortWithinPartitions("shuffle_key")
+    dealt = copies.repartitionById(partitions, partition)
+    return dealt.sortWithinPartitions("shuffle_key", F.to_json("document"))
 
 
 def mix_sources(docs: DataFrame, seed: int = 0, **targets) -> DataFrame:

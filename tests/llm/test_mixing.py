@@ -1,9 +1,12 @@
 """Poisson replication meets its targets, repeatably and in one global order."""
 
 import math
+import random
+import struct
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from pricelens.llm.mixing import mix_sources, poisson_quantile, replicate, source_rates
@@ -18,14 +21,44 @@ def corpus(spark):
     return documents(spark, [(n, "abc", "en", source) for n, source in enumerate(SOURCES)])
 
 
-def test_the_quantile_inverts_the_distribution(spark):
-    def quantile(chance: float, mean: float) -> int:
-        count, total = -1, 0.0
-        while total <= chance:
-            count += 1
-            total += math.exp(count * math.log(mean) - mean - math.lgamma(count + 1))
-        return count
+def quantile(chance: float, mean: float) -> int:
+    count, total = -1, 0.0
+    while total <= chance:
+        count += 1
+        total += math.exp(count * math.log(mean) - mean - math.lgamma(count + 1))
+    return count
+
+
+def chained_hash(formats: str, *numbers: int) -> int:
+    """Spark's ``xxhash64``, without a sign: each number's hash seeds that of the next."""
+    value = 42
+    for size, number in zip(formats, numbers):
+        value = xxhash.xxh64_intdigest(struct.pack(f"<{size}", number), value)
+    return value
+
+
+def test_the_whole_mix_equals_one_drawn_in_plain_python(spark):
+    rng, sizes, copies = random.Random(6), Counter(), []
+    rows = [(n, "x" * rng.randrange(30), None, rng.choice([*"aaaab", None])) for n in range(400)]
+    for _, text, _, source in rows:
+        sizes[source] += len(text) + 1
+    for doc_id, _, _, source in rows:
+        target = sizes[source] ** 0.5 / sum(size**0.5 for size in sizes.values())
+        identity = chained_hash("iq", 7, doc_id)
+        n_copies = quantile(identity / 2**64, 2 * target * sizes.total() / sizes[source])
+        copies += [(chained_hash("Qi", identity, copy), doc_id) for copy in range(n_copies)]
+    mixed = mix_sources(documents(spark, rows), seed=7, epochs=2).toArrow()
+    assert mixed["doc_id"].to_pylist() == [doc_id for _, doc_id in sorted(copies)]
 
+
+def test_rows_that_share_an_id_tie_and_then_ascend_by_their_columns(spark):
+    docs = documents(spark, [(1, text, lang) for text in "qwertyuiop" for lang in ("en", "de")])
+    copies = records(replicate(docs, source_rates(docs, epochs=5)))
+    order = [(row["shuffle_key"], *list(row["document"].values())[1:3]) for row in copies]
+    assert order == sorted(order) and len({key for key, *_ in order}) == len(order) / 20 > 0
+
+
+def test_the_quantile_inverts_the_distribution(spark):
     chances = (1e-9, 0.3, 0.5, 0.9, 1 - 1e-9)
     cases = [(chance, mean) for chance in chances for mean in (0.01, 1.0, 7.5, 2000.0)]
     table = spark.createDataFrame([*cases, (0.999, 0.0)], "chance double, mean double")
