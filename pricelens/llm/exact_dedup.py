@@ -14,6 +14,7 @@ from contextlib import ExitStack
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from pricelens.llm.corpus import one_row_per_id, single_spaced, text_or_empty
 from pricelens.llm.steps import (
@@ -27,6 +28,7 @@ from pricelens.llm.steps import (
 from pricelens.session import SHUFFLE_PARTITIONS, temporary_setting
 from pricelens.sources import files
 from pricelens.sources.scratch import discard, location_of, scratch_path
+from pricelens.sources.tables import empty_table
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_SETTINGS = {
@@ -93,18 +95,27 @@ class StreamingDeduplicator:
         updates = _keepers(follow(self._log, _SIGHTINGS)).writeStream.outputMode("update")
         self._run(updates.foreachBatch(self._record), "state")
 
-    def decisions(self) -> DataFrame:
+    def progress(self) -> int:
+        """A mark of how much has been taken in, for ``decisions`` to go on from."""
+        return self._read_ledger().agg(F.max("batch") + 1).first()[0] or 0
+
+    def decisions(self, since: int = 0) -> DataFrame:
         """Per row taken in so far: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest``.
 
+        With ``since``, an earlier ``progress``, only the rows of the digests that have been seen
+        since then are returned. No other decision can have changed.
+
         A null text equals an empty one, and a long one is compared whole. Rows that repeat an ID
         count separately, and exactly one row of a group is kept. A row without an ID stays only if
         its group has no other kind. Without rows there are no decisions. Other columns are ignored.
         Raises ``SourceChanged`` if a row that must be compared is gone.
         """
         sightings = self.spark.read.schema(_SIGHTINGS).parquet(self._log)
-        state = _keepers(sightings.limit(0))
-        if files.exists(self.spark, self._ledger):
-            state = self.spark.read.schema(state.schema).parquet(self._ledger)
+        state = self._read_ledger()
+        if since:
+            state = state.filter(F.col("batch") >= since)
+            changed = broadcast_if_few(save(state.select("digest").distinct()))
+            sightings = sightings.join(changed, "digest", "left_semi")
         hit_digests = save(
             state.filter(F.col(GROUP_ROWS) > 1)
             .groupBy("digest")
@@ -173,9 +184,16 @@ class StreamingDeduplicator:
             raise SourceChanged(f"{missing:,} rows are gone from {self.source}")
         return texts
 
-    def _record(self, changed_state: DataFrame, _: int) -> None:
+    def _read_ledger(self) -> DataFrame:
+        no_sightings = empty_table(self.spark, StructType.fromDDL(_SIGHTINGS))
+        nothing = _keepers(no_sightings).withColumn("batch", _batch(0))
+        if not files.exists(self.spark, self._ledger):
+            return nothing
+        return self.spark.read.schema(nothing.schema).parquet(self._ledger)
+
+    def _record(self, changed_state: DataFrame, batch: int) -> None:
         """Counts only rise and IDs only fall, so a batch that is recorded twice does no harm."""
-        changed_state.write.parquet(self._ledger, mode="append")
+        changed_state.withColumn("batch", _batch(batch)).write.parquet(self._ledger, mode="append")
 
     def _run(self, writer: DataStreamWriter, name: str) -> None:
         """Run a stream over what has arrived. Settings that the session has are left to it."""
@@ -214,6 +232,10 @@ def _locator() -> Column:
     return F.struct(file.alias("file"), row.alias("row")).alias("locator")
 
 
+def _batch(number: int) -> Column:
+    return F.lit(number).cast("bigint")
+
+
 def _normalized() -> Column:
     return single_spaced(text_or_empty())
 

@@ -1,5 +1,9 @@
 """Streaming deduplication keeps the smallest ID of equal texts, across batches and restarts."""
 
+import hashlib
+import random
+import re
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -28,6 +32,33 @@ def by_length(text):
     return F.length(text).cast("string").cast("binary")
 
 
+def by_comparing_all(rows: list[tuple]) -> list[tuple]:
+    texts = {doc_id: re.sub(r"[ \t-\r]+", " ", text or "") for doc_id, text in rows}
+    decisions = []
+    for doc_id, text in sorted(texts.items()):
+        equal = [other for other in texts if texts[other] == text]
+        digest = hashlib.sha256(text.encode()).digest()
+        decisions.append((doc_id, min(equal), len(equal), doc_id == min(equal), digest))
+    return decisions
+
+
+def test_all_decisions_and_the_changed_ones_equal_a_comparison_of_all_texts(spark, tmp_path):
+    rng, scraps = random.Random(2), ["a", "A", "é", " ", "\t", "\r\n", "\x0b", " "]
+    ids = rng.sample(range(5_000), 600)
+    rows = [(doc_id, "".join(rng.choices(scraps, k=rng.randrange(5))) or None) for doc_id in ids]
+    deliver(tmp_path / "in/a.parquet", rows[:500])
+    deduplicator = StreamingDeduplicator(spark, str(tmp_path / "in"), str(tmp_path / "state"))
+    assert deduplicator.progress() == 0
+    deduplicator.catch_up()
+    before, mark = rows_of(deduplicator.decisions()), deduplicator.progress()
+    assert before == by_comparing_all(rows[:500])
+
+    deliver(tmp_path / "in/b.parquet", rows[500:])
+    deduplicator.catch_up()
+    changed = [decision for decision in by_comparing_all(rows) if decision not in before]
+    assert rows_of(deduplicator.decisions(since=mark)) == changed and len(changed) < 500
+
+
 def test_state_outlives_a_restart_and_a_smaller_id_takes_over(spark, tmp_path):
     inbox, location = tmp_path / "in box", str(tmp_path / "state")
     deliver(inbox / "a.parquet", [(5, "same  text"), (6, "other"), (9, "Other")])
