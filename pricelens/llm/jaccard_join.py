@@ -4,22 +4,35 @@
 2. Equal sets are reduced to one representative.
 3. Sets that share a prefix shingle meet in the *neighbourhood* of that shingle's smallest ID. Most
    of a prefix leads to the same few IDs, so a set travels a few times and not once per shingle.
-4. Within a neighbourhood, the filters of all orders are intersected and the survivors verified.
+4. Within a neighbourhood, the length filter and the positional prefix filters of all orders are
+   intersected as arrays. Only the pairs that pass them all are visited and verified.
 
 Pairs of candidates are never rows. A large neighbourhood is dealt into overlapping tiles, which
-connects a group of near copies in linear time. Whatever that leaves apart is then compared in full,
-tile against tile, so no link between two groups is lost.
+connects a group of near copies in linear time. Whatever that leaves apart is then filtered in full,
+strip against strip, so no link between two groups is lost.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.corpus import identified_texts, one_row_per_id
-from pricelens.llm.shingle_sets import LINKS, SETS, describe_sets, link_tile, shingle_frequencies
+from pricelens.llm.shingle_sets import (
+    BOTH_SIDES,
+    CANDIDATE_COUNTS,
+    COLUMN,
+    LINKS,
+    ROW,
+    SETS,
+    Tile,
+    describe_sets,
+    shingle_frequencies,
+)
 from pricelens.llm.steps import GROUP_ROWS, join_groups, save, summarize, without_ids
 from pricelens.llm.word_blocks import save_blocks, sum_over_blocks, with_replies
 from pricelens.operators.components import connected_components
@@ -27,6 +40,13 @@ from pricelens.sources.scratch import discard
 
 # In a tile, a set weighs this much besides its shingles, which bounds the number of sets too.
 _SET_WEIGHT = 2_000
+# A set is copied once for each strip that it meets, so strips are larger than the first tiles.
+_TILES_PER_STRIP = 5
+# The kinds of strips are indexed outsiders, other outsiders, indexed main members and other main
+# members. These are the kinds that each of them must meet.
+_KINDS_MET = [[0, 1, 2, 3], [0, 2], [0, 1], [0]]
+# What a seat says about its set. Its other columns name the tile.
+_SEAT = ("doc_id", "label", "side")
 
 
 class JaccardJoin:
@@ -69,10 +89,10 @@ class JaccardJoin:
 
         That is the smallest ID that can be reached over links, which may be its own.
         """
-        links = self._link_within_tiles(every_link=False)
+        links = self._link(self._seats_within_tiles(), every_link=False)
         labels = _labels(links)
-        further = self._link_across_tiles(labels, every_link=False)
-        if further.count():
+        seats = self._seats_across_tiles(labels)
+        if seats is not None and (further := self._link(seats, every_link=False)).count():
             labels = _labels(links.union(further))
         smallest = save(summarize(labels, ["label"], F.min("doc_id").alias("smallest_id")))
         linked = join_groups(labels, smallest, ["label"]).select(
@@ -93,9 +113,15 @@ class JaccardJoin:
         A group of different near copies has a link for most of its pairs; ``components`` is the
         way to handle large ones.
         """
-        links = self._link_within_tiles(every_link=True)
-        no_labels = links.select("doc_id", F.col("other_id").alias("label")).limit(0)
-        return links.union(self._link_across_tiles(no_labels, every_link=True)).distinct()
+        return self._link(self._all_seats(), every_link=True).distinct()
+
+    def candidate_counts(self) -> list[int]:
+        """The pairs that meet in tiles, those of fitting lengths, and those left by each order.
+
+        This shows what a further order would save. A pair counts in each tile that it meets in.
+        """
+        counts = self._per_tile(self._all_seats(), Tile.candidate_counts, CANDIDATE_COUNTS)
+        return [pairs for _, pairs in sorted(counts.groupBy("filters").sum("pairs").collect())]
 
     def link_counts(self) -> DataFrame:
         """Per document: ``doc_id``, ``n_shingles`` and ``n_links``, the others that it links with.
@@ -128,100 +154,127 @@ class JaccardJoin:
         return save(grouped.select(*columns).union(alone.select(*columns)))
 
     def _find_neighbourhoods(self) -> DataFrame:
-        """One row per ``leader`` and member. In a linked pair, one member at least is indexed."""
+        """One row per ``leader`` and member. In a linked pair, one member at least is indexed.
+
+        The later a pair's first common shingle comes in a set, the smaller the partner must be. It
+        is indexed where a partner of the set's own size is possible, and left out of a bucket that
+        holds no partner small enough.
+        """
+        above, below = self._threshold.as_integer_ratio()
+
+        def has_room_for(partner_size: str) -> Column:
+            rest = F.col("n_shared") - F.col("pos")
+            return rest * (above + below) >= (F.col("n_shingles") + F.col(partner_size)) * above
+
         representatives = self._distinct_sets.select(F.col("representative_id").alias("doc_id"))
         postings = (
             self._linkable.join(representatives, "doc_id", "left_semi")
-            .select("doc_id", "n_shared", "n_indexed", F.posexplode("prefix"))
-            .select(
-                F.col("col").alias("shingle"),
-                "doc_id",
-                (F.col("n_shared") + _SET_WEIGHT).alias("weight"),
-                (F.col("pos") < F.col("n_indexed")).alias("is_indexed"),
-            )
+            .select("doc_id", "n_shingles", "n_shared", F.posexplode("prefix"))
+            .withColumnRenamed("col", "shingle")
+            .withColumn("is_indexed", has_room_for("n_shingles"))
         )
-        any_indexed = F.max("is_indexed").alias("is_indexed")
-        buckets = summarize(postings, ["shingle"], F.min("doc_id").alias("leader"), any_indexed)
-        is_useful = F.col("is_indexed") & (F.col(GROUP_ROWS) > 1)
-        buckets = save(buckets.filter(is_useful).drop("is_indexed"))
+        smallest = F.min(F.when(F.col("is_indexed"), F.col("n_shingles"))).alias("smallest")
+        buckets = summarize(postings, ["shingle"], F.min("doc_id").alias("leader"), smallest)
+        buckets = save(buckets.dropna().filter(F.col(GROUP_ROWS) > 1))
         members = save(
             join_groups(postings, buckets, ["shingle"])
-            .groupBy("leader", "doc_id", "weight")
-            .agg(any_indexed)
+            .filter(has_room_for("smallest"))
+            .groupBy("leader", "doc_id", (F.col("n_shared") + _SET_WEIGHT).alias("weight"))
+            .agg(F.max("is_indexed").alias("is_indexed"))
         )
-        sizes = save(summarize(members, ["leader"], self._tiles(F.col("weight")).alias("tiles")))
+        tiles = F.ceil(F.sum("weight") / self._tile_weight).alias("tiles")
+        sizes = save(summarize(members, ["leader"], tiles).filter(F.col(GROUP_ROWS) > 1))
         sized = save(join_groups(members, sizes, ["leader"]).drop(GROUP_ROWS))
         discard(buckets, members, sizes)
         return sized
 
-    def _link_within_tiles(self, every_link: bool) -> DataFrame:
+    def _all_seats(self) -> DataFrame:
+        """Tiles in which every pair of a neighbourhood that may be linked meets."""
+        within = self._seats_within_tiles()
+        across = self._seats_across_tiles(within.select("doc_id", "label").limit(0))
+        return within if across is None else within.unionByName(across, allowMissingColumns=True)
+
+    def _seats_within_tiles(self) -> DataFrame:
         """Finish the small neighbourhoods. In a large one, each set joins two tiles at random."""
         tiles = 2 * F.col("tiles") - 1
         choices = (F.pmod(F.xxhash64("leader", "doc_id", F.lit(draw)), tiles) for draw in (1, 2))
-        seats = self._members.select(
+        return self._members.select(
             "leader",
             F.explode(F.array_distinct(F.array(*choices))).alias("tile"),
             "doc_id",
             F.col("doc_id").alias("label"),
-            F.col("doc_id").alias("side"),
+            F.lit(BOTH_SIDES).alias("side"),
         )
-        return self._link(seats, ["leader", "tile"], every_link)
 
-    def _link_across_tiles(self, labels: DataFrame, every_link: bool) -> DataFrame:
+    def _seats_across_tiles(self, labels: DataFrame) -> DataFrame | None:
         """Finish the large neighbourhoods, leaving out the pairs inside each one's main group.
 
-        Two grids of tiles cover all other pairs with an indexed member: indexed outsiders against
-        everyone, and the remaining outsiders against the indexed members of the main group.
+        Members are dealt into strips, each of one kind: main or outsider, and indexed or not. Two
+        strips meet in a tile if one of them holds outsiders and one of them indexed members.
         """
         crowded = self._members.filter(F.col("tiles") > 1)
         if crowded.isEmpty():
-            return _no_links(crowded)
+            return None
         labelled = crowded.join(labels, "doc_id", "left")
-        crowded = save(labelled.withColumn("label", F.coalesce("label", "doc_id")))
-        main = F.max_by("label", F.struct(GROUP_ROWS, "label")).alias("main")
-        groups = summarize(crowded, ["leader", "label"]).groupBy("leader")
-        mains = save(groups.agg(main, F.sum(GROUP_ROWS).alias(GROUP_ROWS)))
-
-        def role(grid: int, side: int) -> Column:
-            return F.struct(F.lit(grid).alias("grid"), F.lit(side).alias("side"))
-
-        is_outsider, is_indexed = F.col("label") != F.col("main"), F.col("is_indexed")
-        own_role = (
-            F.when(is_outsider & is_indexed, role(grid=0, side=0))
-            .when(is_outsider, role(grid=1, side=0))
-            .when(is_indexed, role(grid=1, side=1))
+        crowded = labelled.withColumn("label", F.coalesce("label", "doc_id"))
+        layouts = save(self._strip_layouts(crowded))
+        if layouts.isEmpty():
+            return None
+
+        is_main, is_indexed = F.col("label") == F.col("main"), F.col("is_indexed")
+        kind, met, own, other = map(F.col, ("kind", "met", "own", "other"))
+        first, stop = F.get("starts", kind), F.get("starts", kind + 1)
+        first_met, stop_met = F.get("starts", met), F.get("starts", met + 1)
+        side = F.when(own < other, ROW).when(own > other, COLUMN).otherwise(BOTH_SIDES)
+        return (
+            join_groups(crowded, layouts, ["leader"])
+            .withColumn("kind", 2 * is_main.cast("int") + (~is_indexed).cast("int"))
+            .withColumn("met", F.explode(F.get(F.lit(_KINDS_MET), kind)))
+            .filter(first_met < stop_met)
+            .select(
+                "leader",
+                "doc_id",
+                "label",
+                (first + F.pmod(F.xxhash64("doc_id"), stop - first)).alias("own"),
+                F.explode(F.sequence(first_met, stop_met - 1)).alias("other"),
+            )
+            .withColumns({"strips": F.sort_array(F.array(own, other)), "side": side})
+            .drop("own", "other")
         )
-        roles = F.inline(F.array_compact(F.array(own_role, role(grid=0, side=1))))
-        players = join_groups(crowded, mains, ["leader"])
-        players = players.select("leader", "doc_id", "label", "weight", roles)
-
-        axes = {"row": F.col("side") == 0, "column": F.col("side") == 1}
-        extents = (
-            self._tiles(F.when(is_own, F.col("weight"))).alias(f"{axis}s")
-            for axis, is_own in axes.items()
+
+    def _strip_layouts(self, crowded: DataFrame) -> DataFrame:
+        """Per neighbourhood with outsiders, its ``main`` label and each kind's first strip."""
+        indexed = F.col("weight") * F.col("is_indexed").cast("int")
+        weights = {"indexed": indexed, "plain": F.col("weight") - indexed}
+        sums = (F.sum(weight).alias(name) for name, weight in weights.items())
+        neighbourhoods = (
+            summarize(crowded, ["leader", "label"], *sums)
+            .groupBy("leader")
+            .agg(
+                F.max(F.struct(GROUP_ROWS, "label", *weights)).alias("largest"),
+                *(F.sum(name).alias(name) for name in (GROUP_ROWS, *weights)),
+            )
+        )
+        main = F.col("largest")
+        kinds = [F.col(name) - main[name] for name in weights] + [main[name] for name in weights]
+        strips = (F.ceil(weight / (_TILES_PER_STRIP * self._tile_weight)) for weight in kinds)
+        starts = F.array(*accumulate(strips, initial=F.lit(0)))
+        return neighbourhoods.filter(main[GROUP_ROWS] < F.col(GROUP_ROWS)).select(
+            "leader", GROUP_ROWS, main["label"].alias("main"), starts.alias("starts")
         )
-        grids = save(summarize(players, ["leader", "grid"], *extents).dropna())
-        if grids.isEmpty():
-            return _no_links(crowded)
-        seats = join_groups(players, grids, ["leader", "grid"])
-        for axis, is_own in axes.items():
-            one = F.array(F.pmod(F.xxhash64("doc_id"), f"{axis}s"))
-            every = F.sequence(F.lit(0), F.col(f"{axis}s") - 1)
-            seats = seats.withColumn(axis, F.explode(F.when(is_own, one).otherwise(every)))
-        return self._link(seats, ["leader", "grid", *axes], every_link)
 
-    def _tiles(self, weight: Column) -> Column:
-        return F.ceil(F.sum(weight) / self._tile_weight)
+    def _link(self, seats: DataFrame, every_link: bool) -> DataFrame:
+        return save(self._per_tile(seats, partial(Tile.links, every_link=every_link), LINKS))
 
-    def _link(self, seats: DataFrame, tile: list[str], every_link: bool) -> DataFrame:
-        threshold, orders = self._threshold, self._orders
+    def _per_tile(self, seats: DataFrame, work: Callable[[Tile], pa.Table], ddl: str) -> DataFrame:
+        as_tile = partial(Tile, self._threshold, self._orders)
 
-        def link(sets: pa.Table) -> pa.Table:
-            return link_tile(threshold, orders, every_link, sets)
+        def apply(sets: pa.Table) -> pa.Table:
+            return work(as_tile(sets))
 
-        sets = self._linkable.select("doc_id", "n_shingles", "shared")
-        seated = seats.select(*tile, "doc_id", "label", "side").join(sets, "doc_id")
-        return save(seated.groupBy(*tile).applyInArrow(link, LINKS))
+        tile = seats.drop(*_SEAT).columns
+        seated = seats.join(self._linkable.select("doc_id", "n_shingles", "shared"), "doc_id")
+        return seated.groupBy(*tile).applyInArrow(apply, ddl)
 
 
 def near_duplicate_groups(docs: DataFrame, **options) -> DataFrame:
@@ -245,8 +298,3 @@ def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
 
 def _labels(links: DataFrame) -> DataFrame:
     return connected_components(links.select("doc_id", "other_id")).toDF("doc_id", "label")
-
-
-def _no_links(members: DataFrame) -> DataFrame:
-    other, similarity = F.col("leader").alias("other_id"), F.lit(1.0).alias("similarity")
-    return members.select("doc_id", other, similarity).limit(0)

@@ -2,27 +2,44 @@
 
 If two sets are similar enough, their prefixes share an element under any one global order of the
 elements. The filters of several orders can thus be intersected without losing a pair (Rong and
-others 2013). Every order here starts with the shingles that only one document has. These can't be
-shared, so they are never stored, and only use up their places in the prefix.
+others 2013). Each is sharpened by the positional bound of Xiao and others (2008), which tells how
+many elements the prefixes must share.
+
+Every order here starts with the shingles that only one document has. These can't be shared, so they
+are never stored, and only use up their places in the prefix.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-from pricelens.llm.batches import as_lists, bounds_of, pack, ranges, row_numbers, run_bounds, unpack
+from pricelens.llm.batches import (
+    as_lists,
+    bounds_of,
+    pack,
+    ranges,
+    row_numbers,
+    row_sums,
+    run_bounds,
+    unpack,
+)
 from pricelens.llm.word_blocks import WordBlock, answers_in
 
 SETS = (
     "doc_id bigint, n_shingles bigint, n_shared bigint, digest binary, shared binary, "
-    "prefix array<bigint>, n_indexed bigint"
+    "prefix array<bigint>"
 )
 LINKS = "doc_id bigint, other_id bigint, similarity double"
+CANDIDATE_COUNTS = "filters bigint, pairs bigint"
+ROW, COLUMN, BOTH_SIDES = range(3)
 
 # Multiplying by an odd number permutes 64-bit values; its powers give the further orders.
 _SHUFFLER = 0xD1342543DE82EF95
+_SHINGLES_PER_PASS = 4_096
 
 
 def shingle_frequencies(width: int, block: WordBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -35,8 +52,8 @@ def describe_sets(width: int, threshold: Fraction, block: WordBlock, replies: pa
     """One row of ``SETS`` per document, given how many documents have each shingle.
 
     ``shared`` holds the shingles that others have too, rarest first, and ``prefix`` those within
-    the prefix. The first ``n_indexed`` of them suffice against any set that is no smaller. A set
-    whose whole prefix is its own can't be linked, and gets no ``digest`` and no shingles.
+    the prefix. A set whose whole prefix is its own can't be linked, and gets no ``digest`` and no
+    shingles.
     """
     keys, documents, numbers = _shingles(width, block)
     frequencies = answers_in(replies)[numbers]
@@ -62,44 +79,127 @@ def describe_sets(width: int, threshold: Fraction, block: WordBlock, replies: pa
             "digest": pa.array(digests, pa.binary()),
             "shared": pack(shared, bounds_of(n_shared)),
             "prefix": as_lists(prefixes.view(np.int64), bounds_of(n_prefix)),
-            "n_indexed": n_shared - _overlap_needed(threshold, 2 * sizes) + 1,
         }
     )
 
 
-def link_tile(threshold: Fraction, orders: int, every_link: bool, tile: pa.Table) -> pa.Table:
-    """The ``LINKS`` among a few hundred sets, between different ``side`` and ``label`` values.
+class Tile:
+    """Up to a thousand sets on each ``side``, or on both, to be linked if their ``label`` differs.
 
-    A pair is verified only if its sizes allow a link and its prefixes meet under all ``orders``.
-    Unless ``every_link`` is wanted, linked sets take on one label, so that a group of near copies
-    costs one verification per member.
+    Filters work on whole arrays: each gives a matrix of flags, with a row per set of the first side
+    and a column per set of the second.
     """
-    tile = tile.sort_by("doc_id")
-    ids, sizes, sides = (tile[name].to_numpy() for name in ("doc_id", "n_shingles", "side"))
-    labels = tile["label"].to_numpy().copy()
-    values, bounds = unpack(tile["shared"], np.uint64)
-    sets, n_shared = np.split(values, bounds[1:-1]), np.diff(bounds)
-    n_prefix = n_shared - _at_least(threshold, sizes) + 1
-    prefixes = [_prefixes(shared, length, orders) for shared, length in zip(sets, n_prefix)]
-
-    links = []
-    for one in range(1, len(tile)):
-        needed = _overlap_needed(threshold, sizes[:one] + sizes[one])
-        is_open = (labels[:one] != labels[one]) & (sides[:one] != sides[one])
-        is_possible = np.minimum(n_shared[:one], n_shared[one]) >= needed
-        for other in np.flatnonzero(is_open & is_possible):
-            if labels[other] == labels[one]:
-                continue
-            if any(map(frozenset.isdisjoint, prefixes[one], prefixes[other])):
-                continue
-            overlap = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
-            if overlap >= needed[other]:
-                union = sizes[one] + sizes[other] - overlap
-                links.append((ids[other], ids[one], overlap / union))
+
+    def __init__(self, threshold: Fraction, orders: int, sets: pa.Table):
+        sets = sets.sort_by("doc_id")
+        self._ids, self._sizes, self._labels, sides = (
+            sets[name].to_numpy() for name in ("doc_id", "n_shingles", "label", "side")
+        )
+        self._rows, self._columns = np.flatnonzero(sides != COLUMN), np.flatnonzero(sides != ROW)
+        self._is_square = sides[0] == BOTH_SIDES
+        self._shingles, self._bounds = unpack(sets["shared"], np.uint64)
+        self._n_shared, self._orders = np.diff(self._bounds), orders
+        self._n_prefix = self._n_shared - _at_least(threshold, self._sizes) + 1
+        self._needed = _overlap_needed(threshold, self._pairwise(np.add, self._sizes))
+
+    def candidates(self) -> Iterator[np.ndarray]:
+        """The pairs that are open at first, after the length filter, and after each order.
+
+        Of two prefixes, one ends no later in the order than the other. What that one has in common
+        with the other set lies in the other's prefix. So the sets share at most what their prefixes
+        share and all that lies beyond one of them, which must be enough for a link. That holds for
+        prefixes of any length, so each order takes longer ones than the last, and filters harder.
+        """
+        is_open = self._pairwise(np.not_equal, self._labels)
+        yield (is_open := np.tril(is_open) if self._is_square else is_open)
+        is_open &= self._pairwise(np.minimum, self._n_shared) >= self._needed
+        yield is_open
+        for order in range(self._orders):
+            rows, columns = (np.flatnonzero(is_open.any(axis)) for axis in (1, 0))
+            if len(rows):
+                among = np.ix_(rows, columns)
+                possible = self._overlap_bounds(self._rows[rows], self._columns[columns], order)
+                is_open[among] &= possible >= self._needed[among]
+            yield is_open
+
+    def candidate_counts(self) -> pa.Table:
+        counts = [np.count_nonzero(is_open) for is_open in self.candidates()]
+        return pa.table({"filters": np.arange(len(counts)), "pairs": np.array(counts)})
+
+    def links(self, every_link: bool) -> pa.Table:
+        """Verify the pairs that pass all filters, and give the ``LINKS`` among them.
+
+        Unless ``every_link`` is wanted, linked sets take on one label. A set first tries one member
+        of each label, so a group of near copies costs one verification per member.
+        """
+        *_, is_candidate = self.candidates()
+        labels, links = self._labels.copy(), [np.zeros((3, 0), np.int64)]
+        for row in np.flatnonzero(is_candidate.any(axis=1)):
+            one, columns = self._rows[row], np.flatnonzero(is_candidate[row])
+            firsts = np.unique(labels[self._columns[columns]], return_index=True)[1]
+            for turn in (columns[firsts], np.delete(columns, firsts)):
+                if not len(turn := turn[labels[self._columns[turn]] != labels[one]]):
+                    continue
+                others = self._columns[turn]
+                overlaps = self._overlaps(one, others)
+                is_link = overlaps >= self._needed[row, turn]
+                ends = np.minimum(one, others), np.maximum(one, others)
+                links.append(np.stack([*ends, overlaps])[:, is_link])
                 if not every_link:
-                    labels[labels == labels[one]] = labels[other]
-    link = pa.struct({"doc_id": pa.int64(), "other_id": pa.int64(), "similarity": pa.float64()})
-    return pa.Table.from_struct_array(pa.array(links, link))
+                    labels[np.isin(labels, labels[others[is_link]])] = labels[one]
+        lesser, greater, overlaps = np.concatenate(links, axis=1)
+        similarity = overlaps / (self._sizes[lesser] + self._sizes[greater] - overlaps)
+        columns = [self._ids[lesser], self._ids[greater], similarity]
+        return pa.table(columns, ["doc_id", "other_id", "similarity"])
+
+    def _pairwise(self, operation: np.ufunc, values: np.ndarray) -> np.ndarray:
+        return operation.outer(values[self._rows], values[self._columns])
+
+    def _overlap_bounds(self, ones: np.ndarray, others: np.ndarray, order: int) -> np.ndarray:
+        lengths = np.minimum((order + 1) * self._n_prefix, self._n_shared)
+        left = self._prefixes(ones, lengths[ones], order)
+        right = self._prefixes(others, lengths[others], order)
+        beyond = self._n_shared - lengths
+        shared = _common_counts(left, lengths[ones], right, lengths[others])
+        return shared + np.maximum.outer(beyond[ones], beyond[others])
+
+    def _prefixes(self, members: np.ndarray, lengths: np.ndarray, order: int) -> np.ndarray:
+        """The prefixes of some sets, end to end: by frequency, or in a pseudo-random order."""
+        if order == 0:
+            return self._shingles[ranges(self._bounds[members], lengths)]
+        shuffler = np.uint64(pow(_SHUFFLER, order, 1 << 64))
+        shuffled = (np.sort(self._set(member) * shuffler) for member in members)
+        return np.concatenate([keys[:length] for keys, length in zip(shuffled, lengths)])
+
+    def _overlaps(self, one: int, others: np.ndarray) -> np.ndarray:
+        own, lengths = np.sort(self._set(one)), self._n_shared[others]
+        theirs = self._shingles[ranges(self._bounds[others], lengths)]
+        is_common = own.take(own.searchsorted(theirs), mode="clip") == theirs
+        return row_sums(is_common, bounds_of(lengths))
+
+    def _set(self, member: int) -> np.ndarray:
+        return self._shingles[self._bounds[member] : self._bounds[member + 1]]
+
+
+def _common_counts(
+    left: np.ndarray, left_lengths: np.ndarray, right: np.ndarray, right_lengths: np.ndarray
+) -> np.ndarray:
+    """The shingles that each left row has in common with each right row, by a matrix product."""
+    shingles, n_left = np.concatenate([left, right]), len(left_lengths)
+    order = np.argsort(shingles)
+    runs = run_bounds(shingles[order])
+    holders, on_left = np.diff(runs), row_sums(order < len(left), runs)
+    is_common = (on_left > 0) & (on_left < holders)
+    owners = row_numbers(np.concatenate([left_lengths, right_lengths]))
+    owners, numbers = owners[order[np.repeat(is_common, holders)]], row_numbers(holders[is_common])
+
+    counts = np.zeros((n_left, len(right_lengths)), np.int64)
+    for start, stop in pairwise(run_bounds(numbers // _SHINGLES_PER_PASS)):
+        places = numbers[start:stop] % _SHINGLES_PER_PASS
+        has = np.zeros((sum(counts.shape), places[-1] + 1), np.float32)
+        has[owners[start:stop], places] = 1
+        counts += (has[:n_left] @ has[n_left:].T).astype(np.int64)
+    return counts
 
 
 def _shingles(width: int, block: WordBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -114,15 +214,6 @@ def _shingles(width: int, block: WordBlock) -> tuple[np.ndarray, np.ndarray, np.
     return keys, pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _prefixes(shared: np.ndarray, length: int, orders: int) -> list[frozenset]:
-    """The prefix under the order by frequency, and under each pseudo-random order."""
-    prefixes = [frozenset(shared[:length].tolist())]
-    for _ in range(1, orders):
-        shared = shared * np.uint64(_SHUFFLER)
-        prefixes.append(frozenset(np.sort(shared)[:length].tolist()))
-    return prefixes
-
-
 def _at_least(share: Fraction, amounts: np.ndarray) -> np.ndarray:
     return -(-amounts * share.numerator // share.denominator)
 

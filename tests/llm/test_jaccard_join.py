@@ -23,8 +23,8 @@ def shingle_sets(rows, width: int) -> dict[int, frozenset]:
 
 
 def all_links(sets: dict[int, frozenset], threshold: Fraction) -> list[tuple]:
-    pairs = ((a, b) for a, b in combinations(sets, 2) if sets[a] & sets[b])
-    scored = ((a, b, Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b]))) for a, b in pairs)
+    pairs = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
+    scored = ((a, b, Fraction(n, len(sets[a]) + len(sets[b]) - n)) for a, b, n in pairs if n)
     return [(a, b, float(similarity)) for a, b, similarity in scored if similarity >= threshold]
 
 
@@ -53,7 +53,7 @@ def families(seed: int) -> list[tuple]:
 
 @pytest.mark.parametrize(
     ("width", "threshold", "orders", "tile_weight"),
-    [(5, "0.8", 3, 400_000), (5, "0.8", 4, 12_000), (2, "0.9", 1, 20_000)],
+    [(5, "0.8", 3, 400_000), (5, "0.8", 4, 4_000), (2, "0.9", 1, 20_000)],
 )
 def test_links_and_groups_equal_brute_force(spark, width, threshold, orders, tile_weight):
     rows = [*families(tile_weight), *odd_rows()]
@@ -68,6 +68,19 @@ def test_links_and_groups_equal_brute_force(spark, width, threshold, orders, til
     assert rows_of(join.pairs()) == [link for link in links if {*link[:2]} <= {*first.values()}]
 
 
+def test_texts_made_of_stock_paragraphs_are_filtered_before_they_are_verified(spark):
+    rng = random.Random(8)
+    stock = [" ".join(prose(rng, 40)) for _ in range(16)]
+    rows = [(doc_id, " ".join(rng.sample(stock, rng.randint(5, 7)))) for doc_id in range(700)]
+    sets = shingle_sets(rows, 5)
+    links = all_links(sets, Fraction("0.8"))
+    join = JaccardJoin(documents(spark, rows))
+    assert links and rows_of(join.components()) == groups_of(sets, links)
+
+    met, *left = join.candidate_counts()
+    assert met > left[0] > left[1] > left[2] > left[3] and left[3] < 0.1 * met
+
+
 def test_link_counts_equal_brute_force(spark):
     rows = [*families(1), *odd_rows()]
     sets = shingle_sets(rows, 5)
