@@ -77,27 +77,23 @@ def price_changes(
 ) -> DataFrame:
     """Each product's current (``c_``) and previous (``p_``) prices within the newest runs.
 
-    Unchanged prices aren't stored, so this misses a change that follows a stable spell. Pass
-    ``last_runs=None`` to get every product's most recent change, however old, passing over any
-    rows that change nothing.
+    The two may be equal. ``last_runs=None`` takes all runs. Otherwise, since unchanged prices
+    aren't stored, this misses a change that follows a stable spell.
     """
     if last_runs is None:
-        # The last change led from the pair of prices seen second last to the pair seen last.
-        rows = newest(history, ["product_id", *PRICES], HISTORY_ORDER)
+        rows = salted_join(history, runs.select("run_id"), ["run_id"], "left_semi")
     else:
-        rows = recent_run_history(history, runs, last_runs).distinct()
-    newest_first = Window.partitionBy("product_id").orderBy(*map(F.desc, HISTORY_ORDER))
-    # Spark keeps two rows per product and partition before this shuffle, so hot products are fine.
-    ranked = rows.withColumn("recency", F.row_number().over(newest_first))
-    last_two = ranked.filter(F.col("recency") <= 2)
-    states = [
-        F.max(F.when(F.col("recency") == recency, F.col(column))).alias(f"{prefix}_{column}")
-        for recency, prefix in enumerate("cp", 1)
-        for column in PRICES
-    ]
-    pairs = last_two.groupBy("product_id").agg(F.count("*").alias("rows"), *states)
-    changed = products.join(pairs.filter(F.col("rows") == 2), "product_id")
-    return changed.select("product_id", "name", "link", *_state("c"), *_state("p"))
+        rows = recent_run_history(history, runs, last_runs)
+    return _last_two_prices(products, rows.distinct())
+
+
+def latest_changes(products: DataFrame, history: DataFrame) -> DataFrame:
+    """Every product's most recent change, however old, in the columns of ``price_changes``.
+
+    Rows that change nothing are passed over, so the current and the previous prices always differ.
+    """
+    # The last change led from the pair of prices seen second last to the pair seen last.
+    return _last_two_prices(products, newest(history, ["product_id", *PRICES], HISTORY_ORDER))
 
 
 def run_changes(products: DataFrame, history: DataFrame, run_id: int) -> DataFrame:
@@ -177,6 +173,21 @@ def recent_price_drops(products: DataFrame, history: DataFrame, days: int = 7) -
     )
 
 
+def _last_two_prices(products: DataFrame, rows: DataFrame) -> DataFrame:
+    newest_first = Window.partitionBy("product_id").orderBy(*map(F.desc, HISTORY_ORDER))
+    # Spark keeps two rows per product and partition before this shuffle, so hot products are fine.
+    ranked = rows.withColumn("recency", F.row_number().over(newest_first))
+    last_two = ranked.filter(F.col("recency") <= 2)
+    states = [
+        F.max(F.when(F.col("recency") == recency, F.col(column))).alias(f"{prefix}_{column}")
+        for recency, prefix in enumerate("cp", 1)
+        for column in PRICES
+    ]
+    pairs = last_two.groupBy("product_id").agg(F.count("*").alias("rows"), *states)
+    changed = products.join(pairs.filter(F.col("rows") == 2), "product_id")
+    return changed.select("product_id", "name", "link", *_state("c"), *_state("p"))
+
+
 def _state(prefix: str) -> list[Column]:
     """The current or the previous prices of a change, with their discount."""
     price, sale_price = (F.col(f"{prefix}_{column}") for column in PRICES)

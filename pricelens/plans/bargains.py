@@ -41,8 +41,8 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_price_gouging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's most recent change, however old, with misleading sales flagged."""
-    inputs = tables(spark, data_dir, "products", "price_history", "runs")
-    return deals.flag_price_gouging(deals.price_changes(*inputs, last_runs=None))
+    changes = deals.latest_changes(*tables(spark, data_dir, "products", "price_history"))
+    return deals.flag_price_gouging(changes)
 
 
 def last_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,14 +99,20 @@ def test_changes_come_from_the_last_two_runs_unless_that_is_lifted(products, pri
     assert flagged(1) == []
 
 
-def test_the_most_recent_change_passes_over_rows_that_change_nothing(spark):
+def test_only_the_most_recent_change_passes_over_rows_that_change_nothing(spark):
     prices = [(1, 30, None), (1, 45, 30), (1, 45, 30), (2, 10, None), (2, 10, None)]
     rows = [(*row, run_id, DAYS[0], 1) for run_id, row in enumerate(prices)]
     catalogue = frame(spark, "products", [(1, "Kilo", "", None, 0), (2, "Lima", "", None, 3)])
     logged = frame(spark, "price_history", rows)
-    changes = deals.price_changes(catalogue, logged, frame(spark, "runs"), last_runs=None)
+    changes = deals.latest_changes(catalogue, logged)
     assert rows_of(deals.flag_price_gouging(changes), "name", "gouge_type") == [("Kilo", 1)]
 
+    all_runs = frame(spark, "runs", [(run_id, "pi", "") for run_id in range(5)])
+    unfinished = logged.union(frame(spark, "price_history", [(2, 7, None, 9, DAYS[0], 1)]))
+    for last_runs in (1000, None):
+        changes = deals.price_changes(catalogue, unfinished, all_runs, last_runs)
+        assert rows_of(changes, "product_id", "c_price", "p_price") == [(1, 45, 45), (2, 10, 10)]
+
 
 def test_indicators(prices):
     assert rows_of(indicators.kpi_bands(prices)) == [
