@@ -4,13 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.dates import day_of
-from pricelens.operators.feed_bodies import ANY_OBJECT, ANY_VALUE, products_as, with_item_texts
+from pricelens.operators.feed_bodies import (
+    field_types,
+    product_outlines,
+    product_texts,
+    with_item_texts,
+)
 from pricelens.operators.skew import use_all_cores
 from pricelens.sources.scratch import materialize
 
 STATUS_OK = 200
 
-_MAX_BROADCAST_IDS = 2_000_000
+_REQUEST = ("request_id", "requested_ids", "location_id", "fetched_at")
 _WHOLE_NUMBER = r"\A *([+-]?[0-9]++)(\.0+)? *\z"
 _ANY_NUMBER = r"\A *([+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,3})?) *\z"
 
@@ -20,31 +25,24 @@ def feed_items(responses: DataFrame) -> DataFrame:
 
     Use this where copies do no harm or are dropped later: it shuffles nothing.
     """
-    parsed = with_item_texts(responses.filter(F.col("status_code") == STATUS_OK))
-    return _item_rows(parsed).filter(F.col("position").isNotNull())
-
-
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Each response once. Of a large table only the repeats are shuffled, unless very many."""
-    counts = responses.groupBy("request_id").count()
-    repeated = materialize(counts.filter(F.col("count") > 1).select("request_id"))
-    if repeated.count() > _MAX_BROADCAST_IDS:
-        return responses.dropDuplicates(["request_id"])
-    repeated = F.broadcast(repeated)
-    singles = use_all_cores(responses, "request_id").join(repeated, "request_id", "left_anti")
-    return singles.union(responses.join(repeated, "request_id", "left_semi").distinct())
+    return _listed_items(with_item_texts(_answered(responses)))
 
 
 def parse_product_feed(responses: DataFrame) -> DataFrame:
-    """One typed row per item of each distinct readable response."""
-    return feed_items(distinct_responses(responses))
+    """One typed row per item of each distinct readable response.
+
+    Each body is parsed where it is read. Copies are then dropped among the five fields that are
+    kept, while the request's list of IDs is still held once and not once per item.
+    """
+    parsed = with_item_texts(use_all_cores(_answered(responses), "request_id"))
+    return _listed_items(parsed.select(*_REQUEST, "items").distinct())
 
 
 def feed_errors(responses: DataFrame) -> DataFrame:
     """The distinct responses that failed (bad_status) or hold no product array (bad_body)."""
     has_failed = F.col("status_code") != STATUS_OK
     return (
-        responses.filter(has_failed | products_as(responses.sparkSession, ANY_VALUE).isNull())
+        responses.filter(has_failed | product_texts().isNull())
         .select("request_id", "status_code", "body", _error_reason())
         .distinct()
     )
@@ -111,22 +109,13 @@ def feed_coverage(responses: DataFrame) -> DataFrame:
 
 def feed_field_drift(responses: DataFrame) -> DataFrame:
     """Every field name and JSON type that items have had, how often, and from when to when."""
-    objects = products_as(responses.sparkSession, ANY_OBJECT)
-    spark_type = F.schema_of_variant("value")
-    json_type = (
-        F.when(F.col("value").isNull() | F.is_variant_null("value"), "null")
-        .when(spark_type == "STRING", "string")
-        .when(spark_type == "BOOLEAN", "boolean")
-        .when(spark_type.startswith("OBJECT"), "object")
-        .when(spark_type.startswith("ARRAY"), "array")
-        .otherwise("number")
-    )
-    answered = responses.filter(F.col("status_code") == STATUS_OK)
     return (
-        distinct_responses(answered.select("request_id", "fetched_at", "body"))
-        .select("fetched_at", F.explode(objects).alias("item"))
-        .select("fetched_at", F.explode("item").alias("field", "value"))
-        .groupBy("field", json_type.alias("json_type"))
+        use_all_cores(_answered(responses), "request_id")
+        .select("request_id", "fetched_at", product_outlines().alias("outlines"))
+        .distinct()
+        .select("fetched_at", F.explode_outer("outlines").alias("outline"))
+        .select("fetched_at", F.inline(field_types(F.col("outline"))))
+        .groupBy("field", "json_type")
         .agg(
             F.count("*").alias("item_count"),
             F.min("fetched_at").alias("first_at"),
@@ -135,6 +124,14 @@ def feed_field_drift(responses: DataFrame) -> DataFrame:
     )
 
 
+def _answered(responses: DataFrame) -> DataFrame:
+    return responses.filter(F.col("status_code") == STATUS_OK)
+
+
+def _listed_items(parsed: DataFrame) -> DataFrame:
+    return _item_rows(parsed).filter(F.col("position").isNotNull())
+
+
 def _item_rows(parsed: DataFrame, *others: str) -> DataFrame:
     """A typed row for each of the ``items``, and one without a ``position`` if there are none."""
     item = F.col("item")

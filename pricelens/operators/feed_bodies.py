@@ -1,62 +1,96 @@
-"""Strict reading of the stock service's JSON bodies, with Spark's own parsers.
+"""Strict reading of the stock service's JSON bodies, with Spark's own parser.
 
-A body is readable if it is exactly one JSON object whose ``products`` is an array.
+A body is readable if it is exactly one JSON object whose ``products`` is an array. Of a field that
+an object has twice, the last counts.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ANY_VALUE = "variant"
-ANY_OBJECT = "map<string, variant>"
-
 # Fields are read as text first, so that one that doesn't fit its type spoils no other.
 _ITEM = "struct<id: string, title: string, offer: string, price: string, quantity: string>"
-_FRAME = "array<struct<products: array<{item}>, end_mark: bigint>>"
+_FRAMED = "frame array<struct<products: array<{item}>, end_mark: string>>, misfit string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+# A field's name (group 1), or the quotes around a string value (groups 2 and 3).
+_NAME_OR_STRING = rf'("{_STRING_CONTENT}"\s*+:)|("){_STRING_CONTENT}(")'
 
 
 def with_item_texts(responses: DataFrame) -> DataFrame:
     """Add ``items``: the products with their five fields as text; null for an unreadable body."""
-    quick = F.from_json(
-        _framed_body(), f"frame {_FRAME.format(item=_ITEM)}, misfit string", _STRICT_JSON
-    )
     # The quick reading gives up on a whole body over one element that is no object.
     one_by_one = F.zip_with(
-        products_as(responses.sparkSession, ANY_OBJECT),
-        F.from_json("body", "products array<string>")["products"],
-        lambda fields, text: F.when(fields.isNotNull(), F.from_json(text, _ITEM)),
+        product_texts(),
+        _outlines(),
+        lambda text, outline: F.when(outline.startswith("{"), F.from_json(text, _ITEM)),
     )
-    fits = F.col("_quick.misfit").isNull()
-    items = F.when(fits, _products_in(F.col("_quick.frame"))).otherwise(one_by_one)
-    return responses.withColumn("_quick", quick).withColumn("items", items).drop("_quick")
-
+    items = F.coalesce(_products_in(F.col("_quick")), one_by_one)
+    return responses.withColumn("_quick", _parse(_ITEM)).withColumn("items", items).drop("_quick")
 
-def products_as(spark: SparkSession, item_type: str) -> Column:
-    """The body's products, each null unless it fits ``item_type``; null for an unreadable body.
 
-    JSON allows a field to appear twice, so this sets the session to accept that in variants.
-    """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    frame_type = _FRAME.format(item=item_type)
-    frame = F.try_variant_get(F.try_parse_json(_framed_body()), "$.frame", frame_type)
+def product_texts() -> Column:
+    """The body's products, each as text; null for an unreadable body."""
     # Passing the frame through a lambda has it parsed once, wherever Spark moves this expression.
-    return F.transform(F.array(frame), _products_in)[0]
+    return F.transform(F.array(_parse("string")), _products_in)[0]
+
+
+def product_outlines() -> Column:
+    """The products as JSON in which all string values are empty; null for an unreadable body."""
+    return F.when(product_texts().isNotNull(), _outlines())
+
+
+def field_types(outline: Column) -> Column:
+    """Each ``field`` of an outline with its ``json_type``; null if the product is no object."""
+
+    def describe(fields: Column) -> Column:
+        names, values = F.reverse(F.map_keys(fields)), F.reverse(F.map_values(fields))
+
+        def typed(name: Column) -> Column:
+            value = F.get(values, F.array_position(names, name).cast("int") - 1)
+            return F.struct(name.alias("field"), _json_type(value).alias("json_type"))
 
+        return F.transform(F.array_distinct(names), typed)
 
-def _framed_body() -> Column:
-    """The body inside an array, followed by an end mark that it can't contain: its own hash.
+    fields = F.when(outline.startswith("{"), F.from_json(outline, "map<string, string>"))
+    return F.transform(F.array(fields), describe)[0]
 
-    Spark's parsers ignore whatever follows the first value. In the frame nothing goes unread, and
+
+def _json_type(outline: Column) -> Column:
+    return (
+        F.when(outline.isNull(), "null")
+        .when(outline == "", "string")
+        .when(outline.isin("true", "false"), "boolean")
+        .when(outline.startswith("{"), "object")
+        .when(outline.startswith("["), "array")
+        .otherwise("number")
+    )
+
+
+def _outlines() -> Column:
+    """Read as text, a string can pass for any other value. An empty one can't."""
+    emptied = F.regexp_replace("body", _NAME_OR_STRING, "$1$2$3")
+    return F.from_json(emptied, "products array<string>")["products"]
+
+
+def _parse(item_type: str) -> Column:
+    """Parse the body inside an array, before an end mark that it can't contain: its own hash.
+
+    Spark's parser ignores whatever follows the first value. In the frame nothing goes unread, and
     the body is exactly one JSON value if the second element is the end mark.
     """
-    end_mark = F.xxhash64("body").cast("string")
-    return F.concat(F.lit('{"frame":['), "body", F.lit(',{"end_mark":'), end_mark, F.lit("}]}"))
+    ending = F.concat(F.lit(',{"end_mark":'), _end_mark(), F.lit("}]}"))
+    framed = F.concat(F.lit('{"frame":['), "body", ending)
+    return F.from_json(framed, _FRAMED.format(item=item_type), _STRICT_JSON)
+
+
+def _end_mark() -> Column:
+    return F.xxhash64("body").cast("string")
 
 
-def _products_in(frame: Column) -> Column:
-    is_one_value = F.get(frame, 1)["end_mark"] == F.xxhash64("body")
-    return F.when(is_one_value, F.get(frame, 0)["products"])
+def _products_in(parsed: Column) -> Column:
+    is_one_value = F.get(parsed["frame"], 1)["end_mark"] == _end_mark()
+    return F.when(parsed["misfit"].isNull() & is_one_value, F.get(parsed["frame"], 0)["products"])

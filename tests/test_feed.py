@@ -74,6 +74,24 @@ def test_of_a_field_given_twice_the_last_counts(spark):
     ]
 
 
+def test_a_string_is_never_taken_for_the_value_that_it_spells(spark):
+    fields = r'"a": "{}", "b": "true", "c" : "x\": [", "d\"": "\\", "e": ["1"], "f": -1e3'
+    batch = responses(spark, '{"products": ["{\\"z\\": 1}", [{"y": 1}], {' + fields + "}]}")
+    assert rows_of(feed.feed_field_drift(batch), "field", "json_type") == [
+        *((name, "string") for name in ("a", "b", "c", 'd"')),
+        ("e", "array"),
+        ("f", "number"),
+    ]
+
+
+def test_reading_bodies_changes_no_setting(spark):
+    session = spark.newSession()
+    before, batch = session.conf.getAll, responses(session, GOOD_BODY)
+    for job in (feed.parse_product_feed, feed.feed_errors, feed.feed_field_drift):
+        job(batch).collect()
+    assert session.conf.getAll == before
+
+
 def test_an_older_or_repeated_batch_never_overwrites_a_stock_level(spark, tmp_path):
     newer = responses(spark, '{"products": [{"id": 1, "quantity": 0}]}', None, time="2024-01-02")
     older = responses(spark, GOOD_BODY, first_id=5)

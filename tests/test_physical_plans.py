@@ -5,9 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from pricelens.operators import advice, watching
+from pricelens.operators import advice, feed, watching
 from pricelens.operators.deals import new_watchlist_hits
-from pricelens.operators.feed import feed_items
 from pricelens.operators.skew import SPLIT_ABOVE_SETTING, salted_join
 from pricelens.plans.inputs import tables
 from pricelens.plans.registry import named_queries
@@ -64,9 +63,11 @@ def test_an_indicator_reads_only_its_column(plan_of):
 
 
 @pytest.mark.parametrize("name", ["parse_product_feed", "feed_field_drift"])
-def test_only_repeated_bodies_are_shuffled(plan_of, name):
+def test_bodies_are_read_once_and_not_shuffled(plan_of, name, monkeypatch):
+    monkeypatch.setattr(feed, "use_all_cores", lambda large_scan, _: large_scan)
     plan = plan_of(name)
-    assert "BroadcastHashJoin LeftAnti" in plan and "SortMergeJoin" not in plan
+    assert plan.count("Location: ") == 1
+    assert not re.search(r"\) Exchange\nInput .*\bbody#", plan)
 
 
 @pytest.fixture
@@ -114,7 +115,7 @@ def test_a_hot_name_is_spread_inside_alerts_and_advice(products, watchlist, smal
     )
     history, responses = tables(products.sparkSession, small_dir, "price_history", "feed_responses")
     watching.daily_watchlist_hits(listings, watchlist)
-    advice.best_time_to_buy(products, history, watchlist, feed_items(responses))
+    advice.best_time_to_buy(products, history, watchlist, feed.feed_items(responses))
     assert len(joins) == 4
     for shares in map(rows_per_task, joins):
         assert sum(shares) == 30_000 and max(shares) < 7_000
