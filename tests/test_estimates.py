@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricelens.models import categories, fair_price, forecasts, panel_index, segments
+from pricelens.models import categories, fair_price, forecasts, panel_index, ridge, segments
 from pricelens.plans import estimates, market
 from pricelens.plans.inputs import table, tables
 from pricelens.plans.registry import plain_sql
@@ -142,6 +142,17 @@ def test_one_nameless_training_product_is_enough(spark):
     ]
 
 
+def test_word_effects_solve_the_ridge_equations(slicing_spark):
+    rng = np.random.default_rng(0)
+    has = rng.random((60, 5)) < [0.9, 0.5, 0.3, 0.1, 0.05]
+    targets = has @ rng.normal(size=5) + rng.normal(0, 0.1, 60)
+    rows = [(n, list(map(str, np.flatnonzero(has[n]))), float(targets[n])) for n in range(60)]
+    rows = slicing_spark.createDataFrame(rows, "id bigint, words array<string>, target double")
+    effects = rows_of(ridge.fit_word_effects(rows, shrinkage=2, tolerance=1e-5))
+    exact = np.linalg.solve(has.T @ has.astype(float) + 2 * np.eye(5), has.T @ targets)
+    assert [effect for _, effect in effects] == pytest.approx(exact, abs=1e-4)
+
+
 def test_fair_prices_beat_the_category_median(spark, medium_dir):
     fitted = fair_price.fair_price_estimate(*tables(spark, medium_dir, "products", "price_history"))
     rows = fitted.toPandas().astype({"list_price": float})
