@@ -3,7 +3,8 @@
 This needs no labelled pairs: it is the record linkage model of Fellegi and Sunter (1969), fitted by
 expectation maximisation. Close names are compared in spelling, price and category, and the model
 learns how often true and false pairs agree in each. One thing is fixed rather than learned: names
-that differ in size, age, vintage or a whole word are never the same article.
+that differ in size, age, vintage or a whole word are never the same article. How often the names
+use each word tells whether a similar one is a typo or a word of its own.
 """
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.text import base_category, shop_of
-from pricelens.operators import articles
+from pricelens.operators import articles, spelling
 from pricelens.sources.scratch import materialize
 
 # For each comparison, first guesses at the chance of each outcome in a true and in a false pair.
@@ -33,6 +34,7 @@ def match_products_across_shops(
 ) -> DataFrame:
     """Pairs of names that are probably one article, each with a shop that uses the name."""
     offers = materialize(articles.describe_names(_offers(products, listings)))
+    offers = articles.with_entries(offers, spelling.build_lexicon(offers))
     pairs = articles.candidate_pairs(offers, offers).filter(F.col("name_a") < F.col("name_b"))
     # Unless all four are one shop, one name's first shop differs from the other's last.
     is_apart = F.col("a.first_shop") != F.col("b.last_shop")

@@ -2,7 +2,8 @@
 
 Shops add words that mean nothing, such as "(Online Only)", and leave out others, such as a maker's
 legal form. The judged pairs show which: a word is optional if names that differ by little else are
-mostly one article. Names are compared without those words.
+mostly one article. Names are compared without those words. The pairs also show which words that
+look alike are one, as a shop's usual abbreviations are, and which are not.
 """
 
 from dataclasses import dataclass
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.text import shop_of
 from pricelens.models.words import HOLD_OUT_ONE_IN
-from pricelens.operators import articles
+from pricelens.operators import articles, spelling
 from pricelens.operators.catalog import name_index
 from pricelens.operators.skew import salted_join
 from pricelens.sources.scratch import materialize
@@ -23,35 +24,33 @@ _LEAST_OMISSIONS = 3
 
 @dataclass(frozen=True)
 class OfferMatcher:
-    """``optional_words`` is a table with one ``word`` per row."""
+    """``optional_words`` has a ``word`` per row. For ``verdicts``, see ``build_lexicon``."""
 
     optional_words: DataFrame
+    verdicts: DataFrame
 
     @classmethod
     def learn(cls, name_pairs: DataFrame) -> "OfferMatcher":
         """Learn from the judged pairs that are not held out."""
         pairs = name_pairs.filter(~is_held_out()).select("name_a", "name_b", "same").dropna()
         names = materialize(articles.describe_names(_names_in(pairs)))
-        # If both names have words left over, one may stand for the other.
-        in_a, in_b = (F.arrays_overlap("unmatched", f"{side}.words") for side in "ab")
-        omissions = (
+        only_a, only_b = articles.own_words()
+        differences = materialize(
             articles.with_descriptions(pairs.distinct(), names, names)
-            .withColumn("unmatched", articles.unmatched_words())
-            .filter((F.col("a.variant") == F.col("b.variant")) & ~(in_a & in_b))
-            .select("same", F.explode("unmatched").alias("word"))
+            .filter(F.col("a.variant") == F.col("b.variant"))
+            .select("same", only_a, only_b, articles.unmatched_words())
+            .toDF("same", "only_a", "only_b", "unmatched")
         )
-        harmless = F.count_if("same")
-        is_optional = (harmless >= _LEAST_OMISSIONS) & (2 * harmless > F.count("*"))
-        words = omissions.groupBy("word").agg(is_optional.alias("is_optional"))
-        return cls(materialize(words.filter("is_optional").select("word")))
+        return cls(materialize(_optional_words(differences)), materialize(_verdicts(differences)))
 
     def match(self, offers: DataFrame, products: DataFrame) -> DataFrame:
         """Each offer with its ``shop`` and the catalogue's product for it, or nulls.
 
         A product with the same words goes before one that ``is_respelt``, then the highest ID.
         """
-        named = self._describe(offers.select("name").dropna().distinct())
-        matches = _matches(named, self._describe(name_index(products)))
+        offered = offers.select("name").dropna().distinct().withColumn("is_offered", F.lit(True))
+        names = self._describe(offered.join(name_index(products), "name", "full"))
+        matches = _matches(names.filter("is_offered"), names.dropna(subset="product_id"))
         choice = F.struct(
             F.col("b.product_id"),
             F.col("name_b").alias("product_name"),
@@ -66,7 +65,8 @@ class OfferMatcher:
     def quality(self, name_pairs: DataFrame) -> DataFrame:
         """The ``precision`` and ``recall`` of search and comparison on the held-out pairs."""
         judged = name_pairs.filter(is_held_out()).dropna()
-        names = self._describe(_names_in(judged))
+        names = self._describe(_names_in(name_pairs)).join(_names_in(judged), "name", "left_semi")
+        names = materialize(names)
         found = _matches(names, names).select("name_a", "name_b", "difference")
         is_found = F.col("difference").isNotNull()
         hits = F.count_if(is_found & F.col("same"))
@@ -77,14 +77,11 @@ class OfferMatcher:
         )
 
     def _describe(self, names: DataFrame) -> DataFrame:
+        """Distinct names without optional words, and with each word's uses among them all."""
         described = materialize(articles.describe_names(names))
-        mentions = described.select("name", F.explode("words").alias("word"))
-        optional = salted_join(mentions, self.optional_words, ["word"]).groupBy("name")
-        return materialize(
-            described.join(optional.agg(F.collect_list("word").alias("optional")), "name", "left")
-            .withColumn("words", F.coalesce(F.array_except("words", "optional"), "words"))
-            .drop("optional")
-        )
+        lexicon = spelling.build_lexicon(described, self.verdicts)
+        needed = lexicon.join(self.optional_words, "word", "left_anti")
+        return articles.with_entries(described, needed)
 
 
 def is_held_out() -> Column:
@@ -93,6 +90,33 @@ def is_held_out() -> Column:
     return F.xxhash64(*names) % HOLD_OUT_ONE_IN == 0
 
 
+def _optional_words(differences: DataFrame) -> DataFrame:
+    # If both names have words left over, one may stand for the other.
+    in_a, in_b = (F.arrays_overlap("unmatched", own) for own in ("only_a", "only_b"))
+    harmless = F.count_if("same")
+    return (
+        differences.filter(~(in_a & in_b))
+        .select("same", F.explode("unmatched").alias("word"))
+        .groupBy("word")
+        .agg(((harmless >= _LEAST_OMISSIONS) & (2 * harmless > F.count("*"))).alias("is_optional"))
+        .filter("is_optional")
+        .select("word")
+    )
+
+
+def _verdicts(differences: DataFrame) -> DataFrame:
+    """The majority's view of words that look alike. A no counts only if nothing else differs."""
+    is_sole_difference = (F.size("only_a") == 1) & (F.size("only_b") == 1)
+    alike = F.filter("only_b", lambda other: spelling.look_alike(F.col("word"), other))
+    votes = (
+        differences.filter(F.col("same") | is_sole_difference)
+        .withColumn("word", F.explode("only_a"))
+        .select("word", F.explode(alike).alias("other"), "same")
+    )
+    both_ways = votes.union(votes.select("other", "word", "same")).groupBy("word", "other")
+    return both_ways.agg((2 * F.count_if("same") > F.count("*")).alias("same"))
+
+
 def _names_in(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.explode(F.array("name_a", "name_b")).alias("name")).dropna().distinct()
 

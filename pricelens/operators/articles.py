@@ -2,14 +2,17 @@
 
 A name's figures say which variant it is: volume, pack count, age, and others such as the vintage.
 These must agree exactly, in whatever unit they are written. Its words may come in any order, and
-may be misspelt or abbreviated as far as their length allows, so "VS" is never taken for "XO".
+may be misspelt or abbreviated as far as ``spelling`` allows, so "VS" is never taken for "XO".
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions import sizes
 from pricelens.functions.text import folded_name
+from pricelens.operators import spelling
 from pricelens.operators.skew import salted_join, spread
 from pricelens.sources.scratch import materialize
 
@@ -55,6 +58,18 @@ def describe_names(rows: DataFrame) -> DataFrame:
     )
 
 
+def with_entries(described: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Add the lexicon's ``entries`` for the words of distinct names. Words that it lacks go."""
+    mentions = materialize(described.select("name", F.explode("words").alias("word")))
+    entries = F.sort_array(F.collect_list(F.struct(*spelling.ENTRY))).alias("entries")
+    looked_up = salted_join(mentions, lexicon, ["word"]).groupBy("name").agg(entries)
+    return materialize(
+        described.join(looked_up, "name", "left")
+        .withColumn("entries", F.coalesce("entries", F.array()))
+        .withColumn("words", F.col("entries.word"))
+    )
+
+
 def candidate_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     """Described names, as structs ``a`` and ``b``, that are close enough to be compared.
 
@@ -75,52 +90,45 @@ def with_descriptions(pairs: DataFrame, left: DataFrame, right: DataFrame) -> Da
     return pairs
 
 
-def unmatched_words() -> Column:
-    """The words of ``a`` and of ``b`` that the other has in no spelling."""
+def own_words() -> tuple[Column, Column]:
+    """The words that only ``a`` has, and those that only ``b`` has."""
+    return F.array_except("a.words", "b.words"), F.array_except("b.words", "a.words")
 
-    def lacking(own: Column, others: Column) -> Column:
-        return F.filter(own, lambda word: ~F.exists(others, lambda other: _respells(word, other)))
 
-    only_a, only_b = F.array_except("a.words", "b.words"), F.array_except("b.words", "a.words")
-    return F.concat(lacking(only_a, only_b), lacking(only_b, only_a))
+def unmatched_words() -> Column:
+    """The words of ``a`` and of ``b`` that the other has nothing like."""
+    return _unmatched(*own_words(), spelling.look_alike)
 
 
 def spelling_difference() -> Column:
-    """Whether ``a`` and ``b`` have the ``SAME_WORDS``, are ``RESPELT`` or are ``DIFFERENT``."""
-    is_one_variant = F.col("a.variant") == F.col("b.variant")
+    """Whether ``a`` and ``b``, with their entries, have the ``SAME_WORDS``, are ``RESPELT`` or not.
+
+    Sizes come first. A misplaced space is forgiven only if it leaves them as they are.
+    """
+    size_a, size_b = (F.col(f"{side}.variant").dropFields("figures") for side in "ab")
+    only_a, only_b = (F.array_except(f"{x}.entries", f"{y}.entries") for x, y in ("ab", "ba"))
     return (
-        F.when(F.col("a.letters") == F.col("b.letters"), SAME_WORDS)
-        .when(is_one_variant & (F.col("a.words") == F.col("b.words")), SAME_WORDS)
-        .when(is_one_variant & (F.size(unmatched_words()) == 0), RESPELT)
+        F.when(size_a != size_b, DIFFERENT)
+        .when(F.col("a.letters") == F.col("b.letters"), SAME_WORDS)
+        .when(F.col("a.variant") != F.col("b.variant"), DIFFERENT)
+        .when(F.col("a.words") == F.col("b.words"), SAME_WORDS)
+        .when(F.size(_unmatched(only_a, only_b, spelling.respells)) == 0, RESPELT)
         .otherwise(DIFFERENT)
     )
 
 
-def _skeleton(word: Column) -> Column:
-    """A word without doubled letters and, after its first letter, without vowels."""
-    return F.regexp_replace(F.regexp_replace(word, "(?<=.)[aeiouy]", ""), r"(.)\1+", "$1")
-
+def _unmatched(one: Column, other: Column, match: Callable[[Column, Column], Column]) -> Column:
+    def lacking(own: Column, theirs: Column) -> Column:
+        return F.filter(own, lambda word: ~F.exists(theirs, lambda their: match(word, their)))
 
-def _respells(word: Column, other: Column) -> Column:
-    shorter = F.least(F.length(word), F.length(other))
-    longer = F.greatest(F.length(word), F.length(other))
-    edits = F.levenshtein(word, other, 2)
-    is_swap = (edits == 2) & (F.sort_array(F.split(word, "")) == F.sort_array(F.split(other, "")))
-    # Changing one letter of a four-letter word makes another word too often.
-    is_slip = (is_swap & (shorter >= 3)) | ((edits == 1) & (longer >= 4) & (shorter + longer != 8))
-    is_cut_short = (longer - shorter >= 3) & (word.startswith(other) | other.startswith(word))
-    # A word that has lost all its vowels may have lost a consonant too, as "sgl" has.
-    is_bare = F.when(F.length(word) == shorter, word).otherwise(other).rlike("^[a-z&&[^aeiou]]+$")
-    lost = F.levenshtein(_skeleton(word), _skeleton(other), 1)
-    is_contracted = (longer > shorter) & ((lost == 0) | ((lost == 1) & is_bare))
-    return is_slip | ((shorter >= 3) & (is_cut_short | is_contracted))
+    return F.concat(lacking(one, other), lacking(other, one))
 
 
 def _keys(names: DataFrame) -> DataFrame:
     """A key for each word in each of its blurred forms, together with all the other words."""
 
     def toggle(total: Column, word: Column) -> Column:
-        return total.bitwiseXOR(F.xxhash64(_skeleton(word)))
+        return total.bitwiseXOR(F.xxhash64(spelling.skeleton(word)))
 
     def without_letter(place: Column) -> Column:
         return F.overlay("skeleton", F.lit(""), place, 1)
@@ -132,7 +140,7 @@ def _keys(names: DataFrame) -> DataFrame:
     blurred = (
         worded.withColumn("all_words", F.aggregate("words", F.xxhash64("variant"), toggle))
         .withColumn("word", F.explode("words"))
-        .withColumn("skeleton", _skeleton(F.col("word")))
+        .withColumn("skeleton", spelling.skeleton(F.col("word")))
         .withColumn("other_words", toggle(F.col("all_words"), F.col("word")))
         .withColumn("form", F.explode(forms))
         .select("name", F.xxhash64("other_words", "form").alias("key"))

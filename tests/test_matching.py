@@ -1,5 +1,7 @@
 """Matching tells spellings from sizes, grades and vintages. All names are made up for the tests."""
 
+import pytest
+
 from pricelens.models import matching
 from pricelens.models.offers import OfferMatcher
 from pricelens.plans import identity
@@ -22,6 +24,12 @@ SAME = [
     ("Brannock & Co. Stout 330ml", "Branock Stout 33cl"),
     ("Heron Old Vine Red 75cl", "Heron Old Vnie Red 75cl"),
 ]
+LOOK_ALIKES = [
+    ("Holt Whiskey No 7 50ml", "Holt Whiskey No 750ml"),
+    ("Birch Gin Liqueur 50cl", "Birch Ginger Liqueur 50cl"),
+    ("Cairn Cherry Cask 70cl", "Cairn Sherry Cask 70cl"),
+    ("Lido Vermouth Rose 1L", "Lido Vermouth Rosso 1L"),
+]
 DIFFERENT = [
     ("Wold Gin 50cl", "Wold Gin 50ml"),
     ("Duvant Cognac VS 70cl", "Duvant Cognac XO 70cl"),
@@ -35,6 +43,7 @@ DIFFERENT = [
     ("Quay Dark Rum 1L", "Quay Park Rum 1L"),
     ("Quay Bourbon (Batch 2) 1L", "Quay Bourbon (Batch 3) 1L"),
     ("Mill Lager 33cl", "Mill Lager Zero 33cl"),
+    *LOOK_ALIKES,
 ]
 
 
@@ -49,11 +58,47 @@ def matches_among(spark, offers: list[tuple[str, str]]) -> set[frozenset]:
     return set(map(frozenset, rows_of(matches, "name_a", "name_b")))
 
 
+def offer_matches(spark, pairs: list[tuple], judged: list[tuple] = ()) -> list[tuple]:
+    """What is matched if each pair is a catalogue product and another shop's offer."""
+    products = frame(spark, "products", [(n, a, "", None, 1) for n, (a, _) in enumerate(pairs)])
+    offers = frame(spark, "shop_offers", [(n, b, None, 1) for n, (_, b) in enumerate(pairs)])
+    verdicts = frame(spark, "name_pairs", [(n, *pair) for n, pair in enumerate(judged)])
+    matched = OfferMatcher.learn(verdicts).match(offers, products)
+    return rows_of(matched.dropna(), "product_name", "name")
+
+
 def test_hand_labelled_pairs_are_matched_with_full_precision_and_recall(slicing_spark):
     offers = [offer for pair in SAME + DIFFERENT for offer in zip(pair, ("one", "two"))]
     assert matches_among(slicing_spark, offers) == set(map(frozenset, SAME))
 
 
+@pytest.mark.parametrize("same", [[], SAME], ids=["alone", "among others"])
+def test_offers_that_only_look_like_a_product_are_not_matched(spark, same):
+    assert offer_matches(spark, same + (DIFFERENT if same else LOOK_ALIKES)) == sorted(same)
+
+
+def test_how_often_words_are_used_tells_a_typo_from_another_word(spark):
+    pairs = [("Weir Bitter 1L", "Weir Bitters 1L"), ("Weir Honey Mead", "Weir Honwy Mead")]
+    offers = [offer for pair in pairs for offer in zip(pair, ("one", "two"))]
+    assert matches_among(spark, offers) == {frozenset(pairs[0])}
+
+    makers = ("Ash", "Elm", "Fir", "Oak", "Yew")
+    for word in ("Bitter", "Bitters", "Honey"):
+        offers += [(f"{maker} {word}", "one") for maker in makers]
+    assert matches_among(spark, offers) == {frozenset(pairs[1])}
+
+
+def test_judged_words_go_before_their_frequencies(spark):
+    makers = ("Ash", "Elm", "Fir")
+    abbreviated = [(f"{maker} Pilsner", f"{maker} Pils") for maker in makers]
+    swapped = [("Weir Angel Red", "Weir Angle Red")]
+    assert offer_matches(spark, abbreviated + swapped) == swapped
+
+    judged = [(f"Oak Pilsner {n}", f"Oak Pils {n}", True) for n in range(4)]
+    judged += [(f"Yew Angle {n}", f"Yew Angel {n}", False) for n in range(4)]
+    assert offer_matches(spark, abbreviated + swapped, judged) == abbreviated
+
+
 def test_matching_tells_spellings_from_sizes_and_vintages(spark):
     original = "Harbour Lane Old Vine Reserve Red 2018 750ml"
     respellings = [
