@@ -1,5 +1,6 @@
 """Keyed tables, scratch space and the database."""
 
+from contextlib import nullcontext
 from dataclasses import replace
 from threading import Barrier
 from types import SimpleNamespace
@@ -16,7 +17,9 @@ from pricelens.sources import files, scratch
 from pricelens.sources.embedded_database import embedded_database
 from pricelens.sources.keyed_table import REMOVED, KeyedTable
 from pricelens.sources.parallel import side_by_side
+from pricelens.sources.run_claims import RunIdTaken
 from pricelens.sources.store import Store
+from pricelens.sources.table_folder import TableFolder
 from pricelens.sources.tables import write_table
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import frame
@@ -27,6 +30,26 @@ def keyed(spark, tmp_path):
     return KeyedTable(spark, f"{tmp_path}/table", "id bigint, value int", ["id"], max_changes=2)
 
 
+@pytest.fixture(params=["database", "folder"])
+def external(request, spark, tmp_path):
+    """Tables that another program keeps, with one run and a price table without ``seq``."""
+    logged = [(1, 5, 4, 1, "2024-01-01", 0), *[(1, 5, None, 1, "2024-01-01", 0)] * 2]
+    folder = nullcontext(TableFolder(spark, f"{tmp_path}/theirs"))
+    with embedded_database(spark) if request.param == "database" else folder as tables:
+        tables.create("runs", frame(spark, "runs", [(1, "ann", "")]))
+        tables.create("products", frame(spark, "products", [(1, "Gin", "", None, 1)]))
+        tables.create("price_history", frame(spark, "price_history", logged).drop("seq"))
+        yield tables
+
+
+def second_run(spark, *prices: int) -> dict:
+    logged = [(1, price, None, 2, "2024-01-02", 0) for price in prices]
+    return {
+        "runs": frame(spark, "runs", [(2, "pi", "cron")]),
+        "price_history": frame(spark, "price_history", logged),
+    }
+
+
 def test_upserts_and_removals_survive_being_folded(spark, keyed, tmp_path):
     assert keyed.read().isEmpty()
     for version in range(5):
@@ -131,16 +154,49 @@ def test_rows_that_a_retried_task_inserted_twice_do_not_stay(spark, monkeypatch)
         assert_same_rows(database.read("runs"), runs)
 
 
-def test_a_price_table_without_seq_is_imported_and_extended(spark, tmp_path):
-    logged = [(1, 5, 4, 1, "2024-01-01", 0), *[(1, 5, None, 1, "2024-01-01", 0)] * 2]
-    listings = frame(spark, "listings", [("Gin", "", None, 6, None, "2024-01-02", 77)])
-    store = Store(spark, str(tmp_path))
+def test_a_run_id_that_holds_other_rows_is_refused(spark, external):
+    for _ in range(2):
+        external.append_run(2, second_run(spark, 6, 6))
+    new_product = {"products": frame(spark, "products", [(2, "Rum", "", None, 2)])}
+    for ours in (second_run(spark, 6, 7), second_run(spark), new_product | second_run(spark, 6, 6)):
+        with pytest.raises(RunIdTaken):
+            external.append_run(2, ours)
+    assert rows_of(external.read("price_history").filter("run_id = 2"), "price") == [(6,), (6,)]
+    assert (external.read("runs").count(), external.read("products").count()) == (2, 1)
+
+
+def test_a_run_id_taken_while_rows_are_staged_undoes_the_whole_append(spark, monkeypatch):
+    theirs, save = frame(spark, "runs", [(2, "scraper", "")]), DataFrameWriter.save
+
+    def save_and_lose_the_race(writer):
+        monkeypatch.undo()
+        save(writer)
+        database.append_run(2, {"runs": theirs})
+
     with embedded_database(spark) as database:
-        database.create("runs", frame(spark, "runs", [(1, "ann", "")]))
-        database.create("products", frame(spark, "products", [(1, "Gin", "", None, 1)]))
-        database.create("price_history", frame(spark, "price_history", logged).drop("seq"))
-        syncing.adopt_database(database, store, listings, Run("bob"), syncing.RUN_TABLES)
-        assert_same_rows(database.read("price_history"), store.read("price_history").drop("seq"))
+        for table in ("runs", "price_history"):
+            database.create(table, frame(spark, table))
+        monkeypatch.setattr(DataFrameWriter, "save", save_and_lose_the_race)
+        with pytest.raises(RunIdTaken):
+            database.append_run(2, second_run(spark, 6))
+        assert_same_rows(database.read("runs"), theirs)
+        assert database.read("price_history").isEmpty()
+
+
+def test_an_append_to_a_folder_that_stopped_is_completed(spark, tmp_path):
+    folder, run = TableFolder(spark, str(tmp_path)), second_run(spark, 6)
+    folder.create("runs", frame(spark, "runs"))
+    folder.create("price_history", run["price_history"])
+    folder.append_run(2, run)
+    for table, rows in run.items():
+        assert_same_rows(folder.read(table), rows)
+
+
+def test_a_price_table_without_seq_is_imported_and_extended(spark, external, tmp_path):
+    listings = frame(spark, "listings", [("Gin", "", None, 6, None, "2024-01-02", 77)])
+    store = Store(spark, f"{tmp_path}/store")
+    syncing.adopt_database(external, store, listings, Run("bob"), syncing.RUN_TABLES)
+    assert_same_rows(external.read("price_history"), store.read("price_history").drop("seq"))
     stored = rows_of(store.read("price_history"), "run_id", "seq", "sale_price")
     assert stored == [(1, 1, None), (1, 2, None), (1, 3, 4), (2, 77, None)]
 
