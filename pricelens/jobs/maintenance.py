@@ -2,19 +2,23 @@
 
 The source is only read, so it stays usable throughout. The copy's ``runs`` table is written last:
 once it is there, the copy is complete and readers and loads can be pointed at it.
+
+A repair of an archived store works on both tiers, since an old row can decide a current price. The
+copy gets an archive of its own, in its folder ``archive``, with the latest retention. So
+archiving and repairing give the same rows in either order.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.jobs.loading import Run
-from pricelens.operators import repair
+from pricelens.operators import merging, repair
 from pricelens.operators.ingest import register_run
-from pricelens.schemas import STORE_TABLES
-from pricelens.sources.archive import Archive
+from pricelens.schemas import RUN_COLUMNS, STORE_TABLES
+from pricelens.sources.archive import Archive, ColdTier
 from pricelens.sources.parallel import side_by_side
 from pricelens.sources.scratch import materialize
 from pricelens.sources.store import Store
@@ -29,9 +33,18 @@ class Splice:
     affected: DataFrame
 
 
+def whole_history(store: Store) -> DataFrame:
+    """The store's history together with the rows that were archived from it."""
+    live, cold = store.read("price_history"), ColdTier.of(store)
+    if cold is None:
+        return live
+    # A pass that was abandoned may have archived rows that are still live.
+    return live.unionByName(materialize(repair.without_rows_of(cold.read(), live)))
+
+
 def compact_history(source: Store, target: Store) -> None:
     """Drop repeated rows and rows that change nothing, and fold the runs' folders into one."""
-    _rewrite(source, target, price_history=repair.compact_history(source.read("price_history")))
+    _rewrite(source, target, repair.compact_history(whole_history(source)))
 
 
 def merge_duplicate_products(source: Store, target: Store) -> DataFrame:
@@ -40,28 +53,20 @@ def merge_duplicate_products(source: Store, target: Store) -> DataFrame:
     id_map = write_table(
         repair.duplicate_product_map(products), table_path(target.location, "product_id_map")
     )
-    _rewrite(
-        source,
-        target,
-        products=repair.surviving_products(products, id_map),
-        price_history=repair.reassign_history(source.read("price_history"), id_map),
-    )
+    history = repair.reassign_history(whole_history(source), id_map)
+    _rewrite(source, target, history, products=repair.surviving_products(products, id_map))
     return id_map
 
 
 def merge_late_listings(source: Store, target: Store, listings: DataFrame, run: Run) -> Splice:
     """Splice the listings that a normal load would turn away as late into the history."""
-    runs, products, history = map(source.read, ("runs", "products", "price_history"))
+    runs, products, history = source.read("runs"), source.read("products"), whole_history(source)
     run_id = source.next_run_id()
     late = materialize(repair.late_listings(listings, products, history))
     run_row, late_rows = register_run(runs, late, run.username, run.context, run_id)
     affected = materialize(late.select("product_id").distinct())
-    _rewrite(
-        source,
-        target,
-        price_history=repair.splice_history(history, late_rows, affected),
-        runs=runs.unionByName(run_row),
-    )
+    history = repair.splice_history(history, late_rows, affected)
+    _rewrite(source, target, history, runs=runs.unionByName(run_row))
     return Splice(run_id, affected)
 
 
@@ -70,7 +75,7 @@ def retract_runs(source: Store, target: Store, which: Column) -> None:
 
     What is taken out of the three tables is written to the folder ``retracted`` in the copy.
     """
-    runs, products, history = map(source.read, ("runs", "products", "price_history"))
+    runs, products, history = source.read("runs"), source.read("products"), whole_history(source)
     is_removed = F.col("is_removed")
     runs = runs.withColumn("is_removed", F.coalesce(which, F.lit(False)))
     run_ids = runs.filter(is_removed).select("run_id")
@@ -84,20 +89,78 @@ def retract_runs(source: Store, target: Store, which: Column) -> None:
     _rewrite(source, target, **{table: rows.filter(~is_removed) for table, rows in judged.items()})
 
 
+def merge_stores(main: Store, second: Store, target: Store) -> None:
+    """Combine two stores that were kept apart, and whose run and product IDs may collide.
+
+    The main store's IDs stay. The second's runs follow all of the main store's, and its products
+    join those of the same name. Its ``run_id_map`` and ``product_id_map`` come with the copy.
+    """
+    ours, theirs = _whole_tables(main), _whole_tables(second)
+    highest = _run_ids(ours).agg(F.max("old_id")).first()[0] or 0
+    old_runs = materialize(_run_ids(theirs).distinct())
+    lowest = old_runs.agg(F.least(F.min("old_id"), F.lit(1))).first()[0]
+    shift = highest + 1 - lowest
+    for table, column in RUN_COLUMNS.items():
+        theirs[table] = theirs[table].withColumn(column, F.col(column) + shift)
+    run_map = old_runs.withColumn("new_id", F.col("old_id") + shift)
+    write_table(run_map, table_path(target.location, "run_id_map"))
+
+    products, history = theirs["products"], theirs["price_history"]
+    id_map = merging.product_id_map(ours["products"], ours["price_history"], products, history)
+    id_map = write_table(id_map, table_path(target.location, "product_id_map"))
+    moved = materialize(repair.reassign_history(history, id_map))
+    added = {
+        "runs": theirs["runs"],
+        "products": merging.added_products(products, id_map),
+        "watchlist": theirs["watchlist"].exceptAll(ours["watchlist"]),
+        "quarantine": theirs["quarantine"],
+    }
+    extended = {table: ours[table].union(added[table]) for table in added if second.has(table)}
+    _rewrite(main, target, merging.interleave_histories(ours["price_history"], moved), **extended)
+
+
 def archive_history(source: Store, target: Store, archive: Archive, retention_days: int) -> None:
     """Move the history rows that no price of the last ``retention_days`` depends on to ``archive``.
 
     The archive is extended first, by the rows that it lacks. So a pass that stopped at any point,
-    or that ended, can be run again into another ``target`` without losing or doubling a row.
+    or that ended, can be run again into another ``target`` without losing or doubling a row. A
+    store has one archive, and remembers it.
     """
     if retention_days < 0:
         raise ValueError("retention_days must not be negative")
-    live, superseded = repair.split_by_age(source.read("price_history"), retention_days)
-    archive.extend(repair.without_rows_of(superseded, archive.read()))
-    _rewrite(source, target, price_history=live)
+    if (cold := ColdTier.of(source)) and not cold.is_in(archive):
+        raise ValueError(f"This store's archive is at {cold.archive.location}")
+    live = _move_old_rows(source.read("price_history"), target, archive, retention_days)
+    _copy(source, target, price_history=live)
+
+
+def _whole_tables(store: Store) -> dict[str, DataFrame]:
+    tables = {table: store.read(table, validate=True) for table in (*STORE_TABLES, "quarantine")}
+    return tables | {"price_history": whole_history(store)}
+
+
+def _run_ids(tables: dict[str, DataFrame]) -> DataFrame:
+    mentions = (tables[table].select(column) for table, column in RUN_COLUMNS.items())
+    return reduce(DataFrame.union, mentions).toDF("old_id")
+
+
+def _move_old_rows(history: DataFrame, target: Store, archive: Archive, days: int) -> DataFrame:
+    """Extend the archive, note it in ``target``, and return the rows that stay live."""
+    live, superseded = repair.split_by_age(history, days)
+    move = archive.extend(repair.without_rows_of(superseded, archive.read()))
+    ColdTier(archive, move, days).note_in(target)
+    return live
+
+
+def _rewrite(source: Store, target: Store, price_history: DataFrame, **others: DataFrame) -> None:
+    """Write the copy, dividing the whole corrected history into tiers if the source has them."""
+    if cold := ColdTier.of(source):
+        archive, days = Archive(target.spark, f"{target.location}/archive"), cold.retention_days
+        price_history = _move_old_rows(materialize(price_history), target, archive, days)
+    _copy(source, target, price_history=price_history, **others)
 
 
-def _rewrite(source: Store, target: Store, **corrected: DataFrame) -> None:
+def _copy(source: Store, target: Store, **corrected: DataFrame) -> None:
     kept = {
         table: source.read(table) for table in (*STORE_TABLES, "quarantine") if source.has(table)
     }

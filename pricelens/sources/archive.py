@@ -1,14 +1,20 @@
 """History rows that were moved out of the store, in one numbered folder per move."""
 
+from __future__ import annotations
+
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricelens.schemas import SCHEMAS
 from pricelens.sources import files
-from pricelens.sources.tables import empty_table, write_table
+from pricelens.sources.store import Store
+from pricelens.sources.tables import empty_table, table_path, write_table
 
 _SCHEMA = SCHEMAS["price_history"]
+_NOTE_TABLE = "cold_tier"
+_NOTE_SCHEMA = "location string, last_move int, retention_days int"
 
 
 @dataclass(frozen=True)
@@ -18,17 +24,63 @@ class Archive:
     spark: SparkSession
     location: str
 
-    def read(self) -> DataFrame:
-        """All archived rows. A missing archive reads as empty."""
-        folders = (f"{self.location}/{number}" for number in self._numbers())
-        complete = [folder for folder in folders if files.is_complete(self.spark, folder)]
+    def read(self, last_move: int | None = None) -> DataFrame:
+        """All archived rows, or those up to ``last_move``. A missing archive reads as empty."""
+        numbers = (number for number in self._numbers() if number <= (last_move or number))
+        complete = [self._folder(number) for number in numbers if self.has_move(number)]
         if not complete:
             return empty_table(self.spark, _SCHEMA)
         return self.spark.read.schema(_SCHEMA).parquet(*complete)
 
-    def extend(self, rows: DataFrame) -> None:
+    def extend(self, rows: DataFrame) -> int:
+        """Add rows, and return the number of this move."""
         number = max(self._numbers(), default=0) + 1
-        write_table(rows.select(*_SCHEMA.names), f"{self.location}/{number}")
+        write_table(rows.select(*_SCHEMA.names), self._folder(number))
+        return number
+
+    def has_move(self, number: int) -> bool:
+        return files.is_complete(self.spark, self._folder(number))
+
+    def _folder(self, number: int) -> str:
+        return f"{self.location}/{number}"
 
     def _numbers(self) -> list[int]:
         return [int(name) for name in files.child_names(self.spark, self.location)]
+
+
+@dataclass(frozen=True)
+class ColdTier:
+    """A store's note of where its old rows are, so that no repair can overlook them.
+
+    They are the archive's moves up to ``last_move``; later ones belong to its later copies.
+    """
+
+    archive: Archive
+    last_move: int
+    retention_days: int
+
+    @classmethod
+    def of(cls, store: Store) -> ColdTier | None:
+        """The store's note, or None if it was never archived."""
+        path = table_path(store.location, _NOTE_TABLE)
+        if not files.exists(store.spark, path):
+            return store.base and cls.of(store.base)
+        location, *numbers = store.spark.read.schema(_NOTE_SCHEMA).parquet(path).first()
+        return cls(Archive(store.spark, location), *numbers)
+
+    def note_in(self, store: Store) -> None:
+        note = store.spark.range(1, numPartitions=1).select(
+            F.lit(files.qualified(store.spark, self.archive.location)).alias("location"),
+            F.lit(self.last_move).alias("last_move"),
+            F.lit(self.retention_days).alias("retention_days"),
+        )
+        write_table(note, table_path(store.location, _NOTE_TABLE))
+
+    def is_in(self, archive: Archive) -> bool:
+        return files.qualified(archive.spark, archive.location) == self.archive.location
+
+    def read(self) -> DataFrame:
+        """The store's old rows. Raises if they are gone, as the history would be incomplete."""
+        if not self.archive.has_move(self.last_move):
+            raise FileNotFoundError(f"The store's archive at {self.archive.location} is gone")
+        return self.archive.read(self.last_move)

@@ -9,6 +9,12 @@ def resolve(spark: SparkSession, location: str) -> tuple:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location in full, which means the same from any working folder."""
+    file_system, path = resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = resolve(spark, location)
     return file_system.exists(path)

@@ -1,13 +1,14 @@
-"""Retracting and archiving account for every row, also when they are repeated or stopped."""
+"""Repairs, merges and archiving account for every row, also when they are repeated or stopped."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from pricelens.jobs import maintenance
-from pricelens.sources.archive import Archive
+from pricelens.jobs.loading import Run
+from pricelens.sources.archive import Archive, ColdTier
 from pricelens.sources.store import Store
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import write_tables
+from tests.support.tables import frame, write_tables
 
 TABLES = {
     "runs": [(1, "pi", ""), (2, "ann", ""), (3, "pi", "")],
@@ -23,6 +24,38 @@ TABLES = {
     ],
 }
 
+# Gin's only good price is superseded by a trial run. Rum is registered twice.
+OLD_TRIAL = {
+    "runs": [(1, "pi", ""), (2, "ann", ""), (3, "pi", ""), (4, "pi", "")],
+    "products": [(1, "Gin", "", None, 1), (2, "Rum", "", None, 1), (3, "Rum", "", None, 2)],
+    "price_history": [
+        (1, 10, None, 1, "2024-01-01", 1),
+        (1, 99, None, 2, "2024-01-05", 1),
+        (2, 20, None, 1, "2024-01-01", 2),
+        (2, 20, None, 1, "2024-01-01", 2),
+        (2, 77, None, 2, "2024-01-05", 2),
+        (2, 20, None, 3, "2024-01-09", 2),
+        (2, 21, None, 3, "2024-01-10", 4),
+        (3, 30, None, 2, "2024-01-06", 3),
+        (3, 30, None, 3, "2024-01-09", 3),
+        (3, 31, None, 4, "2024-02-01", 3),
+        (3, 32, None, 4, "2024-06-01", 4),
+    ],
+}
+
+
+def splice_an_old_listing(source: Store, target: Store) -> None:
+    listing = frame(source.spark, "listings", [("Gin", "", None, 10, None, "2024-01-03", 1)])
+    maintenance.merge_late_listings(source, target, listing, Run("pi"))
+
+
+REPAIRS = {
+    "retract": lambda *stores: maintenance.retract_runs(*stores, F.col("run_id") == 2),
+    "compact": maintenance.compact_history,
+    "merge duplicates": maintenance.merge_duplicate_products,
+    "merge late": splice_an_old_listing,
+}
+
 
 @pytest.fixture
 def source(spark, tmp_path):
@@ -54,3 +87,77 @@ def test_a_stopped_archiving_pass_can_be_repeated(spark, source, tmp_path):
     assert rows_of(archive.read(), "run_id", "seq") == [(1, 1), (1, 1)]
     both = archive.read().union(target.read("price_history"))
     assert_same_rows(both, source.read("price_history"))
+
+
+@pytest.fixture(scope="module")
+def old_trial(spark, tmp_path_factory):
+    """A store, and its copy with all but 30 days archived."""
+    folder = tmp_path_factory.mktemp("old-trial")
+    whole, live = Store(spark, write_tables(folder, OLD_TRIAL)), Store(spark, f"{folder}/live")
+    maintenance.archive_history(whole, live, Archive(spark, f"{folder}/cold"), 30)
+    return whole, live
+
+
+@pytest.mark.parametrize("name", REPAIRS)
+def test_archiving_and_repairing_give_the_same_tiers_in_either_order(old_trial, tmp_path, name):
+    (whole, archived), spark = old_trial, old_trial[0].spark
+    mended, then_archived, mended_last = (Store(spark, f"{tmp_path}/{n}") for n in range(3))
+    archive = Archive(spark, f"{tmp_path}/archive")
+    REPAIRS[name](whole, mended)
+    maintenance.archive_history(mended, then_archived, archive, 30)
+    REPAIRS[name](archived, mended_last)
+
+    assert rows_of(ColdTier.of(mended_last).read()) == rows_of(archive.read()) != []
+    for table in OLD_TRIAL:
+        assert_same_rows(mended_last.read(table), then_archived.read(table))
+    if name == "retract":
+        assert (1, 10) in rows_of(mended_last.read("price_history"), "product_id", "price")
+
+
+def test_a_store_keeps_to_its_own_archive(spark, old_trial, tmp_path):
+    whole, archived = old_trial
+    later, own = Store(spark, f"{tmp_path}/later"), ColdTier.of(archived).archive
+    with pytest.raises(ValueError, match="archive is at"):
+        maintenance.archive_history(archived, later, Archive(spark, f"{tmp_path}/other"), 0)
+    maintenance.archive_history(archived, later, own, 0)
+    for store in (archived, later, later.branch(f"{tmp_path}/branch")):
+        assert_same_rows(maintenance.whole_history(store), whole.read("price_history"))
+
+
+def test_a_repair_refuses_to_go_without_the_archive(spark, source, tmp_path):
+    ColdTier(Archive(spark, f"{tmp_path}/elsewhere"), 1, 30).note_in(source)
+    with pytest.raises(FileNotFoundError, match="is gone"):
+        maintenance.compact_history(source, Store(spark, f"{tmp_path}/target"))
+
+
+def test_merging_renumbers_the_second_store_and_drops_what_both_logged(slicing_spark, tmp_path):
+    ours = TABLES | {"watchlist": [("Gin", 8)]}
+    ours["price_history"] = [*TABLES["price_history"], (8, 1, None, 5, "2024-01-01", 1)]
+    theirs = {
+        "runs": [(0, "bob", ""), (1, "bob", "")],
+        "products": [(1, "Ale", "beer", None, 0), (2, "Gin", "other", None, 0)],
+        "watchlist": [("Gin", 8), ("Ale", 2)],
+        "price_history": [
+            (1, 3, None, 0, "2024-01-02", 1),
+            (1, 3, None, 1, "2024-01-15", 1),
+            (2, 10, None, 0, "2024-01-02", 2),
+            (2, 10, None, 1, "2024-01-15", 2),
+            (3, 4, None, 1, "2024-01-15", 3),
+        ],
+    }
+    main = Store(slicing_spark, write_tables(tmp_path / "main", ours))
+    second = Store(slicing_spark, write_tables(tmp_path / "second", theirs))
+    merged = Store(slicing_spark, f"{tmp_path}/merged")
+    maintenance.merge_stores(main, second, merged)
+
+    def id_map(name: str) -> list[tuple]:
+        return rows_of(slicing_spark.read.parquet(f"{merged.location}/{name}_id_map.parquet"))
+
+    assert id_map("run") == [(0, 6), (1, 7)] and merged.next_run_id() == 8
+    assert id_map("product") == [(1, 9, False), (2, 1, True), (3, 10, False)]
+    assert rows_of(merged.read("runs")) == [*TABLES["runs"], (6, "bob", ""), (7, "bob", "")]
+    assert rows_of(merged.read("products")) == [*TABLES["products"], (9, "Ale", "beer", None, 6)]
+    assert rows_of(merged.read("watchlist")) == [("Ale", 2), ("Gin", 8)]
+    gin = [(1, 1), (1, 2), (1, 7)]
+    others = [(2, 2), (3, 2), (3, 3), (8, 5), (9, 6), (9, 7), (10, 7)]
+    assert rows_of(merged.read("price_history"), "product_id", "run_id") == gin + others
