@@ -16,6 +16,7 @@ from pricelens.functions.money import DEAL_THRESHOLD
 from pricelens.jobs import loading, maintenance, reporting, syncing, upserts
 from pricelens.operators import history
 from pricelens.operators.ingest import DEFAULT_CONTEXT
+from pricelens.operators.stock_requests import RequestOptions
 from pricelens.plans.registry import named_queries
 from pricelens.session import build_session
 from pricelens.sources.archive import Archive
@@ -41,6 +42,7 @@ _STREAMS = {
 # Options without a default are required.
 _OPTIONS = {
     "--store": {"help": "folder of the store"},
+    "--second": {"help": "folder of the store to merge in"},
     "--target": {"help": "new folder for the corrected copy of the store"},
     "--output": {"help": "new folder for the results"},
     "--location": {"help": "folder in which the job keeps its tables between executions"},
@@ -49,6 +51,10 @@ _OPTIONS = {
     "--cards": {"help": "Parquet table of card texts"},
     "--listings": {"help": "Parquet table of typed listings"},
     "--responses": {"help": "Parquet table of stock service responses"},
+    "--items": {"help": "Parquet table of the retailer's item IDs per product"},
+    "--shop-domain": {"help": "the shop that the stock service is asked about"},
+    "--default-location": {"type": int, "help": "where to ask for an item never requested"},
+    "--request-size": {"type": int, "default": RequestOptions.size, "help": "items per request"},
     "--user": {"default": None, "help": "who loads; by default the user logged in"},
     "--context": {"default": DEFAULT_CONTEXT, "help": "a label for the run, such as cron"},
     "--run-id": {"type": int, "default": None, "help": "resume this run and start no new one"},
@@ -84,6 +90,7 @@ _OPTIONS = {
 }
 _RUN = ("--user", "--context")
 _MESSAGES = ("--clock", "--dev", "--min-discount", "--last-runs", "--lines-per-message")
+_REQUESTS = ("--shop-domain", "--default-location", "--request-size")
 _FOLLOW = ("--inbox", "--location", "--interval")
 
 _COMMANDS: dict[Command, Sequence[str]] = {}
@@ -116,6 +123,19 @@ def sale_trend(spark: SparkSession, args: Arguments) -> None:
     reporting.publish_sale_trend(Store.open(spark, args.store), args.output)
 
 
+@_command("--store", "--items", "--responses", "--output", "--min-discount", *_REQUESTS)
+def plan_requests(spark: SparkSession, args: Arguments) -> None:
+    """Write the requests that ask the stock service about all watchlist hits and deals."""
+    reporting.plan_stock_requests(
+        Store.open(spark, args.store),
+        _input(spark, args.items, "product_items"),
+        _input(spark, args.responses, "feed_responses"),
+        args.output,
+        RequestOptions(args.shop_domain, args.default_location, args.request_size),
+        args.min_discount,
+    )
+
+
 @_command("--responses", "--output")
 def stock_check(spark: SparkSession, args: Arguments) -> None:
     """Write the requested products that are in stock, and the responses that failed."""
@@ -210,6 +230,13 @@ def merge_late(spark: SparkSession, args: Arguments) -> None:
     )
 
 
+@_command("--store", "--second", "--target")
+def merge_stores(spark: SparkSession, args: Arguments) -> None:
+    """Copy the store with the runs, products and prices of a second one merged in."""
+    first, second = Store.open(spark, args.store), Store.open(spark, args.second)
+    maintenance.merge_stores(first, second, Store(spark, args.target))
+
+
 @_command("--store", "--target", "--runs")
 def retract(spark: SparkSession, args: Arguments) -> None:
     """Copy the store as it would be without some of its runs."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.money import DEAL_THRESHOLD
 from pricelens.jobs.loading import Run, load_pages
-from pricelens.operators import audit, deals, feed, messages, trends
+from pricelens.operators import audit, deals, feed, messages, stock_requests, trends
 from pricelens.operators.history import latest_prices
 from pricelens.operators.indicators import kpi_bands
 from pricelens.schemas import STORE_TABLES
@@ -102,6 +102,28 @@ def publish_sale_trend(store: Store, output: str) -> DataFrame:
     return write_table(trend, f"{output}/daily_sale_share").orderBy("sale_date")
 
 
+def plan_stock_requests(
+    store: Store,
+    product_items: DataFrame,
+    responses: DataFrame,
+    output: str,
+    options: stock_requests.RequestOptions,
+    min_discount: float = DEAL_THRESHOLD,
+) -> DataFrame:
+    """Write the ``stock_requests`` about all watchlist hits and deals, for a client to send.
+
+    Earlier ``responses`` tell where each item is of interest. The hits and deals that have no item
+    ID are written to ``without_item_id``.
+    """
+    inputs = store.read("products"), store.abridged_history(), store.read("watchlist")
+    bargains = materialize(stock_requests.bargain_products(*inputs, min_discount))
+    write_table(stock_requests.without_items(bargains, product_items), f"{output}/without_item_id")
+    items = materialize(stock_requests.items_of(bargains, product_items))
+    places = stock_requests.places_to_ask(items, responses, options.default_location)
+    requests = stock_requests.cut_into_requests(places, options)
+    return write_table(requests, f"{output}/stock_requests")
+
+
 def check_stock(responses: DataFrame, output: str) -> DataFrame:
     """Write the requested items that are ``in_stock``, and the ``feed_errors`` beside them."""
     in_stock, errors = feed.stock_and_errors(responses)

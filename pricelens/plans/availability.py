@@ -5,11 +5,23 @@ from pyspark.sql import functions as F
 
 from pricelens.jobs import reporting, upserts
 from pricelens.operators import feed, stock
+from pricelens.operators.stock_requests import RequestOptions
 from pricelens.plans.inputs import products_and_prices, table, tables
 from pricelens.sources.scratch import scratch_path
+from pricelens.sources.store import Store
 from pricelens.streaming.replay import split_in_order
 
 
+def plan_stock_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The requests that ask the stock service about every watchlist hit and top deal."""
+    return reporting.plan_stock_requests(
+        Store.open(spark, data_dir),
+        *tables(spark, data_dir, "product_items", "feed_responses"),
+        output or scratch_path(spark, "requests"),
+        RequestOptions("shop.example", default_location=404),
+    )
+
+
 def parse_product_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per item of each readable response."""
     return feed.parse_product_feed(table(spark, data_dir, "feed_responses"))

@@ -34,6 +34,13 @@ def test_from_pages_to_messages_and_reports(spark, small_dir, tmp_path):
     run("price-series", store=store, output=output, as_of="2025-02-01")
     run("audit", store=store, output=output)
     run("stock-check", responses=f"{small_dir}/feed_responses.parquet", output=output)
+    run(
+        "plan-requests --shop-domain=shop.example --default-location=1",
+        store=store,
+        items=f"{small_dir}/product_items.parquet",
+        responses=f"{small_dir}/feed_responses.parquet",
+        output=output,
+    )
     run("compact", store=store, target=f"{tmp_path}/compacted")
 
     assert rows_of(Store(spark, f"{tmp_path}/compacted").read("runs")) == [(1, "ann", "cron")]
@@ -46,6 +53,8 @@ def test_from_pages_to_messages_and_reports(spark, small_dir, tmp_path):
         "offending_rows",
         "in_stock",
         "feed_errors",
+        "stock_requests",
+        "without_item_id",
     }
 
 
