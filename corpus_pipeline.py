@@ -27,7 +27,8 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from ``lang``, and drop texts in which no language has a majority.
 
     Texts without a letter go too; if no row has a label, only they do. Rows with a null label, or
-    a null or repeated ID, are judged like any other.
+    a null or repeated ID, are judged like any other. Copies of a text are learned from once, and
+    any part of a long one can be.
     """
     return drop_unidentified(docs, train_language_model(docs))
 
@@ -53,7 +54,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw one shuffled epoch in which a source weighs the square root of its bytes.
 
     A document may come several times, or not at all. A null source is a source of its own. Rows
-    that share an ID are drawn alike, and a row without one is drawn by its text.
+    that share an ID are drawn alike and then ascend by their columns, and a row without one is
+    drawn by its text.
     """
     return mix_sources(docs)
 
