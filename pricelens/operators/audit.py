@@ -172,41 +172,37 @@ def price_outliers(history: DataFrame, factor: int = 5) -> DataFrame:
 
 
 def _offending_history(runs: DataFrame, products: DataFrame, history: DataFrame) -> DataFrame:
-    # Spark broadcasts the runs while they are small, and splits a huge run's join once they aren't.
     rows = (
         by_product(history)
         .compute(before=previous("run_id", *PRICES))
         .join(products.select("product_id", F.lit(True).alias("has_product")), "left")
-        .rows.join(runs.select("run_id", F.lit(True).alias("has_run")), "run_id", "left")
+        .rows
     )
-    return _breaches(
+    orphans = salted_join(history, runs.select("run_id"), ["run_id"], "left_anti").distinct()
+    others = _breaches(
         rows,
         history.columns,
         unknown_product=F.col("has_product").isNull(),
-        unknown_run=F.col("has_run").isNull(),
         no_change=F.col("before").isNotNull() & ~prices_differ("before"),
         out_of_order=F.col("run_id") < F.col("before.run_id"),
         not_positive=F.least(*PRICES) <= 0,
         sale_not_lower=F.col("sale_price") >= F.col("price"),
     )
+    return others.union(_breaches(orphans, history.columns, unknown_run=F.lit(True)))
 
 
 def _offending_products(runs: DataFrame, products: DataFrame, history: DataFrame) -> DataFrame:
     named = name_index(products).withColumnRenamed("product_id", "answering_id")
     logged = history.select("product_id", F.lit(True).alias("has_history")).distinct()
-    first_runs = runs.select(F.col("run_id").alias("first_run_id"), F.lit(True).alias("has_run"))
-    rows = (
-        salted_join(products, named, ["name"])
-        .join(logged, "product_id", "left")
-        .join(first_runs, "first_run_id", "left")
-    )
-    return _breaches(
-        rows,
+    first_runs = runs.select(F.col("run_id").alias("first_run_id"))
+    orphans = salted_join(products, first_runs, ["first_run_id"], "left_anti")
+    others = _breaches(
+        salted_join(products, named, ["name"]).join(logged, "product_id", "left"),
         products.columns,
         no_history=F.col("has_history").isNull(),
-        unknown_first_run=F.col("has_run").isNull(),
         shadowed_name=F.col("product_id") < F.col("answering_id"),
     )
+    return others.union(_breaches(orphans, products.columns, unknown_first_run=F.lit(True)))
 
 
 def _breaches(rows: DataFrame, columns: list[str], **rules: Column) -> DataFrame:
