@@ -30,6 +30,7 @@ _KEYWORDS = (
     "misrepresented",
     "ed under",
     "able under",
+    "it under",
     "artistic",
     "standard version",
     "aggregation of",
@@ -39,15 +40,23 @@ _KEYWORDS = (
     "cc by",
 )
 
-_NOT_DENIED = "(?<!\\b(?:not|never|nor|neither|no longer) (?:(?:yet|ever|to) )?(?:be |been )?)"
-_VERBS = "licensed|released|distributed|published|available|provided|offered|shared|covered|used"
-_WORKS = "work|software|program|code|file|project|library|text|article|image|dataset|content"
-_WORK_IS = f"(?:this|these|the|all|our) (?:{_WORKS})s? (?:is|are)"
-# The words that put a work under the licence whose name follows.
-_PHRASES = (
-    f"(?:{_VERBS}|modify it|modify this document|{_WORK_IS}) under"
-    "|subject to|(?:governed|covered|bound) by"
+# Words that deny what follows them or put it in the past, and those that may stand between.
+_DENIALS = "not|never|nor|neither|no longer|previously|formerly"
+_AUXILIARY = "(?:(?:be|been|being|is|was|yet|ever|going|to|currently) )?"
+# How sentences begin that ask or deny as a whole.
+_DOUBTS = "is|are|was|can|does|no|none|nothing"
+_NOT_DENIED = f"(?<!\\b(?:{_DENIALS}) {_AUXILIARY * 3})(?<!^(?:{_DOUBTS}) .{{0,40}})"
+
+_WORKS = "work|software|program|code|file|project|library|text|article|document|image|data|content"
+_THE_WORK = f"(?:this|these|the|all|our) (?:{_WORKS})(?:set)?s?"
+_WORK_IS = f"{_THE_WORK} (?:is|are)"
+_PASSIVE = (
+    "licensed|released|(?:re)?distributed|published|available|provided|offered|shared|covered|used"
+    "|open sourced"
 )
+_ACTIVE = f"(?:license|release|(?:re)?distribute|publish|modify|use)s? (?:it|{_THE_WORK})"
+# The words that put a work under the licence whose name follows.
+_PHRASES = f"(?:{_PASSIVE}|{_ACTIVE}|{_WORK_IS})(?: to you)? under|subject to|governed by"
 # Looking back for a denial is slow, so it is done only where one of the phrases lies ahead.
 _UNDER = f"(?:(?={_PHRASES}){_NOT_DENIED}(?:{_PHRASES})|spdx license identifier)"
 # Besides the names of other licences, only these words may come between those and the name.
@@ -58,7 +67,9 @@ _LINKING_WORDS = (
 # Words that are no part of a licence's name.
 _PROSE_WORDS = "not|of|at|by|in|on|to|for|from|with|who|that|which|is|was|has|a|an|the"
 # A name that other things have too counts only before one of these.
-_AS_LICENSE = "(?= (?:licensed?|licenses|or|and|terms|https?)\\b|$)"
+_AS_LICENSE = "(?= (?:(?:software )?license[ds]?|or|and|terms|https?|bsd|x11|gpl\\w*)\\b|$)"
+# The addresses at which licences are published.
+_ADDRESS = "(?=(?:creativecommons|apache) org licenses)|(?:opensource|spdx|gnu) org licenses? "
 _NOT_A_COMPARISON = "(?!(?: license)? (?:compatible|incompatible|style|like)\\b)"
 _VERSION = "(?: license)?(?: \\w?gpl| as published by the free software foundation)?(?: either)?"
 _VERSION += "(?: version | v | ?v| )"
@@ -72,6 +83,10 @@ _NAMES = {
     "BSD-2-Clause": (PERMISSIVE, "bsd 2 clause|(?:2 clause|simplified) bsd"),
     "BSD-3-Clause": (PERMISSIVE, "bsd 3 clause|(?:3 clause|new|modified|revised) bsd"),
     "BSD-4-Clause": (PERMISSIVE, "bsd 4 clause|(?:4 clause|original) bsd"),
+    "BSD": (
+        PERMISSIVE,
+        "(?<!clause |simplified |new |modified |revised |original )bsd(?: style)?(?= license|$)",
+    ),
     "ISC": (PERMISSIVE, f"isc{_AS_LICENSE}"),
     "Zlib": (PERMISSIVE, f"zlib{_AS_LICENSE}"),
     "BSL-1.0": (PERMISSIVE, "boost software license|bsl 1 0"),
@@ -91,7 +106,11 @@ _NAMES = {
 
 # The licences that have several versions: their terms, how notices name them, and the versions.
 _VERSIONED_NAMES = {
-    "Apache": (PERMISSIVE, "apache(?: software)?+(?! foundation)", ("1.0", "1.1", "2.0")),
+    "Apache": (
+        PERMISSIVE,
+        "apache(?: software| org licenses)?+(?! foundation)",
+        ("1.0", "1.1", "2.0"),
+    ),
     "AFL": (PERMISSIVE, "academic free|afl", ("2.1", "3.0")),
     "Artistic": (PERMISSIVE, "artistic(?= license| \\d)", ("1.0", "2.0")),
     "OGL-UK": (PERMISSIVE, "open government(?= license)|ogl uk", ("1.0", "2.0", "3.0")),
@@ -161,26 +180,30 @@ def _names() -> dict[str, tuple[str, str]]:
     return names
 
 
+def _notice_rule(name: str, terms: str) -> Rule:
+    """A notice often names its licence twice, and gives the version only once."""
+    family = re.sub(r"-\d\.\d.*", "", name)
+    return Rule(name, terms, (f"{name}-notice", f"{family}-notice?", "other-notice?"))
+
+
 def default_catalog() -> Catalog:
     names = _names()
     name_words = re.findall(r"(?<![\\a-z])[a-z]{2,}", " ".join(name for _, name in names.values()))
     word = "|".join([*sorted({*_LINKING_WORDS, *name_words}), *_CC_CONDITIONS.values()])
     word = f"(?>(?:{word}|[a-z]*\\d\\w*)\\b)"
     title = f"^(?=(?:{word} ?){{1,24}}$)"
-    lead_in = f"(?:(?:{_UNDER}|{_WORK_IS}|^license) |{title})(?:{word} ){{0,24}}?"
+    opening = f"{_UNDER}|{_WORK_IS}(?: covered by)?|^license"
+    lead_in = f"(?:(?:{opening}) |{title})(?:{word} ){{0,24}}?"
     notices = {
-        f"{name}-notice": f"(?:{lead_in}|(?=creativecommons))(?:{pattern}){_NOT_A_COMPARISON}"
+        f"{name}-notice": f"(?:{lead_in}|{_ADDRESS})(?:{pattern}){_NOT_A_COMPARISON}"
         for name, (_, pattern) in names.items()
     }
     linking = "|".join(_LINKING_WORDS)
     unknown_name = f"(?: (?:{linking})){{0,8}}(?: (?!(?:{_PROSE_WORDS}) )\\w+){{0,6}}"
-    other_notice = f"{_UNDER}(?:{unknown_name} license|(?<=licensed under|identifier))"
+    other_notice = f"{_UNDER}(?:{unknown_name} licenses?(?! fee)|(?<=licensed under|identifier))"
     rules = (
         *QUOTED_LICENSES,
-        *(
-            Rule(name, terms, (f"{name}-notice", "other-notice?"))
-            for name, (terms, _) in names.items()
-        ),
+        *(_notice_rule(name, terms) for name, (terms, _) in names.items()),
         # A licence's text that went on otherwise than it should, whatever its title says.
         Rule("LicenseRef-Unknown", UNRECOGNIZED, ("mit-grant",)),
         Rule("LicenseRef-Unknown", UNRECOGNIZED, ("bsd-grant",)),

@@ -44,6 +44,8 @@ CLAUSES = {
     "mpl-1-versions": "netscape may publish revised and or new versions of the license",
     "mpl-2-source": "all distribution of covered software in source code form including any",
     "mpl-2-steward": "mozilla foundation is the license steward",
+    "psf-history": "most but not all python releases have also been gpl compatible",
+    "psf-parties": "this license agreement is between the python software foundation",
     "gnu-scope": "this license (?:refers to version 3 of the gnu|(?:agreement )?applies to any "
     "(?:program|software library|manual))",
     "gnu-versions": "free software foundation may publish (?:revised and or new|new revised)",
@@ -115,6 +117,8 @@ QUOTED_LICENSES = (
     Rule("Artistic-1.0", PERMISSIVE, (_ARTISTIC_TITLE, *_spaced(*_ARTISTIC))),
     Rule("Artistic-2.0", PERMISSIVE, _spaced("artistic-2-scope", "artistic-2-use")),
     Rule("CC0-1.0", PUBLIC_DOMAIN, _spaced("cc0-title", "cc0-affirmer", "cc0-no-party")),
+    Rule("PSF-2.0", PERMISSIVE, _spaced("psf-history", "psf-parties")),
+    Rule("PSF-2.0", PERMISSIVE, ("psf-parties",)),
     Rule("Apache-1.1", PERMISSIVE, (*_BSD, "apache-credit")),
     Rule("BSD-4-Clause", PERMISSIVE, (*_BSD, "bsd-advertising", "bsd-endorsement")),
     Rule("BSD-3-Clause", PERMISSIVE, (*_BSD, "bsd-endorsement")),

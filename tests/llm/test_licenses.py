@@ -150,6 +150,18 @@ CASES = [
     ("The data was published under the direction of a professor at MIT.", [], "none"),
     ("The book was published under the MIT Press imprint.", [], "none"),
     ("He was released under the eye of a guard who has a license.", [], "none"),
+    ("We license this file to You under the Apache License 2.0.", ["Apache-2.0"], "permissive"),
+    ("We release our code under the MIT software license.", ["MIT"], "permissive"),
+    ("Use of this code is governed by a BSD-style license.", ["BSD"], "permissive"),
+    ("Dual MIT/BSD license", ["MIT", "BSD"], "permissive"),
+    ("Released under the new BSD license.", ["BSD-3-Clause"], "permissive"),
+    ("Terms at http://www.apache.org/licenses/LICENSE-2.0", ["Apache-2.0"], "permissive"),
+    ("Shared under Creative Commons Attribution (CC BY 4.0).", ["CC-BY-4.0"], "permissive"),
+    ("/** A helper\n * @license ISC\n */", ["ISC"], "permissive"),
+    ("No part of this is licensed under the MIT License.", [], "none"),
+    ("Is it licensed under the GPL", [], "none"),
+    ("It is not, and never was, licensed under the GPL.", [], "none"),
+    ("The offer is subject to a license fee.", [], "none"),
     ("no full stop " * 30_000 + "released under the ISC license", ["ISC"], "permissive"),
 ]
 
@@ -211,7 +223,8 @@ def test_whole_licence_texts_are_known_alone_and_all_in_one_file(spark):
 
 def test_spliced_and_thinned_statements_agree_with_a_plain_matcher(spark):
     rng, catalog = random.Random(9), default_catalog()
-    untagged = [text for text, *_ in CASES[:-1] if not regex.search('(?i)(se|ce|fier)"?:|##', text)]
+    has_tag = regex.compile('(?i)(licen.e|identifier)"?:|##|@').search
+    untagged = [text for text, *_ in CASES[:-1] if not has_tag(text)]
     stock = [regex.split(r"[.:]\s|\n\W*\n", text) for text in untagged]
     stock += [sentences for sentences in stock if len(sentences) > 3] * 4
     spliced = [sum(rng.choices(stock, k=3), []) for _ in range(150)]
