@@ -126,12 +126,12 @@ def plan_stock_requests(
 
 def check_stock(responses: DataFrame, output: str) -> DataFrame:
     """Write the requested items that are ``in_stock``, and the ``feed_errors`` beside them."""
-    in_stock, errors = feed.stock_and_errors(responses)
-    written, _ = side_by_side(
-        responses.sparkSession,
-        lambda: write_table(in_stock, f"{output}/in_stock"),
-        lambda: write_table(errors, f"{output}/feed_errors"),
-    )
+    with feed.stock_and_errors(responses) as (in_stock, errors):
+        written, _ = side_by_side(
+            responses.sparkSession,
+            lambda: write_table(in_stock, f"{output}/in_stock"),
+            lambda: write_table(errors, f"{output}/feed_errors"),
+        )
     return written
 
 

@@ -1,5 +1,8 @@
 """Read the stored JSON responses of the stock service, and watch how well the service answers."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +14,6 @@ from pricelens.operators.feed_bodies import (
     with_item_texts,
 )
 from pricelens.operators.skew import use_all_cores
-from pricelens.sources.scratch import materialize
 
 STATUS_OK = 200
 
@@ -48,17 +50,25 @@ def feed_errors(responses: DataFrame) -> DataFrame:
     )
 
 
-def stock_and_errors(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct ``in_stock_products`` and the ``feed_errors``, parsing each body only once."""
+@contextmanager
+def stock_and_errors(responses: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The distinct ``in_stock_products`` and the ``feed_errors``, parsing each body only once.
+
+    Inside the context both read from a cache. What a lost executor held of it is computed again.
+    """
     if_ok = F.when(F.col("status_code") == STATUS_OK, F.col("body"))
     dealt = use_all_cores(responses, "request_id")
     parsed = with_item_texts(dealt.withColumns({"sent": F.col("body"), "body": if_ok}))
     error = F.struct("status_code", F.col("sent").alias("body"), _error_reason())
     rows = _item_rows(parsed.withColumn("error", F.when(F.col("items").isNull(), error)), "error")
     is_error = F.col("error").isNotNull()
-    outcomes = materialize(rows.filter(is_error | _is_in_stock()).drop("requested_ids").distinct())
-    in_stock = outcomes.filter(~is_error).drop("fetched_at", "quantity", "error")
-    return in_stock, outcomes.filter(is_error).select("request_id", "error.*")
+    outcomes = rows.filter(is_error | _is_in_stock())
+    outcomes = outcomes.drop("requested_ids", "fetched_at", "quantity").distinct().persist()
+    try:
+        errors = outcomes.filter(is_error).select("request_id", "error.*")
+        yield outcomes.filter(~is_error).drop("error"), errors
+    finally:
+        outcomes.unpersist()
 
 
 def was_requested() -> Column:
