@@ -34,7 +34,6 @@ from pricelens.llm.one_bit_codes import CODES, OneBitQuantizer, Shortlist
 from pricelens.llm.steps import GROUP_ROWS, broadcast_if_few, save, summarize
 from pricelens.llm.vectors import as_matrix, at_most, finite_vectors, normalize
 from pricelens.operators.skew import salted_join, spread
-from pricelens.session import shuffle_partitions
 from pricelens.sources.scratch import discard
 
 # A tile pairs up to this many codes with up to this many queries.
@@ -42,6 +41,7 @@ _MAX_SHARD_ROWS = 131_072
 _MAX_BLOCK_ROWS = 8_192
 _CODES_PER_PASS = 256
 _SAMPLED_PER_LIST = 32
+_MAX_BROADCAST_COMPONENTS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -89,7 +89,7 @@ def build_index(
     n_rows, dimensions = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
     affordable = min(n_rows, max_sample_rows) // _SAMPLED_PER_LIST
     n_lists = max(min(4 * math.isqrt(n_rows), affordable, MAX_LISTS), 1)
-    sample = _draw(usable, min(n_lists * _SAMPLED_PER_LIST, max_sample_rows))
+    sample = _draw(usable, n_rows, min(n_lists * _SAMPLED_PER_LIST, max_sample_rows))
     sample = as_matrix(sample["embedding"], dimensions) if n_rows else np.zeros((1, 1))
     centroids = fit_centroids(sample, n_lists, seed)
     quantizer = OneBitQuantizer.random(centroids.shape[1], min_bits, seed)
@@ -122,6 +122,8 @@ class RoutedSearch:
 
     def __init__(self, index: VectorIndex, queries: DataFrame, options: SearchOptions):
         self._index, self._options, self._queries = index, options, save(_usable(queries))
+        sizes = self._queries.agg(F.count("*"), F.zeroifnull(F.sum(F.size("embedding"))))
+        self._n_queries, self._n_components = sizes.first()
         self._codes = save(_contenders(index.entries, options.k + options.skip_own_id))
         self._router = self._measure_lists()
         self.effort = self._calibrate()
@@ -134,7 +136,7 @@ class RoutedSearch:
         visits = save(self._queries.mapInArrow(route, schema))
 
         # A shard that many queries visit is copied, and they are dealt among the copies.
-        blocks = F.ceil(F.count("*") / self._side_rows(self._queries.count(), _MAX_BLOCK_ROWS))
+        blocks = F.ceil(F.count("*") / self._side_rows(self._n_queries, _MAX_BLOCK_ROWS))
         demand = save(visits.groupBy("shard").agg(blocks.alias("blocks")))
         copies = broadcast_if_few(demand)
 
@@ -161,8 +163,13 @@ class RoutedSearch:
         return pairs
 
     def rerank(self, pairs: DataFrame) -> DataFrame:
-        """Score the pairs on their original vectors, and keep each query's best."""
+        """Score the pairs on their original vectors, and keep each query's best.
+
+        Few queries are broadcast. With more, each pair takes its vector along to its query.
+        """
         asked = self._queries.toDF("query_id", "query")
+        if self._n_components <= _MAX_BROADCAST_COMPONENTS:
+            asked = F.broadcast(asked)
         originals = self._index.entries.select("vec_id", "embedding")
         products = F.zip_with("query", "embedding", lambda one, other: one.cast("double") * other)
         score = F.aggregate(products, F.lit(0.0), lambda total, part: total + F.zeroifnull(part))
@@ -183,7 +190,7 @@ class RoutedSearch:
 
     def _calibrate(self) -> int:
         router, options = self._router, self._options
-        trial = _draw(self._queries, options.trial_queries)
+        trial = _draw(self._queries, self._n_queries, options.trial_queries)
         ids = trial["vec_id"].to_numpy()
         matrix = as_matrix(trial["embedding"], router.centroids.shape[1])
         originals = self._index.entries.select("vec_id", "embedding", "list_id")
@@ -206,8 +213,8 @@ class RoutedSearch:
         return placed.withColumn("shard", shard).drop("start", "size")
 
     def _side_rows(self, n_rows: int, most: int) -> int:
-        """The rows on one side of a tile, such that a small search still has a tile per task."""
-        parts = math.isqrt(shuffle_partitions(self._codes.sparkSession))
+        """The rows on one side of a tile, such that a small search still has a tile per core."""
+        parts = math.ceil(math.sqrt(self._codes.sparkSession.sparkContext.defaultParallelism))
         return min(int(n_rows) // parts + 1, most)
 
 
@@ -215,10 +222,10 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return finite_vectors(vectors.filter(F.exists("embedding", lambda value: value != 0)))
 
 
-def _draw(vectors: DataFrame, n_rows: int) -> pa.Table:
-    """About ``n_rows`` rows and no more, the same however the table is partitioned."""
-    turn = F.pmod(F.xxhash64("vec_id", F.lit("draw")), F.lit(max(vectors.count(), 1)))
-    return vectors.filter(turn < 2 * n_rows + 64).orderBy(turn, "vec_id").limit(n_rows).toArrow()
+def _draw(vectors: DataFrame, n_rows: int, wanted: int) -> pa.Table:
+    """At most ``wanted`` of a table's ``n_rows``, the same ones however it is partitioned."""
+    turn = F.pmod(F.xxhash64("vec_id", F.lit("draw")), F.lit(max(n_rows, 1)))
+    return vectors.filter(turn < 2 * wanted + 64).orderBy(turn, "vec_id").limit(wanted).toArrow()
 
 
 def _contenders(entries: DataFrame, places: int) -> DataFrame:

@@ -51,6 +51,7 @@ def test_recall_on_the_sample_table(spark, medium_dir):
 def test_recall_over_many_tiles_with_unequal_lengths_and_many_copies(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_MAX_SHARD_ROWS", 50)
     monkeypatch.setattr(neighbours, "_MAX_BLOCK_ROWS", 100)
+    monkeypatch.setattr(neighbours, "_MAX_BROADCAST_COMPONENTS", 0)
     rng = np.random.default_rng(2)
     matrix = rng.normal(0.3, 1, (1_500, 24)) * rng.lognormal(0, 0.5, (1_500, 1))
     matrix[::3] = 2 * matrix[0]
