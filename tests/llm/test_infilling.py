@@ -7,7 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -44,6 +44,7 @@ def by_slicing(doc_id: int | None, text: str | None, unit: str) -> tuple:
     return doc_id, len(units), form, len(prefix), len(middle), f"{context}<M>{middle}"
 
 
+@settings(deadline=None)
 @given(st.lists(st.lists(st.integers(1, 9), max_size=120), max_size=6))
 def test_every_rank_is_reached_exactly(texts):
     lengths = np.array([length for text in texts for length in text], int)

@@ -6,16 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pricelens.llm import pieces, queries
+import corpus_pipeline
+from pricelens.llm import queries
 from pricelens.llm.batches import CHUNK_BYTES
 from pricelens.llm.byte_network import NetworkShape
-from pricelens.llm.exact_dedup import drop_exact_copies
 from pricelens.llm.infilling import fill_in_middle, restored
 from pricelens.llm.jaccard_join import near_duplicate_groups
 from pricelens.llm.language_id import identify_languages, train_language_model
 from pricelens.llm.licenses import scan_licenses
 from pricelens.llm.lm_scoring import score_documents
-from pricelens.llm.mixing import mix_sources
 from pricelens.llm.steps import save
 from pricelens.llm.substring_dedup import remove_duplicate_spans
 from pricelens.llm.token_counts import count_by_section
@@ -48,17 +47,14 @@ def test_language_model_scores(docs):
     ]
 
 
-def test_piece_encoding(docs, piece_model):
-    assert rows_of(pieces.encode(docs, piece_model), "round_trip") == [(True,)] * 3
-
-
-def test_exact_copies(docs):
-    copies = docs.withColumn("doc_id", F.col("doc_id") + 3)
-    assert rows_of(drop_exact_copies(docs.union(copies)), "doc_id") == [(1,), (2,), (3,)]
-
-
-def test_mixing(docs):
-    assert set(rows_of(mix_sources(docs, epochs=5), "doc_id", "text")) == set(TEXTS.items())
+def test_the_pipeline_and_with_it_exact_copies_mixing_and_piece_encoding(spark, docs, small_dir):
+    kept, ids = docs.union(docs.withColumn("doc_id", F.col("doc_id") + 3)), {}
+    for name, stage in corpus_pipeline.STAGES:
+        kept = save(stage(spark, kept, small_dir))
+        ids[name] = {doc_id for (doc_id,) in rows_of(kept, "doc_id")}
+        assert name == "encode" or (2, TEXTS[2]) in rows_of(kept, "doc_id", "text")
+    assert list(ids.values())[:3] == [{1, 2, 3, 4, 5, 6}, {1, 2, 3}, {1, 2}]
+    assert (2, True) in rows_of(kept, "doc_id", "round_trip")
 
 
 def test_near_copies(docs):

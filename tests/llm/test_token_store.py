@@ -64,7 +64,8 @@ def expected(corpus) -> list[tuple]:
 @pytest.fixture(scope="module")
 def location(spark, encoder, corpus, tmp_path_factory) -> str:
     folder = str(tmp_path_factory.mktemp("tokens") / "store")
-    TokenStore.write(documents(spark, corpus), encoder, folder, 2, OrcLayout(stripe_bytes=1 << 16))
+    layout = OrcLayout(stripe_bytes=1 << 16, false_positive_rate=1e-6)
+    TokenStore.write(documents(spark, corpus), encoder, folder, 2, layout)
     return folder
 
 
