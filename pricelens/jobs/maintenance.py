@@ -18,6 +18,7 @@ from pricelens.jobs.loading import Run
 from pricelens.operators import merging, repair
 from pricelens.operators.ingest import register_run
 from pricelens.schemas import RUN_COLUMNS, STORE_TABLES
+from pricelens.sources import files
 from pricelens.sources.archive import Archive, ColdTier
 from pricelens.sources.parallel import side_by_side
 from pricelens.sources.scratch import materialize
@@ -156,6 +157,8 @@ def _rewrite(source: Store, target: Store, price_history: DataFrame, **others: D
     """Write the copy, dividing the whole corrected history into tiers if the source has them."""
     if cold := ColdTier.of(source):
         archive, days = Archive(target.spark, f"{target.location}/archive"), cold.retention_days
+        if files.exists(target.spark, archive.location):
+            raise FileExistsError(f"There is an archive at {archive.location} already")
         price_history = _move_old_rows(materialize(price_history), target, archive, days)
     _copy(source, target, price_history=price_history, **others)
 

@@ -9,7 +9,7 @@ from pricelens.cli import main
 from pricelens.sources.embedded_database import embedded_database
 from pricelens.sources.store import Store
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import plain_result
+from tests.support.tables import plain_result, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -58,6 +58,16 @@ def test_from_pages_to_messages_and_reports(spark, small_dir, tmp_path):
     }
 
 
+def test_a_store_that_is_merged_with_itself_gains_runs_but_no_prices(spark, tmp_path):
+    logged = [(1, 10, None, 1, "2024-01-01", 1), (1, 12, None, 1, "2024-03-01", 2)]
+    tables = {"runs": [(1, "pi", "")], "products": [(1, "Gin", "", None, 1)]}
+    store = write_tables(tmp_path / "store", tables | {"price_history": logged})
+    run("merge-stores", store=store, second=store, target=tmp_path / "merged")
+    merged = Store(spark, f"{tmp_path}/merged")
+    assert rows_of(merged.read("runs"), "run_id") == [(1,), (2,)]
+    assert_same_rows(merged.read("price_history"), Store(spark, store).read("price_history"))
+
+
 def test_a_database_is_kept_in_step_with_the_store(spark, small_dir, tmp_path):
     store = Store(spark, f"{tmp_path}/store")
     settings = tmp_path / "database.json"
