@@ -24,10 +24,10 @@ _LEAST_OMISSIONS = 3
 
 @dataclass(frozen=True)
 class OfferMatcher:
-    """``optional_words`` has a ``word`` per row. For ``verdicts``, see ``build_lexicon``."""
+    """``optional_words`` has a ``word`` per row. For ``judgements``, see ``build_lexicon``."""
 
     optional_words: DataFrame
-    verdicts: DataFrame
+    judgements: DataFrame
 
     @classmethod
     def learn(cls, name_pairs: DataFrame) -> "OfferMatcher":
@@ -41,7 +41,7 @@ class OfferMatcher:
             .select("same", only_a, only_b, articles.unmatched_words())
             .toDF("same", "only_a", "only_b", "unmatched")
         )
-        return cls(materialize(_optional_words(differences)), materialize(_verdicts(differences)))
+        return cls(*map(materialize, (_optional_words(differences), _judge_words(differences))))
 
     def match(self, offers: DataFrame, products: DataFrame) -> DataFrame:
         """Each offer with its ``shop`` and the catalogue's product for it, or nulls.
@@ -79,7 +79,7 @@ class OfferMatcher:
     def _describe(self, names: DataFrame) -> DataFrame:
         """Distinct names without optional words, and with each word's uses among them all."""
         described = materialize(articles.describe_names(names))
-        lexicon = spelling.build_lexicon(described, self.verdicts)
+        lexicon = spelling.build_lexicon(described, self.judgements)
         needed = lexicon.join(self.optional_words, "word", "left_anti")
         return articles.with_entries(described, needed)
 
@@ -104,7 +104,7 @@ def _optional_words(differences: DataFrame) -> DataFrame:
     )
 
 
-def _verdicts(differences: DataFrame) -> DataFrame:
+def _judge_words(differences: DataFrame) -> DataFrame:
     """The majority's view of words that look alike. A no counts only if nothing else differs."""
     is_sole_difference = (F.size("only_a") == 1) & (F.size("only_b") == 1)
     alike = F.filter("only_b", lambda other: spelling.look_alike(F.col("word"), other))

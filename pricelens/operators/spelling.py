@@ -2,7 +2,7 @@
 
 Form alone can't: "Liq" stands for "Liqueur", while "Gin" is not short for "Ginger". So each word
 comes as a lexicon entry, with the number of ``uses`` that names make of it. A typo is far rarer
-than its word, while two real words both recur. Where people have judged two words, their verdict
+than its word, while two real words both recur. Where people have judged two words, their view
 goes before all that: the rarer word's entry lists the other under ``same_as`` or ``differs_from``.
 """
 
@@ -17,15 +17,15 @@ _USES_PER_REPEAT = 20
 _CLEAR_LEAD = 4
 
 
-def build_lexicon(names: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
+def build_lexicon(names: DataFrame, judgements: DataFrame | None = None) -> DataFrame:
     """An ``ENTRY`` for each of the ``words`` of names. Names with the same words are one use.
 
-    ``verdicts`` says of a ``word`` and an ``other``, both ways round, if they are the ``same``.
+    ``judgements`` says of a ``word`` and an ``other``, both ways round, if they are the ``same``.
     """
     mentions = names.select("words").distinct().select(F.explode("words").alias("word"))
     counts = mentions.groupBy("word").agg(F.count("*").alias("uses"))
     nothing = F.array().cast("array<string>")
-    if verdicts is None:
+    if judgements is None:
         return counts.withColumns({"same_as": nothing, "differs_from": nothing})
 
     def others(is_wanted: Column) -> Column:
@@ -34,7 +34,7 @@ def build_lexicon(names: DataFrame, verdicts: DataFrame | None = None) -> DataFr
     # A common word has many typos, but a typo has only a word or two that it resembles.
     is_commoner, same = F.col("other_uses") >= F.col("uses"), F.col("same")
     return (
-        counts.join(verdicts.join(counts.toDF("other", "other_uses"), "other"), "word", "left")
+        counts.join(judgements.join(counts.toDF("other", "other_uses"), "other"), "word", "left")
         .groupBy("word", "uses")
         .agg(others(is_commoner & same), others(is_commoner & ~same))
         .toDF(*ENTRY)
@@ -56,9 +56,9 @@ def look_alike(word: Column, other: Column) -> Column:
 def respells(entry: Column, other: Column) -> Column:
     """Whether two lexicon entries are taken for one word."""
 
-    def is_listed(verdict: str) -> Column:
+    def is_listed(listing: str) -> Column:
         ways = ((entry, other), (other, entry))
-        first, second = (F.array_contains(own[verdict], named["word"]) for own, named in ways)
+        first, second = (F.array_contains(own[listing], named["word"]) for own, named in ways)
         return first | second
 
     is_first_shorter = F.length(entry["word"]) <= F.length(other["word"])
