@@ -62,7 +62,7 @@ _UNDER = f"(?:(?={_PHRASES}){_NOT_DENIED}(?:{_PHRASES})|spdx license identifier)
 # Besides the names of other licences, only these words may come between those and the name.
 _LINKING_WORDS = (
     "a an the this of terms conditions and or either both dual at your option any later only "
-    "license licenses version gnu sil standard international unported generic universal"
+    "license licenses version v gnu sil standard international unported generic universal"
 ).split()
 # Words that are no part of a licence's name.
 _PROSE_WORDS = "not|of|at|by|in|on|to|for|from|with|who|that|which|is|was|has|a|an|the"
@@ -193,11 +193,9 @@ def default_catalog() -> Catalog:
     word = f"(?>(?:{word}|[a-z]*\\d\\w*)\\b)"
     title = f"^(?=(?:{word} ?){{1,24}}$)"
     opening = f"{_UNDER}|{_WORK_IS}(?: covered by)?|^license"
-    lead_in = f"(?:(?:{opening}) |{title})(?:{word} ){{0,24}}?"
-    notices = {
-        f"{name}-notice": f"(?:{lead_in}|{_ADDRESS})(?:{pattern}){_NOT_A_COMPARISON}"
-        for name, (_, pattern) in names.items()
-    }
+    # The word after the name tells "MIT licensed" from "MIT Press".
+    notice = f"\\b(?:(?:{opening}) |{title}|{_ADDRESS})(?=((?:{word} ?){{1,32}}\\w*))"
+    named = {f"{name}-notice": f"(?:{own}){_NOT_A_COMPARISON}" for name, (_, own) in names.items()}
     linking = "|".join(_LINKING_WORDS)
     unknown_name = f"(?: (?:{linking})){{0,8}}(?: (?!(?:{_PROSE_WORDS}) )\\w+){{0,6}}"
     other_notice = f"{_UNDER}(?:{unknown_name} licenses?(?! fee)|(?<=licensed under|identifier))"
@@ -212,4 +210,5 @@ def default_catalog() -> Catalog:
         # Open licences often follow these words, and then grant rights all the same.
         Rule("LicenseRef-All-Rights-Reserved", RESERVED, ("rights-reserved",), last_resort=True),
     )
-    return Catalog(_KEYWORDS, {**CLAUSES, **TITLES, **notices, "other-notice": other_notice}, rules)
+    sentences = {**CLAUSES, **TITLES, "other-notice": other_notice}
+    return Catalog(_KEYWORDS, sentences, rules, notice, named)

@@ -5,7 +5,7 @@ in words that single spaces divide, with "licence" spelt "license" and "isn't" s
 "v2.0" reads "v2 0". Licences are named by their SPDX identifiers where they have one.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 # Kinds of terms, from those that allow the most to those that allow the least.
 PUBLIC_DOMAIN = "public_domain"
@@ -52,12 +52,18 @@ class Rule:
 class Catalog:
     """Only sentences with one of the lower-case ``keywords`` are looked at.
 
+    A sentence gets the identifiers of the ``sentences`` that it matches. Notices differ only in the
+    licence that they name, so one pattern finds them all: wherever ``notice`` matches, its first
+    group is searched for ``names``, which gives further identifiers.
+
     Earlier rules go first and use up their sentences, so a rule must precede any that it extends.
     """
 
     keywords: tuple[str, ...]
     sentences: dict[str, str]
     rules: tuple[Rule, ...]
+    notice: str = "(.+)"
+    names: dict[str, str] = field(default_factory=dict)
 
     @property
     def openings(self) -> set[str]:

@@ -49,7 +49,8 @@ def scan_licenses(docs: DataFrame, catalog: Catalog | None = None) -> DataFrame:
     split = F.split(F.regexp_replace("text", _TAG_LINE, _TAG_SENTENCES), _SENTENCE_END)
     sifted = F.filter(split, lambda raw: _mentions(raw, hints))
     normalized = F.transform(sifted, _normalize)
-    sentences = F.filter(normalized, lambda sentence: _mentions(sentence, catalog.keywords))
+    legal = F.filter(normalized, lambda sentence: _mentions(sentence, catalog.keywords))
+    sentences = F.transform(legal, lambda sentence: _with_notices(sentence, catalog))
     may_be_legal = _mentions(F.col("text"), hints)
     identifiers = F.flatten(F.transform(sentences, lambda sentence: _identify(sentence, catalog)))
     ranks = {rule.license: TERMS.index(rule.terms) for rule in catalog.rules}
@@ -81,13 +82,31 @@ def _normalize(sentence: Column) -> Column:
     return F.replace(words, F.lit("licenc"), F.lit("licens"))
 
 
+def _with_notices(sentence: Column, catalog: Catalog) -> Column:
+    """A sentence's ``words``, the place of its first notice, and a line for what each names."""
+    notice = F.lit(catalog.notice)
+    return F.struct(
+        sentence.alias("words"),
+        F.regexp_instr(sentence, notice).alias("notice_at"),
+        F.array_join(F.regexp_extract_all(sentence, notice), "\n").alias("named"),
+    )
+
+
 def _identify(sentence: Column, catalog: Catalog) -> Column:
     """A sentence's identifiers in its own order. There are several if it lacks a full stop."""
-    patterns = (F.lit(rf"\b(?:{pattern})\b") for pattern in catalog.sentences.values())
-    places = F.array(*(F.regexp_instr(sentence, pattern) for pattern in patterns))
+
+    def place(text: Column, pattern: str) -> Column:
+        return F.regexp_instr(text, F.lit(rf"(?m)\b(?:{pattern})\b"))
+
+    words, notice_at, named = (sentence[part] for part in ("words", "notice_at", "named"))
+    places = F.array(
+        *(F.when(place(named, name) > 0, notice_at) for name in catalog.names.values()),
+        *(place(words, pattern) for pattern in catalog.sentences.values()),
+    )
     numbered = F.transform(places, lambda at, number: F.struct(at.alias("at"), number.alias("no")))
     found = F.sort_array(F.filter(numbered, lambda match: match["at"] > 0))
-    names = F.transform(found, lambda match: F.get(F.lit(list(catalog.sentences)), match["no"]))
+    identifiers = F.lit([*catalog.names, *catalog.sentences])
+    names = F.transform(found, lambda match: F.get(identifiers, match["no"]))
     # Folding over a single element evaluates ``names`` once, where ``when`` would do it twice.
     return F.aggregate(
         F.array(names),

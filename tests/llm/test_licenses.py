@@ -168,13 +168,24 @@ CASES = [
 
 def plain_sentence_ids(sentences: list[str], catalog: Catalog) -> list[str]:
     """Try every known sentence on each of these."""
-    ids, known = [], catalog.sentences.items()
+
+    def search(pattern: str, text: str) -> regex.Match | None:
+        return regex.search(rf"\b(?:{pattern})\b", text)
+
+    ids = []
     for sentence in sentences:
         spelt = regex.sub("n['’]t|(?<=can)not", " not", sentence.lower())
         words = " ".join(regex.findall("[a-z0-9]+", spelt)).replace("licenc", "licens")
-        if any(keyword in words for keyword in catalog.keywords):
-            tried = {name: regex.search(rf"\b(?:{pattern})\b", words) for name, pattern in known}
-            ids += sorted(filter(tried.get, tried), key=lambda n: tried[n].start()) or ["unknown"]
+        if not any(keyword in words for keyword in catalog.keywords):
+            continue
+        notices, places = list(regex.finditer(catalog.notice, words)), {}
+        for name, pattern in catalog.names.items():
+            if any(search(pattern, notice[1]) for notice in notices):
+                places[name] = notices[0].start()
+        for name, pattern in catalog.sentences.items():
+            if match := search(pattern, words):
+                places[name] = match.start()
+        ids += sorted(places, key=places.get) or ["unknown"]
     return ids
 
 
