@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +39,11 @@ from pricelens.sources.scratch import discard
 # Relays change no answer. They cost two more shuffles, so they wait until a row has about ten keys.
 RELAY_ABOVE_SETTING = "spark.pricelens.relayAboveBlocks"
 DEFAULT_RELAY_ABOVE = 65_536
+_RELAY_TURNS = 2
 
 _QUESTIONS = "block bigint, key_range bigint, keys binary, values binary"
 _REPLIES = "block bigint, key_range bigint, answers binary"
+_RELAYED = f"{_QUESTIONS}, senders binary, relay bigint, gaps binary"
 
 # An odd multiplier for the rolling hash, and its inverse modulo 2 ** 64.
 _BASE = 0x9E3779B97F4A7C15
@@ -191,24 +194,55 @@ def _exchange_by_relays(blocks: DataFrame, ask: Question, merge: _Merge, fan_out
     """A relay serves one of ``fan_out`` groups of blocks in one of ``fan_out`` wide ranges.
 
     It so gets about as many keys as a block has, and asks for them as a block would, in the
-    ``fan_out`` narrow ranges that its wide one consists of.
+    ``fan_out`` narrow ranges that its wide one consists of. On their way through a relay, keys lie
+    on disk twice. So the wide ranges take turns, and need no more room than without relays.
+    """
+    turns = [_relay_turn(blocks, ask, merge, fan_out, turn) for turn in range(_RELAY_TURNS)]
+    replies = save(reduce(DataFrame.union, turns))
+    discard(*turns)
+    return replies
+
+
+def _relay_turn(
+    blocks: DataFrame, ask: Question, merge: _Merge, fan_out: int, turn: int
+) -> DataFrame:
+    """Save the replies in the wide ranges whose turn it is.
+
+    Beside its own questions, a relay notes for each block the ``gaps`` between the places of that
+    block's keys among its own. They lead the answers back, so no key makes the return trip.
     """
     narrow = _range_width(fan_out**2)
+    wide = narrow * fan_out
+
+    def ask_in_turn(block: WordBlock) -> tuple[np.ndarray, np.ndarray]:
+        keys, values = ask(block)
+        is_due = keys // np.uint64(wide) % np.uint64(_RELAY_TURNS) == turn
+        return keys[is_due], values[is_due]
 
     def forward(questions: pa.Table) -> pa.Table:
         keys, numbers, values, senders = _entries(questions)
         values, senders = merge(numbers, values, senders)
         relay = questions["relay"][0].as_py()
-        return pa.table(_by_range(relay, narrow, keys, values=values, senders=senders))
-
-    def hand_back(questions: pa.Table, replies: pa.Table) -> pa.Table:
-        return _reply_to(questions, answers_in(replies)[_entries(questions)[1]])
-
-    group = F.pmod(F.xxhash64("block"), F.lit(fan_out))
-    asked = _questions(blocks, ask, narrow * fan_out)
-    asked = save(asked.withColumn("relay", group * fan_out + F.col("key_range")))
-    forwarded = asked.groupBy("relay").applyInArrow(forward, f"{_QUESTIONS}, senders binary")
-    answered = save(_replies(forwarded, merge))
+        onward = pa.table(_by_range(relay, narrow, keys, values=values, senders=senders))
+        bounds = _entry_bounds(questions)
+        gaps = np.diff(numbers, prepend=0)
+        gaps[bounds[:-1]] = numbers[bounds[:-1]]
+        notes = questions.select(["block", "key_range", "relay"])
+        notes = notes.append_column("gaps", pack(gaps.astype(np.int32), bounds))
+        return pa.concat_tables([onward, notes], promote_options="default")
+
+    def hand_back(notes: pa.Table, replies: pa.Table) -> pa.Table:
+        gaps, bounds = unpack(notes["gaps"], np.int32)
+        passed = bounds_of(gaps)
+        numbers = passed[1:] - np.repeat(passed[bounds[:-1]], np.diff(bounds))
+        answers = pack(answers_in(replies)[numbers], bounds)
+        return notes.select(["block", "key_range"]).append_column("answers", answers)
+
+    relay = F.pmod(F.xxhash64("block"), F.lit(fan_out)) * fan_out + F.col("key_range")
+    asked = _questions(blocks, ask_in_turn, wide).withColumn("relay", relay)
+    relayed = save(asked.groupBy("relay").applyInArrow(forward, _RELAYED))
+    is_note = F.col("relay").isNotNull()
+    answered = save(_replies(relayed.filter(~is_note).drop("relay", "gaps"), merge))
     # One row per wide range: ten thousand for a hundred million blocks.
     range_keys = (
         answered.select("key_range", "range_keys")
@@ -216,10 +250,11 @@ def _exchange_by_relays(blocks: DataFrame, ask: Question, merge: _Merge, fan_out
         .groupBy(F.floor(F.col("key_range") / fan_out).alias("key_range"))
         .agg(F.sum("range_keys").alias("range_keys"))
     )
-    relays = asked.groupBy("relay").cogroup(answered.groupBy("block"))
+    notes = relayed.filter(is_note).select("block", "key_range", "relay", "gaps")
+    relays = notes.groupBy("relay").cogroup(answered.groupBy("block"))
     handed_back = relays.applyInArrow(hand_back, _REPLIES)
     replies = save(handed_back.join(F.broadcast(range_keys), "key_range"))
-    discard(asked, answered)
+    discard(relayed, answered)
     return replies
 
 
@@ -269,5 +304,9 @@ def _entries(questions: pa.Table) -> tuple[np.ndarray, ...]:
 
 def _reply_to(questions: pa.Table, answers: np.ndarray) -> pa.Table:
     """Pack one answer per entry into the rows that the entries came in."""
-    bounds = bounds_of(pc.binary_length(questions["keys"]).to_numpy() // np.uint64().itemsize)
-    return questions.select(["block", "key_range"]).append_column("answers", pack(answers, bounds))
+    packed = pack(answers, _entry_bounds(questions))
+    return questions.select(["block", "key_range"]).append_column("answers", packed)
+
+
+def _entry_bounds(questions: pa.Table) -> np.ndarray:
+    return bounds_of(pc.binary_length(questions["keys"]).to_numpy() // np.uint64().itemsize)
