@@ -1,7 +1,8 @@
 """The catalogue that is used by default: the quoted licences, and the notices that name one.
 
-A notice is a sentence that puts a work under a licence, a tag line such as "License: MIT", or a
-title that is nothing but a licence's name. A mere mention or a denial is none.
+A notice is a sentence that puts a work under a licence, a tag line such as "License: MIT", a
+picture credit, or a title that is nothing but a licence's name. A mere mention, a denial or a
+supposition is none.
 """
 
 import re
@@ -21,6 +22,7 @@ from pricelens.llm.license_texts import CLAUSES, QUOTED_LICENSES, TITLES
 
 _KEYWORDS = (
     "licen",
+    "lizenziert",
     "permission",
     "reserved",
     "redistribut",
@@ -40,11 +42,12 @@ _KEYWORDS = (
     "cc by",
 )
 
-# Words that deny what follows them or put it in the past, and those that may stand between.
-_DENIALS = "not|never|nor|neither|no longer|previously|formerly"
-_AUXILIARY = "(?:(?:be|been|being|is|was|yet|ever|going|to|currently) )?"
+# Words that deny what follows them, put it in the past or only suppose it, and those that may stand
+# between.
+_DENIALS = "not|never|nor|neither|no longer|previously|formerly|should|would|could|might|if it"
+_AUXILIARY = "(?:(?:be|been|being|is|was|were|have|yet|ever|going|to|currently|an?) )?"
 # How sentences begin that ask or deny as a whole.
-_DOUBTS = "is|are|was|can|does|no|none|nothing"
+_DOUBTS = "is|are|was|can|does|why|whether|no|none|nothing"
 _NOT_DENIED = f"(?<!\\b(?:{_DENIALS}) {_AUXILIARY * 3})(?<!^(?:{_DOUBTS}) .{{0,40}})"
 
 _WORKS = "work|software|program|code|file|project|library|text|article|document|image|data|content"
@@ -55,25 +58,40 @@ _PASSIVE = (
     "|open sourced"
 )
 _ACTIVE = f"(?:license|release|(?:re)?distribute|publish|modify|use)s? (?:it|{_THE_WORK})"
+# What is put under a licence without a verb, as in "an open access article under CC BY".
+_OFFERS = "free software|open source|open access article|docs|documentation"
+# "Licensed under" in German, French and Spanish.
+_TRANSLATED = "lizenziert unter|sous(?= (?:la )?license )|bajo(?= (?:la |una )?licensia )"
 # The words that put a work under the licence whose name follows.
-_PHRASES = f"(?:{_PASSIVE}|{_ACTIVE}|{_WORK_IS})(?: to you)? under|subject to|governed by"
+_PHRASES = (
+    f"(?:{_PASSIVE}|{_ACTIVE}|{_WORK_IS}|{_OFFERS})(?: to you)? under|subject to|governed by"
+    f"|{_TRANSLATED}"
+)
 # Looking back for a denial is slow, so it is done only where one of the phrases lies ahead.
 _UNDER = f"(?:(?={_PHRASES}){_NOT_DENIED}(?:{_PHRASES})|spdx license identifier)"
+# As in "it is MIT-licensed".
+_IS_LICENSED = f"(?=(?:is|are) (?:\\w+ ){{1,4}}licensed\\b){_NOT_DENIED}(?:is|are)"
 # Besides the names of other licences, only these words may come between those and the name.
 _LINKING_WORDS = (
     "a an the this of terms conditions and or either both dual at your option any later only "
-    "license licenses version v gnu sil standard international unported generic universal"
+    "license licenses version v gnu sil standard international unported generic universal "
+    "der einer la una lizenz licensia"
 ).split()
 # Words that are no part of a licence's name.
 _PROSE_WORDS = "not|of|at|by|in|on|to|for|from|with|who|that|which|is|was|has|a|an|the"
 # A name that other things have too counts only before one of these.
-_AS_LICENSE = "(?= (?:(?:software )?license[ds]?|or|and|terms|https?|bsd|x11|gpl\\w*)\\b|$)"
+_AS_LICENSE = "(?= (?:(?:software )?license[ds]?|lizenz|or|and|terms|https?|bsd|x11|gpl\\w*)\\b|$)"
 # The addresses at which licences are published.
 _ADDRESS = "(?=(?:creativecommons|apache) org licenses)|(?:opensource|spdx|gnu) org licenses? "
+# A picture's maker, followed by a Creative Commons licence with its version.
+_CREDIT = (
+    f"(?:photo|image|picture|illustration)(?: by)? (?:(?!(?:{_PROSE_WORDS}|{_DENIALS}|under) )"
+    "\\w+ ){1,8}?(?=cc0\\b|cc by (?:\\w\\w ){0,2}\\d)"
+)
 _NOT_A_COMPARISON = "(?!(?: license)? (?:compatible|incompatible|style|like)\\b)"
 _VERSION = "(?: license)?(?: \\w?gpl| as published by the free software foundation)?(?: either)?"
 _VERSION += "(?: version | v | ?v| )"
-_OR_LATER = "(?: of the license)? or(?: at your option)?(?: any)? later"
+_OR_LATER = "(?: of the license)? or(?: at your option)?(?: any)? (?:later|newer|higher|above)"
 
 # How notices name the licences that have one version.
 _NAMES = {
@@ -165,7 +183,9 @@ def _names() -> dict[str, tuple[str, str]]:
         names[family] = (terms, f"(?:{name})(?= license)(?!{before_number}(?:{numbers}))")
     for family, (name, versions) in _GNU_NAMES.items():
         for version in versions:
-            versioned = f"(?:{name}){_VERSION}(?>{_number(version)})"
+            number = f"(?>{_number(version)})"
+            number_first = f"version {number} of the (?:gnu )?(?:{name})(?: license)?+"
+            versioned = f"(?:(?:{name}){_VERSION}{number}|{number_first})"
             names[f"{family}-{version}-or-later"] = (COPYLEFT, versioned + _OR_LATER)
             names[f"{family}-{version}-only"] = (COPYLEFT, f"{versioned}(?!{_OR_LATER})")
         numbers = "|".join(map(_number, versions))
@@ -190,11 +210,11 @@ def default_catalog() -> Catalog:
     names = _names()
     name_words = re.findall(r"(?<![\\a-z])[a-z]{2,}", " ".join(name for _, name in names.values()))
     word = "|".join([*sorted({*_LINKING_WORDS, *name_words}), *_CC_CONDITIONS.values()])
-    word = f"(?>(?:{word}|[a-z]*\\d\\w*)\\b)"
+    word = f"(?>(?:{word}|[a-z]*\\d\\w*|with \\w+ exception)\\b)"
     title = f"^(?=(?:{word} ?){{1,24}}$)"
-    opening = f"{_UNDER}|{_WORK_IS}(?: covered by)?|^license"
+    opening = f"{_UNDER}|{_WORK_IS}(?: covered by)?|{_IS_LICENSED}|^license|module license"
     # The word after the name tells "MIT licensed" from "MIT Press".
-    notice = f"\\b(?:(?:{opening}) |{title}|{_ADDRESS})(?=((?:{word} ?){{1,32}}\\w*))"
+    notice = f"\\b(?:(?:{opening}) |{title}|{_ADDRESS}|{_CREDIT})(?=((?:{word} ?){{1,32}}\\w*))"
     named = {f"{name}-notice": f"(?:{own}){_NOT_A_COMPARISON}" for name, (_, own) in names.items()}
     linking = "|".join(_LINKING_WORDS)
     unknown_name = f"(?: (?:{linking})){{0,8}}(?: (?!(?:{_PROSE_WORDS}) )\\w+){{0,6}}"

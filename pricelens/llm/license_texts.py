@@ -6,6 +6,8 @@ by sentences near its start and its end, with gaps between them.
 
 from pricelens.llm.license_rules import COPYLEFT, GAP, PERMISSIVE, PUBLIC_DOMAIN, Rule
 
+_UNDENIED = "(?<!\\b(?:not|never) (?:yet )?(?:be |been )?)"
+
 # The distinctive words of sentences from the licences' published texts.
 CLAUSES = {
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy",
@@ -24,8 +26,9 @@ CLAUSES = {
     "zlib-altered": "altered source versions must be plainly marked as such",
     "boost-grant": "permission is hereby granted free of charge to any person or organization",
     "unlicense-grant": "this is free and unencumbered software released",
-    "dedication": "(?:released|placed|dedicated|this \\w+ is) (?:in|into|to) the public domain",
-    "rights-reserved": "all rights reserved",
+    "dedication": f"{_UNDENIED}(?:released|placed|dedicated|this \\w+ is) (?:in|into|to) the "
+    "public domain",
+    "rights-reserved": f"{_UNDENIED}all rights reserved",
     "apache-credit": "documentation included with the redistribution if any must include the",
     "apache-title": "apache license version 2 0 january 2004",
     "apache-scope": "license shall mean the terms and conditions for use reproduction and",

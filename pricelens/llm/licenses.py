@@ -23,12 +23,14 @@ UNKNOWN_SENTENCE = "unknown"
 # A closing mark before white space, except in "v. 2", or an empty line. Licences are wrapped at
 # any word, so a single line break ends nothing.
 _SENTENCE_END = r"[.!?](?<!\b[vV]\.)\s|\n[ \t\r*#/;%]*\n|:[ \t\r]*\n"
+# How SPDX, package metadata and plain files label a licence, up to where its name begins.
+_TAG = (
+    r"(?:spdx-license-identifier|license-expression|(?:classifier: )?licen[cs]es?)[\"'*_ \t]*+[:=]"
+    r"(?:: osi approved ::| *\{ *text *=)?"
+)
 # A line such as "License: MIT" or "@license MIT", or the one after a heading "# License". Its value
 # is read as a sentence of its own, and once more as the start of one that goes on in the next line.
-_TAG_LINE = (
-    r"(?m)^(?:[^\w\n]*+(?:(?:spdx-license-identifier|licen[cs]es?)[\"'*_ \t]*+[:=]|(?<=@)license )"
-    r"|#++ licen[cs]e$)\s*+(.++)"
-)
+_TAG_LINE = rf"(?m)^(?:[^\w\n]*+(?:{_TAG}|(?<=@)license )|#++ licen[cs]e$)\s*+(.++)"
 _TAG_SENTENCES = "\n\nspdx license identifier $1\n\n$1"
 
 

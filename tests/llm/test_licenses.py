@@ -162,6 +162,34 @@ CASES = [
     ("Is it licensed under the GPL", [], "none"),
     ("It is not, and never was, licensed under the GPL.", [], "none"),
     ("The offer is subject to a license fee.", [], "none"),
+    ("x\nClassifier: License :: OSI Approved :: MIT License\nTopic: y", ["MIT"], "permissive"),
+    ('"License :: OSI Approved :: Apache Software License",', ["Apache"], "permissive"),
+    ("Name: x\nLicense-Expression: MIT\nProject-URL: none", ["MIT"], "permissive"),
+    ('license = {text = "ISC"}', ["ISC"], "permissive"),
+    ('MODULE_LICENSE("GPL v2");', ["GPL-2.0-only"], "copyleft"),
+    ("License: Apache-2.0 WITH LLVM-exception OR MIT", ["MIT", "Apache-2.0"], "permissive"),
+    ("Tiny is MIT-licensed.", ["MIT"], "permissive"),
+    ("Tiny is not MIT-licensed.", [], "none"),
+    ("Tiny is free software under the GPLv3.", ["GPL-3.0-only"], "copyleft"),
+    ("Released under the MIT License; docs under CC BY 3.0.", ["MIT", "CC-BY-3.0"], "permissive"),
+    ("An open access article under the CC BY-NC-ND license.", ["CC-BY-NC-ND"], "non_commercial"),
+    ("This is not an open access article under the CC BY license.", [], "none"),
+    ("Photo: Nobody / CC BY-SA 4.0", ["CC-BY-SA-4.0"], "copyleft"),
+    ("Image by Nobody (CC BY 2.0)", ["CC-BY-2.0"], "permissive"),
+    ("That image was never CC BY 2.0.", [], "none"),
+    ("Send the photo and cc by email.", [], "none"),
+    ("Licensed under version 3 of the GNU General Public License.", ["GPL-3.0-only"], "copyleft"),
+    ("Released under version 2.1 of the LGPL or later.", ["LGPL-2.1-or-later"], "copyleft"),
+    ("Licensed under the GPL (version 2 or higher).", ["GPL-2.0-or-later"], "copyleft"),
+    ("Dieses Werk ist lizenziert unter der MIT-Lizenz.", ["MIT"], "permissive"),
+    ("Ce texte est disponible sous licence CC BY-SA 4.0.", ["CC-BY-SA-4.0"], "copyleft"),
+    ("Esta obra está bajo una licencia CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "non_commercial"),
+    ("If not stated otherwise, content is licensed under CC0.", ["CC0-1.0"], "public_domain"),
+    ("If it were licensed under the GPL, we could not use it.", [], "none"),
+    ("Why is it licensed under the GPL?", [], "none"),
+    ("It should have been released under the MIT License.", [], "none"),
+    ("It was never released into the public domain.", [], "none"),
+    ("Not all rights reserved.", [], "none"),
     ("no full stop " * 30_000 + "released under the ISC license", ["ISC"], "permissive"),
 ]
 
@@ -234,7 +262,7 @@ def test_whole_licence_texts_are_known_alone_and_all_in_one_file(spark):
 
 def test_spliced_and_thinned_statements_agree_with_a_plain_matcher(spark):
     rng, catalog = random.Random(9), default_catalog()
-    has_tag = regex.compile('(?i)(licen.e|identifier)"?:|##|@').search
+    has_tag = regex.compile('(?i)(licen.e|identifier|expression)[" ]?[:=]|##|@').search
     untagged = [text for text, *_ in CASES[:-1] if not has_tag(text)]
     stock = [regex.split(r"[.:]\s|\n\W*\n", text) for text in untagged]
     stock += [sentences for sentences in stock if len(sentences) > 3] * 4
