@@ -6,12 +6,20 @@ import pytest
 from pricelens.llm import queries
 from tests.support.compare import assert_same_rows
 
-WITH_SQL = ["lm_scores", "exact_copies", "near_copies", "repeated_passages", "infilling_examples"]
+WITH_SQL = [
+    "lm_scores",
+    "exact_copies",
+    "near_copies",
+    "repeated_passages",
+    "infilling_examples",
+    "compressed_vectors",
+]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_agrees_with_its_plain_sql(spark, medium_dir, name):
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{medium_dir}/documents.parquet").create_view("documents")
+        for table in ("documents", "embeddings"):
+            connection.read_parquet(f"{medium_dir}/{table}.parquet").create_view(table)
         expected = connection.sql(queries.plain_sql(name)).to_arrow_table()
     assert_same_rows(getattr(queries, name)(spark, medium_dir), expected)
