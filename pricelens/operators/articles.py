@@ -18,10 +18,14 @@ from pricelens.sources.scratch import materialize
 
 SAME_WORDS, RESPELT, DIFFERENT = range(3)
 
-# Other ways to write a unit, and the form that is parsed.
+# Other ways to write a measure, and the form that is parsed. Later ones build on earlier ones.
 _UNIT_SPELLINGS = {
-    r"(?<=\d) ?(?:liters?|litres?|ltr)\b": "l",
-    r"(?<=\d) ?fl\.? ?oz\b": "oz",
+    r"(?<=\d) ?(?:(m)illi|(c)enti)?(?:liters?|litres?|ltr)\b": "$1$2l",
+    r"(?<=\d) ?(?:fl\.? ?oz|(?:fluid )?ounces?)\b": "oz",
+    r"(?<=\b[1-9]),(?=\d{3} ?ml\b)": "",
+    r"(?<=(?<!\d)\d{1,2}),(?=\d{1,3} ?l\b|\d ?cl\b)": ".",
+    r"\b(?:pack|case|box) of (\d++)(?![.\d]| ?(?:[mc]?l|oz)\b)(?: ?[x×] ?(?=\d))?": "$1pk ",
+    r"(?<=\d ?(?:[mc]?l|oz)) ?[x×] ?(\d++)(?![.\w]| (?:[mc]?l|oz|pk|pack)\b)": " $1pk",
     r"(?<=\d)(?:-pack\b| ?[x×] ?(?=\d))": "pk ",
     r"(?:\baged )?(?<!\d)(\d++)[ -]?(?:years?(?:[ -]old\b(?! vine))?|yrs?|yo)\b": "$1yr",
 }

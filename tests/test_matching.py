@@ -4,6 +4,7 @@ import pytest
 
 from pricelens.models import matching
 from pricelens.models.offers import OfferMatcher
+from pricelens.operators.articles import describe_names
 from pricelens.plans import identity
 from tests.support.compare import rows_of
 from tests.support.tables import frame, read_rows
@@ -67,6 +68,32 @@ def offer_matches(spark, pairs: list[tuple], judged: list[tuple] = ()) -> list[t
     return rows_of(matched.dropna(), "product_name", "name")
 
 
+def test_sizes_and_packs_are_read_however_a_shop_writes_them(spark):
+    measures = {
+        "0,7 l": (700, 1),
+        "0,375L": (375, 1),
+        "1,5 Liter": (1500, 1),
+        "37,5cl": (375, 1),
+        "1,000 ml": (1000, 1),
+        "750 millilitres": (750, 1),
+        "70 Centiliters": (700, 1),
+        "12 fluid ounces": (355, 1),
+        "330ml (Pack of 6)": (330, 6),
+        "Case of 12 x 75cl": (750, 12),
+        "330ml x 24": (330, 24),
+        "6x0,33l": (330, 6),
+    }
+    expected = [(f"Ale {text}", *measure, [], ["ale"]) for text, measure in measures.items()]
+    expected += [
+        ("Red 2018,75cl", 750, 1, ["2018"], ["red"]),
+        ("Red 2018,5l", 5000, 1, ["2018"], ["red"]),
+        ("Red Box of 3 l", 3000, 1, [], ["box", "red"]),
+    ]
+    names = spark.createDataFrame([row[:1] for row in expected], "name string")
+    described = describe_names(names).select("name", "variant.*", "words").drop("age")
+    assert rows_of(described) == sorted(expected)
+
+
 def test_hand_labelled_pairs_are_matched_with_full_precision_and_recall(slicing_spark):
     offers = [offer for pair in SAME + DIFFERENT for offer in zip(pair, ("one", "two"))]
     assert matches_among(slicing_spark, offers) == set(map(frozenset, SAME))
