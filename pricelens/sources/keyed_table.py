@@ -2,17 +2,20 @@
 
 Every update goes to a new, numbered folder, and readers see a folder only once it is complete. So
 a stopped update leaves the old table readable, and a repeated one finds its work already done.
+What a stopped attempt left behind stays where it is, and the next attempt takes another folder.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricelens.sources import files
+from pricelens.sources.partitioned_table import PartitionedTable
 from pricelens.sources.tables import conform, empty_table
 
 REMOVED = "_removed"
@@ -106,7 +109,13 @@ class KeyedTable:
         return self.spark.read.schema(self._schema).parquet(*paths)
 
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
-        _write_once(rows, f"{self.location}/{version:012d}-{kind}")
+        for attempt in count(1):
+            retry = f"-attempt{attempt}" if attempt > 1 else ""
+            folder = f"{self.location}/{version:012d}{retry}-{kind}"
+            if files.is_complete(self.spark, folder):
+                return _replay(rows)
+            if not files.exists(self.spark, folder):
+                return rows.write.mode("errorifexists").parquet(folder)
 
 
 @dataclass(frozen=True)
@@ -118,34 +127,34 @@ class BatchLog:
     columns: str
 
     def next_batch_id(self) -> int:
-        folders = files.child_names(self.spark, self.location)
-        return max((int(name.removeprefix("batch_id=")) for name in folders), default=-1) + 1
+        return max(self._batches.values(), default=-1) + 1
 
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Add a batch's rows, unless they are there already, and return them as read back."""
-        schema = StructType.fromDDL(self.columns)
-        folder = f"{self.location}/batch_id={batch_id}"
-        _write_once(conform(rows, schema), folder)
-        return self.spark.read.schema(schema).parquet(folder)
+        rows = conform(rows, StructType.fromDDL(self.columns))
+        written = self._batches.written(batch_id)
+        if written is None:
+            return self._batches.write(batch_id, rows)
+        _replay(rows)
+        return written
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those ``before`` one. A missing log reads as empty."""
-        if not files.exists(self.spark, self.location):
-            return empty_table(self.spark, StructType.fromDDL(self.columns))
-        rows = self.spark.read.schema(f"{self.columns}, batch_id bigint").parquet(self.location)
+        rows = self._batches.read()
         if before is not None:
             rows = rows.filter(F.col("batch_id") < before)
         return rows.drop("batch_id")
 
+    @cached_property
+    def _batches(self) -> PartitionedTable:
+        schema = StructType.fromDDL(f"{self.columns}, batch_id bigint")
+        return PartitionedTable(self.spark, self.location, schema, "batch_id")
+
 
 def _version_of(folder: str) -> int:
     return int(folder.partition("-")[0])
 
 
-def _write_once(rows: DataFrame, folder: str) -> None:
-    """Write an update's own folder, replacing only what a stopped attempt at it left behind."""
-    if files.is_complete(rows.sparkSession, folder):
-        # A stream saves its state only as a batch is computed, so a replayed one must still run.
-        rows.write.format("noop").mode("append").save()
-    else:
-        rows.write.mode("overwrite").parquet(folder)
+def _replay(rows: DataFrame) -> None:
+    """A stream saves its state only as a batch is computed, so a replayed one must still run."""
+    rows.write.format("noop").mode("append").save()

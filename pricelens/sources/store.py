@@ -5,6 +5,8 @@ A table is the union of two parts, either of which may be absent::
     <location>/price_history.parquet        settled rows, as imported or last rewritten
     <location>/price_history/run_id=402/    the rows of one run, added or replaced on their own
 
+A resumed run's rows lie beside those of its first attempt, as ``partitioned_table`` describes.
+
 Now and then a load also saves each product's newest row, so that loads and deal reports read the
 recent runs only and not the whole history::
 
@@ -25,13 +27,8 @@ from pricelens.functions.columns import row_salt
 from pricelens.schemas import RUN_COLUMNS, SCHEMAS, check_schema
 from pricelens.session import shuffle_partitions
 from pricelens.sources import files
-from pricelens.sources.tables import (
-    empty_table,
-    read_partitioned,
-    read_table,
-    table_path,
-    write_table,
-)
+from pricelens.sources.partitioned_table import PartitionedTable
+from pricelens.sources.tables import empty_table, read_table, table_path, write_table
 
 # Marks saved latest prices that take in a run which has been replaced since.
 _OUTDATED = "_OUTDATED"
@@ -86,7 +83,7 @@ class Store:
 
     def has_own_folders(self, run_id: int) -> bool:
         """Whether a run's rows lie apart from the settled ones, where they can be replaced."""
-        return any(files.exists(self.spark, self._run_folder(name, run_id)) for name in RUN_COLUMNS)
+        return any(self._by_run(table).has(run_id) for table in RUN_COLUMNS)
 
     def next_run_id(self) -> int:
         """One above the highest run ID that any table mentions; 1 in an empty store."""
@@ -105,8 +102,7 @@ class Store:
             for saved_run in self._saved_runs():
                 if saved_run >= run_id:
                     files.create_marker(self.spark, f"{self._latest_folder(saved_run)}/{_OUTDATED}")
-        values = _checked(table, rows).drop(RUN_COLUMNS[table])
-        values.write.mode("overwrite").parquet(self._run_folder(table, run_id))
+        self._by_run(table).write(run_id, _checked(table, rows))
 
     def write_runs(self, table: str, rows: DataFrame) -> None:
         """Start a table from the rows of many runs, each run in a folder of its own."""
@@ -128,8 +124,9 @@ class Store:
     def _runs_folder(self, table: str) -> str:
         return f"{self.location}/{table}"
 
-    def _run_folder(self, table: str, run_id: int) -> str:
-        return f"{self._runs_folder(table)}/{RUN_COLUMNS[table]}={run_id:d}"
+    def _by_run(self, table: str) -> PartitionedTable:
+        folder = self._runs_folder(table)
+        return PartitionedTable(self.spark, folder, SCHEMAS[table], RUN_COLUMNS[table])
 
     def _latest_folder(self, run_id: int) -> str:
         return f"{self.location}/latest_prices/{run_id}"
@@ -140,11 +137,11 @@ class Store:
 
     def _parts(self, table: str, validate: bool) -> list[DataFrame]:
         parts = self.base._parts(table, validate) if self.base else []
-        settled, by_run = table_path(self.location, table), self._runs_folder(table)
+        settled = table_path(self.location, table)
         if files.exists(self.spark, settled):
             parts.append(read_table(self.spark, settled, table, validate))
-        if files.exists(self.spark, by_run):
-            parts.append(read_partitioned(self.spark, by_run, SCHEMAS[table]))
+        if table in RUN_COLUMNS and (by_run := self._by_run(table)).exists():
+            parts.append(by_run.read())
         return parts
 
 
