@@ -1,16 +1,11 @@
-"""Tell a product's category from its name, for those whose page address gave none.
+"""Tell a product's category from its name, for those whose page address gave none."""
 
-The model is multinomial naive Bayes. Its counts stay in tables and are applied by joins, so there
-may be any number of categories and words.
-"""
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.text import base_category
 from pricelens.models import words
-from pricelens.operators.skew import salted_join
-from pricelens.sources.scratch import materialize
+from pricelens.models.naive_bayes import NaiveBayes
 
 
 def predict_category(products: DataFrame, smoothing: float = 0.1) -> DataFrame:
@@ -20,42 +15,11 @@ def predict_category(products: DataFrame, smoothing: float = 0.1) -> DataFrame:
     """
     label = F.nullif(base_category(), F.lit(""))
     role = F.when(label.isNull(), "unlabelled").otherwise(words.holdout_role())
-    rows = products.select("product_id", "name", label.alias("label"), role.alias("role"))
-    mentions = materialize(rows.withColumn("word", F.explode(words.name_words())).drop("name"))
-    is_training = F.col("role") == words.TRAIN
-    counts = materialize(mentions.filter(is_training).groupBy("word", "label").count())
-
-    # A label starts from its cost if it had seen none of a name's words, and each word that it has
-    # seen takes something off. So only the pairs of word and label that occurred need a row.
-    vocabulary = counts.select("word").distinct()
-    mentions = mentions.select("product_id", "word")
-    known = salted_join(mentions, vocabulary, ["word"]).groupBy("product_id").count()
-    lengths = materialize(
-        rows.join(known, "product_id", "left")
-        .withColumn("length", F.coalesce("count", F.lit(0)))
-        .drop("name", "count")
-    )
-    costs = _starting_costs(lengths, smoothing, vocabulary.count())
-    saving = _fixed_point(F.log1p(F.col("count") / smoothing)).alias("saving")
-    savings = materialize(
-        salted_join(mentions, counts.select("word", "label", saving), ["word"])
-        .groupBy("product_id", "label")
-        .agg(F.sum("saving").alias("saving"))
-        .join(lengths.select("product_id", "length"), "product_id")
-    )
-
-    def cheapest(cost: Column) -> Column:
-        return F.min(F.struct(cost.alias("cost"), "label"))
-
-    informed = salted_join(savings, costs, ["label", "length"]).groupBy("product_id")
-    informed = informed.agg(cheapest(F.col("cost") - F.col("saving")).alias("informed"))
-    blind = costs.groupBy("length").agg(cheapest(F.col("cost")).alias("blind"))
-    predicted = F.least("informed", "blind")["label"].alias("predicted")
-    return (
-        salted_join(lengths, blind, ["length"], "left")
-        .join(informed, "product_id", "left")
-        .select("product_id", "label", "role", predicted)
+    rows = products.select(
+        "product_id", label.alias("label"), role.alias("role"), words.name_words().alias("words")
     )
+    model = NaiveBayes.fit(rows.filter(F.col("role") == words.TRAIN), smoothing)
+    return model.predict(rows, "product_id").select("product_id", "label", "role", "predicted")
 
 
 def category_accuracy(predictions: DataFrame) -> DataFrame:
@@ -64,23 +28,3 @@ def category_accuracy(predictions: DataFrame) -> DataFrame:
     return predictions.filter(F.col("role") == words.TEST).agg(
         F.count("*").alias("test_rows"), F.avg(is_right.cast("int")).alias("accuracy")
     )
-
-
-def _starting_costs(lengths: DataFrame, smoothing: float, vocabulary_size: int) -> DataFrame:
-    """Per label and ``length``, minus the log likelihood of that many words it has never seen."""
-    longest = lengths.agg(F.max("length")).scalar()
-    per_word = F.log(F.col("words") / smoothing + max(vocabulary_size, 1))
-    cost = _fixed_point(F.col("length") * per_word - F.log("products"))
-    return materialize(
-        lengths.filter(F.col("role") == words.TRAIN)
-        .groupBy("label")
-        .agg(F.count("*").alias("products"), F.sum("length").alias("words"))
-        .withColumn("lengths", F.sequence(F.lit(0), longest))
-        .withColumn("length", F.explode("lengths"))
-        .select("label", "length", cost.alias("cost"))
-    )
-
-
-def _fixed_point(value: Column) -> Column:
-    """Integers add up to the same total in any order."""
-    return F.rint(value * 1e9).cast("bigint")
