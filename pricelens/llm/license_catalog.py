@@ -91,7 +91,10 @@ _CREDIT = (
 _NOT_A_COMPARISON = "(?!(?: license)? (?:compatible|incompatible|style|like)\\b)"
 _VERSION = "(?: license)?(?: \\w?gpl| as published by the free software foundation)?(?: either)?"
 _VERSION += "(?: version | v | ?v| )"
-_OR_LATER = "(?: of the license)? or(?: at your option)?(?: any)? (?:later|newer|higher|above)"
+_OR = "(?: of the license)? or(?: at your option)?"
+_OR_LATER = f"{_OR}(?: any)? (?:later|newer|higher|above)"
+# The first of two versions to choose from, as in "GPL 2 or 3".
+_OTHER_VERSION = f"(?:\\d(?: \\d)?{_OR}(?: version | v ?| )(?!\\d clause))?"
 
 # How notices name the licences that have one version.
 _NAMES = {
@@ -185,7 +188,7 @@ def _names() -> dict[str, tuple[str, str]]:
         for version in versions:
             number = f"(?>{_number(version)})"
             number_first = f"version {number} of the (?:gnu )?(?:{name})(?: license)?+"
-            versioned = f"(?:(?:{name}){_VERSION}{number}|{number_first})"
+            versioned = f"(?:(?:{name}){_VERSION}{_OTHER_VERSION}{number}|{number_first})"
             names[f"{family}-{version}-or-later"] = (COPYLEFT, versioned + _OR_LATER)
             names[f"{family}-{version}-only"] = (COPYLEFT, f"{versioned}(?!{_OR_LATER})")
         numbers = "|".join(map(_number, versions))

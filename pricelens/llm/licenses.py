@@ -28,10 +28,21 @@ _TAG = (
     r"(?:spdx-license-identifier|license-expression|(?:classifier: )?licen[cs]es?)[\"'*_ \t]*+[:=]"
     r"(?:: osi approved ::| *\{ *text *=)?"
 )
+# Rules out the number of a trader's or a vehicle's licence, such as "12345" or "No. 12-3456".
+_NOT_A_NUMBER = r"(?![a-z]{0,2}+(?=[^a-z\n]*+$).*?\d{4})"
 # A line such as "License: MIT" or "@license MIT", or the one after a heading "# License". Its value
 # is read as a sentence of its own, and once more as the start of one that goes on in the next line.
-_TAG_LINE = rf"(?m)^(?:[^\w\n]*+(?:{_TAG}|(?<=@)license )|#++ licen[cs]e$)\s*+(.++)"
+_TAG_LINE = (
+    rf"(?m)^(?:[^\w\n]*+(?:{_TAG}|(?<=@)license )|#++ licen[cs]e$)\s*+(?d:{_NOT_A_NUMBER})(.++)"
+)
 _TAG_SENTENCES = "\n\nspdx license identifier $1\n\n$1"
+# A line such as "/*! tiny v1.2 | MIT License */", which unlike a table's row begins with a comment
+# or a version. Its field about the licence is read as a sentence of its own.
+_BANNER = (
+    r"(?md)^(?=[^|\n]*+\|)(?=[^|\n]*?(?:/\*|\bv\d++\.\d))"
+    r"((?:[^|\n]*+\|){1,4}?)(?=[^|\n]*?licen[cs])([^|\n]*+)"
+)
+_BANNER_SENTENCES = "$1\n\n$2\n\n"
 
 
 def scan_licenses(docs: DataFrame, catalog: Catalog | None = None) -> DataFrame:
@@ -48,7 +59,8 @@ def scan_licenses(docs: DataFrame, catalog: Catalog | None = None) -> DataFrame:
     catalog = catalog or default_catalog()
     # A keyword may be wrapped over lines, so raw text is sifted by its longest single word.
     hints = sorted({max(keyword.split(), key=len) for keyword in catalog.keywords})
-    split = F.split(F.regexp_replace("text", _TAG_LINE, _TAG_SENTENCES), _SENTENCE_END)
+    unfolded = F.regexp_replace("text", _BANNER, _BANNER_SENTENCES)
+    split = F.split(F.regexp_replace(unfolded, _TAG_LINE, _TAG_SENTENCES), _SENTENCE_END)
     sifted = F.filter(split, lambda raw: _mentions(raw, hints))
     normalized = F.transform(sifted, _normalize)
     legal = F.filter(normalized, lambda sentence: _mentions(sentence, catalog.keywords))

@@ -190,6 +190,21 @@ CASES = [
     ("It should have been released under the MIT License.", [], "none"),
     ("It was never released into the public domain.", [], "none"),
     ("Not all rights reserved.", [], "none"),
+    ("tiny v1.2 | MIT License", ["MIT"], "permissive"),
+    ("/*! tiny | (c) Nobody | Apache License 2.0 | tiny.test */", ["Apache-2.0"], "permissive"),
+    ("x\r\n/* tiny v3.0.1 | License: ISC */\r\ny", ["ISC"], "permissive"),
+    ("tiny v1.2 | not licensed under the GPL", [], "none"),
+    ("| tiny v1.2 | MIT License | short |", [], "none"),
+    ("Released under the GPL 2 or 3.", ["GPL-2.0-only", "GPL-3.0-only"], "copyleft"),
+    (
+        "Licensed under the LGPL, version 2.1 or (at your option) version 3.",
+        ["LGPL-2.1-only", "LGPL-3.0-only"],
+        "copyleft",
+    ),
+    ("Licensed under GPL 2 or 3-clause BSD.", ["BSD-3-Clause", "GPL-2.0-only"], "copyleft"),
+    ("Nobody's Taxis\nLicence: 12345", [], "none"),
+    ("Licence: No. 12-3456\r\nOpen daily", [], "none"),
+    ("License: 0BSD", ["0BSD"], "permissive"),
     ("no full stop " * 30_000 + "released under the ISC license", ["ISC"], "permissive"),
 ]
 
@@ -262,7 +277,7 @@ def test_whole_licence_texts_are_known_alone_and_all_in_one_file(spark):
 
 def test_spliced_and_thinned_statements_agree_with_a_plain_matcher(spark):
     rng, catalog = random.Random(9), default_catalog()
-    has_tag = regex.compile('(?i)(licen.e|identifier|expression)[" ]?[:=]|##|@').search
+    has_tag = regex.compile('(?i)(licen.e|identifier|expression)[" ]?[:=]|##|[@|]').search
     untagged = [text for text, *_ in CASES[:-1] if not has_tag(text)]
     stock = [regex.split(r"[.:]\s|\n\W*\n", text) for text in untagged]
     stock += [sentences for sentences in stock if len(sentences) > 3] * 4
