@@ -7,6 +7,12 @@ the rows are partitioned and whichever tasks are retried.
 Each round writes every part's shortlist and bounds (see ``adaptive_bounds``) to the shared scratch
 folder, from which the next round goes on. No vector is shuffled for a round: a task only sends its
 sums per codebook entry.
+
+A finished compression can be kept in a folder, from which other jobs decode its vectors or encode
+new ones::
+
+    <location>/codes/        a row per vector
+    <location>/codebooks/    one row, written last
 """
 
 from __future__ import annotations
@@ -20,7 +26,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,7 +42,9 @@ from pricelens.llm.batches import as_lists
 from pricelens.llm.steps import GROUP_ROWS, join_groups, save, summarize
 from pricelens.llm.vectors import as_matrix, at_most, finite_vectors, pack_rows, unpack_rows
 from pricelens.operators.skew import use_all_cores
+from pricelens.sources import files
 from pricelens.sources.scratch import discard
+from pricelens.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
 
@@ -44,6 +52,7 @@ MAX_ENTRIES = 256
 
 _ROWS_PER_PASS = 4_096
 _CODED = "code binary, error bigint"
+_CODEBOOKS = "shape array<bigint>, components array<bigint>, scale double"
 # Per part, the rivals of its nearest entry, their bounds, and how many of those last failed.
 _STATE = ("rivals", "bounds", "depths")
 
@@ -61,8 +70,25 @@ class Codebooks:
         scaled = np.floor(as_matrix(embeddings, parts * width) * self.scale)
         return scaled.astype(np.int64).reshape(-1, parts, width)
 
+    def encode(self, vectors: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        """The codes of further vectors. The entries stay, so earlier codes keep their meaning.
+
+        Rows are treated as by ``compress``. Raises ``ValueError`` for vectors that are longer than
+        those that were fitted or too large for the scale, and for any if none was fitted.
+        """
+        rows = _kept_rows(vectors, carry)
+        parts, n_entries, width = self.entries.shape
+        longest, largest = _extent(rows)
+        if longest is not None and (n_entries == 0 or longest > parts * width):
+            raise ValueError(f"These codebooks were not fitted to vectors of {longest} components")
+        _check_size(largest, self.scale, parts * width)
+        return _Assignment(self, None, rivals=0).apply(rows).drop("embedding", *_STATE)
+
     def decoded(self, code: Column) -> Column:
-        """The vector that a code stands for, with each component in the middle of its step."""
+        """The vector that a code stands for, with each component in the middle of its step.
+
+        A null code, as after an outer join to the codes, gives null.
+        """
         values = (self.entries + 0.5) / self.scale
         parts, _, width = values.shape
 
@@ -71,7 +97,7 @@ class Codebooks:
             chosen = values[np.arange(parts), unpack_rows(codes, np.uint8, parts)]
             return as_lists(chosen.ravel(), np.arange(len(codes) + 1) * parts * width)
 
-        return decode(code)
+        return F.when(code.isNotNull(), decode(F.coalesce(code, F.lit(bytes(parts)))))
 
     def sha256(self) -> str:
         """A digest of all components in order, written as decimal numbers between commas."""
@@ -85,6 +111,26 @@ class Compression:
     codebooks: Codebooks
     codes: DataFrame
 
+    @classmethod
+    def read(cls, spark: SparkSession, location: str) -> Compression:
+        """What ``write`` left at ``location``. Raises if it stopped halfway."""
+        if not files.is_complete(spark, f"{location}/codebooks"):
+            raise FileNotFoundError(f"No finished compression at {location}")
+        stored = spark.read.schema(_CODEBOOKS).parquet(f"{location}/codebooks").first()
+        entries = np.array(stored.components, np.int64).reshape(stored.shape)
+        return cls(Codebooks(entries, stored.scale), spark.read.parquet(f"{location}/codes"))
+
+    def write(self, location: str) -> None:
+        """Keep the codes with their codebooks. An existing compression is never replaced."""
+        entries, spark = self.codebooks.entries, self.codes.sparkSession
+        row = {
+            "shape": [entries.shape],
+            "components": [entries.ravel()],
+            "scale": [float(self.codebooks.scale)],
+        }
+        write_table(self.codes, f"{location}/codes")
+        write_table(spark.createDataFrame(pa.table(row), _CODEBOOKS), f"{location}/codebooks")
+
 
 def compress(
     vectors: DataFrame,
@@ -108,8 +154,7 @@ def compress(
     """
     if not (parts >= 1 and 1 <= entries <= MAX_ENTRIES and rounds >= 0 and scale > 0):
         raise ValueError(f"Needs a part, 1 to {MAX_ENTRIES} entries, rounds >= 0 and a scale > 0")
-    carried = [F.struct(*carry).alias("carried")] if carry else []
-    rows = finite_vectors(vectors, *carried)
+    rows = _kept_rows(vectors, carry)
     codebooks = _initial_codebooks(rows, parts, entries, scale)
     n_entries = codebooks.entries.shape[1]
     assignment = _Assignment(codebooks, None, initial_rivals(n_entries))
@@ -215,12 +260,26 @@ class _Assignment:
         yield pa.record_batch({"cell": np.arange(len(totals)), "total": totals})
 
 
-def _initial_codebooks(rows: DataFrame, parts: int, entries: int, scale: float) -> Codebooks:
+def _kept_rows(vectors: DataFrame, carry: Sequence[str]) -> DataFrame:
+    carried = [F.struct(*carry).alias("carried")] if carry else []
+    return finite_vectors(vectors, *carried)
+
+
+def _extent(rows: DataFrame) -> tuple[int | None, float | None]:
+    """The length of the longest vector and the size of the largest component."""
     magnitude = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
-    longest, largest = rows.agg(F.max(F.size("embedding")), F.max(magnitude)).first()
-    width = max(math.ceil((longest or 0) / parts), 1)
-    if (largest or 0) * scale + 1 >= math.sqrt(2**63 / (parts * width)) / 2:
+    return rows.agg(F.max(F.size("embedding")), F.max(magnitude)).first()
+
+
+def _check_size(largest: float | None, scale: float, dimensions: int) -> None:
+    if (largest or 0) * scale + 1 >= math.sqrt(2**63 / dimensions) / 2:
         raise ValueError(f"A component of size {largest} is too large for a scale of {scale}")
+
+
+def _initial_codebooks(rows: DataFrame, parts: int, entries: int, scale: float) -> Codebooks:
+    longest, largest = _extent(rows)
+    width = max(math.ceil((longest or 0) / parts), 1)
+    _check_size(largest, scale, parts * width)
     unfilled = Codebooks(np.zeros((parts, 0, width), np.int64), scale)
     first = rows.select("vec_id", "embedding").orderBy("vec_id").limit(entries).toArrow()
     return replace(unfilled, entries=unfilled.split(first["embedding"]).transpose(1, 0, 2).copy())

@@ -10,11 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from pricelens.llm import queries
 from pricelens.llm.adaptive_bounds import Shortlists, adapted_rivals, narrowed, widened
-from pricelens.llm.vector_codes import compress, with_group_errors
+from pricelens.llm.vector_codes import Compression, compress, with_group_errors
 from tests.llm.support import embeddings
 from tests.support.compare import rows_of
 
@@ -162,3 +163,43 @@ def test_the_query_agrees_with_plain_k_means(spark, small_dir):
     assert rows_of(queries.compressed_vectors(spark, small_dir)) == [
         (n, code.hex(), error, totals[labels[n]], digest) for n, code, error in codes
     ]
+
+
+def test_a_kept_compression_decodes_its_vectors_and_encodes_new_ones(spark, tmp_path):
+    fitted = compress(embeddings(spark, random_vectors(60, 4).items()), 2, entries=8, rounds=1)
+    fitted.write(str(tmp_path))
+    kept = Compression.read(spark, str(tmp_path))
+    assert rows_of(kept.codes) == rows_of(fitted.codes)
+    assert (kept.codebooks.sha256(), kept.codebooks.scale) == (fitted.codebooks.sha256(), 256)
+
+    later = sorted(random_vectors(50, 4).items())
+    points = np.floor(256 * np.float32([vector for _, vector in later])).astype(int)
+    squares = ((points.reshape(-1, 2, 1, 2) - kept.codebooks.entries) ** 2).sum(axis=3)
+    found = kept.codebooks.encode(embeddings(spark, [*later, (-1, None), (-2, [math.nan] * 4)]))
+    assert rows_of(found) == [
+        (vec_id, bytes(own.argmin(axis=1).tolist()), own.min(axis=1).sum())
+        for (vec_id, _), own in zip(later, squares)
+    ]
+
+    code = F.when(F.col("id") == 1, F.lit(bytes(2)))
+    first_entries = ((kept.codebooks.entries[:, 0].ravel() + 0.5) / 256).tolist()
+    decoded = spark.range(2).select("id", kept.codebooks.decoded(code))
+    assert rows_of(decoded) == [(0, None), (1, first_entries)]
+
+    for unfit, complaint in (([0.0] * 5, "not fitted"), ([1e30] * 4, "too large")):
+        with pytest.raises(ValueError, match=complaint):
+            kept.codebooks.encode(embeddings(spark, [(1, unfit)]))
+
+
+def test_a_kept_compression_may_be_empty_but_not_replaced_or_unfinished(spark, tmp_path):
+    empty = compress(embeddings(spark, []))
+    empty.write(str(tmp_path))
+    kept = Compression.read(spark, str(tmp_path))
+    assert rows_of(kept.codes) == rows_of(kept.codebooks.encode(embeddings(spark, []))) == []
+    with pytest.raises(ValueError, match="not fitted"):
+        kept.codebooks.encode(embeddings(spark, [(1, [0.5])]))
+    with pytest.raises(AnalysisException):
+        empty.write(str(tmp_path))
+    (tmp_path / "codebooks/_SUCCESS").unlink()
+    with pytest.raises(FileNotFoundError):
+        Compression.read(spark, str(tmp_path))
