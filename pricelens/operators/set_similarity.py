@@ -4,42 +4,59 @@ With their elements in one order, rarest first, two similar sets must share one
 (Xiao, Wang, Lin and Yu 2008), so they meet in that element's bucket. The same holds for their next
 shared element, and the next. A crowded bucket is therefore split by one more element at a time, for
 as long as that saves work, and no pair is ever lost. Equal sets are searched for once.
+
+Splitting multiplies a set's seats, so a bucket that fits in a task is split inside that task. A set
+is then shuffled once for each of its first few elements, however crowded their buckets are.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.operators.skew import salted_join, spread
+from pricelens.functions import set_buckets
+from pricelens.functions.set_buckets import CODE_BYTES, BucketSearch, rarest_first
+from pricelens.operators.skew import in_shares, salted_join, spread
 from pricelens.sources.scratch import materialize
 
-# Each element flips one bit of a sketch. Two sets differ in at least as many elements as their
-# sketches do in bits (Sandes, Teodoro and Melo 2020), which rules out most pairs inside the join.
-_SKETCH_WORDS = ("sketch0", "sketch1")
+# The search travels with its tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(set_buckets)
+
+# So many of the commonest elements are ranked, and the others count as equally rare. Any order
+# gives the same pairs.
+_RANKED_ELEMENTS = 65_536
+# A task gets seats of about this size in all, and what a seat takes besides its codes.
+_TASK_BYTES = 16 << 20
+_SEAT_BYTES = 64
 
 
-def similar_sets(sets: DataFrame, threshold: float, crowd_size: int = 500) -> DataFrame:
+def similar_sets(
+    sets: DataFrame, threshold: float, crowd_size: int = 32, bucket_size: int = 100_000
+) -> DataFrame:
     """All pairs of sets with a Jaccard similarity of at least ``threshold``.
 
     ``sets`` has a unique ``id`` and ``elements``, an array of distinct bigints. Returns ``id_a``
     below ``id_b``, the number of ``shared`` elements and the ``similarity``. Empty sets never pair.
-    A bucket is crowded if a set would meet more than ``crowd_size`` others there; the value changes
-    only how the work is done.
+    A bucket is crowded if its sets would each meet more than ``crowd_size`` others there, and is
+    shared among tasks above ``bucket_size`` sets. Both change only how the work is done.
     """
-    elements = F.sort_array("elements")
+    content = F.unhex(F.md5(F.sort_array("elements").cast("string"))).alias("content")
     members = materialize(
-        sets.select("id", "elements", F.unhex(F.md5(elements.cast("string"))).alias("content"))
+        sets.select("id", "elements", content, F.monotonically_increasing_id().alias("member"))
     )
-    contents = materialize(spread(_rarest_first(members), "content"))
+    contents = materialize(_distinct_sets(members))
     shared = F.size(F.array_intersect("elements_a", "elements_b"))
     similarity = F.col("shared") / (F.size("elements_a") + F.size("elements_b") - F.col("shared"))
-    known = contents.select("content", "elements")
+    seats = _seats(contents, threshold, bucket_size)
+    candidates = materialize(_candidates(seats, threshold, crowd_size).distinct())
+    involved = candidates.select(F.explode(F.array("member_a", "member_b")).alias("member"))
+    known = materialize(members.drop("id").join(involved, "member", "left_semi"))
     similar = (
-        _candidates(_seats(contents, threshold, crowd_size), threshold)
-        .distinct()
-        .join(_suffixed(known, "a"), "content_a")
-        .join(_suffixed(known, "b"), "content_b")
+        candidates.join(_suffixed(known, "a"), "member_a")
+        .join(_suffixed(known, "b"), "member_b")
         .withColumn("shared", shared)
         .select("content_a", "content_b", "shared", similarity.alias("similarity"))
         .filter(F.col("similarity") >= threshold)
@@ -59,40 +76,37 @@ def similar_sets(sets: DataFrame, threshold: float, crowd_size: int = 500) -> Da
     )
 
 
-def _rarest_first(members: DataFrame) -> DataFrame:
-    """Each distinct set with its ordered ``elements``, its ``size``, ``copies`` and sketch."""
-    occurrences = members.select("id", "content", F.explode("elements").alias("element"))
-    bit = F.pmod(F.xxhash64("element"), F.lit(64 * len(_SKETCH_WORDS))).cast("int")
-    flip = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)
-    sketch = (
-        F.bit_xor(F.when(F.shiftright(bit, 6) == number, flip).otherwise(0)).alias(word)
-        for number, word in enumerate(_SKETCH_WORDS)
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("count", "element")))["element"]
-    return (
-        salted_join(occurrences, occurrences.groupBy("element").count(), ["element"])
-        .groupBy("id", "content")
-        .agg(in_order.alias("elements"), *sketch)
-        .groupBy("content", "elements", *_SKETCH_WORDS)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("size", F.size("elements"))
+def _distinct_sets(members: DataFrame) -> DataFrame:
+    """Each distinct set with its ordered ``codes``, its ``size``, ``copies`` and one ``member``."""
+    counts = members.select(F.explode("elements").alias("element")).groupBy("element").count()
+    ranked = counts.orderBy(F.desc("count"), "element").limit(_RANKED_ELEMENTS).toArrow()
+    common = ranked["element"].combine_chunks()[::-1]
+
+    @F.arrow_udf("binary")
+    def codes(elements: pa.Array) -> pa.Array:
+        return rarest_first(elements, common)
+
+    coded = members.filter(F.size("elements") > 0).withColumn("codes", codes("elements"))
+    distinct = coded.groupBy("content", "codes", F.size("elements").alias("size")).agg(
+        F.count("*").alias("copies"), F.min("member").alias("member")
     )
+    return spread(distinct, "content")
 
 
-def _seats(contents: DataFrame, threshold: float, crowd_size: int) -> DataFrame:
+def _seats(contents: DataFrame, threshold: float, bucket_size: int) -> DataFrame:
     """One row for each set in each bucket. Two similar sets have a bucket's ``key`` in common."""
     start = {"key": F.lit(0).cast("bigint"), "place": F.lit(0), "rest": F.col("size")}
     seats = _by_next_element(contents.withColumns(start), threshold)
     met = F.count_if(_may_be_smaller(threshold))
     settled = []
     while True:
-        buckets = seats.groupBy("key").agg(met.alias("met"), (met * F.count("*")).alias("work"))
-        crowded = materialize(buckets.filter(F.col("met") > crowd_size))
-        if crowded.isEmpty():
+        buckets = seats.groupBy("key").agg(met.alias("met"), F.count("*").alias("seats"))
+        # At most one row per ``bucket_size`` seats, which is few enough to broadcast.
+        large = materialize(buckets.filter(F.col("seats") > bucket_size))
+        if large.isEmpty():
             return reduce(DataFrame.unionByName, settled, seats)
-        crowds = salted_join(seats, crowded, ["key"], "left_semi")
-        crowds = crowds.join(contents.select("content", "elements"), "content")
-        finer = materialize(_by_next_element(crowds, threshold))
+        crowded = large.filter(F.col("met") > bucket_size)
+        finer = _by_next_element(seats.join(F.broadcast(crowded), "key", "left_semi"), threshold)
         # Sets that really are all alike stay together, and would only be multiplied.
         split = materialize(
             finer.groupBy("parent", "key")
@@ -100,11 +114,27 @@ def _seats(contents: DataFrame, threshold: float, crowd_size: int) -> DataFrame:
             .groupBy(F.col("parent").alias("key"))
             .agg(F.sum("work").alias("work_after"))
             .join(crowded, "key")
-            .filter(F.col("work_after") < F.col("work"))
+            .filter(F.col("work_after") < F.col("met") * F.col("seats"))
             .select("key")
         )
-        settled.append(materialize(salted_join(seats, split, ["key"], "left_anti")))
-        seats = materialize(salted_join(finer, split.toDF("parent"), ["parent"], "left_semi"))
+        whole = seats.join(F.broadcast(split), "key", "left_anti")
+        settled.append(_in_tiles(whole, large, threshold, bucket_size))
+        seats = materialize(finer.join(F.broadcast(split.toDF("parent")), "parent", "left_semi"))
+
+
+def _in_tiles(seats: DataFrame, large: DataFrame, threshold: float, bucket_size: int) -> DataFrame:
+    """Make each ``large`` bucket a grid of buckets: a smaller set's row crosses every column."""
+    rows, columns = (F.coalesce(F.ceil(F.col(n) / bucket_size), F.lit(1)) for n in ("met", "seats"))
+    row, column = (F.pmod(F.xxhash64("member"), count) for count in (rows, columns))
+    down = F.sequence(column, rows * columns - 1, columns)
+    across = F.sequence(row * columns, (row + 1) * columns - 1)
+    tiles = F.when(_may_be_smaller(threshold), F.array_union(down, across)).otherwise(down)
+    return (
+        seats.join(F.broadcast(large), "key", "left")
+        .withColumn("tile", F.explode(F.when(rows > 0, tiles)))
+        .withColumn("key", F.xxhash64("key", "tile"))
+        .select(seats.columns)
+    )
 
 
 def _by_next_element(seats: DataFrame, threshold: float) -> DataFrame:
@@ -116,15 +146,16 @@ def _by_next_element(seats: DataFrame, threshold: float) -> DataFrame:
     spare = F.col("rest") - F.floor(F.col("size") * threshold).cast("int")
     # The place after the last element stands for sharing no further one.
     options = F.sequence(F.lit(0), F.least(spare, F.col("size") - F.col("place")))
+    code = F.substring("codes", place * CODE_BYTES + 1, CODE_BYTES)
     return (
         seats.withColumn("passed", F.explode(options))
         .filter(rest / F.col("size") >= threshold)
         .select(
-            "content",
+            "member",
             "size",
-            *_SKETCH_WORDS,
+            "codes",
             F.col("key").alias("parent"),
-            F.xxhash64("key", F.get("elements", place)).alias("key"),
+            F.xxhash64("key", code).alias("key"),
             F.least(place + 1, "size").alias("place"),
             rest.alias("rest"),
         )
@@ -136,20 +167,18 @@ def _may_be_smaller(threshold: float) -> Column:
     return F.col("rest") / (2 * F.col("size") - F.col("rest")) >= threshold
 
 
-def _candidates(seats: DataFrame, threshold: float) -> DataFrame:
-    """The pairs in a bucket that would be similar enough if they shared all that they can."""
-    seats = seats.drop("parent", "place")
-    smaller = _suffixed(seats.filter(_may_be_smaller(threshold)), "a", "key")
-    sizes = F.col("size_a") + F.col("size_b")
-    flipped = (F.col(f"{word}_a").bitwiseXOR(F.col(f"{word}_b")) for word in _SKETCH_WORDS)
-    most_shared = F.least("rest_a", "rest_b", (sizes - sum(map(F.bit_count, flipped))) / 2)
-    is_first = (F.col("size_a") == F.col("size_b")) & (F.col("content_a") < F.col("content_b"))
-    return (
-        salted_join(_suffixed(seats, "b", "key"), smaller, ["key"])
-        .filter(most_shared / (sizes - most_shared) >= threshold)
-        .filter((F.col("size_a") < F.col("size_b")) | is_first)
-        .select("content_a", "content_b")
-    )
+def _candidates(seats: DataFrame, threshold: float, crowd_size: int) -> DataFrame:
+    """The pairs in a bucket whose sketches don't rule out that they are similar."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := [batch for batch in batches if batch.num_rows]:
+            yield from BucketSearch(pa.Table.from_batches(held), threshold, crowd_size).pairs()
+
+    total_bytes = seats.agg(F.sum(F.col("size") * CODE_BYTES + _SEAT_BYTES)).first()[0] or 0
+    dealt = in_shares(seats.drop("parent"), total_bytes / _TASK_BYTES, "key")
+    pairs = dealt.mapInArrow(search, "member_a bigint, member_b bigint")
+    # A set with two elements of one code sits in that bucket twice, and meets itself.
+    return pairs.filter(F.col("member_a") != F.col("member_b"))
 
 
 def _suffixed(rows: DataFrame, suffix: str, *kept: str) -> DataFrame:
