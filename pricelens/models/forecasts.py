@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.dates import day_of
 from pricelens.operators.history import last_observed, payable_prices
+from pricelens.operators.skew import count_rows, in_shares
 from pricelens.schemas import HISTORY_ORDER
 from pricelens.sources.scratch import materialize
 
@@ -22,6 +23,8 @@ DROP_PERCENT = 5
 _CUT_OFF = -1
 # A situation seen fewer times than this says nothing, and the price is expected to stay.
 _LEAST_EXAMPLES = 5
+# A task sorts and groups its rows of the history several times over, all of them in memory.
+_ROWS_PER_TASK = 300_000
 
 
 def price_drop_forecast(history: DataFrame) -> DataFrame:
@@ -148,15 +151,9 @@ def _fortnights(history: DataFrame) -> DataFrame:
     def fortnight_of(day: str) -> Column:
         return F.ceil(F.col(day) / HORIZON_DAYS)
 
-    # Days count up to 0, the history's last.
-    day = F.datediff(day_of(), day_of(last_observed(history)))
-    state = F.struct(*HISTORY_ORDER, "effective_price", F.isnotnull("sale_price").alias("on_sale"))
     next_day = F.lead("day", default=1).over(Window.partitionBy("product_id").orderBy("day"))
     holdings = (
-        payable_prices(history)
-        .withColumn("day", day)
-        .groupBy("product_id", "day")
-        .agg(F.max(state).alias("close"), F.min("effective_price").alias("low"))
+        _days(history)
         .select("product_id", "day", "low", "close.effective_price", "close.on_sale")
         .withColumn("until", next_day - 1)
         .withColumn("fortnight", F.explode(F.sequence(fortnight_of("day"), fortnight_of("until"))))
@@ -173,5 +170,24 @@ def _fortnights(history: DataFrame) -> DataFrame:
     )
 
 
+def _days(history: DataFrame) -> DataFrame:
+    """The ``close`` and ``low`` of each product's days, dealt by product to tasks of one size."""
+    # Days count up to 0, the history's last.
+    day = F.datediff(day_of(), day_of(last_observed(history)))
+    state = F.struct(*HISTORY_ORDER, "effective_price", F.isnotnull("sale_price").alias("on_sale"))
+    rows = payable_prices(history).select(
+        "product_id",
+        day.alias("day"),
+        # Keeps a flood of rows for one product and day from meeting in one task.
+        F.spark_partition_id().alias("part"),
+        state.alias("close"),
+        F.col("effective_price").alias("low"),
+    )
+    shares, keys = count_rows(history) / _ROWS_PER_TASK, ("product_id", "day", "part")
+    extremes = F.max("close").alias("close"), F.min("low").alias("low")
+    parts = in_shares(rows, shares, *keys).groupBy(*keys).agg(*extremes)
+    return in_shares(parts, shares, "product_id").groupBy("product_id", "day").agg(*extremes)
+
+
 def _clamp(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))

@@ -12,6 +12,7 @@ from pricelens.plans import estimates, market
 from pricelens.plans.inputs import table, tables
 from pricelens.plans.registry import plain_sql
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.effort import effort_of
 from tests.support.tables import frame, on, read_rows, run_sql
 
 BOTH = pytest.mark.parametrize("source", ["medium_dir", "awkward_dir"])
@@ -220,6 +221,24 @@ def test_the_forecast_learns_from_fortnights_of_a_year_ago(spark):
     assert predicted.filter("product_id = 10").first().forecast == pytest.approx(10, rel=0.01)
 
 
+def most_rows_in_a_task(spark, monkeypatch, model) -> int:
+    """For a history of 3,000 rows per core, when a task should take 1,000."""
+    monkeypatch.setattr(forecasts, "_ROWS_PER_TASK", 1_000, raising=False)
+    history = spark.range(3_000 * spark.sparkContext.defaultParallelism).selectExpr(
+        "id DIV 10 AS product_id",
+        "CAST(10 + id % 7 AS decimal(12,2)) AS price",
+        "CAST(NULL AS decimal(12,2)) AS sale_price",
+        "1L AS run_id",
+        "CAST(date_add('2024-01-01', CAST(id % 10 * 5 AS int)) AS timestamp_ntz) AS observed_at",
+        "id AS seq",
+    )
+    return effort_of(spark, lambda: model(history).collect()).most_rows_dealt_to_a_task
+
+
+def test_a_long_history_gives_the_drop_forecast_more_tasks_not_larger_ones(spark, monkeypatch):
+    assert most_rows_in_a_task(spark, monkeypatch, forecasts.price_drop_forecast) < 2_000
+
+
 @pytest.mark.parametrize("model", [forecasts.price_drop_forecast, forecasts.price_forecast])
 def test_forecasts_do_not_see_past_the_cut_off(spark, small_dir, model):
     history = table(spark, small_dir, "price_history")
