@@ -239,6 +239,10 @@ def test_a_long_history_gives_the_drop_forecast_more_tasks_not_larger_ones(spark
     assert most_rows_in_a_task(spark, monkeypatch, forecasts.price_drop_forecast) < 2_000
 
 
+def test_a_long_history_gives_the_price_forecast_more_tasks_not_larger_ones(spark, monkeypatch):
+    assert most_rows_in_a_task(spark, monkeypatch, forecasts.price_forecast) < 2_000
+
+
 @pytest.mark.parametrize("model", [forecasts.price_drop_forecast, forecasts.price_forecast])
 def test_forecasts_do_not_see_past_the_cut_off(spark, small_dir, model):
     history = table(spark, small_dir, "price_history")
