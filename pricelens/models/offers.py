@@ -33,7 +33,8 @@ class OfferMatcher:
     def learn(cls, name_pairs: DataFrame) -> "OfferMatcher":
         """Learn from the judged pairs that are not held out."""
         pairs = name_pairs.filter(~is_held_out()).select("name_a", "name_b", "same").dropna()
-        names = materialize(articles.describe_names(_names_in(pairs)))
+        described = articles.describe_names(_names_in(pairs))
+        names = materialize(described.select("name", "variant", "words"))
         only_a, only_b = articles.own_words()
         differences = materialize(
             articles.with_descriptions(pairs.distinct(), names, names)
@@ -65,8 +66,7 @@ class OfferMatcher:
     def quality(self, name_pairs: DataFrame) -> DataFrame:
         """The ``precision`` and ``recall`` of search and comparison on the held-out pairs."""
         judged = name_pairs.filter(is_held_out()).dropna()
-        names = self._describe(_names_in(name_pairs)).join(_names_in(judged), "name", "left_semi")
-        names = materialize(names)
+        names = self._describe(_names_in(name_pairs), only=_names_in(judged))
         found = _matches(names, names).select("name_a", "name_b", "difference")
         is_found = F.col("difference").isNotNull()
         hits = F.count_if(is_found & F.col("same"))
@@ -76,11 +76,13 @@ class OfferMatcher:
             F.try_divide(hits, F.count_if("same")).alias("recall"),
         )
 
-    def _describe(self, names: DataFrame) -> DataFrame:
-        """Distinct names without optional words, and with each word's uses among them all."""
+    def _describe(self, names: DataFrame, only: DataFrame | None = None) -> DataFrame:
+        """Distinct names, or ``only`` some, without optional words. Uses are counted among all."""
         described = materialize(articles.describe_names(names))
         lexicon = spelling.build_lexicon(described, self.judgements)
         needed = lexicon.join(self.optional_words, "word", "left_anti")
+        if only is not None:
+            described = materialize(described.join(only, "name", "left_semi"))
         return articles.with_entries(described, needed)
 
 

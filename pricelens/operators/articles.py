@@ -6,14 +6,16 @@ may be misspelt or abbreviated as far as ``spelling`` allows, so "VS" is never t
 """
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions import sizes
+from pricelens.functions.columns import row_salt
 from pricelens.functions.text import folded_name
 from pricelens.operators import spelling
-from pricelens.operators.skew import salted_join, spread
+from pricelens.operators.skew import IS_HOT, Slicing, in_shares, salted_join, spread
 from pricelens.sources.scratch import materialize
 
 SAME_WORDS, RESPELT, DIFFERENT = range(3)
@@ -32,10 +34,15 @@ _UNIT_SPELLINGS = {
 _AGE = sizes.measure_pattern("yr")
 # Words that only connect the parts of a name.
 _CONNECTIVES = ["and", "by", "co", "of", "the"]
+# A task sorts the blurred forms of so many words in memory.
+_WORDS_PER_TASK = 200_000
 
 
 def describe_names(rows: DataFrame) -> DataFrame:
-    """Add each ``name``'s ``variant``, its sorted ``words``, and its ``letters`` without spaces."""
+    """Add each ``name``'s ``variant``, its sorted ``words``, and its ``letters`` without spaces.
+
+    Each row also gets a ``name_id``, which holds once the result is materialized.
+    """
     # Possessive endings go, and so do the points in "X.O.".
     text = F.regexp_replace("folded", r"(?<=\p{L})['’]s\b|(?<=\b\p{L})\.(?=\p{L}\b)", "")
     for spelling, unit in _UNIT_SPELLINGS.items():
@@ -58,39 +65,44 @@ def describe_names(rows: DataFrame) -> DataFrame:
             variant.alias("variant"),
             F.sort_array(words).alias("words"),
             F.replace("folded", F.lit(" "), F.lit("")).alias("letters"),
+            F.monotonically_increasing_id().alias("name_id"),
         )
     )
 
 
 def with_entries(described: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Add the lexicon's ``entries`` for the words of distinct names. Words that it lacks go."""
-    mentions = materialize(described.select("name", F.explode("words").alias("word")))
+    """Add the lexicon's ``entries`` to materialized descriptions. Words that it lacks go."""
+    mentions = materialize(described.select("name_id", F.explode("words").alias("word")))
     entries = F.sort_array(F.collect_list(F.struct(*spelling.ENTRY))).alias("entries")
-    looked_up = salted_join(mentions, lexicon, ["word"]).groupBy("name").agg(entries)
+    looked_up = salted_join(mentions, materialize(lexicon), ["word"])
     return materialize(
-        described.join(looked_up, "name", "left")
+        described.join(looked_up.groupBy("name_id").agg(entries), "name_id", "left")
         .withColumn("entries", F.coalesce("entries", F.array()))
         .withColumn("words", F.col("entries.word"))
     )
 
 
 def candidate_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Described names, as structs ``a`` and ``b``, that are close enough to be compared.
+    """Names from ``with_entries``, as structs ``a`` and ``b``, that are close enough to be compared.
 
     They have one variant, and their words have the same consonants but for a slip in one word or a
     word cut short. Or they differ only in where their spaces are.
     """
-    left_keys = _keys(left)
-    right_keys = left_keys if right is left else _keys(right)
-    pairs = salted_join(left_keys.toDF("name_a", "key"), right_keys.toDF("name_b", "key"), ["key"])
-    return with_descriptions(pairs.select("name_a", "name_b").distinct(), left, right)
-
-
-def with_descriptions(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
-    """Add the described rows of ``name_a`` and ``name_b`` as structs ``a`` and ``b``."""
+    words = _words(left, is_left=True, is_right=right is left)
+    if right is not left:
+        words = words.union(_words(right, is_left=False, is_right=True))
+    pairs = _sharing_a_form(materialize(words)).distinct()
+    described = with_descriptions(pairs, left, right, "name_id")
+    return described.select("a.name", "b.name", "a", "b").toDF("name_a", "name_b", "a", "b")
+
+
+def with_descriptions(
+    pairs: DataFrame, left: DataFrame, right: DataFrame, key: str = "name"
+) -> DataFrame:
+    """Add the described rows of ``<key>_a`` and ``<key>_b`` as structs ``a`` and ``b``."""
     for side, names in zip("ab", (left, right)):
-        details = names.select(F.col("name").alias(f"name_{side}"), F.struct("*").alias(side))
-        pairs = salted_join(materialize(pairs), details, [f"name_{side}"])
+        details = names.select(F.col(key).alias(f"{key}_{side}"), F.struct("*").alias(side))
+        pairs = salted_join(materialize(pairs), details, [f"{key}_{side}"])
     return pairs
 
 
@@ -128,25 +140,68 @@ def _unmatched(one: Column, other: Column, match: Callable[[Column, Column], Col
     return F.concat(lacking(one, other), lacking(other, one))
 
 
-def _keys(names: DataFrame) -> DataFrame:
-    """A key for each word in each of its blurred forms, together with all the other words."""
+def _words(names: DataFrame, is_left: bool, is_right: bool) -> DataFrame:
+    """Each word's ``skeleton`` and ``start``, with its ``context``: a hash of all the other words.
+
+    A name has one more row, for an empty word whose context is all the letters.
+    """
+
+    def toggle(total: Column, skeleton: Column) -> Column:
+        return total.bitwiseXOR(F.xxhash64(skeleton))
+
+    def blurred(word: Column) -> Column:
+        start = F.substring(word, 1, 3).alias("start")
+        return F.struct(spelling.skeleton(word).alias("skeleton"), start)
 
-    def toggle(total: Column, word: Column) -> Column:
-        return total.bitwiseXOR(F.xxhash64(spelling.skeleton(word)))
+    worded = names.filter(F.size("words") > 0)
+    words = (
+        worded.withColumn("words", F.transform("words", blurred))
+        .withColumn("all_words", F.aggregate("words.skeleton", F.xxhash64("variant"), toggle))
+        .select("name_id", "all_words", F.inline("words"))
+        .withColumn("context", toggle(F.col("all_words"), F.col("skeleton")))
+        .drop("all_words")
+    )
+    letters = worded.select("name_id", F.lit(""), F.lit(""), F.xxhash64("letters"))
+    sides = {"is_left": F.lit(is_left), "is_right": F.lit(is_right)}
+    return words.union(letters).withColumns(sides)
+
+
+def _sharing_a_form(words: DataFrame) -> DataFrame:
+    """The IDs of a left and a right name that have a blurred form of a word in the same context.
+
+    A word has many forms, so they are made after its context's words have met in one task. Only
+    the words of a context too large for that are shuffled form by form.
+    """
+    count, found = words.count(), []
+    if slicing := Slicing.find(words, ["context"], row_salt(words), count):
+        words = slicing.assign(words)
+        forms = materialize(_forms(words.filter(IS_HOT)))
+        left, right = (
+            forms.filter(role).select("context", "form", F.col("name_id").alias(f"name_id_{side}"))
+            for side, role in zip("ab", ("is_left", "is_right"))
+        )
+        found.append(salted_join(left, right, ["context", "form"]).drop("context", "form"))
+        words = words.filter(~F.col(IS_HOT))
+    alike = Window.partitionBy("form", "context")
+    partners = F.collect_list(F.when(F.col("is_right"), F.col("name_id"))).over(alike)
+    pairs = (
+        _forms(in_shares(words, count / _WORDS_PER_TASK, "context"))
+        .withColumn("partners", partners)
+        .filter("is_left")
+        .select(F.col("name_id").alias("name_id_a"), F.explode("partners").alias("name_id_b"))
+    )
+    return reduce(DataFrame.unionByName, found, pairs)
+
+
+def _forms(words: DataFrame) -> DataFrame:
+    """A row for each word's start, its skeleton, and its skeleton without any one letter."""
 
     def without_letter(place: Column) -> Column:
         return F.overlay("skeleton", F.lit(""), place, 1)
 
     # The last place lies beyond the skeleton and leaves it whole.
     forms = F.transform(F.sequence(F.lit(1), F.length("skeleton") + 1), without_letter)
-    forms = F.array_distinct(F.array_append(forms, F.substring("word", 1, 3)))
-    worded = names.filter(F.size("words") > 0)
-    blurred = (
-        worded.withColumn("all_words", F.aggregate("words", F.xxhash64("variant"), toggle))
-        .withColumn("word", F.explode("words"))
-        .withColumn("skeleton", spelling.skeleton(F.col("word")))
-        .withColumn("other_words", toggle(F.col("all_words"), F.col("word")))
-        .withColumn("form", F.explode(forms))
-        .select("name", F.xxhash64("other_words", "form").alias("key"))
+    forms = F.array_distinct(F.array_append(forms, F.col("start")))
+    return words.withColumn("form", F.explode(forms)).select(
+        "name_id", "is_left", "is_right", "context", F.xxhash64("context", "form").alias("form")
     )
-    return materialize(blurred.union(worded.select("name", F.xxhash64("letters"))))

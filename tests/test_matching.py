@@ -4,9 +4,12 @@ import pytest
 
 from pricelens.models import matching
 from pricelens.models.offers import OfferMatcher
-from pricelens.operators.articles import describe_names
+from pricelens.operators.articles import candidate_pairs, describe_names, with_entries
+from pricelens.operators.spelling import build_lexicon
 from pricelens.plans import identity
+from pricelens.sources.scratch import materialize
 from tests.support.compare import rows_of
+from tests.support.effort import effort_of
 from tests.support.tables import frame, read_rows
 
 SAME = [
@@ -170,3 +173,19 @@ def test_offers_are_matched_well_on_held_out_pairs(spark, medium_dir, tmp_path):
     assert matched.filter("product_id IS NOT NULL").count() > len(offer_ids) / 3
     report = spark.read.parquet(f"{tmp_path}/report").first()
     assert report.test_pairs > 200 and report.precision >= 0.97 and report.recall >= 0.9
+
+
+def test_candidates_are_found_without_moving_every_blurred_form(spark):
+    pairs = [
+        (f"Brandskolm Schnapps Twelfthnight {year}", f"Brandsklm Schnapps Twelfthnight {year}")
+        for year in range(1_700, 2_000)
+    ]
+    names = spark.createDataFrame([(name,) for pair in pairs for name in pair], "name string")
+    described = materialize(describe_names(names))
+    entered, found = with_entries(described, build_lexicon(described)), []
+    left, right = (entered.filter(f"name LIKE '{word} %'") for word in ("Brandskolm", "Brandsklm"))
+    effort = effort_of(
+        spark, lambda: found.extend(rows_of(candidate_pairs(left, right), "name_a", "name_b"))
+    )
+    assert found == pairs
+    assert effort.rows_moved < 15 * names.count()
