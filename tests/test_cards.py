@@ -117,6 +117,27 @@ def test_another_shop_theme_only_needs_its_classes(spark):
     ]
 
 
+def test_a_large_batch_of_pages_is_read_a_few_at_a_time(spark, monkeypatch):
+    class CountingReader(CardReader):
+        """Gives as each card's offer how much HTML this reader has seen."""
+
+        seen = 0
+
+        def read(self, page: str, url: str) -> list[tuple]:
+            self.seen += len(page)
+            return [(*card[:3], str(self.seen), card[4]) for card in super().read(page, url)]
+
+    monkeypatch.setattr(cards, "CardReader", CountingReader)
+    monkeypatch.setattr(cards, "use_all_cores", lambda scan, _: scan.coalesce(1))
+    page = f'<!--{"x" * 100_000}-->{OPEN_CARD}<p class="card__heading">'
+    rows = [(number, URL, f"{page}Gin {number}", "2024-01-01") for number in range(60)]
+    found = cards.extract_cards(frame(spark, "listing_pages", rows)).collect()
+    assert [(card.page_id, card.position, card.name) for card in found] == [
+        (number, 1, f"Gin {number}") for number in range(60)
+    ]
+    assert max(int(card.offer_text) for card in found) < 1_500_000
+
+
 def test_price_texts(spark):
     cases = [
         ("$19.99", None, "19.99", None, None),
