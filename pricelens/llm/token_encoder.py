@@ -8,13 +8,15 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import chain
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from pricelens.llm.batches import bounds_of, ranges
+from pricelens.llm.batches import as_lists, bounds_of, pack, unpack
 
 # Gives the IDs of some texts and their bounds.
 Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -26,6 +28,7 @@ _WORDS_PER_CALL = 256
 # Stands between the words that are encoded in one call.
 _DIVIDER = " \x01 "
 _PROBE = " It's  one\tword,\n\nand\x0b2 more . "
+_MARKS = ".,"
 
 
 @dataclass(frozen=True)
@@ -78,18 +81,18 @@ class _WordMemory:
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
         self._divider = _ids(tokenizer, _DIVIDER)
+        self._parts_at_marks = _parts_at_marks(tokenizer)
+        self._is_word_end = _word_ends(tokenizer)
         self._words = pa.array([], pa.large_string())
         self._ids, self._lengths = np.zeros(0, np.int32), np.zeros(0, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts)
+        split = pc.ascii_split_whitespace(_detach_marks(texts) if self._parts_at_marks else texts)
         words = split.values.dictionary_encode()
         places = self._learn(words.dictionary.cast(pa.large_string()))
-        starts, lengths = bounds_of(self._lengths)[places], self._lengths[places]
-        used = words.indices.to_numpy()
-        ids = self._ids[ranges(starts[used], lengths[used])]
+        used = as_lists(self._ids, bounds_of(self._lengths)).take(places).take(words.indices)
         self._forget_latest()
-        return ids, bounds_of(lengths[used])[split.offsets.to_numpy()]
+        return used.values.to_numpy(), used.offsets.take(split.offsets).to_numpy().astype(np.int64)
 
     def _learn(self, words: pa.Array) -> np.ndarray:
         """The place of each of these distinct words, after adding those that are new."""
@@ -97,17 +100,30 @@ class _WordMemory:
         known = np.flatnonzero(asked_as >= 0)
         places = np.full(len(words), -1)
         places[asked_as[known]] = known
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-
-        listed = new.to_numpy(zero_copy_only=False).tolist()
-        calls = range(0, len(listed), _WORDS_PER_CALL)
-        encoded = [self._encode_words(listed[first : first + _WORDS_PER_CALL]) for first in calls]
-        self._words = pa.concat_arrays([self._words, new])
+        new = np.flatnonzero(places < 0)
+        is_plain = pc.utf8_is_alpha(words.take(new)).to_numpy(zero_copy_only=False)
+        plain, mixed, encoded = new[is_plain], new[~is_plain], []
+        for chosen, encode in ((plain, self._encode_plain_words), (mixed, self._encode_words)):
+            listed = words.take(chosen).to_numpy(zero_copy_only=False).tolist()
+            calls = range(0, len(listed), _WORDS_PER_CALL)
+            encoded += [encode(listed[first : first + _WORDS_PER_CALL]) for first in calls]
+
+        new = np.concatenate([plain, mixed])
+        places[new] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, words.take(new)])
         self._ids = np.concatenate([self._ids, *(ids for ids, _ in encoded)])
         self._lengths = np.concatenate([self._lengths, *(np.diff(bounds) for _, bounds in encoded)])
         return places
 
+    def _encode_plain_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Words of letters need no dividers, if each has just one ID that marks a word's end."""
+        if self._is_word_end is not None:
+            ids = np.array(_ids(self._tokenizer, " ".join(words)), np.int32)
+            ends = np.flatnonzero(self._is_word_end[ids]) + 1
+            if len(ends) == len(words):
+                return ids, np.concatenate([[0], ends])
+        return self._encode_words(words)
+
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """One call costs half as much as a call per word, if its dividers can be told apart."""
         if len(self._divider) == 1:
@@ -125,6 +141,41 @@ class _WordMemory:
             self._ids = self._ids[: self._lengths.sum()]
 
 
+def _parts_at_marks(tokenizer: Tokenizer) -> bool:
+    """Whether a space between a small letter and one of the ``_MARKS`` makes no difference."""
+    added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if tokenizer.pre_tokenizer is None or set(added) & set(_MARKS):
+        return False
+
+    def read(space: str) -> tuple[list, list]:
+        endings = [mark + rest for mark in _MARKS for rest in ("", "a", "1", "'s", mark)]
+        text = " ".join(f"w{letter}{space}{end}" for letter in ascii_lowercase for end in endings)
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(text)
+        return [piece for piece, _ in pieces], _ids(tokenizer, text)
+
+    return read("") == read(" ")
+
+
+def _detach_marks(texts: pa.Array) -> pa.Array:
+    """Put that space in, so that a word need not be encoded again for each mark that follows it."""
+    data, bounds = unpack(texts)
+    before = np.flatnonzero(np.any([data[1:] == ord(mark) for mark in _MARKS], axis=0))
+    gaps = before[(data[before] >= ord("a")) & (data[before] <= ord("z"))] + 1
+    spaced = pack(np.insert(data, gaps, ord(" ")), bounds + np.searchsorted(gaps, bounds))
+    return spaced.view(pa.string())
+
+
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray | None:
+    """Whether each ID ends a word; None unless there is such an ID for every last byte."""
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    vocabulary = tokenizer.get_vocab()
+    if not suffix or any(byte + suffix not in vocabulary for byte in ByteLevel.alphabet()):
+        return None
+    is_end = np.zeros(max(vocabulary.values()) + 1, bool)
+    is_end[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    return is_end
+
+
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 

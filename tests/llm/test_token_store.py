@@ -85,6 +85,17 @@ def test_word_by_word_gives_the_ids_of_whole_texts(encoder, monkeypatch, memory_
     compare()
 
 
+def test_a_word_is_encoded_once_whatever_mark_follows_it(encoder, monkeypatch):
+    by_word, whole = encoder.start(), TokenEncoder.load(TOKENIZER_FILE, END).start()
+    texts = pa.array(["x.", "quince, quince. quince", ". a.'s İ. b,,7 İz", "", "pear plum"])[1:]
+    wanted, asked, ids = whole(texts), [], token_encoder._ids
+    monkeypatch.setattr(token_encoder, "_ids", lambda by, text: asked.append(text) or ids(by, text))
+    assert [part.tolist() for part in by_word(texts)] == [part.tolist() for part in wanted]
+    asked.clear()
+    by_word(pa.array(["medlar, medlar. medlar"]))
+    assert asked == ["medlar"]
+
+
 def test_a_tokenizer_that_keeps_white_space_is_not_used_word_by_word():
     with pytest.raises(ValueError, match="word by word"):
         TokenEncoder.load(queries.tokenizer_path("byte_bpe_50k.json"), END, by_word=True)
