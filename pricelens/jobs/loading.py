@@ -17,7 +17,13 @@ from pricelens.functions.dates import day_of
 from pricelens.functions.markup import CardLayout
 from pricelens.operators import ingest
 from pricelens.operators.audit import fingerprint
-from pricelens.operators.cards import DEFAULT_LAYOUT, extract_cards, normalize_cards, sequence_cards
+from pricelens.operators.cards import (
+    DEFAULT_LAYOUT,
+    extract_cards,
+    normalize_cards,
+    sequence_cards,
+    small_page_batches,
+)
 from pricelens.operators.catalog import check_ids_unused, stored_prices
 from pricelens.operators.history import latest_prices
 from pricelens.operators.skew import count_rows
@@ -85,8 +91,9 @@ def load_pages(
     """Load stored pages as one run. A bad card is quarantined and never becomes a null price."""
     if run.is_finished_in(store):
         return Load(run.run_id, None)
-    cards = normalize_cards(extract_cards(pages, layout)).drop("url")
-    good, bad = _split_by_error(materialize(sequence_cards(cards, pages)))
+    cards = sequence_cards(normalize_cards(extract_cards(pages, layout)).drop("url"), pages)
+    with small_page_batches(pages.sparkSession):
+        good, bad = _split_by_error(materialize(cards))
     return load_listings(store, good, run, rejected=bad)
 
 

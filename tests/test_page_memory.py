@@ -1,8 +1,13 @@
 """A stream of large pages is read in bounded memory. All markup here is made up for the test."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
 from pricelens.functions.markup import CardReader
+from pricelens.jobs.loading import Run, load_pages
 from pricelens.operators import cards
-from pricelens.plans.inputs import trial_store
+from pricelens.plans.inputs import table, trial_store
 from pricelens.streaming.pages import PageIngest
 from pricelens.streaming.replay import replay
 from tests.support.compare import in_order, rows_of
@@ -13,6 +18,7 @@ CARD = (
     '<div class="card__information"><a class="full-unstyled-link" href="/p"></a>'
     '<b class="card__product-price">$5</b><p class="card__heading">'
 )
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def test_a_large_delivery_of_pages_is_read_a_few_at_a_time(spark, empty_dir, tmp_path, monkeypatch):
@@ -32,3 +38,39 @@ def test_a_large_delivery_of_pages_is_read_a_few_at_a_time(spark, empty_dir, tmp
     job = PageIngest(trial_store(spark, empty_dir), str(tmp_path), "tester")
     loaded = replay(job, {"listing_pages": [frame(spark, "listing_pages", rows)]})
     assert rows_of(loaded, "name") == in_order((f"Gin {number}",) for number in range(30))
+
+
+@pytest.mark.parametrize("streamed", [True, False])
+def test_python_is_sent_only_a_few_pages_at_once(spark, empty_dir, tmp_path, monkeypatch, streamed):
+    # The last page is larger than a batch, and must still arrive whole.
+    fillers = [*["x" * 100_000] * 59, "x" * 1_200_000]
+    rows = [
+        (number, URL, f"<!--{filler}-->{CARD}Gin {number}", "2024-01-01")
+        for number, filler in enumerate(fillers)
+    ]
+    pages, store = frame(spark, "listing_pages", rows), trial_store(spark, empty_dir)
+    map_in_arrow = type(pages).mapInArrow
+
+    def checked(batch):
+        if batch.nbytes > 2_500_000:
+            raise MemoryError(f"One worker holds {batch.nbytes} bytes of pages")
+        return batch
+
+    def map_checked(scan, parse, schema):
+        return map_in_arrow(scan, lambda batches: parse(map(checked, batches)), schema)
+
+    monkeypatch.setattr(type(pages), "mapInArrow", map_checked)
+    monkeypatch.setattr(cards, "use_all_cores", lambda scan, _: scan.coalesce(1))
+    if streamed:
+        replay(PageIngest(store, str(tmp_path), "tester"), {"listing_pages": [pages]})
+    else:
+        load_pages(store, pages, Run("tester"))
+    names = rows_of(store.read("products"), "name")
+    assert names == in_order((f"Gin {number}",) for number in range(60))
+    assert spark.conf.get(BATCH_BYTES, None) is None
+
+
+def test_reading_pages_does_not_hold_up_a_job_that_opens_a_table(spark, empty_dir):
+    with ThreadPoolExecutor(1) as other_job, cards.small_page_batches(spark):
+        opening = other_job.submit(table, spark, empty_dir, "listings", validate=True)
+        assert opening.result(timeout=60).isEmpty()
