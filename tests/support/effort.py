@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 class Effort:
     rows_moved: int
     most_rows_dealt_to_a_task: int
+    rows_read: int
 
 
 def effort_of(spark: SparkSession, work: Callable[[], object]) -> Effort:
@@ -24,7 +25,7 @@ def effort_of(spark: SparkSession, work: Callable[[], object]) -> Effort:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    moved = most = 0
+    moved = most = read = 0
     for stage in {stage for job in jobs for stage in job.stageIds}:
         tasks = store.taskList(stage, 0, 10_000).iterator()
         while tasks.hasNext():
@@ -32,4 +33,5 @@ def effort_of(spark: SparkSession, work: Callable[[], object]) -> Effort:
             moved += metrics.shuffleWriteMetrics().recordsWritten()
             moved += metrics.outputMetrics().recordsWritten()
             most = max(most, metrics.shuffleReadMetrics().recordsRead())
-    return Effort(moved, most)
+            read += metrics.inputMetrics().recordsRead()
+    return Effort(moved, most, read)
