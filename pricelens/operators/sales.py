Keep ordinary products in one shuffle in true_discounts

Symptom: One hot product made the query read nearly ten times the rows of the price history and shuffle it twice.
Evidence: The event log showed every product's rows doubled into 6,832,024 events, which were written to scratch, counted, sampled, read and shuffled again.
Fix: Only hot products take that second step; the others finish in their first shuffle. Only sale starts are repeated as events, since the low of a sale's own block now comes from the first sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 942 -> 804 s, shuffle 4.02 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 1.10 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 570 -> 109 MB; at 6 GB of input CPU 3827 -> 2235 s, shuffle 24.02 -> 5.84 GB, spill 0.09 -> 0.00 GB, read 19.83 -> 6.31 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 1107 -> 369 MB; with hot keys, at 1 GB of input CPU 1040 -> 887 s, shuffle 3.89 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 1.30 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 638 -> 201 MB.

@@ -1,5 +1,7 @@
 """Sales over the whole history: how long they last and whether they are what they claim."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +24,8 @@ from pricelens.functions.text import shop_of
 from pricelens.operators.catalog import product_categories
 from pricelens.operators.history import by_product, last_observed
 from pricelens.operators.set_similarity import similar_sets
-from pricelens.operators.timeline import previous, running_min, spells
-from pricelens.schemas import PRICES
+from pricelens.operators.timeline import Timeline, previous, running_max, running_min, spells
+from pricelens.schemas import HISTORY_ORDER, PRICES
 
 
 def sale_episodes(history: DataFrame) -> DataFrame:
@@ -91,41 +93,17 @@ def true_discounts(history: DataFrame, lookback_days: int = 30) -> DataFrame:
     product. Instead, time is cut into blocks as long as that period. The period before any moment
     is then the start of its own block plus the end of the block before: two running minimums.
     """
-    lookback = lookback_days * MICROS_PER_DAY
-    steps = by_product(history).compute(before=previous(*PRICES))
-    ended_price = effective_price("before.price", "before.sale_price")
-    # Each price appears when it ends, and again one block later, when it expires from view.
-    # A price that expires at the very moment of a sale sorts before it, and so is out of view.
-    events = (
-        steps.rows.filter(F.col("before").isNotNull())
-        .withColumns({"ended": F.when(ended_price > 0, ended_price), "is_start": _starts_sale()})
-        .withColumn("is_ending", F.explode(F.lit([True, False])))
-        .withColumn(
-            "moment",
-            clock_micros("observed_at") + F.when(F.col("is_ending"), 0).otherwise(lookback),
-        )
-        .withColumn("block", period_number(F.col("moment"), lookback))
-        .drop("before")
-    )
-    blocks = steps.derive(events, ["product_id", "block"], ["moment", "is_ending", "run_id", "seq"])
-    lows = blocks.compute(
-        low_in_block=running_min(F.when(F.col("is_ending"), F.col("ended"))),
-        low_not_expired=running_min(F.when(~F.col("is_ending"), F.col("ended")), ahead=True),
-    )
-    return (
-        lows.rows.filter(F.col("is_start") & F.col("is_ending"))
-        .withColumn("prior_low", F.least("low_in_block", "low_not_expired"))
-        .select(
-            "run_id",
-            "seq",
-            "product_id",
-            "observed_at",
-            *PRICES,
-            "prior_low",
-            rounded_discount().alias("claimed_discount"),
-            rounded_discount("prior_low").alias("true_discount"),
-            (F.col("sale_price") >= F.col("prior_low")).alias("no_saving"),
-        )
+    parts = (_sale_starts(part, lookback_days) for part in by_product(history).split())
+    return reduce(DataFrame.unionByName, parts).select(
+        "run_id",
+        "seq",
+        "product_id",
+        "observed_at",
+        *PRICES,
+        "prior_low",
+        rounded_discount().alias("claimed_discount"),
+        rounded_discount("prior_low").alias("true_discount"),
+        (F.col("sale_price") >= F.col("prior_low")).alias("no_saving"),
     )
 
 
@@ -146,6 +124,42 @@ def co_promoted_products(
     return pairs.toDF("product_id_a", "product_id_b", "shared_days", "similarity")
 
 
+def _sale_starts(timeline: Timeline, lookback_days: int) -> DataFrame:
+    """The rows that start a sale, with the ``prior_low`` of the days before."""
+    # Each price counts at the moment when it ends.
+    ended_price = effective_price("before.price", "before.sale_price")
+    ended = F.when(ended_price > 0, ended_price)
+    block = period_number(clock_micros("observed_at"), lookback_days * MICROS_PER_DAY)
+    # The latest block wins, and within it the lowest price.
+    latest_low = F.struct(block.alias("block"), (-ended).alias("lowness"))
+    steps = (
+        timeline.compute(before=previous(*PRICES))
+        .filter(F.col("before").isNotNull())
+        .compute(so_far=running_max(latest_low))
+    )
+    # A sale appears again one block earlier, and looks ahead from there to that block's end.
+    # A price that ends at that very moment sorts before it, and so is out of view.
+    looks_back = F.col("looks_back")
+    appearances = F.when(_starts_sale(), F.lit([False, True])).otherwise(F.lit([False]))
+    shift = F.make_dt_interval(F.when(looks_back, lookback_days).otherwise(0))
+    events = steps.rows.withColumn("looks_back", F.explode(appearances)).select(
+        "product_id",
+        *HISTORY_ORDER,
+        *PRICES,
+        "looks_back",
+        (F.col("observed_at") - shift).alias("moment"),
+        (F.col("so_far.block") - looks_back.cast("int")).alias("block"),
+        F.when(~looks_back, ended).alias("ended"),
+        (-F.col("so_far.lowness")).alias("low_in_block"),
+    )
+    order = ["moment", "looks_back", "run_id", "seq"]
+    lows = steps.derive(events, ["product_id", "block"], order).compute(
+        low_in_block_before=running_min("ended", ahead=True)
+    )
+    prior_low = F.least("low_in_block", "low_in_block_before")
+    return lows.rows.filter(looks_back).withColumn("prior_low", prior_low)
+
+
 def _starts_sale() -> Column:
     """A product that is first seen on sale has no known start."""
     was_off_sale = F.col("before").isNotNull() & F.col("before.sale_price").isNull()

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricelens.functions.columns import ColumnOrName
-from pricelens.operators.skew import IS_HOT, SLICE, Slicing, large_keys, measure
+from pricelens.operators.skew import IS_HOT, SLICE, Slicing, large_keys, measure, spread
 from pricelens.sources.scratch import materialize
 
 
@@ -91,6 +91,16 @@ def running_min(value: ColumnOrName, ahead: bool = False) -> Calculation:
     )
 
 
+def running_max(value: ColumnOrName) -> Calculation:
+    """The greatest ``value`` up to each row."""
+    return Calculation(
+        within_slice=lambda ascending, _: F.max(value).over(_so_far(ascending)),
+        summary=lambda _: F.max(value),
+        across_slices=F.max,
+        combine=F.greatest,
+    )
+
+
 def running_sum(value: ColumnOrName, ahead: bool = False) -> Calculation:
     """The total of ``value`` up to each row, or with ``ahead`` from it on. Null counts as 0."""
     amount = F.coalesce(value, F.lit(0))
@@ -153,6 +163,18 @@ class Timeline:
             return Timeline.of(materialize(rows), keys, order, may_hold_copies=False)
         return replace(self, _rows=rows, keys=list(keys), order=list(order), _may_hold_copies=False)
 
+    def split(self) -> list[Timeline]:
+        """The keys that were left whole and, if there are any, the hot ones, each as a timeline.
+
+        ``derive`` writes down and shuffles again all rows of a timeline that has a hot key. After
+        a split it does so for the hot keys alone, and the others stay in their one shuffle.
+        """
+        if not self._slicing:
+            return [self]
+        whole = spread(self._rows.filter(~F.col(IS_HOT)).drop(SLICE, IS_HOT), *self.keys)
+        hot = spread(self._rows.filter(IS_HOT), *self._partition)
+        return [replace(self, _rows=whole, _slicing=None), replace(self, _rows=hot)]
+
     def filter(self, condition: Column) -> Timeline:
         """Later calculations see only the rows that meet ``condition``."""
         return replace(self, _rows=self._rows.filter(condition))

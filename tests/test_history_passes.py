@@ -1,11 +1,13 @@
 """Jobs on the whole history pass over it few times, and keep odd rows and hot keys right."""
 
+import datetime
 import itertools
 import random
 
 import pytest
 
 from pricelens.jobs import syncing
+from pricelens.operators import sales
 from pricelens.operators.skew import SPLIT_ABOVE_SETTING
 from pricelens.sources.store import Store
 from pricelens.sources.table_folder import TableFolder
@@ -91,3 +93,52 @@ def test_an_import_spreads_a_mass_of_equal_rows(cutting_spark, tmp_path):
     imported, effort = import_history(history, tmp_path)
     assert_numbered_by_run(imported, history)
     assert effort.most_rows_dealt_to_a_task < ROWS / 2
+
+
+def stored(history, folder):
+    store = Store(history.sparkSession, str(folder))
+    store.write_settled("price_history", history)
+    return store.read("price_history")
+
+
+def logs_of(history) -> list[list[tuple]]:
+    """Each product's distinct rows in time order, ending in their two prices."""
+    columns = ("product_id", "observed_at", "run_id", "seq", "price", "sale_price")
+    rows = rows_of(history.distinct(), *columns)
+    return [list(log) for _, log in itertools.groupby(rows, key=lambda row: row[0])]
+
+
+def assert_prior_lows(discounts, history, days=30):
+    def is_in_view(ended_at, at) -> bool:
+        if ended_at is None or at is None:
+            return ended_at == at
+        return ended_at > at - datetime.timedelta(days)
+
+    expected = []
+    for log in logs_of(history):
+        endings = []
+        for (*_, price, sale_price), row in itertools.pairwise(log):
+            paid = price if sale_price is None else sale_price
+            if paid is not None and paid > 0:
+                endings.append((row[1], paid))
+            if sale_price is None and row[-1] is not None:
+                in_view = (paid for ended_at, paid in endings if is_in_view(ended_at, row[1]))
+                expected.append((*row[:4], min(in_view, default=None)))
+    found = rows_of(discounts, "product_id", "observed_at", "run_id", "seq", "prior_low")
+    assert found == in_order(expected)
+
+
+def test_a_hot_product_sends_no_other_through_a_second_shuffle(cutting_spark, tmp_path):
+    history, path = stored(long_history(cutting_spark), tmp_path), f"{tmp_path}/discounts"
+    effort = effort_of(cutting_spark, lambda: sales.true_discounts(history).write.parquet(path))
+    assert_prior_lows(cutting_spark.read.parquet(path), history)
+    assert effort.rows_read < 5.5 * ROWS
+    assert effort.rows_moved < 2.5 * ROWS
+    assert effort.most_rows_dealt_to_a_task < ROWS / 5
+
+
+@pytest.mark.parametrize("session", ["spark", "slicing_spark"])
+@pytest.mark.parametrize(("count", "days"), [(0, 30), (1500, 30), (1500, 1)])
+def test_prior_lows_of_odd_rows_agree_with_a_loop(request, session, count, days):
+    history = frame(request.getfixturevalue(session), "price_history", odd_history(2, count))
+    assert_prior_lows(sales.true_discounts(history, days), history, days)

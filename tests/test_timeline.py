@@ -30,6 +30,10 @@ CALCULATIONS = {
     ),
     "low": (lambda: tl.running_min("value"), lambda v, i: _least(v[: i + 1])),
     "low_ahead": (lambda: tl.running_min("value", ahead=True), lambda v, i: _least(v[i:])),
+    "high": (
+        lambda: tl.running_max("value"),
+        lambda v, i: max((each for each in v[: i + 1] if each is not None), default=None),
+    ),
     "total": (lambda: tl.running_sum("value"), lambda v, i: sum(filter(None, v[: i + 1]))),
     "rest": (lambda: tl.running_sum("value", ahead=True), lambda v, i: sum(filter(None, v[i:]))),
 }
