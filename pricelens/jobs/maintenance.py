@@ -97,7 +97,7 @@ def merge_stores(main: Store, second: Store, target: Store) -> None:
     join those of the same name. Its ``run_id_map`` and ``product_id_map`` come with the copy.
     """
     ours, theirs = _whole_tables(main), _whole_tables(second)
-    highest = _run_ids(ours).agg(F.max("old_id")).first()[0] or 0
+    highest = merging.highest_id(_run_ids(ours), ours["runs"].select("run_id"))
     old_runs = materialize(_run_ids(theirs).distinct())
     lowest = old_runs.agg(F.least(F.min("old_id"), F.lit(1))).first()[0]
     shift = highest + 1 - lowest

@@ -7,11 +7,22 @@ from pricelens.functions.money import prices_differ
 from pricelens.operators.catalog import name_index
 from pricelens.operators.history import by_product
 from pricelens.operators.skew import salted_join
-from pricelens.operators.timeline import number_rows, previous
+from pricelens.operators.timeline import number_rows, overall_max, overall_min, previous
 from pricelens.schemas import PRICES
 from pricelens.sources.scratch import materialize
 
 
+def highest_id(mentions: DataFrame, listed: DataFrame) -> int:
+    """The highest of all ``mentions`` of an ID, which include the ``listed`` ones; 0 if none.
+
+    Each has one column. Few mentions exceed every listed ID, and the scan skips the others.
+    """
+    mentions, known = mentions.toDF("id"), listed.toDF("id").agg(F.max("id")).first()[0]
+    if known is not None:
+        mentions = mentions.filter(F.col("id") > known)
+    return mentions.agg(F.coalesce(F.max("id"), F.lit(known), F.lit(0))).first()[0]
+
+
 def product_id_map(
     main_products: DataFrame, main_history: DataFrame, products: DataFrame, history: DataFrame
 ) -> DataFrame:
@@ -28,7 +39,7 @@ def product_id_map(
         catalogued, logged = (table.select(F.col("product_id").alias("old_id")) for table in tables)
         return catalogued.union(logged)
 
-    highest = ids_in(main_products, main_history).agg(F.max("old_id")).first()[0] or 0
+    highest = highest_id(ids_in(main_products, main_history), main_products.select("product_id"))
     others = ids_in(products, history).distinct().join(joined, "old_id", "left_anti")
     numbered = number_rows(others, ["old_id"], "number")
     fresh = numbered.select("old_id", F.col("number") + highest, F.lit(False))
@@ -48,11 +59,10 @@ def interleave_histories(main: DataFrame, second: DataFrame) -> DataFrame:
     Both stores logged the same prices of a product that they both watched. So such a product loses
     the rows that change nothing, while any other keeps all of its own.
     """
-    shared = main.select("product_id").distinct().intersect(second.select("product_id").distinct())
-    steps = (
-        by_product(main.unionByName(second))
-        .compute(before=previous(*PRICES))
-        .join(shared.withColumn("is_shared", F.lit(True)), "left")
+    both = main.withColumn("store", F.lit(1)).unionByName(second.withColumn("store", F.lit(2)))
+    steps = by_product(both).compute(
+        before=previous(*PRICES), first_store=overall_min("store"), last_store=overall_max("store")
     )
-    stays = F.col("is_shared").isNull() | F.col("before").isNull() | prices_differ("before")
+    is_shared = F.col("product_id").isNotNull() & (F.col("first_store") != F.col("last_store"))
+    stays = ~is_shared | F.col("before").isNull() | prices_differ("before")
     return steps.rows.filter(stays).select(*main.columns)

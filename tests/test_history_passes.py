@@ -6,8 +6,8 @@ import random
 
 import pytest
 
-from pricelens.jobs import syncing
-from pricelens.operators import sales
+from pricelens.jobs import maintenance, syncing
+from pricelens.operators import merging, sales
 from pricelens.operators.skew import SPLIT_ABOVE_SETTING
 from pricelens.sources.store import Store
 from pricelens.sources.table_folder import TableFolder
@@ -142,3 +142,49 @@ def test_a_hot_product_sends_no_other_through_a_second_shuffle(cutting_spark, tm
 def test_prior_lows_of_odd_rows_agree_with_a_loop(request, session, count, days):
     history = frame(request.getfixturevalue(session), "price_history", odd_history(2, count))
     assert_prior_lows(sales.true_discounts(history, days), history, days)
+
+
+def test_merging_reads_the_main_history_only_to_interleave_it(cutting_spark, tmp_path):
+    main, second, merged = (Store(cutting_spark, f"{tmp_path}/{name}") for name in "abc")
+    tables = {"runs": [(99, "pi", "")], "products": [(499, "Gin", "", None, 99)]}
+    for store, table in itertools.product((main, second), tables):
+        store.write_settled(table, frame(cutting_spark, table, tables[table]))
+    main.write_settled("price_history", long_history(cutting_spark))
+    second.write_settled("price_history", main.read("price_history").filter("seq = 498"))
+    effort = effort_of(cutting_spark, lambda: maintenance.merge_stores(main, second, merged))
+    assert merged.read("price_history").count() == ROWS
+    assert effort.rows_read < 4.5 * ROWS
+
+
+@pytest.mark.parametrize("session", ["spark", "slicing_spark"])
+@pytest.mark.parametrize("counts", [(0, 0), (0, 300), (1500, 0), (1500, 300)])
+def test_only_products_of_both_stores_lose_rows(request, session, counts):
+    rows = odd_history(3, counts[0]), odd_history(4, counts[1])
+    main, second = (frame(request.getfixturevalue(session), "price_history", each) for each in rows)
+    shared = {row[0] for row in rows[0]} & {row[0] for row in rows[1]} - {None}
+    expected = [
+        row
+        for log in logs_of(main.union(second))
+        for before, row in itertools.pairwise([(), *log])
+        if row[0] not in shared or row[-2:] != before[-2:]
+    ]
+    found = logs_of(merging.interleave_histories(main, second))
+    assert list(itertools.chain(*found)) == expected
+
+
+def test_a_hot_product_is_shared_by_one_row_at_its_end(cutting_spark):
+    rows = [(1, 5, None, 1, "2024-01-01", seq) for seq in range(ROWS)]
+    main = frame(cutting_spark, "price_history", rows)
+    second = frame(cutting_spark, "price_history", [(1, 6, None, 2, "2024-01-02", 0)])
+    assert rows_of(merging.interleave_histories(main, second), "run_id", "seq") == [(1, 0), (2, 0)]
+
+
+@pytest.mark.parametrize(
+    ("listed", "others", "highest"),
+    [([], [], 0), ([None], [-3], -3), ([-2], [None, -3], -2), ([4], [4, 1], 4), ([4], [9, 9], 9)],
+)
+def test_the_highest_id_may_be_unlisted_or_absent(spark, listed, others, highest):
+    def ids(values):
+        return spark.createDataFrame([(value,) for value in values], "run_id bigint")
+
+    assert merging.highest_id(ids(listed + others), ids(listed)) == highest

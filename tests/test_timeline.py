@@ -16,6 +16,10 @@ def _least(values):
     return min((value for value in values if value is not None), default=None)
 
 
+def _greatest(values):
+    return max((value for value in values if value is not None), default=None)
+
+
 # Each calculation, and its value at index i of a key's values.
 CALCULATIONS = {
     "before": (lambda: tl.previous("value"), lambda v, i: {"value": v[i - 1]} if i else None),
@@ -30,10 +34,9 @@ CALCULATIONS = {
     ),
     "low": (lambda: tl.running_min("value"), lambda v, i: _least(v[: i + 1])),
     "low_ahead": (lambda: tl.running_min("value", ahead=True), lambda v, i: _least(v[i:])),
-    "high": (
-        lambda: tl.running_max("value"),
-        lambda v, i: max((each for each in v[: i + 1] if each is not None), default=None),
-    ),
+    "high": (lambda: tl.running_max("value"), lambda v, i: _greatest(v[: i + 1])),
+    "lowest": (lambda: tl.overall_min("value"), lambda v, i: _least(v)),
+    "highest": (lambda: tl.overall_max("value"), lambda v, i: _greatest(v)),
     "total": (lambda: tl.running_sum("value"), lambda v, i: sum(filter(None, v[: i + 1]))),
     "rest": (lambda: tl.running_sum("value", ahead=True), lambda v, i: sum(filter(None, v[i:]))),
 }
